@@ -44,6 +44,11 @@ def bin_number(value: Column, low: Column, high: Column, bins: int = CHART_BINS)
     return F.least(F.coalesce(position, F.lit(0)), F.lit(bins - 1)).cast("int")
 
 
+def in_steps(score: Column, decimals: int) -> Column:
+    """A small score as a whole number of its last decimal: a sort key far cheaper to compute than Spark's rounding."""
+    return F.floor(score * 10.0**decimals + 0.5)
+
+
 def pearson(x: Column, y: Column) -> Column:
     """Pearson's coefficient over the rows that have both values. Unlike `corr`, a constant column gives null."""
     spread = F.stddev_pop(F.when(y.isNotNull(), x)) * F.stddev_pop(F.when(x.isNotNull(), y))

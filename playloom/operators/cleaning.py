@@ -1,6 +1,7 @@
 """Collapsing the raw log, where a purchase or a play may be spread over any number of rows.
 
-Everything here is one aggregation, so repeated rows are combined before they are shuffled.
+Everything here is one aggregation, so repeated rows are combined before they are shuffled. `within` names
+further columns to keep apart, such as the feed's batch_no.
 """
 
 from collections.abc import Sequence
@@ -11,10 +12,10 @@ from pyspark.sql import functions as F
 from playloom.functions.log import PAIR, TRIPLE, has_keys, is_play, is_purchase, is_usable, play_hours, why_unusable
 
 
-def clean_log(log: DataFrame) -> DataFrame:
+def clean_log(log: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One row per user, game and action. `value` counts the purchase rows, or sums the finite hours played."""
     value = F.when(is_purchase(), F.count("*").cast("double")).otherwise(F.sum(play_hours()))
-    return log.where(is_usable()).groupBy(*TRIPLE).agg(value.alias("value"))
+    return log.where(is_usable()).groupBy(*within, *TRIPLE).agg(value.alias("value"))
 
 
 def plays(log: DataFrame) -> DataFrame:
@@ -30,11 +31,11 @@ def unusable_rows(log: DataFrame) -> DataFrame:
     return log.where(~is_usable()).withColumn("reason", why_unusable())
 
 
-def matrix_cells(log: DataFrame) -> DataFrame:
+def matrix_cells(log: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The occupied cells of the user-game matrix: `purchases`, whether the game was `played`, and `hours`."""
     return (
         log.where(is_usable())
-        .groupBy(*PAIR)
+        .groupBy(*within, *PAIR)
         .agg(
             F.count_if(is_purchase()).alias("purchases"),
             F.bool_or(is_play()).alias("played"),
@@ -43,15 +44,6 @@ def matrix_cells(log: DataFrame) -> DataFrame:
     )
 
 
-def add_cells(cells: DataFrame, more: DataFrame) -> DataFrame:
-    """The matrix of two logs together, from the matrix of each."""
-    return (
-        cells.unionByName(more)
-        .groupBy(*PAIR)
-        .agg(F.sum("purchases").alias("purchases"), F.bool_or("played").alias("played"), F.sum("hours").alias("hours"))
-    )
-
-
 def owned_games(log: DataFrame) -> DataFrame:
     """Each user and game with a purchase or a play, once."""
     return log.where(is_usable()).select(*PAIR).distinct()

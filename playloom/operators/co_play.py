@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playloom.functions.stats import in_steps
 from playloom.operators.joins import attach
 from playloom.operators.neighbours import SIMILARITY_DECIMALS
 from playloom.operators.ordering import top_per_group
@@ -39,7 +40,7 @@ def co_played_games(
     others = games.select("game_index", "game", "pairs").toDF("other_index", "other_game", "other_pairs")
     named = attach(attach(both_ways, games, "game_index"), others, "other_index")
     similarity = F.col("shared_players") / F.sqrt(F.col("pairs").cast("double") * F.col("other_pairs"))
-    order = [F.round("similarity", SIMILARITY_DECIMALS).desc(), "other_game"]
+    order = [in_steps(F.col("similarity"), SIMILARITY_DECIMALS).desc(), "other_game"]
     best = top_per_group(named.withColumn("similarity", similarity), ["game_index"], order, k)
     return best.select("game", "place", "other_game", "shared_players", "similarity")
 

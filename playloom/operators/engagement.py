@@ -1,26 +1,14 @@
 """Engagement per game and per user, computed from the cells of the user-game matrix."""
 
-from functools import partial, reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playloom.functions.log import is_purchase, is_usable, play_hours
 from playloom.functions.stats import BAND_WIDTH, band, null_if_zero, percent, sparsity_percent, total
-from playloom.operators.cleaning import add_cells
 from playloom.operators.joins import attach
 from playloom.operators.ordering import number_rows
 from playloom.runtime.scratch import materialise
 
-_ADDITIVE = (
-    "total_purchase",
-    "total_play_instance",
-    "total_play_hours",
-    "purchase_not_played",
-    "purchased_and_played",
-    "played_not_purchased",
-)
-
 
 def game_metrics(cells: DataFrame) -> DataFrame:
     """The eleven purchase and play metrics of each game, in one aggregation. A count of zero is given as null."""
@@ -39,27 +27,6 @@ def game_metrics(cells: DataFrame) -> DataFrame:
     )
 
 
-def additive_metrics(cells: DataFrame) -> DataFrame:
-    """The game metrics that are sums over cells, and can therefore be updated from the cells that change."""
-    return game_metrics(cells).select("game", *_ADDITIVE)
-
-
-def updated_metrics(earlier: DataFrame, before: DataFrame, arrived: DataFrame) -> DataFrame:
-    """`additive_metrics` after new rows, from the `earlier` ones, the cells that `arrived` and those cells `before`.
-
-    A touched cell's old counts are taken out and its new ones put in, which moves users between the groups.
-    """
-    counts = [name for name in _ADDITIVE if name != "total_play_hours"]
-    changes = [
-        additive_metrics(before).select("game", *((-F.col(name)).alias(name) for name in counts)),
-        additive_metrics(add_cells(before, arrived)).select("game", *counts),
-        arrived.select("game", F.col("hours").alias("total_play_hours")),
-    ]
-    combined = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), changes, earlier)
-    sums = (null_if_zero(F.sum(name)) if name in counts else F.sum(name) for name in _ADDITIVE)
-    return combined.groupBy("game").agg(*sums).toDF("game", *_ADDITIVE)
-
-
 def user_metrics(cells: DataFrame, band_width: int = BAND_WIDTH) -> DataFrame:
     """Each user's library size and its band, purchases, games played and hours. A count of zero is given as null."""
     return cells.groupBy("user_id").agg(

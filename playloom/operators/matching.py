@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playloom.functions.arrays import to_matrix
+from playloom.functions.stats import in_steps
 from playloom.functions.vectors import norm, of_run
 from playloom.operators.factors import Vectors
 from playloom.operators.joins import attach
@@ -146,8 +147,9 @@ def _search_tile(left: pa.Table, candidates: pa.Table, search: Search) -> pa.Tab
 
 
 def _merge_tiles(found: DataFrame, search: Search) -> DataFrame:
-    score = F.col("score") if search.decimals is None else F.round("score", search.decimals)
-    flat = found.select("run_id", "query", F.inline("matches"))
-    best = top_per_group(flat, ["run_id", "query"], [score.desc(), "candidate"], search.k)
-    placed = F.sort_array(F.collect_list(F.struct("place", "candidate", "score")))
-    return best.groupBy("run_id", "query").agg(F.transform(placed, lambda match: match.dropFields("place")).alias("matches"))
+    """One list per query from those of its tiles. A query that matched nowhere keeps an empty one."""
+    score = F.col("score") if search.decimals is None else in_steps(F.col("score"), search.decimals)
+    flat = found.select("run_id", "query", F.inline_outer("matches"))
+    best = top_per_group(flat, ["run_id", "query"], [score.desc_nulls_last(), "candidate"], search.k)
+    placed = F.collect_list(F.when(score.isNotNull(), F.struct("place", F.struct("candidate", "score").alias("match"))))
+    return best.groupBy("run_id", "query").agg(F.sort_array(placed)["match"].alias("matches"))

@@ -37,14 +37,6 @@ def frequency_index(pairs: DataFrame, key: str) -> DataFrame:
     return number_rows(pair_counts(pairs, key), [F.desc("pairs"), F.col(key).cast("string")], f"{key}_index")
 
 
-def next_indices(mapping: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """Entries for the users or games in `rows` that a gapless mapping lacks, numbered on in the order of their text."""
-    seen = rows.select(key).distinct()
-    new = seen.join(attach(mapping.select(key), seen, key, "left_semi"), key, "left_anti")
-    index = f"{key}_index"
-    return number_rows(new, [F.col(key).cast("string")], index).withColumn(index, F.col(index) + mapping.count())
-
-
 def with_indices(pairs: DataFrame, users: DataFrame, games: DataFrame) -> DataFrame:
     """The pairs with the indices from both mappings, and the user's number of pairs as `game_count`."""
     with_games = attach(pairs, games.select("game", "game_index"), "game")

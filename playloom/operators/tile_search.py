@@ -1,6 +1,5 @@
 """What one task does in a vector search: the best dot products between two bounded blocks of vectors."""
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -8,9 +7,10 @@ import pyarrow as pa
 
 from playloom.functions.arrays import to_lists
 
-_QUERY_BATCH = 1024
 _FIRST_CHUNK = 128
-_LARGEST_CHUNK = 1024
+_LARGEST_CHUNK = 2048
+# Few enough to stay in the processor's cache while the best are picked.
+_SCORES_AT_ONCE = 65_536
 _FLOAT_MARGIN = 1e-9
 
 
@@ -32,14 +32,7 @@ class Search(NamedTuple):
         return bound * (1 + _FLOAT_MARGIN) + (0 if self.decimals is None else 10.0**-self.decimals) >= last_score
 
     def comparable(self, scores: np.ndarray) -> np.ndarray:
-        return scores if self.decimals is None else scores.round(self.decimals)
-
-
-class _Chunk(NamedTuple):
-    members: np.ndarray
-    longest: float
-    copies: np.ndarray
-    originals: np.ndarray
+        return scores if self.decimals is None else np.floor(scores * 10.0**self.decimals + 0.5)
 
 
 def best_matches(
@@ -50,56 +43,53 @@ def best_matches(
     `barred` holds (query row, candidate row) pairs that must not match. Candidates are visited from the longest
     vector down, and a query leaves as soon as the product of the two lengths cannot reach its list.
     """
-    chunks = list(_chunks(candidates))
-    barred = barred[np.argsort(barred[:, 0])]
-    found = []
-    for start in range(0, len(queries), _QUERY_BATCH):
-        first, last = np.searchsorted(barred[:, 0], [start, start + _QUERY_BATCH])
-        batch = queries[start : start + _QUERY_BATCH]
-        found.append(_search_batch(batch, candidates, chunks, barred[first:last] - [start, 0], search))
-    picks, scores = (np.concatenate(part) for part in zip(*found))
-    filled = np.isfinite(scores)
-    matches = pa.StructArray.from_arrays([names.take(picks[filled]), scores[filled]], ["candidate", "score"])
-    return to_lists(matches, filled.sum(axis=1))
-
-
-def _chunks(candidates: np.ndarray) -> Iterator[_Chunk]:
-    lengths = np.linalg.norm(candidates, axis=1)
+    query_lengths, lengths = np.linalg.norm(queries, axis=1), np.linalg.norm(candidates, axis=1)
     order = np.argsort(-lengths, kind="stable")
-    start, size = 0, _FIRST_CHUNK
-    while start < len(order):
-        members = np.sort(order[start : start + size])
-        as_bytes = candidates[members].view(f"V{candidates[0].nbytes}").ravel()
-        _, first, kind = np.unique(as_bytes, return_index=True, return_inverse=True)
-        copies = np.flatnonzero(first[kind] != np.arange(len(members)))
-        yield _Chunk(members, lengths[order[start]], copies, first[kind[copies]])
-        start, size = start + size, min(2 * size, _LARGEST_CHUNK)
-
-
-def _search_batch(
-    queries: np.ndarray, candidates: np.ndarray, chunks: list[_Chunk], barred: np.ndarray, search: Search
-) -> tuple[np.ndarray, np.ndarray]:
-    lengths = np.linalg.norm(queries, axis=1)
+    barred_turns = np.argsort(order)[barred[:, 1]]
     picks = np.zeros((len(queries), search.k), dtype=np.int64)
     best = np.full(picks.shape, -np.inf)
-    for chunk in chunks:
-        is_open = search.may_improve(lengths * chunk.longest, best[:, -1])
+
+    start, size = 0, _FIRST_CHUNK if len(candidates) > _LARGEST_CHUNK else len(candidates)
+    while start < len(candidates):
+        is_open = search.may_improve(query_lengths * lengths[order[start]], best[:, -1])
         if not is_open.any():
             break
-        scores = search.comparable(queries[is_open] @ candidates[chunk.members].T)
-        # A matrix product may add up equal vectors in different orders, which would break their tie.
-        scores[:, chunk.copies] = scores[:, chunk.originals]
-        rows, columns = barred[is_open[barred[:, 0]] & np.isin(barred[:, 1], chunk.members)].T
-        scores[np.cumsum(is_open)[rows] - 1, np.searchsorted(chunk.members, columns)] = -np.inf
-
-        winners, allowed = _highest(scores, search.k)
-        winners = chunk.members[winners]
-        rescored = np.where(allowed, (queries[is_open, None] * candidates[winners]).sum(axis=2), -np.inf)
-        all_picks, all_scores = np.hstack([picks[is_open], winners]), np.hstack([best[is_open], rescored])
+        members = np.sort(order[start : start + size])
+        rows, others = barred[(barred_turns >= start) & (barred_turns < start + size)].T
+        bars = np.column_stack([np.cumsum(is_open)[rows] - 1, np.searchsorted(members, others)])[is_open[rows]]
+        winners, scores = _best_of_chunk(queries[is_open], candidates[members], bars, search)
+
+        all_picks, all_scores = np.hstack([picks[is_open], members[winners]]), np.hstack([best[is_open], scores])
         kept = np.lexsort((all_picks, -search.comparable(all_scores)))[:, : search.k]
-        picks[is_open] = np.take_along_axis(all_picks, kept, axis=1)
-        best[is_open] = np.take_along_axis(all_scores, kept, axis=1)
-    return picks, best
+        picks[is_open], best[is_open] = (np.take_along_axis(both, kept, axis=1) for both in (all_picks, all_scores))
+        start, size = start + size, min(2 * size, _LARGEST_CHUNK)
+
+    filled = np.isfinite(best)
+    matches = pa.StructArray.from_arrays([names.take(picks[filled]), best[filled]], ["candidate", "score"])
+    return to_lists(matches, filled.sum(axis=1))
+
+
+def _best_of_chunk(
+    queries: np.ndarray, chunk: np.ndarray, barred: np.ndarray, search: Search
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each query's k best rows of the chunk and their scores, minus infinity where there are too few.
+
+    A matrix product may add up equal vectors in different orders, which would break their tie. Copies therefore
+    take their original's score, and the winners are scored again in a fixed order.
+    """
+    _, first, kind = np.unique(chunk.view(f"V{chunk[0].nbytes}").ravel(), return_index=True, return_inverse=True)
+    copies = np.flatnonzero(first[kind] != np.arange(len(chunk)))
+    step = _SCORES_AT_ONCE // len(chunk)
+    found = []
+    for start in range(0, len(queries), step):
+        batch = queries[start : start + step]
+        scores = search.comparable(batch @ chunk.T)
+        scores[:, copies] = scores[:, first[kind[copies]]]
+        rows, columns = barred[(barred[:, 0] >= start) & (barred[:, 0] < start + step)].T
+        scores[rows - start, columns] = -np.inf
+        winners, exist = _highest(scores, search.k)
+        found.append((winners, np.where(exist, (batch[:, None] * chunk[winners]).sum(axis=2), -np.inf)))
+    return tuple(np.concatenate(part) for part in zip(*found))
 
 
 def _highest(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

@@ -1,24 +1,26 @@
 """Keeping stored tables up to date with the feed's batches instead of rebuilding them from the log.
 
-The log is batch 0. Every batch is committed under its number and computed from the state just before it, so
-applying one twice changes nothing and a stopped job carries on with the first unfinished batch. A batch must be
-complete when it is applied; the streaming jobs are for records that trickle in.
+The log is batch 0. The changes of all pending batches are worked out together, so a backlog costs one scan of
+the stored table, and are then committed batch by batch under their numbers. Applying a batch twice therefore
+changes nothing, and a stopped job carries on with the first unfinished one. A batch must be complete when it is
+applied; the streaming jobs are for records that trickle in.
 """
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playloom.functions.log import PAIR, TRIPLE, has_keys, play_hours
-from playloom.operators.cleaning import add_cells, clean_log, distinct_records, matrix_cells, plays, unusable_rows
-from playloom.operators.engagement import additive_metrics, updated_metrics
-from playloom.operators.ratings import frequency_index, next_indices, play_pairs
+from playloom.operators import changes
+from playloom.operators.cleaning import clean_log, distinct_records, matrix_cells, plays, unusable_rows
+from playloom.operators.ratings import frequency_index, play_pairs
+from playloom.operators.reshape import both_sides
 from playloom.runtime import files
 from playloom.runtime.parallel import run_together
-from playloom.runtime.scratch import materialise, scratch_folder, scratch_scope
-from playloom.sources.store import AppendTable, KeyedTable, Store
+from playloom.runtime.scratch import materialise, scratch_folder
+from playloom.sources.store import AppendTable, Store
 
 
 def merge_into_clean_log(log: DataFrame, feed: DataFrame, store: Store) -> DataFrame:
@@ -27,86 +29,75 @@ def merge_into_clean_log(log: DataFrame, feed: DataFrame, store: Store) -> DataF
     Records with a null key or unknown action go to `feed_quarantine`.
     """
     table, quarantine = store.keyed("merged_log", TRIPLE), store.appended("feed_quarantine")
-    table.upsert(0, clean_log(log).withColumn("last_batch_no", F.lit(0)))
-    batches = list(batches_after(feed, min(table.last_batch(), quarantine.last_batch() or 0)))
-
-    def set_aside() -> None:
-        for batch_no, records in batches:
-            quarantine.add(batch_no, unusable_rows(records))
 
     def merge() -> None:
-        for batch_no, records in batches:
-            with scratch_scope():
-                table.upsert(batch_no, partial(_merged_rows, table, batch_no, records))
+        table.add(0, _as_batch_zero(clean_log(log)))
+        pending = _after(feed, table.last_batch())
+        arrived = clean_log(distinct_records(pending), within=["batch_no"])
+        commit_batches(changes.clean_log_versions(table.lookup(pending.select(*TRIPLE).distinct()), arrived), [table])
+
+    def set_aside() -> None:
+        commit_batches(distinct_records(unusable_rows(_after(feed, quarantine.last_batch()))), [quarantine])
 
-    run_together(store.spark, [set_aside, merge])
-    return table.read()
+    run_together(store.spark, [merge, set_aside])
+    return table.read().withColumnRenamed("batch_no", "last_batch_no")
 
 
 def refresh_game_metrics(log: DataFrame, feed: DataFrame, store: Store) -> DataFrame:
     """Upsert the games that each batch touches into `current_game_metrics`; return `game_metrics_history`.
 
-    Only the touched cells of the stored matrix are looked up, so a popular game's players are never recounted.
+    Only the touched cells of `current_matrix` are looked up, so a popular game's players are never recounted.
     """
     cells, metrics = store.keyed("current_matrix", PAIR), store.keyed("current_game_metrics", ["game"])
-    start = metrics.upsert(0, additive_metrics(cells.upsert(0, matrix_cells(log))))
-    history = store.appended("game_metrics_history", _of_batch(start, 0).schema)
-    for batch_no, records in batches_after(feed, history.last_batch() or 0):
-        with scratch_scope():
-            arrived = matrix_cells(records)
-            before = materialise(cells.lookup(arrived.select(*PAIR), as_of=batch_no - 1))
-            earlier = metrics.lookup(arrived.select("game").distinct(), as_of=batch_no - 1)
-            upserts = [
-                partial(cells.upsert, batch_no, add_cells(before, arrived)),
-                partial(metrics.upsert, batch_no, updated_metrics(earlier, before, arrived)),
-            ]
-            history.add(batch_no, _of_batch(run_together(store.spark, upserts)[1], batch_no))
-    return history.read()
-
-
-def extend_mappings(log: DataFrame, feed: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
+    start = metrics.add(0, _as_batch_zero(changes.additive_metrics(cells.add(0, _as_batch_zero(matrix_cells(log))))))
+    history = store.appended("game_metrics_history", start.schema)
+
+    done = min(table.last_batch() or 0 for table in (cells, metrics, history))
+    arrived = materialise(matrix_cells(distinct_records(_after(feed, done)), within=["batch_no"]))
+    new_cells = materialise(changes.cell_versions(cells.lookup(arrived.select(*PAIR).distinct(), done), arrived))
+    new_metrics = changes.metric_versions(metrics.lookup(arrived.select("game").distinct(), done), new_cells)
+    commits = [(new_cells.drop("change"), [cells]), (new_metrics, [metrics, history])]
+    run_together(store.spark, (partial(commit_batches, *commit) for commit in commits))
+    return history.read().select("batch_no", "game", *changes.ADDITIVE_METRICS)
+
+
+def extend_mappings(log: DataFrame, feed: DataFrame, store: Store) -> DataFrame:
     """Give each batch's new players and games the next free indices; earlier ones never change.
 
-    Returns `user_id_indices` and `game_indices`, in which `batch_no` tells when an entry was added.
+    Keeps `user_id_indices` and `game_indices`, and returns them as one table of side, entity, entity_index and
+    the batch_no that added the entry.
     """
     tables = {key: store.appended(f"{key}_indices") for key in PAIR}
-    if not all(table.has(0) for table in tables.values()):
-        pairs = materialise(play_pairs(log))
-        run_together(store.spark, (partial(_start_mapping, table, pairs, key) for key, table in tables.items()))
+    pairs = play_pairs(log)
+    if not any(table.has(0) for table in tables.values()):
+        pairs = materialise(pairs.select(*PAIR))
     played = plays(feed).where(has_keys() & (play_hours() > 0))
-    batches = list(batches_after(played, min(table.last_batch() for table in tables.values())))
 
-    def extend(key: str) -> DataFrame:
-        table = tables[key]
-        for batch_no, records in batches:
-            if not table.has(batch_no):
-                with scratch_scope():
-                    table.add(batch_no, _of_batch(next_indices(table.read(), records, key), batch_no))
-        return table.read()
+    def extend(key: str, table: AppendTable) -> DataFrame:
+        table.add(0, lambda: _as_batch_zero(frequency_index(pairs, key).drop("pairs")))
+        commit_batches(changes.new_indices(table.read(), _after(played, table.last_batch()), key), [table])
+        return table.read().withColumnRenamed(f"{key}_index", "entity_index")
 
-    return tuple(run_together(store.spark, (partial(extend, key) for key in PAIR)))
+    return both_sides(*run_together(store.spark, (partial(extend, key, table) for key, table in tables.items())))
 
 
-def batches_after(feed: DataFrame, last_done: int) -> Iterator[tuple[int, DataFrame]]:
-    """The number and the distinct records of each later batch, in order. The feed is read only once."""
-    spark = feed.sparkSession
+def commit_batches(rows: DataFrame, tables: Sequence[AppendTable]) -> None:
+    """Add the rows to every table, one `batch_no` at a time in rising order. They are computed only once."""
+    spark = rows.sparkSession
     folder = f"{scratch_folder(spark)}/batches"
-    distinct_records(feed.where(F.col("batch_no") > last_done)).write.partitionBy("batch_no").parquet(folder)
-    paths = {int(path.rpartition("=")[2]): path for path in files.glob(spark, f"{folder}/batch_no=*")}
-    for batch_no, path in sorted(paths.items()):
-        yield batch_no, _of_batch(spark.read.schema(feed.drop("batch_no").schema).parquet(path), batch_no)
+    rows.withColumn("batch", F.col("batch_no")).write.partitionBy("batch").parquet(folder)
+    batches = sorted((int(path.rpartition("=")[2]), path) for path in files.glob(spark, f"{folder}/batch=*"))
 
+    def commit(table: AppendTable) -> None:
+        for batch_no, path in batches:
+            table.add(batch_no, spark.read.schema(rows.schema).parquet(path))
 
-def _merged_rows(table: KeyedTable, batch_no: int, records: DataFrame) -> DataFrame:
-    arrived = clean_log(records).withColumn("last_batch_no", F.lit(batch_no))
-    known = table.lookup(records.select(*TRIPLE), as_of=batch_no - 1)
-    merged = known.unionByName(arrived).groupBy(*TRIPLE)
-    return merged.agg(F.sum("value").alias("value"), F.max("last_batch_no").alias("last_batch_no"))
+    run_together(spark, (partial(commit, table) for table in tables))
 
 
-def _start_mapping(table: AppendTable, pairs: DataFrame, key: str) -> None:
-    table.add(0, _of_batch(frequency_index(pairs, key).drop("pairs"), 0))
+def _after(feed: DataFrame, last_done: int | None) -> DataFrame:
+    return feed.where(F.col("batch_no") > (last_done or 0))
 
 
-def _of_batch(rows: DataFrame, batch_no: int) -> DataFrame:
-    return rows.select(F.lit(batch_no).alias("batch_no"), "*")
+def _as_batch_zero(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("batch_no", F.lit(0))

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playloom.operators.reshape import both_sides
 from playloom.plans import incremental
 from playloom.queries.shared_sql import CLEAN, CLEAN_VALUE, INDICES, RECORDS
 from playloom.sources.store import Store
@@ -48,11 +47,7 @@ FROM states GROUP BY ALL"""
 
 def extend_indices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's and game's index once the feed's newcomers have been added; stored models stay valid."""
-    log, feed = read_log(spark, data_dir), read_feed(spark, data_dir)
-    users, games = incremental.extend_mappings(log, feed, Store.scratch(spark))
-    renamed = {"user_id_index": "entity_index", "game_index": "entity_index"}
-    mappings = both_sides(users.withColumnsRenamed(renamed), games.withColumnsRenamed(renamed))
-    return mappings.select("side", "entity", "entity_index", "batch_no")
+    return incremental.extend_mappings(read_log(spark, data_dir), read_feed(spark, data_dir), Store.scratch(spark))
 
 
 EXTEND_INDICES_SQL = f"""

@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playloom.operators import runs
 from playloom.queries.ingest import export_folder
 from playloom.queries.shared_sql import CLEAN_VALUE, PAIRS, PARSED_LINES, RECORDS, SAVED, SCORE, top_ten
 from playloom.sources.csv_files import stream_lines
 from playloom.sources.store import Store
 from playloom.sources.tables import read_log, read_models, read_runs, stream_feed
 from playloom.streaming import activity, ingest
-from playloom.streaming.models import keep_models_fresh, track_model_errors
+from playloom.streaming.models import keep_best_model_fresh, track_model_errors
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,6 +136,5 @@ FROM misses GROUP BY ALL"""
 def stream_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five games per user from the best stored all-player model, its vectors updated as plays stream in."""
     tracked, models = read_runs(spark, data_dir), read_models(spark, data_dir)
-    best = models.of_runs(runs.best_saved_runs(tracked, models).values())
     log, feed = read_log(spark, data_dir), stream_feed(spark, data_dir)
-    return keep_models_fresh(log, feed, best, runs.reg_params(tracked, runs.FULL, best), Store.scratch(spark)).result()
+    return keep_best_model_fresh(log, feed, tracked, models, Store.scratch(spark)).result()

@@ -33,31 +33,34 @@ def fingerprint(rows: DataFrame) -> str:
 
 
 class AppendTable:
-    """A table that grows by one part per batch. `schema` is that of the table while it has no part."""
+    """A table that grows by one part per batch. Given its `schema`, it can be read before it has any part."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType | str | None = None):
-        self.spark, self.folder, self._schema = spark, folder, schema
+        self.spark, self.folder = spark, folder
+        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def parts(self) -> dict[str, str]:
         """The folder of every committed part by its name, in order."""
-        folders = [marker.rpartition("/")[0] for marker in files.glob(self.spark, f"{self.folder}/*/{_MARKER}")]
-        return dict(sorted((folder.rpartition("/")[2].partition(".")[0], folder) for folder in folders))
+        return dict(sorted((folder.rpartition("/")[2].partition(".")[0], folder) for folder in self._committed("*")))
 
     def has(self, batch: int | str) -> bool:
-        return files.exists(self.spark, f"{self.folder}/{_part_name(batch)}.*/{_MARKER}")
+        return bool(self._committed(batch))
 
     def last_batch(self) -> int | None:
         """The highest number of a committed batch."""
         return max((int(name.removesuffix(_COMPACTED)) for name in self.parts()), default=None)
 
-    def add(self, batch: int | str, rows: Rows, partition_by: Sequence[str] = (), source: str | None = None) -> DataFrame:
+    def add(
+        self, batch: int | str, rows: Rows, partition_by: Sequence[str] = (), source: str | None = None
+    ) -> DataFrame:
         """Store a batch unless that has been done before, and return its stored rows."""
-        if self.has(batch):
-            return self.read_batch(batch)
+        if folders := self._committed(batch):
+            return self._read(folders[-1:])
         rows = rows() if callable(rows) else rows
         folder = f"{self.folder}/{_part_name(batch)}.{uuid.uuid4().hex[:12]}"
         rows.write.partitionBy(*partition_by).parquet(folder)
-        files.write_text(self.spark, f"{folder}/{_MARKER}", json.dumps({"schema": rows.schema.jsonValue(), "source": source}))
+        marker = json.dumps({"schema": rows.schema.jsonValue(), "source": source})
+        files.write_text(self.spark, f"{folder}/{_MARKER}", marker)
         return self._read([folder], rows.schema)
 
     def read(self) -> DataFrame:
@@ -65,42 +68,51 @@ class AppendTable:
         return self._read(list(self.parts().values()))
 
     def read_batch(self, batch: int | str) -> DataFrame:
-        return self._read([self.parts()[_part_name(batch)]])
+        return self._read(self._committed(batch)[-1:])
 
     def source_of(self, batch: int | str) -> str | None:
         """The `source` with which a batch was added."""
-        return self._marker(self.parts()[_part_name(batch)])["source"]
+        return self._marker(self._committed(batch)[-1])["source"]
+
+    def _committed(self, batch: int | str) -> list[str]:
+        markers = files.glob(self.spark, f"{self.folder}/{_part_name(batch)}.*/{_MARKER}")
+        return [marker.rpartition("/")[0] for marker in markers]
 
     def _marker(self, folder: str) -> dict:
         return json.loads(files.read_text(self.spark, f"{folder}/{_MARKER}"))
 
     def _read(self, folders: list[str], schema: StructType | None = None) -> DataFrame:
-        if not folders:
-            if self._schema is None:
+        schema = schema or self._schema
+        if schema is None:
+            if not folders:
                 raise FileNotFoundError(f"nothing has been written to {self.folder}")
-            return self.spark.createDataFrame([], self._schema).limit(0)
-        schema = schema or StructType.fromJson(self._marker(folders[0])["schema"])
-        return self.spark.read.schema(schema).parquet(*folders).select(schema.names)
+            schema = StructType.fromJson(self._marker(folders[0])["schema"])
+        return self.spark.read.schema(schema).parquet(*folders).selectExpr(*(f"`{name}`" for name in schema.names))
 
 
 class KeyedTable(AppendTable):
-    """A table with one row per key, in which a batch's rows replace those of earlier batches.
+    """A table with one row per key, to which adding a batch is an upsert: its rows replace earlier ones.
 
     An upsert writes only the rows that changed. After `compact_after` of them the table is written out whole,
     which bounds the number of parts that a reader has to merge.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, keys: Sequence[str], schema: StructType | str | None = None, compact_after: int = 32
+        self,
+        spark: SparkSession,
+        folder: str,
+        keys: Sequence[str],
+        schema: StructType | str | None = None,
+        compact_after: int = 32,
     ):
         super().__init__(spark, folder, schema)
         self.keys, self._compact_after = list(keys), compact_after
 
-    def upsert(self, batch: int, rows: Rows) -> DataFrame:
-        """Update and insert a batch's rows unless that has been done before, and return them as stored."""
-        stored = self.add(batch, rows)
+    def add(self, batch: int, rows: Rows) -> DataFrame:
+        """Upsert a batch unless that has been done before, and return its stored rows."""
+        stored = super().add(batch, rows)
         if len(self._live_parts(batch)) > self._compact_after:
-            self.add(_part_name(batch) + _COMPACTED, partial(self.read, batch))
+            super().add(_part_name(batch) + _COMPACTED, partial(self.read, batch))
         return stored
 
     def read(self, as_of: int | None = None) -> DataFrame:
@@ -109,13 +121,16 @@ class KeyedTable(AppendTable):
         base = self._read(parts[:1])
         if len(parts) <= 1:
             return base
-        unchanged = attach(base, self._read(parts[1:], base.schema).select(self.keys), self.keys, "left_anti")
-        return self._latest(self._stacked(parts[1:])).unionByName(unchanged)
+        changed = self._read(parts[1:], base.schema)
+        unchanged = attach(base, changed.select(self.keys), self.keys, "left_anti")
+        return self._latest(_with_path(changed)).unionByName(unchanged)
 
     def lookup(self, wanted: DataFrame, as_of: int | None = None) -> DataFrame:
-        """Like `read`, for just the rows that agree with a row of `wanted`, whose columns are among the keys."""
-        stacked = self._stacked(self._live_parts(as_of))
-        return self._latest(attach(stacked, wanted, wanted.columns, "left_semi").select(stacked.columns))
+        """Like `read`, for just the rows that agree with one of `wanted`: distinct values of some of the keys."""
+        parts = self._live_parts(as_of)
+        versions = _with_path(self._read(parts))
+        found = attach(versions, wanted, wanted.columns, "left_semi").select(versions.columns)
+        return self._latest(found) if len(parts) > 1 else found.drop("_path")
 
     def _live_parts(self, as_of: int | None) -> list[str]:
         live: list[str] = []
@@ -124,13 +139,8 @@ class KeyedTable(AppendTable):
                 live = [folder] if name.endswith(_COMPACTED) else [*live, folder]
         return live
 
-    def _stacked(self, folders: list[str]) -> DataFrame:
-        first = self._read(folders[:1])
-        parts = [first, *(self._read([folder], first.schema) for folder in folders[1:])]
-        return reduce(DataFrame.union, (part.withColumn("_part", F.lit(number)) for number, part in enumerate(parts)))
-
-    def _latest(self, stacked: DataFrame) -> DataFrame:
-        return top_per_group(stacked, self.keys, [F.desc("_part")], 1).drop("_part", "place")
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        return top_per_group(versions, self.keys, [F.desc("_path")], 1).drop("_path", "place")
 
 
 @dataclass(frozen=True)
@@ -186,3 +196,8 @@ class Store:
 
 def _part_name(batch: int | str) -> str:
     return f"{batch:010d}" if isinstance(batch, int) else batch
+
+
+def _with_path(rows: DataFrame) -> DataFrame:
+    """Add the path of each row's file. Parts are named by their padded number, so later ones sort later."""
+    return rows.withColumn("_path", F.col("_metadata.file_path"))

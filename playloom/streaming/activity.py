@@ -64,7 +64,7 @@ def keep_newly_active_users(
         counted = counts.agg(
             F.count_if(F.col("log_hours") > 0).alias("games_before"), F.count_if(F.col("hours") > 0).alias("games_now")
         )
-        activity.upsert(batch, counted.where(F.col("games_before") <= threshold))
+        activity.add(batch, counted.where(F.col("games_before") <= threshold))
 
     return replace(hours.follow(feed, trigger, recount), read=lambda: activity.read().where(F.col("games_now") > threshold))
 
@@ -88,7 +88,7 @@ def keep_purchase_outcomes(
             return
         in_reach = F.col("at").between(first - span, last + span) & (is_play() | (F.col("at") <= last))
         related = attach(events.read().where(in_reach), arrived.select(*PAIR).distinct(), PAIR, "left_semi")
-        outcomes.upsert(batch, lambda: purchase_outcomes(materialise(related), window))
+        outcomes.add(batch, lambda: purchase_outcomes(materialise(related), window))
 
     live = keep_table(distinct_records(timed_events(feed)), store, "timed_events", None, trigger, revisit)
     return replace(live, read=outcomes.read)

@@ -67,13 +67,12 @@ def keep_table(
     `then` receives each micro-batch's number and stored rows, to update tables that depend on them.
     """
     table = store.keyed(name, keys, stream.schema) if keys else store.appended(name, stream.schema)
-    write = table.upsert if keys else table.add
 
     def handle(batch: int, rows: DataFrame) -> None:
         if table.has(batch):
             # The rows are stored already, but Spark commits its state only if they are consumed.
             rows.write.format("noop").mode("append").save()
-        stored = write(batch, rows)
+        stored = table.add(batch, rows)
         if then is not None:
             then(batch, stored)
 

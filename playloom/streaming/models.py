@@ -1,6 +1,5 @@
 """Stored models against the live feed: watching their error, and keeping them fresh between trainings."""
 
-from collections.abc import Mapping
 from dataclasses import replace
 from functools import partial
 
@@ -15,6 +14,7 @@ from playloom.operators.factors import FactorModels, Vectors
 from playloom.operators.fold_in import solve_vectors
 from playloom.operators.ratings import rated
 from playloom.operators.recommend import flatten_recommendations, recommend_nested
+from playloom.operators.runs import FULL, best_saved_runs, reg_params
 from playloom.runtime.parallel import run_together
 from playloom.runtime.scratch import materialise
 from playloom.sources.store import Store
@@ -38,30 +38,31 @@ def track_model_errors(feed: DataFrame, models: FactorModels, store: Store, trig
         scored = error_summary(predict_all(rated(hours.lookup(touched)), models), errors.keys)
         # Corrections can leave a batch without pairs; its earlier figures must then be replaced as well.
         figures = touched.select(each_run(models.run_ids), "batch_no").join(scored, errors.keys, "left")
-        errors.upsert(batch, figures.drop("coverage_pct", "zero_rmse"))
+        errors.add(batch, figures.drop("coverage_pct", "zero_rmse"))
 
     summed = hours_played(distinct_records(plays(feed)), within=["batch_no"])
     live = keep_table(summed, store, "batch_hours", keys, trigger, rescore)
     return replace(live, read=lambda: errors.read().where(F.col("pairs") > 0))
 
 
-def keep_models_fresh(
-    log: DataFrame, feed: DataFrame, models: FactorModels, reg_params: Mapping[str, float], store: Store, trigger: Trigger = CATCH_UP
+def keep_best_model_fresh(
+    log: DataFrame, feed: DataFrame, runs: DataFrame, models: FactorModels, store: Store, trigger: Trigger = CATCH_UP
 ) -> LiveTable:
-    """Keep copies of the runs in `reg_params`, and `fresh_recommendations` from them, in step with the feed.
+    """Keep a copy of the best stored all-player model, and `fresh_recommendations` from it, in step with the feed.
 
     Each micro-batch is one step of alternating least squares on what it touched: its players get the best
     vectors for all their pairs so far, then its games do, and those players get new lists. New users and games
     join once they have a pair with a known game or user. `refreshed` marks the lists that the feed has changed.
     """
-    models = models.of_runs(reg_params)
+    models = models.of_runs([best_saved_runs(runs, models).get(FULL)])
+    regularisation = reg_params(runs, FULL, models)
     vectors = {key: store.keyed(f"fresh_{key}_vectors", ["run_id", key]) for key in PAIR}
     lists = store.keyed("fresh_recommendations", ["run_id", "user_id"])
     preparations = [
         partial(PlayedHours, log, store.section("fresh_model_hours")),
-        partial(vectors["user_id"].upsert, 0, models.users.rows),
-        partial(vectors["game"].upsert, 0, models.games.rows),
-        partial(lists.upsert, 0, partial(_lists, models, refreshed=False)),
+        partial(vectors["user_id"].add, 0, models.users.rows),
+        partial(vectors["game"].add, 0, models.games.rows),
+        partial(lists.add, 0, partial(_lists, models, refreshed=False)),
     ]
     hours = run_together(store.spark, preparations)[0]
 
@@ -70,15 +71,15 @@ def keep_models_fresh(
 
     def refit(batch: int, touched: DataFrame, fixed: Vectors) -> Vectors:
         (key,) = touched.columns
-        solved = solve_vectors(materialise(rated(hours.of(touched))), key, fixed, reg_params)
-        vectors[key].upsert(batch, solved.select("run_id", key, F.col("features").cast("array<float>")))
+        solved = solve_vectors(materialise(rated(hours.of(touched))), key, fixed, regularisation)
+        vectors[key].add(batch, solved.select("run_id", key, F.col("features").cast("array<float>")))
         return current(key, batch)
 
     def refresh(batch: int, changed: DataFrame) -> None:
         players = changed.select("user_id").distinct()
         users = refit(batch, players, current("game", batch - 1))
         games = refit(batch, changed.select("game").distinct(), users)
-        lists.upsert(batch, partial(_lists, FactorModels(users.only(players), games), refreshed=True))
+        lists.add(batch, partial(_lists, FactorModels(users.only(players), games), refreshed=True))
 
     return replace(hours.follow(feed, trigger, refresh), read=lambda: flatten_recommendations(lists.read()))
 
