@@ -11,15 +11,15 @@ from playloom.functions.log import LOG_COLUMNS
 
 # Possessive quantifiers never backtrack, so matching takes linear time and constant stack on any line.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
-_WELL_QUOTED = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
-_USER_ID = r"\A[0-9]{1,18}\z"
-_NUMBER = r"\A-?[0-9]++(?:[.][0-9]++)?\z"
+_USER_ID = "[0-9]{1,18}+"
+_NUMBER = "-?[0-9]++(?:[.][0-9]++)?"
 
 
 def split_fields(line: Column) -> Column:
     """The line's fields, still in their quotes, or null if its quoting is broken."""
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_WELL_QUOTED), quoted)
+    well_quoted = _is(line, f"(?:{_FIELD})(?:,(?:{_FIELD}))*+")
+    return F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, quoted)
 
 
 def field_text(field: Column) -> Column:
@@ -30,7 +30,13 @@ def field_text(field: Column) -> Column:
 
 def is_number(text: Column) -> Column:
     """Whether the whole text is a plain decimal number, without padding or exponent."""
-    return text.rlike(_NUMBER)
+    return _is(text, _NUMBER)
+
+
+def is_good_line(line: Column) -> Column:
+    """Whether a line can be loaded. One match is much cheaper than splitting it to find out why not."""
+    user_id, value = (f'(?:{text})?|"(?:{text})?"' for text in (_USER_ID, _NUMBER))
+    return _is(line, ",".join(f"(?:{field})" for field in (user_id, _FIELD, _FIELD, value)))
 
 
 def why_malformed(line: Column, fields: Column, user_id: Column, value: Column) -> Column:
@@ -39,6 +45,10 @@ def why_malformed(line: Column, fields: Column, user_id: Column, value: Column)
         F.when(line == "", "empty_line")
         .when(fields.isNull(), "bad_quoting")
         .when(F.size(fields) != len(LOG_COLUMNS), "field_count")
-        .when(~user_id.rlike(_USER_ID), "bad_user_id")
+        .when(~_is(user_id, _USER_ID), "bad_user_id")
         .when(~is_number(value), "bad_value")
     )
+
+
+def _is(text: Column, pattern: str) -> Column:
+    return text.rlike(rf"\A(?:{pattern})\z")

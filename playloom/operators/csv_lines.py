@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playloom.functions.csv_fields import field_text, is_number, split_fields, why_malformed
+from playloom.functions.csv_fields import field_text, is_good_line, is_number, split_fields, why_malformed
 from playloom.functions.log import LOG_COLUMNS, is_play, is_purchase
 from playloom.functions.stats import total
 from playloom.operators.joins import attach
 from playloom.operators.ordering import number_rows, top_per_group
+from playloom.runtime.scratch import materialise
 
 # Java's (?i) ignores the case of ASCII letters only.
 _HEADER = rf"(?i)\A{','.join(LOG_COLUMNS)}\z"
@@ -43,12 +44,10 @@ def first_lines(lines: DataFrame, count: int = 5) -> DataFrame:
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The malformed lines, each with its `reason` and its `line_no` in its file, counted from 1 by `line_id`."""
-    rejected = F.col("reason").isNotNull()
-    # Good lines take part in the numbering, but their text need not be shuffled.
-    slim = parse_lines(lines).select("file_name", "line_id", "reason", F.when(rejected, F.col("line")).alias("line"))
-    numbered = number_rows(slim, ["file_name", "line_id"], "position")
+    rejected = materialise(parse_lines(lines.where(~is_good_line(F.col("line")))).select("line_id", "line", "reason"))
+    numbered = number_rows(lines.select("file_name", "line_id"), ["file_name", "line_id"], "position")
     starts = numbered.groupBy("file_name").agg(F.min("position").alias("start"))
-    return attach(numbered.where(rejected), starts, "file_name").select(
+    return attach(numbered.join(rejected, "line_id"), starts, "file_name").select(
         "line_id", "file_name", (F.col("position") - F.col("start") + 1).alias("line_no"), "line", "reason"
     )
 

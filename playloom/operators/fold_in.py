@@ -5,29 +5,30 @@ piece by piece, so even the pairs of a game that everybody plays never meet in o
 """
 
 from collections.abc import Mapping
+from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playloom.functions.arrays import from_matrix, to_matrix
-from playloom.functions.vectors import of_run, padded
+from playloom.functions.vectors import each_run
 from playloom.operators.factors import FactorModels, Vectors
 from playloom.operators.joins import attach
 from playloom.operators.ratings import pair_counts
 from playloom.runtime.scratch import materialise
 
-PIECE_SIZE = 20_000
+PIECE_SIZE = 10_000
 # The solver stops once a loss is provably within this share of its minimum.
-_LOSS_TOLERANCE = 1e-9
+_LOSS_TOLERANCE = 1e-8
 _MOST_SWEEPS = 100_000
 
 
 def fold_in_users(pairs: DataFrame, models: FactorModels, reg_params: Mapping[str, float]) -> DataFrame:
     """Vectors for the players whom each run in `reg_params` lacks, from their pairs with the games that it has."""
-    solved = solve_vectors(pairs, "user_id", models.games.of_runs(reg_params), reg_params, known=models.users.rows)
+    solved = solve_vectors(pairs, "user_id", models.games.of_runs(reg_params), reg_params, known=models.users)
     return solved.withColumnRenamed("pairs", "known_games")
 
 
@@ -37,112 +38,100 @@ def solve_vectors(
     fixed: Vectors,
     reg_params: Mapping[str, float],
     implicit: bool = True,
-    known: DataFrame | None = None,
+    known: Vectors | None = None,
     piece_size: int = PIECE_SIZE,
 ) -> DataFrame:
     """Rows of run_id, `key`, the number of `pairs` with a fixed vector, the best `features` and their `loss`.
 
     The implicit loss sums c * (p - score)^2 over all fixed vectors, with p = 1 and c = 1 + rating for pairs and
     p = 0, c = 1 elsewhere. The explicit loss sums (rating - score)^2 over pairs. Both add the run's
-    regularisation times the number of pairs times the squared length. Runs and keys in `known` are skipped.
+    regularisation times the number of pairs times the squared length. Vectors that are `known` are skipped.
     """
-    terms = attach(pairs.select("user_id", "game", "rating"), fixed.rows, fixed.key)
+    terms = pairs.select(each_run(fixed.counts), "user_id", "game", "rating")
     if known is not None:
-        terms = attach(terms, known.select("run_id", key), ["run_id", key], "left_anti")
-    heavy = pair_counts(pairs, key).where(F.col("pairs") > piece_size)
-    heavy = materialise(heavy.select(key, F.ceil(F.col("pairs") / piece_size).alias("pieces")))
+        terms = attach(terms, known.rows.select("run_id", key), ["run_id", key], "left_anti")
+    terms = attach(terms, fixed.rows, ["run_id", fixed.key])
+    grams = _gram_matrices(fixed) if implicit else dict.fromkeys(fixed.counts, 0.0)
 
+    def add_up(rows: pa.Table) -> pa.Table:
+        return _sum_terms(rows, key, implicit)
+
+    def solve(sums: pa.Table) -> pa.Table:
+        run_id = sums["run_id"][0].as_py()
+        return _solve(sums, grams[run_id], reg_params[run_id])
+
+    named = f"run_id string, {key} {pairs.schema[key].dataType.simpleString()}, pairs bigint"
+    solution = f"{named}, features array<double>, loss double"
+
+    def solve_whole(light: DataFrame) -> DataFrame:
+        bucket = F.pmod(F.xxhash64(key), ceil((pairs.count() + 1) / piece_size))
+        return light.groupBy("run_id", bucket).applyInArrow(lambda rows: solve(add_up(rows)), solution)
+
+    heavy = materialise(pair_counts(pairs, key, "size").where(F.col("size") > piece_size))
     if heavy.isEmpty():
-        sums = _sum_terms(terms, ["run_id", key], fixed.width, implicit)
-    else:
-        whole = _sum_terms(attach(terms, heavy, key, "left_anti"), ["run_id", key], fixed.width, implicit)
-        cut = attach(terms, heavy, key).withColumn("piece", F.pmod(F.xxhash64(fixed.key), F.col("pieces")))
-        sums = whole.unionByName(_add_pieces(_sum_terms(cut, ["run_id", key, "piece"], fixed.width, implicit), key))
-
-    solved = sums.withColumn("solution", _solution(fixed, reg_params, implicit))
-    features = F.slice("solution.features", 1, F.col("rank"))
-    return solved.select("run_id", key, "pairs", features.alias("features"), "solution.loss")
-
-
-def _sum_terms(terms: DataFrame, group: list[str], width: int, implicit: bool) -> DataFrame:
-    """Each group's `sums`: the matrix M, flattened, for which its pairs add z'Mz to the loss, z being (x, -1)."""
-
-    def sums(packed: pa.Array) -> pa.Array:
-        values = np.asarray(packed.flatten()).reshape(-1, width + 1)
-        vectors, ratings = values[:, :width], values[:, width:]
-        sizes = np.asarray(pc.list_value_length(packed)) // (width + 1)
-        starts = np.cumsum(sizes) - sizes
-        weight, pull, constant = (ratings, 1 + ratings, 1 + ratings) if implicit else (1, ratings, ratings**2)
-        row = np.hstack([weight * vectors, pull])
-        matrix = [np.add.reduceat(row * vectors[:, [at]], starts) for at in range(width)]
-        return from_matrix(np.hstack([*matrix, np.add.reduceat(np.hstack([pull * vectors, constant]), starts)]))
-
-    term = F.array_append(padded(F.col("features"), width).cast("array<double>"), F.col("rating"))
-    packed = terms.groupBy(*group).agg(
-        F.count("*").alias("pairs"),
-        F.max(F.size("features")).alias("rank"),
-        F.flatten(F.collect_list(term)).alias("packed"),
-    )
-    return packed.withColumn("sums", F.arrow_udf(sums, "array<double>")("packed")).drop("packed")
+        return solve_whole(terms)
+    piece = F.pmod(F.xxhash64(fixed.key), F.ceil(F.col("size") / piece_size))
+    pieces = attach(terms, heavy, key).groupBy("run_id", key, piece).applyInArrow(add_up, f"{named}, sums array<double>")
+    solved_in_pieces = _add_pieces(pieces, key).groupBy("run_id", key).applyInArrow(solve, solution)
+    return solve_whole(attach(terms, heavy, key, "left_anti")).union(solved_in_pieces)
 
 
 def _add_pieces(pieces: DataFrame, key: str) -> DataFrame:
     entries = (
-        pieces.select("run_id", key, "rank", "pairs", F.posexplode("sums").alias("position", "value"))
-        .groupBy("run_id", key, "rank", "position")
+        pieces.select("run_id", key, "pairs", F.posexplode("sums").alias("position", "value"))
+        .groupBy("run_id", key, "position")
         .agg(F.sum("pairs").alias("pairs"), F.sum("value").alias("value"))
     )
     in_order = F.sort_array(F.collect_list(F.struct("position", "value")))
-    return entries.groupBy("run_id", key, "pairs", "rank").agg(in_order["value"].alias("sums"))
-
-
-def _solution(fixed: Vectors, reg_params: Mapping[str, float], implicit: bool) -> Column:
-    width = fixed.width
-    numbers = {run_id: number for number, run_id in enumerate(fixed.counts)}
-    grams = _gram_matrices(fixed, numbers) if implicit else np.zeros((len(numbers), width, width))
+    return entries.groupBy("run_id", key).agg(F.max("pairs").alias("pairs"), in_order["value"].alias("sums"))
 
-    def solve(run: pa.Array, penalty: pa.Array, sums: pa.Array) -> pa.Array:
-        matrix = to_matrix(sums).reshape(-1, width + 1, width + 1)
-        quadratic = matrix[:, :width, :width] + grams[np.asarray(run)] + np.multiply.outer(penalty, np.eye(width))
-        features, loss = _minimise(quadratic, matrix[:, width, :width], matrix[:, width, width], np.asarray(penalty))
-        return pa.StructArray.from_arrays([from_matrix(features), loss], ["features", "loss"])
 
-    penalty = of_run(reg_params, "double") * F.col("pairs")
-    return F.arrow_udf(solve, "struct<features array<double>, loss double>")(of_run(numbers), penalty, "sums")
-
-
-def _gram_matrices(fixed: Vectors, numbers: Mapping[str, int]) -> np.ndarray:
+def _gram_matrices(fixed: Vectors) -> dict[str, np.ndarray]:
     """Each run's sum of outer products, which stands for all the pairs that were not played. It is rank x rank."""
     products = (F.sum(F.col("x").cast("double") * F.get("features", at)) for at in range(fixed.width))
-    rows = (
-        fixed.rows.withColumn("features", padded(F.col("features"), fixed.width))
-        .select("run_id", "features", F.posexplode("features").alias("row", "x"))
-        .groupBy("run_id", "row")
-        .agg(F.array(*products))
-    )
-    grams = np.zeros((len(numbers), fixed.width, fixed.width))
-    for run_id, row, values in rows.collect():
-        grams[numbers[run_id], row] = values
-    return grams
-
-
-def _minimise(
-    quadratic: np.ndarray, linear: np.ndarray, constant: np.ndarray, penalty: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Minimise x'Ax - 2b'x + c over x >= 0 for a batch of problems, by coordinate descent.
-
-    A's eigenvalues are at least `penalty`, so the squared slope over `penalty` bounds what is left to gain.
+    elements = fixed.rows.select("run_id", "features", F.posexplode("features").alias("row", "x"))
+    grams: dict[str, list] = {}
+    for run_id, _, sums in sorted(elements.groupBy("run_id", "row").agg(F.array_compact(F.array(*products))).collect()):
+        grams.setdefault(run_id, []).append(sums)
+    return {run_id: np.array(rows) for run_id, rows in grams.items()}
+
+
+def _sum_terms(terms: pa.Table, key: str, implicit: bool) -> pa.Table:
+    """Each key's `pairs` and `sums`: the matrix M, flattened, such that they add z'Mz to the loss for z = (x, -1)."""
+    terms = terms.sort_by(key)
+    ends = np.asarray(pc.run_end_encode(terms[key].combine_chunks(), run_end_type=pa.int64()).run_ends)
+    starts = np.concatenate([[0], ends[:-1]])
+    vectors, ratings = to_matrix(terms["features"]).T, np.asarray(terms["rating"])
+    weight, pull, constant = (ratings, 1 + ratings, 1 + ratings) if implicit else (1, ratings, ratings**2)
+    weighted = np.vstack([weight * vectors, pull])
+    rows = [np.add.reduceat(weighted * element, starts, axis=1) for element in vectors]
+    rows.append(np.add.reduceat(np.vstack([pull * vectors, constant]), starts, axis=1))
+    keys = terms.select(["run_id", key]).take(starts)
+    return keys.append_column("pairs", [ends - starts]).append_column("sums", from_matrix(np.vstack(rows).T))
+
+
+def _solve(sums: pa.Table, gram: np.ndarray | float, reg_param: float) -> pa.Table:
+    """Minimise each row's x'Ax - 2b'x + c over x >= 0 by coordinate descent, all rows at once.
+
+    A's eigenvalues are at least the penalty, so the squared slope over the penalty bounds what is left to gain.
     """
-    solutions, losses = np.zeros_like(linear), np.zeros_like(constant)
-    unsolved = np.arange(len(linear))
+    rank = isqrt(len(sums["sums"][0])) - 1
+    matrix = to_matrix(sums["sums"]).reshape(-1, rank + 1, rank + 1)
+    penalty = reg_param * np.asarray(sums["pairs"])
+    a, b, c = matrix[:, :rank, :rank] + gram, matrix[:, rank, :rank], matrix[:, rank, rank]
+    a[:, range(rank), range(rank)] += penalty[:, None]
+
+    features, losses = np.zeros_like(b), np.zeros_like(c)
+    rows, x = np.arange(len(b)), np.zeros_like(b)
     for _ in range(_MOST_SWEEPS):
-        a, b, x = quadratic[unsolved], linear[unsolved], solutions[unsolved]
-        for at in range(x.shape[1]):
+        for at in range(rank):
             x[:, at] = np.maximum(0, x[:, at] - (np.einsum("ni,ni->n", a[:, at], x) - b[:, at]) / a[:, at, at])
         slope = np.einsum("nij,nj->ni", a, x) - b
-        solutions[unsolved], losses[unsolved] = x, (x * (slope - b)).sum(axis=1) + constant[unsolved]
-        to_gain = (np.where(x > 0, slope, np.minimum(slope, 0)) ** 2).sum(axis=1) / penalty[unsolved]
-        unsolved = unsolved[to_gain > _LOSS_TOLERANCE * losses[unsolved]]
-        if not len(unsolved):
-            return solutions, losses
+        features[rows], losses[rows] = x, (x * (slope - b)).sum(axis=1) + c[rows]
+        to_gain = (np.where(x > 0, slope, np.minimum(slope, 0)) ** 2).sum(axis=1) / penalty[rows]
+        unsolved = to_gain > _LOSS_TOLERANCE * losses[rows]
+        if not unsolved.any():
+            return sums.drop_columns("sums").append_column("features", from_matrix(features)).append_column("loss", [losses])
+        if unsolved.mean() < 0.5:
+            rows, x, a, b = rows[unsolved], x[unsolved], a[unsolved], b[unsolved]
     raise ArithmeticError("the vectors did not converge; the regularisation is too small")

@@ -78,14 +78,15 @@ def _search_tiles(
     query, candidate = F.col(queries.key).alias("query"), F.col(candidates.key).alias("candidate")
     query_type, candidate_type = (side.rows.schema[side.key].dataType.simpleString() for side in (queries, candidates))
 
-    left = queries.rows.select(
-        "run_id", query, F.lit(None).cast(candidate_type).alias("candidate"), "features", grid.tiles_of_query()
-    )
+    # Queries and barred pairs share a table. Its gaps hold a placeholder or an empty array, because a long run
+    # of nulls takes Spark quadratic time to convert to Arrow.
+    placeholder = F.lit(0).cast(candidate_type).alias("candidate")
+    left = queries.rows.select(query, placeholder, "features", grid.tiles_of_query())
     if barred is not None:
         known = attach(barred, candidates.rows.select("run_id", candidates.key), candidates.key)
         known = attach(known, queries.rows.select("run_id", queries.key), ["run_id", queries.key], "left_semi")
-        left = left.unionByName(known.select(query, candidate, grid.tile_of_pair()), allowMissingColumns=True)
-    right = candidates.rows.select(candidate, F.col("features").alias("vector"), grid.tiles_of_candidate())
+        left = left.union(known.select(query, candidate, F.array(), grid.tile_of_pair()))
+    right = candidates.rows.select("run_id", candidate, F.col("features").alias("vector"), grid.tiles_of_candidate())
 
     schema = f"run_id string, query {query_type}, length double, matches array<struct<candidate {candidate_type}, score double>>"
     left_tiles, right_tiles = (side.repartitionById(grid.tasks, "tile").groupBy("tile") for side in (left, right))
@@ -127,18 +128,18 @@ class _Grid:
 
 
 def _search_tile(left: pa.Table, candidates: pa.Table, search: Search) -> pa.Table:
-    """`left` holds the tile's queries, which have features, and its barred pairs, which have none."""
-    queries = left.filter(left["features"].is_valid())
+    """`left` holds the tile's queries and its barred pairs; only the former have features."""
+    is_query = pc.list_value_length(left["features"]).cast(pa.bool_())
+    queries, pairs = left.filter(is_query), left.filter(pc.invert(is_query))
     if not queries.num_rows or not candidates.num_rows:
         return pa.table({})
     candidates = candidates.sort_by("candidate")
     names = candidates["candidate"].combine_chunks()
-    pairs = left.filter(left["features"].is_null())
     barred = np.column_stack([pc.index_in(pairs["query"], queries["query"]), pc.index_in(pairs["candidate"], names)])
     vectors = to_matrix(queries["features"])
     return pa.table(
         {
-            "run_id": queries["run_id"],
+            "run_id": pa.repeat(candidates["run_id"][0], queries.num_rows),
             "query": queries["query"],
             "length": np.linalg.norm(vectors, axis=1),
             "matches": best_matches(vectors, to_matrix(candidates["vector"]), names, barred, search),

@@ -5,10 +5,11 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playloom.functions.arrays import from_matrix, to_matrix
+from playloom.functions.arrays import from_matrix, to_lists, to_matrix
 from playloom.functions.vectors import is_nonzero, norm, of_run, padded
 from playloom.operators.factors import Vectors
 from playloom.operators.matching import flatten_matches, top_matches
@@ -60,7 +61,9 @@ def approximately_nearest(
         .groupBy("run_id", "ordering", "block")
         .applyInArrow(lambda members: _search_block(members, key, k), schema)
     )
-    return flatten_matches(_best_of_orderings(found, key, k), f"other_{key}", "similarity")
+    bucket = F.pmod(F.xxhash64(key), F.ceil(count / size))
+    merged = found.groupBy("run_id", bucket).applyInArrow(lambda lists: _merge_orderings(lists, key, orderings), schema)
+    return flatten_matches(merged, f"other_{key}", "similarity")
 
 
 def _hyperplane_keys(features: Column, width: int, orderings: int, seed: int) -> Column:
@@ -85,8 +88,16 @@ def _search_block(members: pa.Table, key: str, k: int) -> pa.Table:
     return members.select(["run_id", key]).append_column("matches", matches)
 
 
-def _best_of_orderings(found: DataFrame, key: str, k: int) -> DataFrame:
-    """Merge a vector's lists, one per ordering, in which the same neighbour may come more than once."""
-    offers = F.transform(F.flatten(F.collect_list("matches")), lambda m: F.struct((-m.score).alias("rank"), m.alias("match")))
-    best = F.slice(F.array_distinct(F.sort_array(offers)), 1, k)
-    return found.groupBy("run_id", key).agg(best["match"].alias("matches"))
+def _merge_orderings(found: pa.Table, key: str, orderings: int) -> pa.Table:
+    """Merge each vector's equally long lists, one per ordering, in which a neighbour may come more than once."""
+    found = found.sort_by(key)
+    vectors = found.select(["run_id", key]).take(np.arange(0, found.num_rows, orderings))
+    offers = found["matches"].combine_chunks().flatten()
+    neighbours = np.asarray(pc.rank(offers.field("candidate"), tiebreaker="dense")).reshape(vectors.num_rows, -1)
+    order = np.lexsort((neighbours, -np.asarray(offers.field("score")).reshape(neighbours.shape)))
+    repeated = np.diff(np.take_along_axis(neighbours, order, axis=1), prepend=0) == 0
+
+    length = order.shape[1] // orderings
+    kept = np.take_along_axis(order, np.argsort(repeated, kind="stable")[:, :length], axis=1)
+    best = offers.take((kept + np.arange(0, order.size, order.shape[1])[:, None]).ravel())
+    return vectors.append_column("matches", to_lists(best, np.full(vectors.num_rows, length)))

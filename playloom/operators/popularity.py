@@ -3,47 +3,63 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playloom.operators.cleaning import owned_games, plays
 from playloom.operators.joins import attach
-from playloom.operators.ordering import number_rows, top_per_group
+from playloom.operators.ordering import number_rows, top_per_group, top_rows
+from playloom.operators.ratings import pair_counts
+from playloom.runtime.scratch import materialise
 
-# The chart is cut into pages of this many games, so that what a user owns of a page fits one 64-bit mask.
-_PAGE = 64
+# What a user owns of this many games at the top of the chart fits one 64-bit mask.
+_HEAD = 64
+_POSITIONS_PER_ROW = 4096
 
 
-def game_players(cells: DataFrame) -> DataFrame:
+def game_players(log: DataFrame) -> DataFrame:
     """The number of distinct `players` of every game that has any."""
-    return cells.where("played").groupBy("game").agg(F.count("*").alias("players"))
+    return pair_counts(owned_games(plays(log)), "game", "players")
 
 
 def popular_unowned(owned: DataFrame, games: DataFrame, k: int = 5) -> DataFrame:
     """For each user in `owned`, the k games with most `players` that the user does not have; ties go by title.
 
-    A user needs the first page of the chart, and a later page only if the one before has fewer than k games
-    left to offer. The work is thus linear in `owned`, and exact even for someone who owns nearly everything.
+    `owned` may repeat a user and game. Nearly everyone is served from the head of the chart, at the cost of one
+    mask per user. Only collectors, who have fewer than k games left there, are compared with the whole chart.
     """
-    if not 0 < k <= _PAGE:
-        raise ValueError(f"k must be between 1 and {_PAGE}")
-    chart = number_rows(games.select("game", "players"), [F.desc("players"), "game"], "position")
-    masks = (
-        attach(owned.select("user_id", "game"), chart.drop("players"), "game", "left")
-        .groupBy("user_id", F.expr(f"coalesce(position div {_PAGE}, 0)").alias("page"))
-        .agg(F.expr(f"coalesce(bit_or(shiftleft(1L, int(position % {_PAGE}))), 0)").alias("mask"))
+    games, order = materialise(games.select("game", "players")), [F.desc("players"), "game"]
+    head = F.broadcast(top_rows(games, order, _HEAD).select("game", "players", (F.col("place") - 1).alias("slot")))
+    masks = materialise(
+        owned.join(head, "game", "left")
+        .groupBy("user_id")
+        .agg(F.expr("coalesce(bit_or(shiftleft(1L, slot)), 0)").alias("mask"))
     )
-    page, mask = F.col("page"), F.col("mask")
-    nearly_full = F.bit_count(mask) > _PAGE - k
-    needed = F.array(F.lit(0), F.when(nearly_full, page + 1).otherwise(0))
-    pages = (
-        masks.select("user_id", F.explode(needed).alias("page"), F.lit(True).alias("needed"))
-        .unionByName(masks, allowMissingColumns=True)
-        .groupBy("user_id", "page")
-        .agg(F.coalesce(F.bit_or(mask), F.lit(0)).alias("mask"), F.bool_or("needed").alias("needed"))
-        .where("needed")
+    is_collector = F.bit_count("mask") > _HEAD - k
+    from_head = _first_free_slots(masks.where(~is_collector), k).join(head, "slot")
+    offered = from_head.select("user_id", "place", "game", "players")
+
+    collectors = masks.where(is_collector).select("user_id")
+    if collectors.count() == 0:
+        return offered
+    libraries = materialise(attach(owned.select("user_id", "game"), collectors, "user_id", "left_semi").distinct())
+    return offered.union(_first_unowned(libraries, number_rows(games, order, "position"), k).select(offered.columns))
+
+
+def _first_free_slots(masks: DataFrame, k: int) -> DataFrame:
+    owned_up_to_slot = F.expr(f"bit_count(shiftleft(mask, {_HEAD - 1} - slot))")
+    return (
+        masks.withColumn("slot", F.explode(F.sequence(F.lit(0), F.bit_count("mask") + k - 1)))
+        .withColumn("place", F.col("slot") + 1 - owned_up_to_slot)
+        .where((F.bit_get("mask", "slot") == 0) & (F.col("place") <= k))
     )
-    last_slot = F.least(F.bit_count(mask) + k, F.lit(_PAGE)) - 1
-    free = (
-        pages.withColumn("slot", F.explode(F.sequence(F.lit(0), last_slot)))
-        .where(F.bit_get(mask, F.col("slot")) == 0)
-        .select("user_id", (page * _PAGE + F.col("slot")).alias("position"))
+
+
+def _first_unowned(libraries: DataFrame, chart: DataFrame, k: int) -> DataFrame:
+    """Someone with n games finds k others among the first n + k of the chart. Many tasks list those positions."""
+    last, start = F.col("pairs") + k - 1, F.col("start")
+    positions = (
+        pair_counts(libraries, "user_id")
+        .withColumn("start", F.explode(F.sequence(F.lit(0), last, F.lit(_POSITIONS_PER_ROW))))
+        .repartition("user_id", "start")
+        .select("user_id", F.explode(F.sequence(start, F.least(start + _POSITIONS_PER_ROW - 1, last))).alias("position"))
     )
-    offered = attach(top_per_group(free, ["user_id"], ["position"], k), chart, "position")
-    return offered.select("user_id", "place", "game", "players")
+    unowned = attach(positions, chart, "position").join(libraries, ["user_id", "game"], "left_anti")
+    return top_per_group(unowned, ["user_id"], ["position"], k)

@@ -45,11 +45,13 @@ def best_matches(
     """
     query_lengths, lengths = np.linalg.norm(queries, axis=1), np.linalg.norm(candidates, axis=1)
     order = np.argsort(-lengths, kind="stable")
+    barred = barred[np.argsort(barred[:, 0])]
     barred_turns = np.argsort(order)[barred[:, 1]]
     picks = np.zeros((len(queries), search.k), dtype=np.int64)
     best = np.full(picks.shape, -np.inf)
 
-    start, size = 0, _FIRST_CHUNK if len(candidates) > _LARGEST_CHUNK else len(candidates)
+    # Small first chunks pay off only where queries can leave early, which they cannot among unit vectors.
+    start, size = 0, _LARGEST_CHUNK if np.allclose(lengths, 1) else _FIRST_CHUNK
     while start < len(candidates):
         is_open = search.may_improve(query_lengths * lengths[order[start]], best[:, -1])
         if not is_open.any():
@@ -80,12 +82,13 @@ def _best_of_chunk(
     _, first, kind = np.unique(chunk.view(f"V{chunk[0].nbytes}").ravel(), return_index=True, return_inverse=True)
     copies = np.flatnonzero(first[kind] != np.arange(len(chunk)))
     step = _SCORES_AT_ONCE // len(chunk)
+    starts = range(0, len(queries), step)
     found = []
-    for start in range(0, len(queries), step):
+    for start, bars in zip(starts, np.split(barred, np.searchsorted(barred[:, 0], starts[1:]))):
         batch = queries[start : start + step]
         scores = search.comparable(batch @ chunk.T)
         scores[:, copies] = scores[:, first[kind[copies]]]
-        rows, columns = barred[(barred[:, 0] >= start) & (barred[:, 0] < start + step)].T
+        rows, columns = bars.T
         scores[rows - start, columns] = -np.inf
         winners, exist = _highest(scores, search.k)
         found.append((winners, np.where(exist, (batch[:, None] * chunk[winners]).sum(axis=2), -np.inf)))

@@ -1,14 +1,11 @@
 """How purchases, plays and hours move together, and who and what leads in each."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from playloom.operators.behaviour import GAMES, USERS, correlations, scatter_density, top_lists
 from playloom.operators.cleaning import matrix_cells
 from playloom.operators.engagement import game_metrics, user_metrics, user_totals
 from playloom.queries.shared_sql import TOTALS, bin_of, correlation, top_ten
-from playloom.runtime.parallel import run_together
 from playloom.runtime.scratch import materialise
 from playloom.sources.tables import read_log
 
@@ -40,8 +37,9 @@ UNION ALL {correlation("user_play_hours_vs_instances_corr", "user_totals", "hour
 def engagement_scatter_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six scatter charts of games and users, as grids of counts that stay small at any scale."""
     cells = matrix_cells(read_log(spark, data_dir))
-    games, users = run_together(spark, (partial(materialise, metrics(cells)) for metrics in (game_metrics, user_metrics)))
-    return scatter_density(games, GAMES).union(scatter_density(users, USERS))
+    # Written as one table, both sets of metrics come from a single shuffle of the log.
+    metrics = materialise(game_metrics(cells).unionByName(user_metrics(cells), allowMissingColumns=True))
+    return scatter_density(metrics, GAMES).union(scatter_density(metrics, USERS))
 
 
 ENGAGEMENT_SCATTER_DENSITY_SQL = f"""

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playloom.functions.log import is_usable
 from playloom.operators import co_play, evaluation, ratings
-from playloom.operators.cleaning import matrix_cells
 from playloom.operators.dense_core import dense_core
 from playloom.operators.popularity import game_players, popular_unowned
 from playloom.plans import training
@@ -112,8 +112,8 @@ FROM errors GROUP BY ALL"""
 
 def popularity_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every user, the five most played games that they do not have yet."""
-    cells = materialise(matrix_cells(read_log(spark, data_dir)).select("user_id", "game", "played"))
-    return popular_unowned(cells, game_players(cells))
+    log = read_log(spark, data_dir)
+    return popular_unowned(log.where(is_usable()), game_players(log))
 
 
 POPULARITY_RECOMMENDATIONS_SQL = f"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playloom.operators import neighbours, recommend, runs
-from playloom.operators.cleaning import matrix_cells, owned_games, plays
+from playloom.operators.cleaning import owned_games
 from playloom.operators.factors import Vectors
 from playloom.operators.fold_in import fold_in_users
 from playloom.operators.popularity import game_players
@@ -64,7 +64,7 @@ def recommend_for_user_subset(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = read_feed(spark, data_dir)
     latest = feed.where(F.col("batch_no") == feed.agg(F.max("batch_no")).scalar())
     users = materialise(latest.select("user_id").dropna().distinct())
-    games = game_players(matrix_cells(plays(read_log(spark, data_dir))))
+    games = game_players(read_log(spark, data_dir))
     return recommend.recommend_or_popular(read_models(spark, data_dir), users, games)
 
 

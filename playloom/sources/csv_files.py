@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from playloom.functions.log import LOG_COLUMNS
 from playloom.runtime import files
+from playloom.runtime.settings import preferring, quick_listing
 from playloom.sources.tables import SCHEMAS, file_stream
 
 
@@ -32,7 +33,8 @@ def stream_lines(spark: SparkSession, folder: str, files_per_trigger: int | None
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The path, length and modification time of every file, without reading any."""
-    return spark.read.format("binaryFile").load(folder).select("path", "length", "modificationTime")
+    with preferring(spark, quick_listing(spark)):
+        return spark.read.format("binaryFile").load(folder).select("path", "length", "modificationTime")
 
 
 def read_trusted_csv(spark: SparkSession, path: str, infer_types: bool = False) -> DataFrame:
@@ -43,7 +45,9 @@ def read_trusted_csv(spark: SparkSession, path: str, infer_types: bool = False)
 
 def _lines(spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     if files.exists(spark, f"{folder}/file_name=*"):
-        return reader.schema("value string, file_name string").text(folder).select("file_name", "value").toDF("file_name", "line")
-    # Spark reports the name as part of a URI, in which a plus sign is not an escaped space.
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return reader.text(folder).select(name, "value").toDF("file_name", "line")
+        reader, name = reader.schema("value string, file_name string"), F.col("file_name")
+    else:
+        # Spark reports the name as part of a URI, in which a plus sign is not an escaped space.
+        name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    with preferring(spark, quick_listing(spark)):
+        return reader.text(folder).select(name, "value").toDF("file_name", "line")

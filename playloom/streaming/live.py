@@ -1,21 +1,26 @@
 """Running a stream into a stored table, exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from playloom.runtime.scratch import scratch_scope
+from playloom.runtime.settings import preferring
 from playloom.sources.store import Store
 
 # Arguments of DataStreamWriter.trigger. The default works off what has arrived and then stops.
 Trigger = Mapping[str, object]
 CATCH_UP: Trigger = {"availableNow": True}
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -50,7 +55,7 @@ def start(stream: DataFrame, store: Store, name: str, handle: Callable[[int, Dat
             handle(batch_id + 1, rows)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
-    with _state_on_disk(stream.sparkSession):
+    with preferring(stream.sparkSession, _STATE_ON_DISK):
         return writer.option("checkpointLocation", store.path(f"checkpoints/{name}")).start()
 
 
@@ -77,16 +82,3 @@ def keep_table(
             then(batch, stored)
 
     return LiveTable([start(stream, store, name, handle, trigger)], table.read)
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Make queries started in the block keep their state in RocksDB, unless the session has chosen a store."""
-    if spark.conf.get(_STATE_STORE_SETTING, None) is not None:
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
