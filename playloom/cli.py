@@ -31,7 +31,9 @@ class Invocation:
 
     @property
     def log(self) -> DataFrame:
-        return tables.read_log(self.spark, self.input)
+        log = tables.read_as_stored(self.spark, self.input, "interactions")
+        tables.require_schema(log, "interactions")
+        return log
 
     @property
     def feed(self) -> DataFrame:

@@ -7,7 +7,6 @@ whole library or all players of a game, and only summed counts leave it.
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +18,7 @@ from playloom.operators.ratings import frequency_index
 from playloom.runtime.scratch import materialise
 
 GAMES_PER_BLOCK = 1024
-USERS_PER_TASK = 200_000
+USERS_PER_TASK = 100_000
 
 
 def co_played_games(
@@ -36,7 +35,9 @@ def co_played_games(
     games = frequency_index(pairs, "game").where(F.col("pairs") >= min_shared)
     overlaps = _overlaps(_libraries(pairs, games, games_per_block), min_shared, games_per_block, users_per_task)
 
-    both_ways = overlaps.selectExpr("stack(2, first, second, second, first) AS (game_index, other_index)", "shared_players")
+    both_ways = overlaps.selectExpr(
+        "stack(2, first, second, second, first) AS (game_index, other_index)", "shared_players"
+    )
     others = games.select("game_index", "game", "pairs").toDF("other_index", "other_game", "other_pairs")
     named = attach(attach(both_ways, games, "game_index"), others, "other_index")
     similarity = F.col("shared_players") / F.sqrt(F.col("pairs").cast("double") * F.col("other_pairs"))
@@ -73,16 +74,20 @@ def _overlaps(libraries: DataFrame, min_shared: int, games_per_block: int, users
 
 
 def _count_tile(tile: pa.Table, min_shared: int, games_per_block: int) -> pa.Table:
+    """For each game of the first block, count how often each game of the later block occurs among its players."""
     block, later_block, shares = (tile[name][0].as_py() for name in ("block", "later_block", "shares"))
-    later_slots = tile["later_slots"].combine_chunks()
-    slots = np.asarray(pc.list_flatten(tile["slots"]))
-    order = np.argsort(slots)
-    played, starts = np.unique(slots[order], return_index=True)
-    players = np.split(np.asarray(pc.list_parent_indices(tile["slots"].combine_chunks()))[order], starts[1:])
-    counts = np.array([np.bincount(later_slots.take(rows).flatten(), minlength=games_per_block) for rows in players])
+    # The counts of a tile that was not split are final, so the low ones need not be computed or shuffled.
+    least = min_shared if shares == 1 else 1
+    libraries, later_libraries = tile["slots"].combine_chunks(), tile["later_slots"].combine_chunks()
+    slots = np.asarray(libraries.flatten())
+    players = np.asarray(libraries.value_parent_indices())[np.argsort(slots)]
+    sizes = np.bincount(slots)
+    played, ends = np.flatnonzero(sizes >= least), np.cumsum(sizes)
 
-    # Counts from a tile that was not split are final, so the low ones need not be shuffled.
-    rows, columns = np.nonzero(counts >= (min_shared if shares == 1 else 1))
-    first = block * games_per_block + played[rows].astype(np.int64)
-    second = later_block * games_per_block + columns
+    counts = np.zeros((len(played), games_per_block), dtype=np.int64)
+    for row, slot in enumerate(played):
+        also_played = later_libraries.take(players[ends[slot] - sizes[slot] : ends[slot]]).flatten()
+        counts[row] = np.bincount(also_played, minlength=games_per_block)
+    rows, columns = np.nonzero(counts >= least)
+    first, second = block * games_per_block + played[rows], later_block * games_per_block + columns
     return pa.table({"first": first, "second": second, "users": counts[rows, columns]}).filter(first < second)

@@ -71,7 +71,8 @@ def solve_vectors(
     if heavy.isEmpty():
         return solve_whole(terms)
     piece = F.pmod(F.xxhash64(fixed.key), F.ceil(F.col("size") / piece_size))
-    pieces = attach(terms, heavy, key).groupBy("run_id", key, piece).applyInArrow(add_up, f"{named}, sums array<double>")
+    cut = attach(terms, heavy, key).groupBy("run_id", key, piece)
+    pieces = cut.applyInArrow(add_up, f"{named}, sums array<double>")
     solved_in_pieces = _add_pieces(pieces, key).groupBy("run_id", key).applyInArrow(solve, solution)
     return solve_whole(attach(terms, heavy, key, "left_anti")).union(solved_in_pieces)
 
@@ -131,7 +132,8 @@ def _solve(sums: pa.Table, gram: np.ndarray | float, reg_param: float) -> pa.Tab
         to_gain = (np.where(x > 0, slope, np.minimum(slope, 0)) ** 2).sum(axis=1) / penalty[rows]
         unsolved = to_gain > _LOSS_TOLERANCE * losses[rows]
         if not unsolved.any():
-            return sums.drop_columns("sums").append_column("features", from_matrix(features)).append_column("loss", [losses])
+            solved = sums.drop_columns("sums").append_column("features", from_matrix(features))
+            return solved.append_column("loss", [losses])
         if unsolved.mean() < 0.5:
             rows, x, a, b = rows[unsolved], x[unsolved], a[unsolved], b[unsolved]
     raise ArithmeticError("the vectors did not converge; the regularisation is too small")

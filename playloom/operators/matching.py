@@ -21,7 +21,7 @@ from playloom.functions.vectors import norm, of_run
 from playloom.operators.factors import Vectors
 from playloom.operators.joins import attach
 from playloom.operators.ordering import top_per_group
-from playloom.operators.tile_search import Search, best_matches
+from playloom.operators.tile_search import Search, best_matches, matches_type
 from playloom.runtime.scratch import materialise
 
 BLOCK_SIZE = 65_536
@@ -88,7 +88,7 @@ def _search_tiles(
         left = left.union(known.select(query, candidate, F.array(), grid.tile_of_pair()))
     right = candidates.rows.select("run_id", candidate, F.col("features").alias("vector"), grid.tiles_of_candidate())
 
-    schema = f"run_id string, query {query_type}, length double, matches array<struct<candidate {candidate_type}, score double>>"
+    schema = f"run_id string, query {query_type}, length double, matches {matches_type(candidate_type)}"
     left_tiles, right_tiles = (side.repartitionById(grid.tasks, "tile").groupBy("tile") for side in (left, right))
     found = left_tiles.cogroup(right_tiles).applyInArrow(lambda left, right: _search_tile(left, right, search), schema)
     return (found if grid.has_one_column else _merge_tiles(found, search)).withColumnRenamed("query", queries.key)

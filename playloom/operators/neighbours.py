@@ -15,7 +15,7 @@ from playloom.operators.factors import Vectors
 from playloom.operators.matching import flatten_matches, top_matches
 from playloom.operators.ordering import number_rows
 from playloom.operators.ratings import SEED
-from playloom.operators.tile_search import Search, best_matches
+from playloom.operators.tile_search import Search, best_matches, matches_type
 
 SIMILARITY_DECIMALS = 9
 _KEY_BITS = 62
@@ -44,7 +44,8 @@ def approximately_nearest(
     vectors = Vectors.of(rows.where(is_nonzero(F.col("features"))), key)
     sort_keys = _hyperplane_keys(padded(F.col("features"), vectors.width), vectors.width, orderings, seed)
     run_numbers = {run_id: number for number, run_id in enumerate(vectors.counts)}
-    copies = vectors.rows.select("*", of_run(run_numbers).alias("run"), F.posexplode(sort_keys).alias("ordering", "side"))
+    copies = vectors.rows.withColumn("run", of_run(run_numbers))
+    copies = copies.select("*", F.posexplode(sort_keys).alias("ordering", "side"))
     numbered = number_rows(copies, ["run", "ordering", "side", key], "position")
 
     count = of_run(vectors.counts)
@@ -55,7 +56,7 @@ def approximately_nearest(
     block = F.least(F.floor(position / size), F.greatest(F.floor(count / size) - 1, F.lit(0)))
 
     key_type = rows.schema[key].dataType.simpleString()
-    schema = f"run_id string, {key} {key_type}, matches array<struct<candidate {key_type}, score double>>"
+    schema = f"run_id string, {key} {key_type}, matches {matches_type(key_type)}"
     found = (
         numbered.select("run_id", "ordering", block.alias("block"), key, "features")
         .groupBy("run_id", "ordering", "block")

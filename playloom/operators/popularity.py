@@ -59,7 +59,7 @@ def _first_unowned(libraries: DataFrame, chart: DataFrame, k: int) -> DataFrame:
         pair_counts(libraries, "user_id")
         .withColumn("start", F.explode(F.sequence(F.lit(0), last, F.lit(_POSITIONS_PER_ROW))))
         .repartition("user_id", "start")
-        .select("user_id", F.explode(F.sequence(start, F.least(start + _POSITIONS_PER_ROW - 1, last))).alias("position"))
+        .withColumn("position", F.explode(F.sequence(start, F.least(start + _POSITIONS_PER_ROW - 1, last))))
     )
     unowned = attach(positions, chart, "position").join(libraries, ["user_id", "game"], "left_anti")
     return top_per_group(unowned, ["user_id"], ["position"], k)

@@ -35,6 +35,11 @@ class Search(NamedTuple):
         return scores if self.decimals is None else np.floor(scores * 10.0**self.decimals + 0.5)
 
 
+def matches_type(candidate_type: str) -> str:
+    """The Spark type of what `best_matches` returns."""
+    return f"array<struct<candidate {candidate_type}, score double>>"
+
+
 def best_matches(
     queries: np.ndarray, candidates: np.ndarray, names: pa.Array, barred: np.ndarray, search: Search
 ) -> pa.ListArray:

@@ -37,7 +37,9 @@ def publish_game_metrics(cells: DataFrame, store: Store) -> DataFrame:
 def publish_metrics(log: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
     """Publish `user_game_matrix` and, from it, `game_metrics` and `user_metrics`, which are returned."""
     cells = store.publish("user_game_matrix", matrix_cells(log))
-    stored = store.publish_all({"game_metrics": _best_sellers_first(cells), "user_metrics": engagement.user_metrics(cells)})
+    stored = store.publish_all(
+        {"game_metrics": _best_sellers_first(cells), "user_metrics": engagement.user_metrics(cells)}
+    )
     return stored["game_metrics"], stored["user_metrics"]
 
 
@@ -57,7 +59,9 @@ def publish_engagement_report(log: DataFrame, store: Store) -> DataFrame:
 
 def publish_reach(sources: Mapping[str, DataFrame], store: Store) -> DataFrame:
     """Publish `<source>_reach_sketches` for each named log, and estimate every game's users from those alone."""
-    stored = store.publish_all({f"{name}_reach_sketches": sketches.reach_sketches(log, name) for name, log in sources.items()})
+    stored = store.publish_all(
+        {f"{name}_reach_sketches": sketches.reach_sketches(log, name) for name, log in sources.items()}
+    )
     return sketches.reach(reduce(DataFrame.union, stored.values()), list(sources))
 
 

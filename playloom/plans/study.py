@@ -18,7 +18,9 @@ from playloom.sources.csv_files import list_files
 from playloom.sources.store import Store, fingerprint
 
 
-def run_study(spark: SparkSession, input_folder: str, output_folder: str, grid: Sequence[AlsSettings] = GRID) -> DataFrame:
+def run_study(
+    spark: SparkSession, input_folder: str, output_folder: str, grid: Sequence[AlsSettings] = GRID
+) -> DataFrame:
     """Load, check, clean and describe the log, then tune, compare and apply both recommenders.
 
     Run again on unchanged files, it builds only the tables and runs that are missing. Once a file is added or

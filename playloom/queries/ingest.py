@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playloom.operators import csv_lines
+from playloom.operators import cleaning, csv_lines
 from playloom.plans import ingest
 from playloom.queries.shared_sql import CLEAN, CLEAN_VALUE, PARSED_LINES
 from playloom.runtime.scratch import scratch_folder
@@ -91,3 +91,19 @@ def normalise_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 NORMALISE_LOG_SQL = f"WITH {CLEAN} SELECT * FROM clean"
+
+
+def clean_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each user bought each game. Only the log's purchase rows are read."""
+    return cleaning.clean_log(cleaning.purchases(read_log(spark, data_dir)))
+
+
+CLEAN_PURCHASES_SQL = f"WITH {CLEAN} SELECT * FROM clean WHERE action = 'purchase'"
+
+
+def clean_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each user played each game. Only the log's play rows are read."""
+    return cleaning.clean_log(cleaning.plays(read_log(spark, data_dir)))
+
+
+CLEAN_PLAYS_SQL = f"WITH {CLEAN} SELECT * FROM clean WHERE action = 'play'"

@@ -21,6 +21,11 @@ def write_lines(lines: DataFrame, folder: str) -> None:
     ordered.select("file_name", "line").write.partitionBy("file_name").text(folder)
 
 
+def peek(spark: SparkSession, path: str, count: int = 5) -> DataFrame:
+    """The first raw lines of one file, to see whether it has a header. The rest of it is not read."""
+    return spark.read.text(path).limit(count).toDF("line")
+
+
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every export, as `file_name` and `line`."""
     return _lines(spark, spark.read, folder)
@@ -40,7 +45,8 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 def read_trusted_csv(spark: SparkSession, path: str, infer_types: bool = False) -> DataFrame:
     """A log from exports known to be well formed, through Spark's own reader; a bad line fails the job."""
     reader = spark.read.options(header=False, escape='"', mode="FAILFAST", inferSchema=infer_types)
-    return reader.csv(path, schema=None if infer_types else SCHEMAS["interactions"]).drop("file_name").toDF(*LOG_COLUMNS)
+    rows = reader.csv(path, schema=None if infer_types else SCHEMAS["interactions"])
+    return rows.drop("file_name").toDF(*LOG_COLUMNS)
 
 
 def _lines(spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:

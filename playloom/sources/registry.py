@@ -2,6 +2,7 @@
 
 import hashlib
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,9 +50,13 @@ class RunRegistry:
         labelled = {name: half.select(F.lit(run_id).alias("run_id"), "*") for name, half in halves.items()}
         self._model_store(run_id).publish_all(labelled)
 
-    def load_model(self, run_id: str) -> FactorModels:
-        store = self._model_store(run_id)
-        return FactorModels.of(store.read("user_factors"), store.read("game_factors"))
+    def load_models(self, *run_ids: str) -> FactorModels:
+        """The saved models of one or more runs, in the form that evaluation and serving take."""
+
+        def half(name: str) -> DataFrame:
+            return reduce(DataFrame.union, (self._model_store(run_id).read(name) for run_id in run_ids))
+
+        return FactorModels.of(half("user_factors"), half("game_factors"))
 
     def _model_store(self, run_id: str) -> Store:
         # Half a model left by a stopped fit must not be paired with the other half of a new fit.

@@ -11,16 +11,20 @@ from pyspark.sql import functions as F
 from playloom.functions.log import PAIR, is_play, is_purchase, is_usable, play_hours
 from playloom.functions.stats import null_if_zero
 from playloom.operators.behaviour import GAMES, top_lists
-from playloom.operators.cleaning import distinct_records, plays
+from playloom.operators.cleaning import plays
 from playloom.operators.conversion import WINDOW, purchase_outcomes, timed_events
 from playloom.operators.joins import attach
 from playloom.operators.ratings import ACTIVE_THRESHOLD
 from playloom.runtime.scratch import materialise
 from playloom.sources.store import Store
+from playloom.streaming.dedup import first_sightings, new_records
 from playloom.streaming.hours import PlayedHours
 from playloom.streaming.live import CATCH_UP, LiveTable, Trigger, keep_table
 
 _SECONDS_PER_DAY = 24 * 60 * 60
+_TOP_GAMES_SCHEMA = "metric string, place int, game string, amount double"
+_PLAYER_SCHEMA = "user_id bigint, games_before bigint, games_now bigint"
+_OUTCOME_SCHEMA = "record_id bigint, user_id bigint, game string, plays bigint, seconds_to_play bigint"
 
 
 def keep_daily_activity(feed: DataFrame, store: Store, trigger: Trigger = CATCH_UP) -> LiveTable:
@@ -45,7 +49,7 @@ def keep_top_games(feed: DataFrame, store: Store, trigger: Trigger = CATCH_UP) -
         store.publish("live_top_games", top_lists(stored_totals.read(), GAMES))
 
     live = keep_table(totals, store, "game_totals", ["game"], trigger, republish)
-    return replace(live, read=partial(store.read, "live_top_games", "metric string, place int, game string, amount double"))
+    return replace(live, read=partial(store.read, "live_top_games", _TOP_GAMES_SCHEMA))
 
 
 def keep_newly_active_users(
@@ -57,7 +61,7 @@ def keep_newly_active_users(
     a user out of the result again.
     """
     hours = PlayedHours(log, store.section("player_activity_hours"))
-    activity = store.keyed("player_activity", ["user_id"], "user_id bigint, games_before bigint, games_now bigint")
+    activity = store.keyed("player_activity", ["user_id"], _PLAYER_SCHEMA)
 
     def recount(batch: int, changed: DataFrame) -> None:
         counts = hours.of(changed.select("user_id").distinct()).groupBy("user_id")
@@ -66,7 +70,8 @@ def keep_newly_active_users(
         )
         activity.add(batch, counted.where(F.col("games_before") <= threshold))
 
-    return replace(hours.follow(feed, trigger, recount), read=lambda: activity.read().where(F.col("games_now") > threshold))
+    live = hours.follow(feed, trigger, recount)
+    return replace(live, read=lambda: activity.read().where(F.col("games_now") > threshold))
 
 
 def keep_purchase_outcomes(
@@ -77,9 +82,7 @@ def keep_purchase_outcomes(
     A micro-batch revisits only the purchases whose window one of its events can fall in, however late it comes.
     """
     events = store.appended("timed_events")
-    outcomes = store.keyed(
-        "purchase_outcomes", ["record_id"], "record_id bigint, user_id bigint, game string, plays bigint, seconds_to_play bigint"
-    )
+    outcomes = store.keyed("purchase_outcomes", ["record_id"], _OUTCOME_SCHEMA)
     span = window // timedelta(microseconds=1)
 
     def revisit(batch: int, arrived: DataFrame) -> None:
@@ -90,7 +93,7 @@ def keep_purchase_outcomes(
         related = attach(events.read().where(in_reach), arrived.select(*PAIR).distinct(), PAIR, "left_semi")
         outcomes.add(batch, lambda: purchase_outcomes(materialise(related), window))
 
-    live = keep_table(distinct_records(timed_events(feed)), store, "timed_events", None, trigger, revisit)
+    live = keep_table(new_records(timed_events(feed)), store, "timed_events", None, trigger, revisit)
     return replace(live, read=outcomes.read)
 
 
@@ -101,10 +104,9 @@ def _activity(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
     entries spread over the cluster rather than one growing set of users per game.
     """
     usable = feed.where(is_usable())
-    amounts = distinct_records(usable).select(*keys, is_purchase().alias("bought"), play_hours().alias("hours"))
-    first_plays = plays(usable).select(*keys, "user_id").dropDuplicates()
-    return (
-        amounts.unionByName(first_plays, allowMissingColumns=True)
-        .groupBy(*keys)
-        .agg(F.count_if("bought").alias("purchases"), F.count("user_id").alias("players"), F.sum("hours").alias("hours"))
+    amounts = new_records(usable).select(*keys, is_purchase().alias("bought"), play_hours().alias("hours"))
+    first_plays = first_sightings(plays(usable).select(*keys, "user_id"), [*keys, "user_id"])
+    both = amounts.unionByName(first_plays, allowMissingColumns=True)
+    return both.groupBy(*keys).agg(
+        F.count_if("bought").alias("purchases"), F.count("user_id").alias("players"), F.sum("hours").alias("hours")
     )

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playloom.functions.log import PAIR
-from playloom.operators.cleaning import distinct_records, hours_played, plays
+from playloom.operators.cleaning import hours_played, plays
 from playloom.operators.joins import attach
 from playloom.sources.store import Store
+from playloom.streaming.dedup import new_records
 from playloom.streaming.live import LiveTable, Trigger, keep_table
 
 
@@ -21,7 +22,7 @@ class PlayedHours:
 
     def follow(self, feed: DataFrame, trigger: Trigger, then: Callable[[int, DataFrame], object]) -> LiveTable:
         """Start summing the feed. `then` receives each micro-batch's number and the users and games it changed."""
-        return keep_table(hours_played(distinct_records(plays(feed))), self._store, "feed_hours", PAIR, trigger, then)
+        return keep_table(hours_played(new_records(plays(feed))), self._store, "feed_hours", PAIR, trigger, then)
 
     def of(self, wanted: DataFrame) -> DataFrame:
         """The total `hours`, and the `log_hours` among them, of the distinct users or games in `wanted`."""

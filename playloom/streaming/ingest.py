@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playloom.functions.log import TRIPLE, has_keys, has_known_action, is_bad_play, is_bad_purchase, is_usable
-from playloom.operators.cleaning import clean_log, distinct_records
+from playloom.operators.cleaning import clean_log
 from playloom.operators.csv_lines import file_accounts, parse_lines
 from playloom.plans.ingest import LoadedLog
 from playloom.runtime.parallel import run_together
 from playloom.sources.store import Store
+from playloom.streaming.dedup import new_records
 from playloom.streaming.live import CATCH_UP, LiveTable, Trigger, keep_table, start
 
 
@@ -38,13 +39,13 @@ def keep_loading_csv(lines: DataFrame, store: Store, trigger: Trigger = CATCH_UP
 
 def keep_clean_log(feed: DataFrame, store: Store, trigger: Trigger = CATCH_UP) -> LiveTable:
     """Keep `live_clean_log`, the feed's purchase counts and summed hours, by upserting the rows that change."""
-    return keep_table(clean_log(distinct_records(feed.where(is_usable()))), store, "live_clean_log", TRIPLE, trigger)
+    return keep_table(clean_log(new_records(feed.where(is_usable()))), store, "live_clean_log", TRIPLE, trigger)
 
 
 def monitor_quality(feed: DataFrame, store: Store, trigger: Trigger = CATCH_UP) -> LiveTable:
     """Keep `batch_quality`, each batch's records, resent rows and faults, and put faulty records in quarantine."""
     faults = _faults()
-    records = distinct_records(feed).select("batch_no", F.lit(True).alias("is_record"), *faults.values())
+    records = new_records(feed).select("batch_no", F.lit(True).alias("is_record"), *faults.values())
     counts = (
         records.toDF("batch_no", "is_record", *faults)
         .unionByName(feed.select("batch_no", F.lit(False).alias("is_record")), allowMissingColumns=True)
@@ -56,7 +57,7 @@ def monitor_quality(feed: DataFrame, store: Store, trigger: Trigger = CATCH_UP)
         )
     )
     found = F.array_compact(F.array(*(F.when(applies, fault) for fault, applies in faults.items())))
-    faulty = distinct_records(feed.where(F.greatest(*faults.values()))).withColumn("faults", found)
+    faulty = new_records(feed.where(F.greatest(*faults.values()))).withColumn("faults", found)
 
     quality = keep_table(counts, store, "batch_quality", ["batch_no"], trigger)
     quarantine = keep_table(faulty, store, "record_quarantine", None, trigger)

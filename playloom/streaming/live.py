@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from playloom.runtime.scratch import scratch_scope
@@ -44,7 +44,9 @@ class LiveTable:
             query.stop()
 
 
-def start(stream: DataFrame, store: Store, name: str, handle: Callable[[int, DataFrame], None], trigger: Trigger) -> StreamingQuery:
+def start(
+    stream: DataFrame, store: Store, name: str, handle: Callable[[int, DataFrame], None], trigger: Trigger
+) -> StreamingQuery:
     """Pass each micro-batch's number, from 1, and its new or changed rows to `handle`.
 
     Progress is checkpointed in the store. After a stop, the unfinished micro-batch is repeated under its number.
@@ -55,7 +57,7 @@ def start(stream: DataFrame, store: Store, name: str, handle: Callable[[int, Dat
             handle(batch_id + 1, rows)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
-    with preferring(stream.sparkSession, _STATE_ON_DISK):
+    with preferring(stream.sparkSession, _state_settings(stream.sparkSession)):
         return writer.option("checkpointLocation", store.path(f"checkpoints/{name}")).start()
 
 
@@ -82,3 +84,10 @@ def keep_table(
             then(batch, stored)
 
     return LiveTable([start(stream, store, name, handle, trigger)], table.read)
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """State partitions are never merged and each opens a database, so a single machine gets one per core."""
+    context = spark.sparkContext
+    one_per_core = {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
+    return _STATE_ON_DISK | (one_per_core if context.master.startswith("local") else {})

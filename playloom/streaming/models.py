@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from playloom.functions.log import PAIR
 from playloom.functions.vectors import each_run
-from playloom.operators.cleaning import distinct_records, hours_played, plays
+from playloom.operators.cleaning import hours_played, plays
 from playloom.operators.evaluation import error_summary, predict_all
 from playloom.operators.factors import FactorModels, Vectors
 from playloom.operators.fold_in import solve_vectors
@@ -18,6 +18,7 @@ from playloom.operators.runs import FULL, best_saved_runs, reg_params
 from playloom.runtime.parallel import run_together
 from playloom.runtime.scratch import materialise
 from playloom.sources.store import Store
+from playloom.streaming.dedup import new_records
 from playloom.streaming.hours import PlayedHours
 from playloom.streaming.live import CATCH_UP, LiveTable, Trigger, keep_table
 
@@ -40,7 +41,7 @@ def track_model_errors(feed: DataFrame, models: FactorModels, store: Store, trig
         figures = touched.select(each_run(models.run_ids), "batch_no").join(scored, errors.keys, "left")
         errors.add(batch, figures.drop("coverage_pct", "zero_rmse"))
 
-    summed = hours_played(distinct_records(plays(feed)), within=["batch_no"])
+    summed = hours_played(new_records(plays(feed)), within=["batch_no"])
     live = keep_table(summed, store, "batch_hours", keys, trigger, rescore)
     return replace(live, read=lambda: errors.read().where(F.col("pairs") > 0))
 

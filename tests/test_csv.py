@@ -5,7 +5,8 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from playloom.functions.csv_fields import field_text, split_fields
+from playloom.functions.csv_fields import field_text, is_good_line, split_fields
+from playloom.operators.csv_lines import parse_lines
 from playloom.plans.ingest import clean_csv_exports, load_csv
 from playloom.sources import csv_files
 from playloom.sources.tables import read_table
@@ -49,6 +50,17 @@ def test_every_short_line_splits_as_a_character_by_character_parser_does(spark):
     assert dict(split.collect()) == {line: fields_by_hand(line) for line in lines}
 
 
+def test_the_single_match_and_the_parser_agree_on_which_lines_are_good(spark):
+    fields = ["", '""', "1", '"1"', "-1.5", '"-1.5"', "1" * 19, "a", '"', '","', '"1""']
+    lines = frame(spark, zip(map(",".join, product(fields, repeat=4))), "line string")
+    verdicts = parse_lines(lines).select(is_good_line(F.col("line")), F.col("reason").isNull()).distinct()
+    assert_same_rows(verdicts, [(True, True), (False, False)])
+
+
+def test_peeking_shows_a_header(spark, exports):
+    assert_same_rows(csv_files.peek(spark, str(exports / "week 3.csv"), 1), [("user_id,game,action,value",)])
+
+
 def test_lines_survive_the_trip_through_files(spark, odd_dir, tmp_path):
     lines, folder = read_table(spark, odd_dir, "log_lines"), str(tmp_path / "exports")
     csv_files.write_lines(lines, folder)

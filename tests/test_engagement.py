@@ -41,7 +41,7 @@ def test_cleaning_counts_purchases_and_sums_only_finite_hours(spark):
     usable += [(1, "A", "play", value) for value in (3.0, -1.0, None, nan, inf)]
     log = log_of(spark, [*usable, (None, "A", "play", 1.0), (1, "A", "Play", 1.0), (1, "A", None, 1.0)])
     assert_same_rows(clean_log(log), [(1, "A", "purchase", 2.0), (1, "A", "play", 2.0), (1, "B", "play", None)])
-    assert sorted(row.reason for row in unusable_rows(log).collect()) == ["null_key", "unknown_action", "unknown_action"]
+    assert_same_rows(unusable_rows(log).select("reason"), zip(["null_key", "unknown_action", "unknown_action"]))
 
 
 def test_history_of_any_user(log):

@@ -73,6 +73,7 @@ def test_the_solver_for_oversized_groups_fits_as_well_as_mllib(spark, store):
         users = np.array([row.features for row in users.orderBy("user_id").collect()])
         games = np.array([row.features for row in games.orderBy("game").collect()])
         game_penalty = settings.reg_param * ((hours > 0).sum(axis=0) * (games**2).sum(axis=1)).sum()
-        return game_penalty + sum(loss(user, games, row, settings.reg_param) for user, row in zip(users, np.log1p(hours)))
+        user_losses = (loss(user, games, row, settings.reg_param) for user, row in zip(users, np.log1p(hours)))
+        return game_penalty + sum(user_losses)
 
     assert total_loss(fit_mllib=False) <= 1.05 * total_loss(fit_mllib=True)

@@ -30,7 +30,9 @@ def run_in_instalments(job, spark, data_dir, store, last_table: str):
 def test_merging_the_feed(spark, odd_dir, store):
     merged = run_in_instalments(incremental.merge_into_clean_log, spark, odd_dir, store, "merged_log")
     assert_matches_sql(merged, odd_dir, queries.MERGE_FEED_INTO_CLEAN_LOG_SQL)
-    unusable = sql_rows(odd_dir, f"WITH {RECORDS} SELECT record_id FROM records ANTI JOIN used_records USING (record_id)")
+    unusable = sql_rows(
+        odd_dir, f"WITH {RECORDS} SELECT record_id FROM records ANTI JOIN used_records USING (record_id)"
+    )
     assert_same_rows(store.appended("feed_quarantine").read().select("record_id"), unusable)
 
 

@@ -39,8 +39,9 @@ def test_the_study_resumes_without_redoing_anything(spark, odd_dir, store):
         best = runs.where(runs.experiment == name).orderBy("rmse").first()
         reproduced = error_summary(store.read(f"{name}/test_predictions")).first()
         assert [comparison[f"{name}_model"], reproduced.rmse] == pytest.approx([best.rmse] * 2)
-        assert store.read(f"{name}/nested_recommendations").first().run_id == best.run_id
-        assert result.where(result.experiment == name).count() == 5 * store.read(f"{name}/nested_recommendations").count()
+        nested = store.read(f"{name}/nested_recommendations")
+        assert nested.first().run_id == best.run_id
+        assert result.where(result.experiment == name).count() == 5 * nested.count()
 
 
 def test_a_grid_search_fits_only_new_settings_or_a_changed_log(spark, odd_dir, store):

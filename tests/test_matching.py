@@ -61,16 +61,19 @@ def test_slack_bounds_how_much_each_place_may_lose():
 @pytest.mark.parametrize("block_size", [3, 25, 1000])
 def test_the_result_does_not_depend_on_the_block_size(spark, block_size):
     draw = np.random.default_rng(5)
-    runs = {run: (coarse_vectors(draw, 30, rank), coarse_vectors(draw, games, rank)) for run, rank, games in [("a", 3, 90), ("b", 2, 2)]}
+    catalogues = {"a": coarse_vectors(draw, 90, 3), "b": coarse_vectors(draw, 2, 2)}
+    users, games = [], []
+    for run, catalogue in catalogues.items():
+        users += [(run, *user) for user in enumerate(coarse_vectors(draw, 30, catalogue.shape[1]).tolist())]
+        games += [(run, f"{game:02d}", vector) for game, vector in enumerate(catalogue.tolist())]
     owned = {(0, game) for game in range(88)} | set(map(tuple, draw.integers(0, 40, (300, 2)).tolist()))
-    users = [(run, user, vector) for run, sides in runs.items() for user, vector in enumerate(sides[0].tolist())]
-    games = [(run, f"{game:02d}", vector) for run, sides in runs.items() for game, vector in enumerate(sides[1].tolist())]
     barred = frame(spark, [(user, f"{game:02d}") for user, game in owned], "user_id bigint, game string")
 
-    found = top_matches(vectors_of(spark, users, "user_id"), vectors_of(spark, games, "game"), Search(4), barred, block_size)
+    queries, candidates = vectors_of(spark, users, "user_id"), vectors_of(spark, games, "game")
+    found = top_matches(queries, candidates, Search(4), barred, block_size)
 
     def expected(run: str, user: int, vector: list[float]) -> tuple:
-        best = brute_force(np.array(vector), runs[run][1], {game for owner, game in owned if owner == user}, 4)
+        best = brute_force(np.array(vector), catalogues[run], {game for owner, game in owned if owner == user}, 4)
         return run, user, [(f"{game:02d}", score) for game, score in best]
 
     assert_same_rows(found, [expected(*row) for row in users])
@@ -87,7 +90,8 @@ def matrices(spark, data_dir: str, name: str, key: str) -> dict[str, tuple[dict,
 @pytest.mark.parametrize("tables", ["medium_dir", "odd_dir"])
 def test_approximate_recommendations_are_nearly_the_best(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    users, games = matrices(spark, data_dir, "user_factors", "user_id"), matrices(spark, data_dir, "game_factors", "game")
+    users = matrices(spark, data_dir, "user_factors", "user_id")
+    games = matrices(spark, data_dir, "game_factors", "game")
     found = serving.approx_recommendations(spark, data_dir).toPandas()
     assert set(found.run_id) == users.keys() & games.keys()
     for run_id, rows in found.groupby("run_id"):
@@ -107,8 +111,9 @@ def test_approximate_neighbours_are_nearly_the_nearest(spark, request, tables):
     for run_id, (position, vectors) in matrices(spark, data_dir, "user_factors", "user_id").items():
         rows, pointing = found[found.run_id == run_id], vectors.any(axis=1)
         directions = vectors / np.where(pointing, np.linalg.norm(vectors, axis=1), 1)[:, None]
-        cosines = np.where(np.outer(pointing, pointing) & ~np.eye(len(vectors), dtype=bool), directions @ directions.T, -1)
-        user, other = (np.array([position[key] for key in keys], dtype=int) for keys in (rows.user_id, rows.other_user_id))
+        allowed = np.outer(pointing, pointing) & ~np.eye(len(vectors), dtype=bool)
+        cosines = np.where(allowed, directions @ directions.T, -1)
+        user, other = rows.user_id.map(position).astype(int), rows.other_user_id.map(position).astype(int)
         assert len(rows) == len(set(zip(user, other))) == pointing.sum() * min(5, pointing.sum() - 1)
         assert np.allclose(rows.similarity, cosines[user, other])
         assert (rows.groupby("user_id").similarity.diff().dropna() <= 0).all()

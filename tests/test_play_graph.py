@@ -53,7 +53,9 @@ def test_popular_games_reach_behind_a_library_of_any_size(spark):
         5: {"Never played"},
         6: set(chart[:254] + chart[258:390]),
     }
-    owned = frame(spark, [(user, game) for user in libraries for game in libraries[user]], "user_id bigint, game string")
+    owned = frame(
+        spark, [(user, game) for user in libraries for game in libraries[user]], "user_id bigint, game string"
+    )
     games = frame(spark, [(game, 9) for game in chart], "game string, players bigint")
     expected = [
         (user, place, game, 9)
@@ -75,4 +77,5 @@ def test_a_pair_keeps_its_side_and_fold_whatever_is_around_it(spark, small_dir):
         return with_fold(with_split(pairs), 5).select("user_id", "game", "split", "fold", "hours")
 
     pairs, long_plays = play_pairs(read_log(spark, small_dir)), F.col("hours") > 3.33
-    assert_same_rows(drawn(pairs.where(long_plays).repartition(5)), [row for row in drawn(pairs).collect() if row.hours > 3.33])
+    among_all = [row for row in drawn(pairs).collect() if row.hours > 3.33]
+    assert_same_rows(drawn(pairs.where(long_plays).repartition(5)), among_all)

@@ -10,7 +10,10 @@ from tests.ahead import started_ahead
 from tests.compare import assert_matches_sql
 from tests.frames import plan_of
 
-MODULES = [importlib.import_module(f"playloom.queries.{m.name}") for m in pkgutil.iter_modules(playloom.queries.__path__)]
+MODULES = [
+    importlib.import_module(found.name)
+    for found in pkgutil.iter_modules(playloom.queries.__path__, prefix="playloom.queries.")
+]
 QUERIES = {
     name: (query, getattr(module, f"{name.upper()}_SQL"))
     for module in MODULES

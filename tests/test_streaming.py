@@ -110,7 +110,8 @@ def test_the_latest_players_lists_follow_the_refreshed_vectors(results, live_sto
     sides = (live_store.keyed(f"fresh_{key}_vectors", ["run_id", key]).read() for key in ("user_id", "game"))
     players = [row.user_id for row in live_store.appended("fresh_recommendations").read_batch(3).collect()]
     expected = [(*row, True) for row in recommend(FactorModels.of(*sides)).collect() if row.user_id in players]
-    lists = results["fresh_recommendations"].select("run_id", "user_id", "place", "game", "predicted_rating", "refreshed")
+    columns = ["run_id", "user_id", "place", "game", "predicted_rating", "refreshed"]
+    lists = results["fresh_recommendations"].select(columns)
     assert_same_rows(lists.where(lists.user_id.isin(players)), expected)
     assert lists.where("user_id = 80").count() == 5 and lists.where("NOT refreshed").count() > 0
 
@@ -131,3 +132,13 @@ def test_landing_files_are_loaded_once_through_a_crash(spark, tmp_path, store):
 
     assert_same_rows(catch_up(), [("a.csv", 1, 1, 0, 1, 1.5), ("b.csv", 2, 0, 2, 0, 0.0)])
     assert (store.appended("typed_log").read().count(), store.appended("line_quarantine").read().count()) == (3, 1)
+
+
+def test_copies_of_a_record_are_thinned_before_they_are_shuffled(spark, tmp_path, store):
+    records = [(record_id, 1, None, 1, "A", "purchase", 1.0) for record_id in (1, 2)]
+    odd_tables.write_part(tmp_path, "interaction_feed", 1, records * 5000)
+    live = ingest.keep_clean_log(stream_feed(spark, str(tmp_path)), store)
+
+    assert_same_rows(live.result(), [(1, "A", "purchase", 2.0)])
+    (dedupe,) = (state for state in live.queries[0].lastProgress.stateOperators if state.operatorName == "dedupe")
+    assert dedupe.customMetrics["numDroppedDuplicateRows"] == 0
