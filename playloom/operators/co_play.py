@@ -61,7 +61,7 @@ def _overlaps(libraries: DataFrame, min_shared: int, games_per_block: int, users
     later = attach(libraries, shares, "block").withColumnsRenamed({"block": "later_block", "slots": "later_slots"})
     counted = (
         attach(libraries, later, "user_id")
-        .where(F.col("block") <= F.col("later_block"))
+        .where("block < later_block OR (block = later_block AND size(slots) > 1)")
         .withColumn("share", F.pmod(F.xxhash64("user_id"), F.col("shares")))
         .drop("user_id")
         .groupBy("block", "later_block", "share")
@@ -70,7 +70,7 @@ def _overlaps(libraries: DataFrame, min_shared: int, games_per_block: int, users
         )
     )
     summed = counted.groupBy("first", "second").agg(F.sum("users").alias("shared_players"))
-    return summed.where(F.col("shared_players") >= min_shared)
+    return materialise(summed.where(F.col("shared_players") >= min_shared))
 
 
 def _count_tile(tile: pa.Table, min_shared: int, games_per_block: int) -> pa.Table:
