@@ -73,7 +73,8 @@ def metric_versions(stored: DataFrame, new_cells: DataFrame) -> DataFrame:
 def new_indices(mapping: DataFrame, records: DataFrame, key: str) -> DataFrame:
     """Entries for the users or games that a gapless mapping lacks, numbered on by first batch and then by text."""
     seen = records.groupBy(key).agg(F.min("batch_no").alias("batch_no"))
-    new = seen.join(attach(mapping.select(key), seen.select(key), key, "left_semi"), key, "left_anti")
+    known = attach(mapping.select(key), seen.select(key), key, "left_semi", skewed=False)
+    new = seen.join(known, key, "left_anti")
     numbered = number_rows(new, ["batch_no", F.col(key).cast("string")], "position")
     return numbered.select(key, (F.col("position") + mapping.count()).alias(f"{key}_index"), "batch_no")
 

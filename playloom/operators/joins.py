@@ -18,18 +18,21 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
-def attach(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def attach(
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", skewed: bool = True
+) -> DataFrame:
     """Join `rows` to a lookup with few rows per key, never sending a hot key's rows to one task.
 
-    A lookup that passes the size check is broadcast. A larger one is shuffled, with hot keys salted.
-    `how` is inner, left, left_semi or left_anti. `rows` may be read twice, so pass a stored table.
+    A lookup that passes the size check is broadcast. A larger one is shuffled, with hot keys salted; finding them
+    reads `rows` once more, which `skewed=False` saves where no key can be hot. `how` is inner, left, left_semi
+    or left_anti.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if not fits_broadcast(lookup):
         lookup = materialise(lookup)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    return _salted_join(rows, lookup, keys, how)
+    return _salted_join(rows, lookup, keys, how) if skewed else rows.join(lookup, keys, how)
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:

@@ -130,7 +130,7 @@ class _Grid:
 def _search_tile(left: pa.Table, candidates: pa.Table, search: Search) -> pa.Table:
     """`left` holds the tile's queries and its barred pairs; only the former have features."""
     is_query = pc.list_value_length(left["features"]).cast(pa.bool_())
-    queries, pairs = left.filter(is_query), left.filter(pc.invert(is_query))
+    queries, pairs = left.filter(is_query).sort_by("query"), left.filter(pc.invert(is_query))
     if not queries.num_rows or not candidates.num_rows:
         return pa.table({})
     candidates = candidates.sort_by("candidate")

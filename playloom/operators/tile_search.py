@@ -17,18 +17,17 @@ _FLOAT_MARGIN = 1e-9
 class Search(NamedTuple):
     """Asks for the `k` best matches.
 
-    Scores are compared to `decimals` places if given. With a `slack` above 0 the search is approximate: each
-    returned score is at least 1 - slack times the best possible one for its place, and ties may go either way.
+    Scores are compared to `decimals` places if given. With `probes`, the search is approximate: that many queries
+    are searched exactly, and the others only as far down the candidates as any of those found a match. Whatever
+    the data, about one query in `probes` would have had to look further.
     """
 
     k: int
     decimals: int | None = None
-    slack: float = 0.0
+    probes: int | None = None
 
     def may_improve(self, bound, last_score):
         """Whether a candidate scoring up to `bound` could enter a list. Takes arrays or Spark columns."""
-        if self.slack:
-            return bound * (1 - self.slack) > last_score
         return bound * (1 + _FLOAT_MARGIN) + (0 if self.decimals is None else 10.0**-self.decimals) >= last_score
 
     def comparable(self, scores: np.ndarray) -> np.ndarray:
@@ -48,32 +47,61 @@ def best_matches(
     `barred` holds (query row, candidate row) pairs that must not match. Candidates are visited from the longest
     vector down, and a query leaves as soon as the product of the two lengths cannot reach its list.
     """
-    query_lengths, lengths = np.linalg.norm(queries, axis=1), np.linalg.norm(candidates, axis=1)
-    order = np.argsort(-lengths, kind="stable")
-    barred = barred[np.argsort(barred[:, 0])]
-    barred_turns = np.argsort(order)[barred[:, 1]]
-    picks = np.zeros((len(queries), search.k), dtype=np.int64)
-    best = np.full(picks.shape, -np.inf)
-
-    # Small first chunks pay off only where queries can leave early, which they cannot among unit vectors.
-    start, size = 0, _LARGEST_CHUNK if np.allclose(lengths, 1) else _FIRST_CHUNK
-    while start < len(candidates):
-        is_open = search.may_improve(query_lengths * lengths[order[start]], best[:, -1])
-        if not is_open.any():
-            break
-        members = np.sort(order[start : start + size])
-        rows, others = barred[(barred_turns >= start) & (barred_turns < start + size)].T
-        bars = np.column_stack([np.cumsum(is_open)[rows] - 1, np.searchsorted(members, others)])[is_open[rows]]
-        winners, scores = _best_of_chunk(queries[is_open], candidates[members], bars, search)
-
-        all_picks, all_scores = np.hstack([picks[is_open], members[winners]]), np.hstack([best[is_open], scores])
-        kept = np.lexsort((all_picks, -search.comparable(all_scores)))[:, : search.k]
-        picks[is_open], best[is_open] = (np.take_along_axis(both, kept, axis=1) for both in (all_picks, all_scores))
-        start, size = start + size, min(2 * size, _LARGEST_CHUNK)
-
-    filled = np.isfinite(best)
-    matches = pa.StructArray.from_arrays([names.take(picks[filled]), best[filled]], ["candidate", "score"])
-    return to_lists(matches, filled.sum(axis=1))
+    lists = _Lists(queries, candidates, barred, search)
+    exact = np.ones(len(queries), dtype=bool) if search.probes is None else lists.spread_of_queries(search.probes)
+    lists.fill(exact, depth=len(candidates))
+    lists.fill(~exact, depth=lists.depth_reached())
+
+    filled = np.isfinite(lists.scores)
+    matches = [names.take(lists.picks[filled]), lists.scores[filled]]
+    return to_lists(pa.StructArray.from_arrays(matches, ["candidate", "score"]), filled.sum(axis=1))
+
+
+class _Lists:
+    """The best candidates so far of every query: their rows in `picks`, and their `scores` or minus infinity."""
+
+    def __init__(self, queries: np.ndarray, candidates: np.ndarray, barred: np.ndarray, search: Search):
+        self._queries, self._candidates, self._search = queries, candidates, search
+        self._query_lengths, self._lengths = np.linalg.norm(queries, axis=1), np.linalg.norm(candidates, axis=1)
+        self._longest_first = np.argsort(-self._lengths, kind="stable")
+        self._turns = np.argsort(self._longest_first)
+        self._barred = barred[np.argsort(barred[:, 0])]
+        self._barred_turns = self._turns[self._barred[:, 1]]
+        self.picks = np.zeros((len(queries), search.k), dtype=np.int64)
+        self.scores = np.full(self.picks.shape, -np.inf)
+
+    def spread_of_queries(self, count: int) -> np.ndarray:
+        """Marks about `count` queries, evenly spaced from the longest vector to the shortest."""
+        marked = np.zeros(len(self._queries), dtype=bool)
+        marked[np.argsort(-self._query_lengths, kind="stable")[:: max(1, len(marked) // count)]] = True
+        return marked
+
+    def depth_reached(self) -> int:
+        """How many of the longest candidates it took to find every positive score so far."""
+        return self._turns[self.picks[self.scores > 0]].max(initial=0) + 1
+
+    def fill(self, wanted: np.ndarray, depth: int) -> None:
+        """Search the `depth` longest candidates for the marked queries, and more for a list that is not yet full."""
+        # Small first chunks pay off only where queries can leave early, which they cannot among unit vectors.
+        start, size = 0, min(depth, _LARGEST_CHUNK if np.allclose(self._lengths, 1) else _FIRST_CHUNK)
+        while start < len(self._candidates):
+            bounds, last = self._query_lengths * self._lengths[self._longest_first[start]], self.scores[:, -1]
+            is_open = wanted & (self._search.may_improve(bounds, last) if start < depth else np.isinf(last))
+            if not is_open.any():
+                return
+            self._offer(is_open, start, start + size)
+            start, size = start + size, min(2 * size, _LARGEST_CHUNK)
+
+    def _offer(self, is_open: np.ndarray, start: int, stop: int) -> None:
+        members = np.sort(self._longest_first[start:stop])
+        rows, others = self._barred[(self._barred_turns >= start) & (self._barred_turns < stop)].T
+        barred = np.column_stack([np.cumsum(is_open)[rows] - 1, np.searchsorted(members, others)])[is_open[rows]]
+        winners, scores = _best_of_chunk(self._queries[is_open], self._candidates[members], barred, self._search)
+
+        picks, scores = np.hstack([self.picks[is_open], members[winners]]), np.hstack([self.scores[is_open], scores])
+        kept = np.lexsort((picks, -self._search.comparable(scores)))[:, : self._search.k]
+        self.picks[is_open] = np.take_along_axis(picks, kept, axis=1)
+        self.scores[is_open] = np.take_along_axis(scores, kept, axis=1)
 
 
 def _best_of_chunk(

@@ -1,4 +1,7 @@
-"""Jobs that put stored models to work without training anything."""
+"""Jobs that put stored models to work without training anything.
+
+Results are materialised before they are sorted, because a sort reads its input twice: first to choose its ranges.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +19,6 @@ from playloom.sources.store import Store
 def serve_best_models(runs: DataFrame, models: FactorModels, store: Store) -> DataFrame:
     """Publish `recommendations` from the best run of each experiment that still has its model."""
     experiments = {run_id: name for name, run_id in best_saved_runs(runs, models).items()}
-    # A sort reads its input twice, once to find the ranges, and the search should run only once.
     nested = materialise(recommend_nested(models.of_runs(experiments)))
     served = flatten_recommendations(nested).select(
         of_run(experiments, "string").alias("experiment"), "user_id", "place", "run_id", "game", "predicted_rating"
@@ -37,5 +39,5 @@ def publish_residuals(pairs: DataFrame, models: FactorModels, store: Store) -> D
 
 def publish_user_errors(pairs: DataFrame, models: FactorModels, store: Store) -> DataFrame:
     """Publish `user_errors`: every run's users, the worst served first."""
-    users = user_errors(predict(pairs, models))
+    users = materialise(user_errors(predict(pairs, models)))
     return store.publish("user_errors", users.orderBy("run_id", F.desc("user_rmse"), "user_id"), ["run_id"])

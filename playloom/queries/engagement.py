@@ -138,6 +138,21 @@ UNION ALL SELECT 'unique_games', games FROM sizes
 UNION ALL SELECT 'sparsity_pct', 100 * (1 - cells / nullif(users * games, 0)) FROM sizes"""
 
 
+def matrix_sparsity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How empty the user-game matrix is, exactly, without the cost of the whole report."""
+    figures = engagement.headline_figures(user_metrics(spark, data_dir), read_log(spark, data_dir))
+    return figures.select("unique_users", "unique_games", "actual_interactions", "sparsity_pct")
+
+
+MATRIX_SPARSITY_SQL = f"""
+WITH {CLEAN}
+SELECT *, 100 * (1 - actual_interactions / nullif(unique_users * unique_games, 0)) AS sparsity_pct FROM (
+    SELECT count(DISTINCT user_id) AS unique_users, count(DISTINCT game) AS unique_games,
+        (SELECT count(DISTINCT (user_id, game)) FROM used) AS actual_interactions
+    FROM interactions
+)"""
+
+
 def game_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Games in four clusters by engagement, which tell hits from niche titles and from those left unplayed."""
     return clustering.game_clusters(user_game_matrix(spark, data_dir))

@@ -42,8 +42,8 @@ FROM top_five GROUP BY run_id, user_id"""
 
 
 def approx_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five near-best games per user, from a search that stops once no remaining game could do much better."""
-    return recommend.recommend(read_models(spark, data_dir), slack=recommend.NEAR_BEST_SLACK)
+    """Five near-best games per user, from only as much of the catalogue as a few exact searches show to matter."""
+    return recommend.recommend(read_models(spark, data_dir), probes=recommend.NEAR_BEST_PROBES)
 
 
 def recommend_unseen_games(spark: SparkSession, data_dir: str) -> DataFrame:

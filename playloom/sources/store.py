@@ -122,14 +122,15 @@ class KeyedTable(AppendTable):
         if len(parts) <= 1:
             return base
         changed = self._read(parts[1:], base.schema)
-        unchanged = attach(base, changed.select(self.keys), self.keys, "left_anti")
+        unchanged = attach(base, changed.select(self.keys), self.keys, "left_anti", skewed=False)
         return self._latest(_with_path(changed)).unionByName(unchanged)
 
     def lookup(self, wanted: DataFrame, as_of: int | None = None) -> DataFrame:
         """Like `read`, for just the rows that agree with one of `wanted`: distinct values of some of the keys."""
         parts = self._live_parts(as_of)
         versions = _with_path(self._read(parts))
-        found = attach(versions, wanted, wanted.columns, "left_semi").select(versions.columns)
+        by_part_of_key = len(wanted.columns) < len(self.keys)
+        found = attach(versions, wanted, wanted.columns, "left_semi", skewed=by_part_of_key).select(versions.columns)
         return self._latest(found) if len(parts) > 1 else found.drop("_path")
 
     def _live_parts(self, as_of: int | None) -> list[str]:

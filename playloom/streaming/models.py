@@ -82,7 +82,11 @@ def keep_best_model_fresh(
         games = refit(batch, changed.select("game").distinct(), users)
         lists.add(batch, partial(_lists, FactorModels(users.only(players), games), refreshed=True))
 
-    return replace(hours.follow(feed, trigger, refresh), read=lambda: flatten_recommendations(lists.read()))
+    def read() -> DataFrame:
+        flat = flatten_recommendations(lists.read())
+        return flat.select("run_id", "user_id", "place", "game", "predicted_rating", "refreshed")
+
+    return replace(hours.follow(feed, trigger, refresh), read=read)
 
 
 def _lists(models: FactorModels, refreshed: bool) -> DataFrame:

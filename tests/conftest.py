@@ -13,7 +13,9 @@ from tests import odd_tables
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    os.environ.setdefault("PYSPARK_SUBMIT_ARGS", "--driver-memory 8g pyspark-shell")
+    # Thousands of tiny jobs end before the JVM's optimising compiler could pay for itself.
+    options = "--driver-memory 6g --driver-java-options '-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m'"
+    os.environ.setdefault("PYSPARK_SUBMIT_ARGS", f"{options} pyspark-shell")
     session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"})
     session.sparkContext.setLogLevel("OFF")
     yield session

@@ -2,13 +2,15 @@
 
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from playloom import cli
 from playloom.operators.als import AlsSettings
 from playloom.operators.evaluation import error_summary
-from playloom.operators.ratings import play_pairs
+from playloom.operators.ratings import play_pairs, with_split
+from playloom.operators.runs import best_runs
 from playloom.plans import experiments, recommender, serving
 from playloom.plans.study import run_study
 from playloom.queries.ingest import export_folder
@@ -54,6 +56,23 @@ def test_a_grid_search_fits_only_new_settings_or_a_changed_log(spark, odd_dir, s
     assert registry.runs().count() == 6
 
 
+def test_both_models_are_scored_on_the_same_unseen_pairs(spark, odd_dir, store):
+    figures = experiments.compare_on_same_pairs(read_log(spark, odd_dir), store, QUICK_GRID[0]).first()
+    registry = RunRegistry(store)
+    held_out = with_split(store.read("ratings")).where("split = 'test' AND game_count > 5").collect()
+    errors = {}
+    for name, run_id in best_runs(registry.runs()).items():
+        model = registry.load_models(run_id)
+        users, games = (dict(side.rows.drop("run_id").collect()) for side in (model.users, model.games))
+        known = (pair for pair in held_out if pair.user_id in users and pair.game in games)
+        errors[name] = {pair: abs(pair.rating - np.dot(users[pair.user_id], games[pair.game])) for pair in known}
+
+    shared = errors["full"].keys() & errors["filtered"].keys()
+    assert figures.shared_pairs == len(shared) > 0
+    for name in errors:
+        assert figures[f"{name}_mae"] == pytest.approx(np.mean([errors[name][pair] for pair in shared]))
+
+
 def test_a_stopped_retraining_leaves_the_earlier_recommendations(spark, odd_dir, store):
     log, feed = read_log(spark, odd_dir), read_feed(spark, odd_dir)
     earlier = recommender.retrain_with_feed(log, feed.limit(0), store, QUICK_GRID[0]).collect()

@@ -47,15 +47,24 @@ def test_copies_of_a_vector_tie_even_when_scores_are_inexact(count):
     assert found.flatten().field("candidate").to_pylist() == [0, 1, 2] * 203
 
 
-def test_slack_bounds_how_much_each_place_may_lose():
+@pytest.mark.parametrize("spread_of_lengths", [0.01, 0.3, 2.0])
+def test_probing_stays_accurate_whatever_the_lengths(spread_of_lengths):
     draw = np.random.default_rng(3)
-    queries, candidates = draw.random((300, 3)), draw.random((5000, 3))
+    queries, candidates = draw.random((4000, 5)), draw.random((5000, 5))
+    candidates *= draw.lognormal(0, spread_of_lengths, (5000, 1)) / np.linalg.norm(candidates, axis=1, keepdims=True)
 
-    def scores(slack: float) -> np.ndarray:
-        found = best_matches(queries, candidates, pa.array(range(5000)), NOTHING_BARRED, Search(5, slack=slack))
+    def scores(probes: int | None) -> np.ndarray:
+        found = best_matches(queries, candidates, pa.array(range(5000)), NOTHING_BARRED, Search(5, probes=probes))
         return np.asarray(found.flatten().field("score"))
 
-    assert (scores(0.3) >= 0.7 * scores(0)).all() and (scores(0.3) < scores(0)).any()
+    assert (scores(200) == scores(None)).mean() >= 0.98
+
+
+def test_probing_still_fills_the_list_of_someone_who_has_all_the_likely_games():
+    queries, candidates = np.array([[2.0], [1.0]]), np.arange(500.0, 0, -1)[:, None]
+    barred = np.array([(1, game) for game in range(400)])
+    found = best_matches(queries, candidates, pa.array(range(500)), barred, Search(2, probes=1))
+    assert found.flatten().field("candidate").to_pylist() == [0, 1, 400, 401]
 
 
 @pytest.mark.parametrize("block_size", [3, 25, 1000])

@@ -110,8 +110,7 @@ def test_the_latest_players_lists_follow_the_refreshed_vectors(results, live_sto
     sides = (live_store.keyed(f"fresh_{key}_vectors", ["run_id", key]).read() for key in ("user_id", "game"))
     players = [row.user_id for row in live_store.appended("fresh_recommendations").read_batch(3).collect()]
     expected = [(*row, True) for row in recommend(FactorModels.of(*sides)).collect() if row.user_id in players]
-    columns = ["run_id", "user_id", "place", "game", "predicted_rating", "refreshed"]
-    lists = results["fresh_recommendations"].select(columns)
+    lists = results["fresh_recommendations"]
     assert_same_rows(lists.where(lists.user_id.isin(players)), expected)
     assert lists.where("user_id = 80").count() == 5 and lists.where("NOT refreshed").count() > 0
 
