@@ -18,7 +18,7 @@ from playloom.runtime.parallel import run_together
 class Vectors:
     """One side of some models: `rows` of run_id, the `key` column and features.
 
-    `counts` bounds the number of vectors of each run and `width` their length; jobs size their tasks by them.
+    Jobs size their tasks by `counts`, each run's number of vectors when it was measured. `width` is the top rank.
     """
 
     rows: DataFrame
@@ -34,6 +34,10 @@ class Vectors:
         counts = {size.run_id: size.vectors for size in sizes}
         return cls(rows.select("run_id", key, "features"), key, counts, max((size.width for size in sizes), default=1))
 
+    @property
+    def key_type(self) -> str:
+        return self.rows.schema[self.key].dataType.simpleString()
+
     def of_runs(self, run_ids: Collection[str]) -> "Vectors":
         counts = {run_id: count for run_id, count in self.counts.items() if run_id in run_ids}
         return replace(self, rows=self.rows.where(F.col("run_id").isin(list(counts))), counts=counts)

@@ -1,6 +1,6 @@
 """For every vector of one table, the vectors of another with the highest dot product, within each run.
 
-Both tables are hashed into blocks of bounded size and a task searches one tile: a block of each. Nothing is
+Both tables are hashed into blocks of bounded size and a task searches one tile: a block of each. No vector is
 broadcast or collected, and no table of all scores ever exists; a tile returns k matches per query.
 """
 
@@ -26,6 +26,8 @@ from playloom.runtime.scratch import materialise
 
 BLOCK_SIZE = 65_536
 _SMALLEST_BLOCK = 1024
+# A tile holds about this many times a block's size in barred pairs at most.
+_BARRED_PER_VECTOR = 16
 # The greatest per-group limit that Spark applies before a shuffle by default.
 _HEAD_SIZE = 1000
 
@@ -38,25 +40,31 @@ def top_matches(
     Equal scores go to the lower candidate key. `barred` lists, once each, pairs of the two keys that must not
     match in any run.
 
-    With more than one block of candidates, every query first meets only the longest candidate vectors. No score
-    exceeds the product of two lengths, so this settles most queries for good; only the others meet every block.
+    With more than one block of candidates, every query first meets only their head: the longest vectors. No score
+    exceeds the product of two lengths, so this settles most queries for good. The others then meet all candidates
+    that are long enough to matter to any of them.
     """
     queries, candidates = queries.of_runs(candidates.counts), candidates.of_runs(queries.counts)
     search_tiles = partial(_search_tiles, search=search, barred=barred, block_size=block_size)
     if max(candidates.counts.values(), default=0) <= block_size:
         return search_tiles(queries, candidates).drop("length")
 
-    head_size = min(_HEAD_SIZE, block_size)
-    measured = candidates.rows.withColumn("length", norm(F.col("features")))
-    head = materialise(top_per_group(measured, ["run_id"], [F.desc("length"), candidates.key], head_size))
-    shortest = of_run(dict(head.groupBy("run_id").agg(F.min("length")).collect()), "double")
-    first = search_tiles(queries, replace(candidates, rows=head, counts=dict.fromkeys(candidates.counts, head_size)))
     last_score = F.coalesce(F.get("matches", search.k - 1)["score"], F.lit(float("-inf")))
-    first = materialise(first.withColumn("open", search.may_improve(F.col("length") * shortest, last_score)))
-
-    unsettled = materialise(queries.rows.join(first.where("open"), ["run_id", queries.key], "left_semi"))
-    remaining = Vectors.of(unsettled, queries.key)
-    second = search_tiles(remaining, candidates.of_runs(remaining.counts))
+    head, shortest, last_key = _head(candidates, min(_HEAD_SIZE, block_size))
+    # An all-zero query ties with every candidate, so the lowest keys settle it.
+    tie_settled = (F.col("length") == 0) & (F.get("matches", search.k - 1)["candidate"] <= last_key).eqNullSafe(True)
+    is_open = search.may_improve(F.col("length") * shortest, last_score) & ~tie_settled
+    first = materialise(search_tiles(queries, head).withColumn("open", is_open))
+
+    unsettled = first.where("open")
+    length_needed = F.coalesce(F.try_divide(last_score, "length"), F.lit(0.0))
+    runs = unsettled.groupBy("run_id").agg(F.count("*").alias("queries"), F.min(length_needed).alias("need")).collect()
+    remaining = queries.rows.join(unsettled, ["run_id", queries.key], "left_semi")
+    long_enough = search.may_improve(norm(F.col("features")), of_run({run.run_id: run.need for run in runs}, "double"))
+    second = search_tiles(
+        replace(queries, rows=remaining, counts={run.run_id: run.queries for run in runs}),
+        replace(candidates, rows=materialise(candidates.rows.where(long_enough))),
+    )
     return first.where(~F.col("open")).drop("open", "length").unionByName(second.drop("length"))
 
 
@@ -71,16 +79,32 @@ def flatten_matches(matches: DataFrame, candidate: str, score: str) -> DataFrame
     )
 
 
+def _head(candidates: Vectors, size: int) -> tuple[Vectors, Column, Column]:
+    """Each run's longest vectors and those with the lowest keys, with the length and the key at which they end."""
+    key = candidates.key
+    measured = candidates.rows.withColumn("length", norm(F.col("features")))
+    longest = top_per_group(measured, ["run_id"], [F.desc("length"), key], size)
+    lowest = top_per_group(candidates.rows, ["run_id"], [key], size).withColumn("low_key", F.col(key))
+    both = materialise(longest.unionByName(lowest, allowMissingColumns=True))
+
+    ends = both.groupBy("run_id").agg(F.min("length").alias("length"), F.max("low_key").alias("key")).collect()
+    rows = both.select("run_id", key, "features").dropDuplicates(["run_id", key])
+    return (
+        replace(candidates, rows=rows, counts=dict.fromkeys(candidates.counts, size)),
+        of_run({end.run_id: end.length for end in ends}, "double"),
+        of_run({end.run_id: end.key for end in ends}, candidates.key_type),
+    )
+
+
 def _search_tiles(
     queries: Vectors, candidates: Vectors, search: Search, barred: DataFrame | None, block_size: int
 ) -> DataFrame:
-    grid = _Grid(queries, candidates, block_size)
+    grid = _Grid(queries, candidates, 0 if barred is None else barred.count(), block_size)
     query, candidate = F.col(queries.key).alias("query"), F.col(candidates.key).alias("candidate")
-    query_type, candidate_type = (side.rows.schema[side.key].dataType.simpleString() for side in (queries, candidates))
 
     # Queries and barred pairs share a table. Its gaps hold a placeholder or an empty array, because a long run
     # of nulls takes Spark quadratic time to convert to Arrow.
-    placeholder = F.lit(0).cast(candidate_type).alias("candidate")
+    placeholder = F.lit(0).cast(candidates.key_type).alias("candidate")
     left = queries.rows.select(query, placeholder, "features", grid.tiles_of_query())
     if barred is not None:
         known = attach(barred, candidates.rows.select("run_id", candidates.key), candidates.key)
@@ -88,7 +112,7 @@ def _search_tiles(
         left = left.union(known.select(query, candidate, F.array(), grid.tile_of_pair()))
     right = candidates.rows.select("run_id", candidate, F.col("features").alias("vector"), grid.tiles_of_candidate())
 
-    schema = f"run_id string, query {query_type}, length double, matches {matches_type(candidate_type)}"
+    schema = f"run_id string, query {queries.key_type}, length double, matches {matches_type(candidates.key_type)}"
     left_tiles, right_tiles = (side.repartitionById(grid.tasks, "tile").groupBy("tile") for side in (left, right))
     found = left_tiles.cogroup(right_tiles).applyInArrow(lambda left, right: _search_tile(left, right, search), schema)
     return (found if grid.has_one_column else _merge_tiles(found, search)).withColumnRenamed("query", queries.key)
@@ -99,12 +123,16 @@ class _Grid:
 
     _MOST_TASKS = 100_000
 
-    def __init__(self, queries: Vectors, candidates: Vectors, block_size: int):
+    def __init__(self, queries: Vectors, candidates: Vectors, barred_pairs: int, block_size: int):
         columns = {run_id: ceil(count / block_size) for run_id, count in candidates.counts.items()}
         copies = sum(count * columns[run_id] for run_id, count in queries.counts.items())
         per_core = copies / queries.rows.sparkSession.sparkContext.defaultParallelism
         query_block = min(block_size, max(_SMALLEST_BLOCK, per_core))
-        rows = {run_id: ceil(count / query_block) for run_id, count in queries.counts.items()}
+        least_tiles = barred_pairs / (_BARRED_PER_VECTOR * block_size)
+        rows = {
+            run_id: min(count, ceil(max(count / query_block, least_tiles / columns[run_id])))
+            for run_id, count in queries.counts.items()
+        }
         starts = list(accumulate((rows[run_id] * columns[run_id] for run_id in rows), initial=0))
 
         self.tasks = max(1, min(starts[-1], self._MOST_TASKS))

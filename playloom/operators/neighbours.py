@@ -55,8 +55,7 @@ def approximately_nearest(
     size = max(block_size, k + 1)
     block = F.least(F.floor(position / size), F.greatest(F.floor(count / size) - 1, F.lit(0)))
 
-    key_type = rows.schema[key].dataType.simpleString()
-    schema = f"run_id string, {key} {key_type}, matches {matches_type(key_type)}"
+    schema = f"run_id string, {key} {vectors.key_type}, matches {matches_type(vectors.key_type)}"
     found = (
         numbered.select("run_id", "ordering", block.alias("block"), key, "features")
         .groupBy("run_id", "ordering", "block")

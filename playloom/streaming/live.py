@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from playloom.runtime import files
 from playloom.runtime.scratch import scratch_scope
 from playloom.runtime.settings import preferring
 from playloom.sources.store import Store
@@ -31,10 +32,11 @@ class LiveTable:
     read: Callable[[], DataFrame]
 
     def result(self) -> DataFrame:
-        """Wait until the queries end, and read the result."""
+        """Wait until the queries end, and read the result. If any of them fails, all are stopped."""
         try:
-            for query in self.queries:
-                query.awaitTermination()
+            running = self.queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(1)]
         finally:
             self.stop()
         return self.read()
@@ -49,8 +51,12 @@ def start(
 ) -> StreamingQuery:
     """Pass each micro-batch's number, from 1, and its new or changed rows to `handle`.
 
-    Progress is checkpointed in the store. After a stop, the unfinished micro-batch is repeated under its number.
+    `name` is the table that `handle` writes first. Progress is checkpointed in the store under that name, and
+    after a stop the unfinished micro-batch is repeated under its number.
     """
+    checkpoint = store.path(f"checkpoints/{name}")
+    if store.appended(name).parts() and not files.exists(store.spark, checkpoint):
+        raise FileNotFoundError(f"{checkpoint} is missing, so new micro-batches would be mistaken for stored ones")
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
         with scratch_scope():
@@ -58,7 +64,7 @@ def start(
 
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
     with preferring(stream.sparkSession, _state_settings(stream.sparkSession)):
-        return writer.option("checkpointLocation", store.path(f"checkpoints/{name}")).start()
+        return writer.option("checkpointLocation", checkpoint).start()
 
 
 def keep_table(

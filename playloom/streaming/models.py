@@ -54,13 +54,15 @@ def keep_best_model_fresh(
     Each micro-batch is one step of alternating least squares on what it touched: its players get the best
     vectors for all their pairs so far, then its games do, and those players get new lists. New users and games
     join once they have a pair with a known game or user. `refreshed` marks the lists that the feed has changed.
+    The tables lie in a folder per run, so a restart after a better run was saved takes that one through the feed.
     """
-    models = models.of_runs([best_saved_runs(runs, models).get(FULL)])
+    run_id = best_saved_runs(runs, models).get(FULL)
+    models, store = models.of_runs([run_id]), store.section(f"fresh_models/{run_id}")
     regularisation = reg_params(runs, FULL, models)
     vectors = {key: store.keyed(f"fresh_{key}_vectors", ["run_id", key]) for key in PAIR}
     lists = store.keyed("fresh_recommendations", ["run_id", "user_id"])
     preparations = [
-        partial(PlayedHours, log, store.section("fresh_model_hours")),
+        partial(PlayedHours, log, store),
         partial(vectors["user_id"].add, 0, models.users.rows),
         partial(vectors["game"].add, 0, models.games.rows),
         partial(lists.add, 0, partial(_lists, models, refreshed=False)),

@@ -75,7 +75,10 @@ def test_the_result_does_not_depend_on_the_block_size(spark, block_size):
     for run, catalogue in catalogues.items():
         users += [(run, *user) for user in enumerate(coarse_vectors(draw, 30, catalogue.shape[1]).tolist())]
         games += [(run, f"{game:02d}", vector) for game, vector in enumerate(catalogue.tolist())]
-    owned = {(0, game) for game in range(88)} | set(map(tuple, draw.integers(0, 40, (300, 2)).tolist()))
+    # User 0 has nearly every game. Of two users with all-zero vectors, one has the first half of the titles.
+    users += [("a", user, [0.0] * 3) for user in (50, 51)]
+    owned = {(0, game) for game in range(88)} | {(51, game) for game in range(45)}
+    owned |= set(map(tuple, draw.integers(0, 40, (300, 2)).tolist()))
     barred = frame(spark, [(user, f"{game:02d}") for user, game in owned], "user_id bigint, game string")
 
     queries, candidates = vectors_of(spark, users, "user_id"), vectors_of(spark, games, "game")
@@ -88,6 +91,13 @@ def test_the_result_does_not_depend_on_the_block_size(spark, block_size):
     assert_same_rows(found, [expected(*row) for row in users])
 
 
+def test_a_search_that_the_longest_vectors_settle_needs_no_other(spark):
+    users = vectors_of(spark, [("a", 1, [1.0]), ("a", 2, [0.0])], "user_id")
+    games = vectors_of(spark, [("a", f"{game:02d}", [float(game)]) for game in range(30)], "game")
+    expected = [("a", 1, [("29", 29.0), ("28", 28.0)]), ("a", 2, [("00", 0.0), ("01", 0.0)])]
+    assert_same_rows(top_matches(users, games, Search(2), block_size=5), expected)
+
+
 def matrices(spark, data_dir: str, name: str, key: str) -> dict[str, tuple[dict, np.ndarray]]:
     """For each run, the row of every key and the matrix of vectors."""
     return {

@@ -31,6 +31,8 @@ EXPECTED = {
     "purchase_outcomes": queries.STREAM_PURCHASE_TO_PLAY_SQL,
     "batch_model_errors": queries.STREAM_MODEL_ERROR_SQL,
 }
+FRESH_MODEL = "fresh_models/1e3"
+FRESH_LISTS = f"{FRESH_MODEL}/fresh_recommendations"
 
 
 def start_job(table: str, store: Store, data_dir: str, feed_dir: str):
@@ -44,7 +46,7 @@ def start_job(table: str, store: Store, data_dir: str, feed_dir: str):
         "player_activity": lambda: activity.keep_newly_active_users(log, feed, store),
         "purchase_outcomes": lambda: activity.keep_purchase_outcomes(feed, store),
         "batch_model_errors": lambda: models.track_model_errors(feed, read_models(spark, data_dir), store),
-        "fresh_recommendations": lambda: models.keep_best_model_fresh(
+        FRESH_LISTS: lambda: models.keep_best_model_fresh(
             log, feed, read_runs(spark, data_dir), read_models(spark, data_dir), store
         ),
     }
@@ -59,7 +61,7 @@ def live_store(spark, tmp_path_factory) -> Store:
 @pytest.fixture(scope="module")
 def results(spark, odd_dir, live_store, tmp_path_factory):
     """Every job's result after it crashed in its second micro-batch and was restarted with a third file waiting."""
-    tables, feed_dir = ["fresh_recommendations", *EXPECTED], tmp_path_factory.mktemp("feed")
+    tables, feed_dir = [FRESH_LISTS, *EXPECTED], tmp_path_factory.mktemp("feed")
     rows = odd_tables.build()["interaction_feed"]
     random.Random(1).shuffle(rows)
     # Corrections come last, so that they have something to take back.
@@ -97,8 +99,8 @@ def test_refreshed_games_have_the_best_vectors_for_log_and_feed_together(results
         FROM (FROM used UNION ALL BY NAME FROM used_records) WHERE action = 'play' AND isfinite(value)
         GROUP BY user_id, game HAVING sum(value) > 0"""
     rating_of = dict(sql_rows(odd_dir, sql))
-    users = live_store.keyed("fresh_user_id_vectors", ["run_id", "user_id"]).read().collect()
-    refreshed = live_store.appended("fresh_game_vectors").read_batch(3).collect()
+    users = live_store.keyed(f"{FRESH_MODEL}/fresh_user_id_vectors", ["run_id", "user_id"]).read().collect()
+    refreshed = live_store.appended(f"{FRESH_MODEL}/fresh_game_vectors").read_batch(3).collect()
     assert refreshed and {row.run_id for row in users} == {"1e3"}
     for _, game, features in refreshed:
         ratings = np.array([rating_of.get((user.user_id, game), 0) for user in users])
@@ -107,10 +109,11 @@ def test_refreshed_games_have_the_best_vectors_for_log_and_feed_together(results
 
 
 def test_the_latest_players_lists_follow_the_refreshed_vectors(results, live_store):
-    sides = (live_store.keyed(f"fresh_{key}_vectors", ["run_id", key]).read() for key in ("user_id", "game"))
-    players = [row.user_id for row in live_store.appended("fresh_recommendations").read_batch(3).collect()]
+    store = live_store.section(FRESH_MODEL)
+    sides = (store.keyed(f"fresh_{key}_vectors", ["run_id", key]).read() for key in ("user_id", "game"))
+    players = [row.user_id for row in live_store.appended(FRESH_LISTS).read_batch(3).collect()]
     expected = [(*row, True) for row in recommend(FactorModels.of(*sides)).collect() if row.user_id in players]
-    lists = results["fresh_recommendations"]
+    lists = results[FRESH_LISTS]
     assert_same_rows(lists.where(lists.user_id.isin(players)), expected)
     assert lists.where("user_id = 80").count() == 5 and lists.where("NOT refreshed").count() > 0
 
@@ -141,3 +144,15 @@ def test_copies_of_a_record_are_thinned_before_they_are_shuffled(spark, tmp_path
     assert_same_rows(live.result(), [(1, "A", "purchase", 2.0)])
     (dedupe,) = (state for state in live.queries[0].lastProgress.stateOperators if state.operatorName == "dedupe")
     assert dedupe.customMetrics["numDroppedDuplicateRows"] == 0
+
+
+def test_a_stream_refuses_a_table_that_has_lost_its_checkpoint(spark, odd_dir, store):
+    store.appended("live_clean_log").add(1, read_log(spark, odd_dir))
+    with pytest.raises(FileNotFoundError, match="checkpoints/live_clean_log"):
+        ingest.keep_clean_log(stream_feed(spark, odd_dir), store)
+
+
+def test_a_running_job_ends_when_any_of_its_queries_fails(spark, odd_dir, store):
+    with stopping_at(store.path("record_quarantine")), pytest.raises(StreamingQueryException, match="Stopped"):
+        ingest.monitor_quality(stream_feed(spark, odd_dir), store, {"processingTime": "1 second"}).result()
+    assert not spark.streams.active
