@@ -1,7 +1,8 @@
 """The best non-negative vectors for one side of a model while the other side stays fixed.
 
 A user's or game's loss is a quadratic whose coefficients are sums over its pairs. Such sums can be taken
-piece by piece, so even the pairs of a game that everybody plays never meet in one task.
+piece by piece, so even the pairs of a game that everybody plays never meet in one task. The implicit loss is
+that of Hu, Koren and Volinsky, "Collaborative Filtering for Implicit Feedback Datasets" (2008).
 """
 
 from collections.abc import Mapping
@@ -28,53 +29,57 @@ _MOST_SWEEPS = 100_000
 
 def fold_in_users(pairs: DataFrame, models: FactorModels, reg_params: Mapping[str, float]) -> DataFrame:
     """Vectors for the players whom each run in `reg_params` lacks, from their pairs with the games that it has."""
-    solved = solve_vectors(pairs, "user_id", models.games.of_runs(reg_params), reg_params, known=models.users)
+    solved = VectorSolver(pairs, "user_id").solve(models.games.of_runs(reg_params), reg_params, known=models.users)
     return solved.withColumnRenamed("pairs", "known_games")
 
 
-def solve_vectors(
-    pairs: DataFrame,
-    key: str,
-    fixed: Vectors,
-    reg_params: Mapping[str, float],
-    implicit: bool = True,
-    known: Vectors | None = None,
-    piece_size: int = PIECE_SIZE,
-) -> DataFrame:
-    """Rows of run_id, `key`, the number of `pairs` with a fixed vector, the best `features` and their `loss`.
-
-    The implicit loss sums c * (p - score)^2 over all fixed vectors, with p = 1 and c = 1 + rating for pairs and
-    p = 0, c = 1 elsewhere. The explicit loss sums (rating - score)^2 over pairs. Both add the run's
-    regularisation times the number of pairs times the squared length. Vectors that are `known` are skipped.
-    """
-    terms = pairs.select(each_run(fixed.counts), "user_id", "game", "rating")
-    if known is not None:
-        terms = attach(terms, known.rows.select("run_id", key), ["run_id", key], "left_anti")
-    terms = attach(terms, fixed.rows, ["run_id", fixed.key])
-    grams = _gram_matrices(fixed) if implicit else dict.fromkeys(fixed.counts, 0.0)
-
-    def add_up(rows: pa.Table) -> pa.Table:
-        return _sum_terms(rows, key, implicit)
-
-    def solve(sums: pa.Table) -> pa.Table:
-        run_id = sums["run_id"][0].as_py()
-        return _solve(sums, grams[run_id], reg_params[run_id])
+class VectorSolver:
+    """Solves for the users or the games (`key`) of some pairs. Their sizes are measured once, for all solves.
 
-    named = f"run_id string, {key} {pairs.schema[key].dataType.simpleString()}, pairs bigint"
-    solution = f"{named}, features array<double>, loss double"
-
-    def solve_whole(light: DataFrame) -> DataFrame:
-        bucket = F.pmod(F.xxhash64(key), ceil((pairs.count() + 1) / piece_size))
-        return light.groupBy("run_id", bucket).applyInArrow(lambda rows: solve(add_up(rows)), solution)
+    A task takes about `piece_size` pairs at a time: a bucket of whole users or games, or a piece of a heavy one.
+    """
 
-    heavy = materialise(pair_counts(pairs, key, "size").where(F.col("size") > piece_size))
-    if heavy.isEmpty():
-        return solve_whole(terms)
-    piece = F.pmod(F.xxhash64(fixed.key), F.ceil(F.col("size") / piece_size))
-    cut = attach(terms, heavy, key).groupBy("run_id", key, piece)
-    pieces = cut.applyInArrow(add_up, f"{named}, sums array<double>")
-    solved_in_pieces = _add_pieces(pieces, key).groupBy("run_id", key).applyInArrow(solve, solution)
-    return solve_whole(attach(terms, heavy, key, "left_anti")).union(solved_in_pieces)
+    def __init__(self, pairs: DataFrame, key: str, piece_size: int = PIECE_SIZE):
+        self._pairs, self._key = pairs, key
+        self._buckets = ceil((pairs.count() + 1) / piece_size)
+        heavy = pair_counts(pairs, key).where(F.col("pairs") > piece_size)
+        self._heavy = materialise(heavy.select(key, F.ceil(F.col("pairs") / piece_size).alias("pieces")))
+        self._has_heavy = not self._heavy.isEmpty()
+
+    def solve(
+        self, fixed: Vectors, reg_params: Mapping[str, float], implicit: bool = True, known: Vectors | None = None
+    ) -> DataFrame:
+        """Rows of run_id, the key, its number of `pairs` with a fixed vector, the best `features` and their `loss`.
+
+        The implicit loss sums c * (p - score)^2 over all fixed vectors, with p = 1 and c = 1 + rating for pairs and
+        p = 0, c = 1 elsewhere. The explicit loss sums (rating - score)^2 over pairs. Both add the run's
+        regularisation times the number of pairs times the squared length. Vectors that are `known` are skipped.
+        """
+        key = self._key
+        terms = self._pairs.select(each_run(fixed.counts), "user_id", "game", "rating")
+        if known is not None:
+            terms = attach(terms, known.rows.select("run_id", key), ["run_id", key], "left_anti")
+        terms = attach(terms, fixed.rows, ["run_id", fixed.key])
+        grams = _gram_matrices(fixed) if implicit else dict.fromkeys(fixed.counts, 0.0)
+
+        def add_up(rows: pa.Table) -> pa.Table:
+            return _sum_terms(rows, key, implicit)
+
+        def minimise(sums: pa.Table) -> pa.Table:
+            run_id = sums["run_id"][0].as_py()
+            return _minimise(sums, grams[run_id], reg_params[run_id])
+
+        named = f"run_id string, {key} {terms.schema[key].dataType.simpleString()}, pairs bigint"
+        solution = f"{named}, features array<double>, loss double"
+        light = attach(terms, self._heavy, key, "left_anti") if self._has_heavy else terms
+        buckets = light.groupBy("run_id", F.pmod(F.xxhash64(key), self._buckets))
+        solved = buckets.applyInArrow(lambda rows: minimise(add_up(rows)), solution)
+        if not self._has_heavy:
+            return solved
+
+        pieces = attach(terms, self._heavy, key).groupBy("run_id", key, F.pmod(F.xxhash64(fixed.key), "pieces"))
+        sums = _add_pieces(pieces.applyInArrow(add_up, f"{named}, sums array<double>"), key)
+        return solved.union(sums.groupBy("run_id", key).applyInArrow(minimise, solution))
 
 
 def _add_pieces(pieces: DataFrame, key: str) -> DataFrame:
@@ -111,7 +116,7 @@ def _sum_terms(terms: pa.Table, key: str, implicit: bool) -> pa.Table:
     return keys.append_column("pairs", [ends - starts]).append_column("sums", from_matrix(np.vstack(rows).T))
 
 
-def _solve(sums: pa.Table, gram: np.ndarray | float, reg_param: float) -> pa.Table:
+def _minimise(sums: pa.Table, gram: np.ndarray | float, reg_param: float) -> pa.Table:
     """Minimise each row's x'Ax - 2b'x + c over x >= 0 by coordinate descent, all rows at once.
 
     A's eigenvalues are at least the penalty, so the squared slope over the penalty bounds what is left to gain.

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from playloom.functions.log import (
     LOG_COLUMNS,
+    PAIR,
+    PLAY,
+    PURCHASE,
     TRIPLE,
     has_known_action,
     is_bad_play,
@@ -53,10 +56,23 @@ def duplicates(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("row_count")).where(F.col("row_count") > 1)
 
 
+def duplicate_pairs(log: DataFrame) -> DataFrame:
+    """`duplicates` by user and game, with how many of the rows are a `purchase` and how many a `play`."""
+    by_action = (F.count_if(F.col("action") == action).alias(action) for action in (PURCHASE, PLAY))
+    return log.groupBy(*PAIR).agg(F.count("*").alias("row_count"), *by_action).where(F.col("row_count") > 1)
+
+
+def duplicate_actions(log: DataFrame, pairs: DataFrame) -> DataFrame:
+    """`duplicates` by user, game and action. Given the `duplicate_pairs`, only unknown actions need a shuffle."""
+    known = pairs.unpivot(list(PAIR), [PURCHASE, PLAY], "action", "row_count").where(F.col("row_count") > 1)
+    return known.union(duplicates(log.where(~has_known_action()), TRIPLE))
+
+
 def require_unique(rows: DataFrame, keys: Sequence[str]) -> None:
     """Raise ValueError if any value of `keys` occurs twice."""
-    if (repeated := duplicates(rows, keys).first()) is not None:
-        raise ValueError(f"{', '.join(keys)} must be unique, but found {repeated.asDict()}")
+    count, example = duplicates(rows, keys).agg(F.count("*"), F.any_value(F.struct(*keys))).first()
+    if count:
+        raise ValueError(f"{', '.join(keys)} must be unique, but {count} values are not, such as {example.asDict()}")
 
 
 def action_labels(log: DataFrame) -> DataFrame:

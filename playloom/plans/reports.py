@@ -6,21 +6,27 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playloom.functions.log import LOG_COLUMNS, PAIR, TRIPLE
+from playloom.functions.log import LOG_COLUMNS
 from playloom.operators import behaviour, engagement, quality, sketches
 from playloom.operators.cleaning import matrix_cells
 from playloom.operators.reshape import one_row_per_figure
 from playloom.sources.store import Store
 from playloom.sources.tables import require_schema
 
-DUPLICATE_CHECKS = {"duplicate_rows": LOG_COLUMNS, "duplicate_user_games": PAIR, "duplicate_user_game_actions": TRIPLE}
+DUPLICATE_CHECKS = ("duplicate_rows", "duplicate_user_games", "duplicate_user_game_actions")
 
 
 def publish_quality_report(log: DataFrame, store: Store) -> DataFrame:
     """Publish `quality_report`, one result per check, and beside it the duplicates and bad values that it counts."""
     require_schema(log, "interactions")
-    findings = {name: quality.duplicates(log, keys) for name, keys in DUPLICATE_CHECKS.items()}
-    stored = store.publish_all({**findings, "bad_value_rows": quality.bad_value_rows(log)})
+    findings = {
+        "duplicate_rows": quality.duplicates(log, LOG_COLUMNS),
+        "duplicate_user_games": quality.duplicate_pairs(log),
+        "bad_value_rows": quality.bad_value_rows(log),
+    }
+    stored = store.publish_all(findings)
+    repeated_actions = quality.duplicate_actions(log, stored["duplicate_user_games"])
+    stored["duplicate_user_game_actions"] = store.publish("duplicate_user_game_actions", repeated_actions)
 
     as_checks = partial(one_row_per_figure, label="check_name", result_type="bigint")
     report = as_checks(quality.log_summary(log)).union(as_checks(quality.field_checks(log)))

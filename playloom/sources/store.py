@@ -18,7 +18,7 @@ from playloom.operators.joins import attach
 from playloom.operators.ordering import top_per_group
 from playloom.runtime import files
 from playloom.runtime.parallel import run_together
-from playloom.runtime.scratch import scratch_folder
+from playloom.runtime.scratch import scratch_folder, scratch_scope
 
 Rows = DataFrame | Callable[[], DataFrame]
 
@@ -56,9 +56,10 @@ class AppendTable:
         """Store a batch unless that has been done before, and return its stored rows."""
         if folders := self._committed(batch):
             return self._read(folders[-1:])
-        rows = rows() if callable(rows) else rows
         folder = f"{self.folder}/{_part_name(batch)}.{uuid.uuid4().hex[:12]}"
-        rows.write.partitionBy(*partition_by).parquet(folder)
+        with scratch_scope():
+            rows = rows() if callable(rows) else rows
+            rows.write.partitionBy(*partition_by).parquet(folder)
         marker = json.dumps({"schema": rows.schema.jsonValue(), "source": source})
         files.write_text(self.spark, f"{folder}/{_MARKER}", marker)
         return self._read([folder], rows.schema)

@@ -11,7 +11,7 @@ from playloom.functions.vectors import each_run
 from playloom.operators.cleaning import hours_played, plays
 from playloom.operators.evaluation import error_summary, predict_all
 from playloom.operators.factors import FactorModels, Vectors
-from playloom.operators.fold_in import solve_vectors
+from playloom.operators.fold_in import VectorSolver
 from playloom.operators.ratings import rated
 from playloom.operators.recommend import flatten_recommendations, recommend_nested
 from playloom.operators.runs import FULL, best_saved_runs, reg_params
@@ -74,7 +74,7 @@ def keep_best_model_fresh(
 
     def refit(batch: int, touched: DataFrame, fixed: Vectors) -> Vectors:
         (key,) = touched.columns
-        solved = solve_vectors(materialise(rated(hours.of(touched))), key, fixed, regularisation)
+        solved = VectorSolver(materialise(rated(hours.of(touched))), key).solve(fixed, regularisation)
         vectors[key].add(batch, solved.select("run_id", key, F.col("features").cast("array<float>")))
         return current(key, batch)
 

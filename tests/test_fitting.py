@@ -6,13 +6,13 @@ from itertools import product
 import numpy as np
 import pytest
 
-from playloom.operators.als import AlsSettings, fit_factors
-from playloom.operators.fold_in import solve_vectors
+from playloom.operators.als import MLLIB_LARGEST_GROUP, AlsSettings, Mappings, fit_factors
+from playloom.operators.fold_in import VectorSolver
 from playloom.plans.training import publish_ratings
 from playloom.queries.serving import fold_in_new_users
 from playloom.queries.shared_sql import PAIRS
 from tests.compare import sql_rows
-from tests.frames import log_of, pairs_of, vectors_of
+from tests.frames import frame, log_of, pairs_of, vectors_of
 
 
 def loss(vector: np.ndarray, fixed: np.ndarray, ratings: np.ndarray, reg_param: float, implicit: bool = True) -> float:
@@ -54,7 +54,7 @@ def test_a_game_that_everybody_plays_is_solved_in_pieces(spark, implicit):
     pairs = pairs_of(spark, [(user, game, value) for game in hours for user, value in enumerate(hours[game])])
     fixed = vectors_of(spark, [("a", user, vector) for user, vector in enumerate(users.tolist())], "user_id")
 
-    solved = solve_vectors(pairs, "game", fixed, {"a": 0.1}, implicit, piece_size=10).collect()
+    solved = VectorSolver(pairs, "game", piece_size=10).solve(fixed, {"a": 0.1}, implicit).collect()
     assert {row.game: row.pairs for row in solved} == {"Hit": 90, "Niche": 2}
     for row in solved:
         problem = (users, np.log1p(hours[row.game]), 0.1, implicit)
@@ -77,3 +77,12 @@ def test_the_solver_for_oversized_groups_fits_as_well_as_mllib(spark, store):
         return game_penalty + sum(user_losses)
 
     assert total_loss(fit_mllib=False) <= 1.05 * total_loss(fit_mllib=True)
+
+
+@pytest.mark.parametrize(
+    "user_index, players, fits", [(7, 7, True), (2**31, 7, False), (7, MLLIB_LARGEST_GROUP + 1, False)]
+)
+def test_mllib_is_chosen_only_within_its_limits(spark, user_index, players, fits):
+    users = frame(spark, [(1, user_index)], "pairs bigint, user_id_index bigint")
+    games = frame(spark, [(players, 0)], "pairs bigint, game_index bigint")
+    assert Mappings.of(users, games).fit_mllib == fits
