@@ -10,7 +10,7 @@ from playloom.operators.fold_in import fold_in_users
 from playloom.operators.popularity import game_players
 from playloom.plans import serving
 from playloom.queries.ratings import stored_pairs
-from playloom.queries.shared_sql import CLEAN, SAVED, TOP_FIVE
+from playloom.queries.shared_sql import CLEAN, SAVED, SCORE, TOP_FIVE
 from playloom.runtime.scratch import materialise
 from playloom.sources.store import Store
 from playloom.sources.tables import read_feed, read_log, read_models, read_runs, read_table
@@ -69,7 +69,7 @@ def recommend_for_user_subset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RECOMMEND_FOR_USER_SUBSET_SQL = f"""
-WITH {CLEAN}, {SAVED}, {TOP_FIVE},
+WITH {CLEAN}, {SAVED},
 served AS (
     SELECT DISTINCT run_id, user_id FROM saved, interaction_feed
     WHERE user_id IS NOT NULL AND batch_no = (SELECT max(batch_no) FROM interaction_feed)
@@ -78,8 +78,9 @@ chart AS (
     SELECT row_number() OVER (ORDER BY count(*) DESC, game)::INTEGER AS place, game
     FROM played GROUP BY game QUALIFY place <= 5
 )
-SELECT run_id, user_id, place, game, 'model' AS source, predicted_rating
-FROM served JOIN top_five USING (run_id, user_id)
+SELECT run_id, user_id, row_number() OVER (PARTITION BY run_id, user_id ORDER BY {SCORE} DESC, game)::INTEGER AS place,
+    game, 'model' AS source, {SCORE} AS predicted_rating
+FROM served JOIN user_factors AS u USING (run_id, user_id) JOIN game_factors AS g USING (run_id) QUALIFY place <= 5
 UNION ALL SELECT run_id, user_id, place, game, 'popular', NULL
 FROM (FROM served ANTI JOIN user_factors USING (run_id, user_id)), chart"""
 
