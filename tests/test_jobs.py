@@ -45,6 +45,9 @@ def test_the_study_resumes_without_redoing_anything(spark, odd_dir, store):
         assert nested.first().run_id == best.run_id
         assert result.where(result.experiment == name).count() == 5 * nested.count()
 
+    every_model = RunRegistry(store).load_models(*(run.run_id for run in runs.collect()))
+    assert_same_rows(serving.serve_best_models(runs, every_model, store).drop("run_id"), result)
+
 
 def test_a_grid_search_fits_only_new_settings_or_a_changed_log(spark, odd_dir, store):
     log, registry = read_log(spark, odd_dir), RunRegistry(store)

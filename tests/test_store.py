@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from playloom.runtime.files import OwnedFolder
 from playloom.runtime.parallel import run_together
 from playloom.runtime.scratch import checkpoint_folder, materialise, scratch_folder, scratch_scope
+from playloom.runtime.settings import preferring
 from playloom.sources.store import KeyedTable, fingerprint
 from tests.compare import assert_same_rows
 from tests.frames import frame
@@ -90,3 +91,10 @@ def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         checkpoint_folder(cluster)
+
+
+def test_preferred_settings_yield_to_the_session_and_do_not_outlast_their_block(spark):
+    session, names = spark.newSession(), ["spark.sql.shuffle.partitions", "spark.sql.files.minPartitionNum"]
+    with preferring(session, dict.fromkeys(names, "3")):
+        assert [session.conf.get(name, None) for name in names] == ["8", "3"]
+    assert [session.conf.get(name, None) for name in names] == ["8", None]
