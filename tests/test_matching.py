@@ -1,17 +1,19 @@
 """Vector search against brute force."""
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from playloom.operators import neighbours, recommend
 from playloom.operators.matching import top_matches
-from playloom.operators.neighbours import approximately_nearest
 from playloom.operators.tile_search import Search, best_matches
 from playloom.queries import serving
 from playloom.sources.tables import SCHEMAS, read_table
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.frames import frame, vectors_of
 
 NOTHING_BARRED = np.empty((0, 2), dtype=int)
@@ -98,6 +100,19 @@ def test_a_search_that_the_longest_vectors_settle_needs_no_other(spark):
     assert_same_rows(top_matches(users, games, Search(2), block_size=5), expected)
 
 
+@pytest.mark.parametrize(
+    "module, query, sql",
+    [
+        (neighbours, serving.similar_games, serving.SIMILAR_GAMES_SQL),
+        (recommend, serving.game_audiences, serving.GAME_AUDIENCES_SQL),
+    ],
+    ids=["similar_games", "game_audiences"],
+)
+def test_ties_are_broken_alike_across_blocks(spark, odd_dir, monkeypatch, module, query, sql):
+    monkeypatch.setattr(module, "top_matches", partial(top_matches, block_size=7))
+    assert_matches_sql(query(spark, odd_dir), odd_dir, sql)
+
+
 def matrices(spark, data_dir: str, name: str, key: str) -> dict[str, tuple[dict, np.ndarray]]:
     """For each run, the row of every key and the matrix of vectors."""
     return {
@@ -141,5 +156,5 @@ def test_approximate_neighbours_are_nearly_the_nearest(spark, request, tables):
 
 def test_a_crowd_of_identical_users_still_gets_full_lists(spark):
     crowd = frame(spark, [("a", user, [1.0, 2.0]) for user in range(203)], SCHEMAS["user_factors"])
-    found = approximately_nearest(crowd, "user_id", block_size=20)
+    found = neighbours.approximately_nearest(crowd, "user_id", block_size=20)
     assert found.where("user_id <> other_user_id AND similarity > 0.999").drop("place").distinct().count() == 203 * 5
