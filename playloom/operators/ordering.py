@@ -1,8 +1,9 @@
 """Ranking and numbering rows without sorting a whole table, or a whole group, in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,8 +39,24 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
 
 def running_count(rows: DataFrame, order: Order, counted: Column, name: str) -> DataFrame:
     """Give each row the number of `counted` rows up to and including it. `order` must have no ties."""
-    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranged = materialise(_in_ranges(rows, order).withColumn(name, F.count_if(counted).over(so_far)))
+    return running_total(rows, order, F.when(counted, 1).otherwise(0), name)
+
+
+def running_total(rows: DataFrame, order: Order, amount: Column, name: str) -> DataFrame:
+    """Give each row the sum of a whole, non-negative amount up to and including it. `order` must have no ties.
+
+    The rows are shuffled once, into sorted ranges, and summed as they stream by; a window would shuffle them again.
+    """
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = 0
+        for batch in batches:
+            amounts = batch[name].to_numpy()
+            yield batch.set_column(batch.schema.get_field_index(name), name, pa.array(before + amounts.cumsum()))
+            before += amounts.sum()
+
+    ranged = _in_ranges(rows, order).withColumn(name, F.coalesce(amount, F.lit(0)).cast("long"))
+    ranged = materialise(ranged.mapInArrow(add_up, ranged.schema))
     return ranged.withColumn(name, F.col(name) + _earlier_ranges(ranged, F.max(name))).drop("_range")
 
 

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -22,7 +22,7 @@ def checkpoint_folder(spark: SparkSession) -> str:
     if folder is None:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="playloom-")
+        folder = OwnedFolder(spark, f"{tempfile.gettempdir()}/playloom-{uuid.uuid4().hex}").path
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -30,10 +30,7 @@ def checkpoint_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Create a folder that lasts until the enclosing `scratch_scope` ends, or else until Spark exits."""
-    folder = OwnedFolder(spark, f"{checkpoint_folder(spark).rstrip('/')}/playloom-{uuid.uuid4().hex}")
-    if (owned := _scope.get()) is not None:
-        owned.append(folder)
-    return folder.path
+    return _owned_folder(spark).path
 
 
 @contextmanager
@@ -51,7 +48,34 @@ def scratch_scope() -> Iterator[None]:
 
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute the rows once and read them back: the lineage is cut and the planner learns their true size."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    return _written(rows, _owned_folder(rows.sparkSession))
+
+
+class WorkTable:
+    """The state of an iteration: a scratch table of which only the latest version takes up space."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder: OwnedFolder | None = None
+
+    def update(self, step: Callable[[], DataFrame]) -> DataFrame:
+        """Store what the step returns, then free the previous version and the step's own scratch tables."""
+        previous, self._folder = self._folder, _owned_folder(self._spark)
+        with scratch_scope():
+            rows = _written(step(), self._folder)
+        if previous is not None:
+            previous.remove()
+        return rows
+
+
+def _owned_folder(spark: SparkSession) -> OwnedFolder:
+    folder = OwnedFolder(spark, f"{checkpoint_folder(spark).rstrip('/')}/playloom-{uuid.uuid4().hex}")
+    if (owned := _scope.get()) is not None:
+        owned.append(folder)
+    return folder
+
+
+def _written(rows: DataFrame, folder: OwnedFolder) -> DataFrame:
+    path = f"{folder.path}/rows"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
