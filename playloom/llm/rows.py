@@ -27,9 +27,11 @@ def packed(rows: DataFrame, key: Sequence[Column]) -> DataFrame:
 
 def unpacked(rows: DataFrame, results: Mapping[str, Column] | None = None) -> DataFrame:
     """The columns of the struct `row`, with the results added or put in place of their namesakes."""
-    columns = {name.lower(): F.col("row")[name].alias(name) for name in rows.schema["row"].dataType.names}
-    columns |= {name: result.alias(name) for name, result in (results or {}).items()}
-    return rows.select(*columns.values())
+    columns = {name.lower(): (name, F.col("row")[name]) for name in rows.schema["row"].dataType.names}
+    columns |= {name: (name, result) for name, result in (results or {}).items()}
+    # Naming the columns last keeps a result from mistaking one of the caller's columns for its own input.
+    numbered = rows.select(*[column.alias(f"column_{at}") for at, (_, column) in enumerate(columns.values())])
+    return numbered.toDF(*[name for name, _ in columns.values()])
 
 
 def bounded_sample(rows: DataFrame, size: int, by: Sequence[Column | str], total: int | None = None) -> DataFrame:
