@@ -38,3 +38,16 @@ def run_bounds(values: np.ndarray) -> np.ndarray:
     changes = np.ones(len(values) + 1, bool)
     np.not_equal(values[1:], values[:-1], out=changes[1:-1])
     return np.flatnonzero(changes)
+
+
+def window_hashes(data: bytes, width: int) -> np.ndarray:
+    """A 64-bit hash of every `width` consecutive bytes, built by doubling."""
+    covered = min(width, 8)
+    hashes = hashed(eight_bytes(data) << (64 - 8 * covered))
+    while covered < width:
+        step = min(covered, width - covered)
+        earlier = hashes[:-step] ^ (hashes[:-step] >> 29)
+        earlier *= _SCRAMBLE + np.uint64(2 * covered)
+        hashes = np.add(earlier, hashes[step:], out=earlier)
+        covered += step
+    return hashes[: max(len(data) - width + 1, 0)]
