@@ -7,9 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playloom.llm import byte_bpe, production
+from playloom.llm.embedding_dedup import near_duplicate_vectors
+from playloom.llm.expressions import utf8
 from playloom.llm.line_dedup import remove_repeated_chunks
+from playloom.llm.secret_samples import labelled_tokens
+from playloom.llm.secret_scan import KINDS, RandomnessModel, scan_secrets
 from playloom.llm.simhash import near_duplicate_groups
-from playloom.llm.tables import read_documents, read_labels
+from playloom.llm.substring_dedup import remove_repeated_substrings
+from playloom.llm.tables import read_documents, read_embeddings, read_labels
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +29,11 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", n_removed, "removed_lines", "text")
 
 
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of links at a cosine of 0.9 or more, its group, and whether it is the one to keep."""
+    return near_duplicate_vectors(read_embeddings(spark, data_dir), threshold=0.9)
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and the smallest id in its group of near duplicates."""
     return near_duplicate_groups(read_documents(spark, data_dir), **production.SIMHASH)
@@ -43,6 +53,37 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", production.is_held_out().alias("held_out"), "score", "predicted")
 
 
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets: counts by kind, a digest of those in the usual forms, and all as kind:start:end."""
+    docs = read_documents(spark, data_dir)
+    scanned = scan_secrets(docs, RandomnessModel.fit(labelled_tokens(docs)))
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda secret: secret["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    *usual, n_random = map(count_of, KINDS)
+    by_form = _listed(F.filter("secrets", lambda secret: secret["kind"] != "random"))
+    digests = [F.sha2(by_form, 256).alias("base_sha256"), _listed(F.col("secrets")).alias("spans")]
+    return scanned.select("doc_id", *usual, *digests, n_random)
+
+
+def deduplicated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to strings of 100 bytes that occurred before, and a digest of what it keeps."""
+    cleaned = remove_repeated_substrings(read_documents(spark, data_dir), min_bytes=100)
+    n_bytes = F.length(utf8("text")).cast("long")
+    return cleaned.select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept")).alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def _listed(secrets: Column) -> Column:
+    return F.array_join(F.transform(secrets, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+
+
 def _ids_sha256(ids: str) -> Column:
     """The digest of the ids as a training job would store them: little-endian unsigned 32-bit integers."""
 
