@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from playloom.llm.expressions import SPACES, word_count
 from playloom.llm.resources import shuffle_partitions
-from playloom.llm.rows import KEY, packed, row_key, unpacked
+from playloom.llm.rows import KEY, packed, row_key, unpacked, with_findings
 from playloom.llm.splitting_tree import split_quotas
 from playloom.runtime.scratch import materialise
 
@@ -54,7 +54,7 @@ class Mixture:
 
     def rows(self) -> DataFrame:
         """The mix: a row per document and epoch, with `epoch` and `shard`, grouped by shard and shuffled within it."""
-        drawn = packed(self.docs, row_key("doc_id", "source", "text")).join(self.draws, KEY)
+        drawn = with_findings(packed(self.docs, row_key("doc_id", "source", "text")), self.draws)
         shuffled = drawn.repartition("shard").sortWithinPartitions("shard", "turn")
         text = F.col("row.text")
         taken = F.when(F.col("words") == F.col("size"), text).otherwise(_first_words(text, F.col("words")))

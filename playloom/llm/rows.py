@@ -25,6 +25,11 @@ def packed(rows: DataFrame, key: Sequence[Column]) -> DataFrame:
     return rows.select(*key, F.struct("*").alias("row"))
 
 
+def with_findings(rows: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
+    """Join by KEY, with the same plan at every size: findings grow with the corpus, so they are never broadcast."""
+    return rows.join(findings.hint("merge"), KEY, how)
+
+
 def unpacked(rows: DataFrame, results: Mapping[str, Column] | None = None) -> DataFrame:
     """The columns of the struct `row`, with the results added or put in place of their namesakes."""
     columns = {name.lower(): (name, F.col("row")[name]) for name in rows.schema["row"].dataType.names}

@@ -13,7 +13,7 @@ from playloom.llm.components import connected_components
 from playloom.llm.expressions import utf8
 from playloom.llm.hamming_trie import close_links
 from playloom.llm.resources import limit_arrow_batches, staged
-from playloom.llm.rows import KEY, packed, row_key, unpacked
+from playloom.llm.rows import KEY, packed, row_key, unpacked, with_findings
 from playloom.operators.joins import attach
 from playloom.runtime.scratch import materialise
 
@@ -51,7 +51,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     """Exactly one row of each of the `near_duplicate_groups`: the one with the smallest id, once even if repeated."""
     members = _members(docs, shingle_words, max_distance)
     keepers = members.groupBy("component").agg(F.min(F.struct(*KEY)).alias("first")).select("first.*")
-    kept = packed(docs, row_key("doc_id", "text")).join(keepers, KEY, "left_semi")
+    kept = with_findings(packed(docs, row_key("doc_id", "text")), keepers, "left_semi")
     repeat_no = F.row_number().over(Window.partitionBy(*KEY).orderBy(*KEY))
     return unpacked(kept.withColumn("repeat_no", repeat_no).where(F.col("repeat_no") == 1))
 

@@ -22,7 +22,7 @@ from playloom.llm.difference_cover import Extent, repeated_windows, window_start
 from playloom.llm.expressions import let, utf8
 from playloom.llm.kernels import run_bounds, sliding_min, window_hashes
 from playloom.llm.resources import limit_arrow_batches, staged
-from playloom.llm.rows import KEY, packed, row_key, unpacked
+from playloom.llm.rows import KEY, packed, row_key, unpacked, with_findings
 from playloom.runtime.scratch import materialise, scratch_folder, scratch_scope
 
 _WINDOWS_AT_ONCE = 1 << 16
@@ -61,7 +61,7 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 100, batching:
     limit_arrow_batches(docs.sparkSession)
     found = staged(docs.sparkSession, lambda: _removed_spans(docs, min_bytes, batching))
     spans = F.coalesce("spans", F.array().cast(found.schema["spans"].dataType))
-    joined = packed(docs, row_key("doc_id", "text")).join(found, KEY, "left")
+    joined = with_findings(packed(docs, row_key("doc_id", "text")), found, "left")
     return unpacked(joined, {"removed_spans": spans, "kept": _outside(utf8("row.text"), spans)})
 
 
@@ -139,7 +139,7 @@ def _pieces(texts: DataFrame, stretches: DataFrame, length: int, block_bytes: in
         return F.transform(F.sequence(stretch["start"], stretch["stop"] - 1, F.lit(step)), part)
 
     every_part = let(F.col("text"), lambda text: F.flatten(F.transform("stretches", lambda each: parts(text, each))))
-    return texts.join(stretches, KEY).select(*KEY, F.inline(every_part)).distinct()
+    return with_findings(texts, stretches).select(*KEY, F.inline(every_part)).distinct()
 
 
 def _blocks(pieces: DataFrame, block_bytes: int) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playloom.llm.expressions import SPACES, let
 from playloom.llm.resources import shuffle_partitions, staged
-from playloom.llm.rows import KEY, packed, row_key, unpacked
+from playloom.llm.rows import KEY, packed, row_key, unpacked, with_findings
 from playloom.runtime.scratch import materialise
 
 # Scheme, user, host (group 1), port, path (group 2), query and fragment. All but the host are optional.
@@ -55,7 +55,7 @@ def judge_captures(captures: DataFrame, intervals: DataFrame, id_column: str = "
     verdict = F.when(F.size(_labels("row.url")) > 0, F.coalesce("verdict", F.lit("unlisted"))).otherwise("invalid")
     results = {"verdict": verdict, "kept": verdict.isin("allow", "unlisted")}
     results |= {name: F.col(name) for name in ("list_name", "pattern", "valid_from")}
-    return unpacked(packed(captures, key).join(decisions, KEY, "left"), results)
+    return unpacked(with_findings(packed(captures, key), decisions, "left"), results)
 
 
 def _deciding_entries(captures: DataFrame, intervals: DataFrame) -> DataFrame:
