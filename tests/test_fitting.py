@@ -1,12 +1,11 @@
-"""Fold-in and both ALS solvers minimise the loss that they claim to."""
+"""Fold-in and training minimise the loss that they claim to."""
 
-from dataclasses import replace
 from itertools import product
 
 import numpy as np
 import pytest
 
-from playloom.operators.als import MLLIB_LARGEST_GROUP, AlsSettings, Mappings, fit_factors
+from playloom.operators.als import LARGEST_INDEX, AlsSettings, Mappings, fit_factors
 from playloom.operators.fold_in import VectorSolver
 from playloom.plans.training import publish_ratings
 from playloom.queries.serving import fold_in_new_users
@@ -61,28 +60,22 @@ def test_a_game_that_everybody_plays_is_solved_in_pieces(spark, implicit):
         assert [row.loss, loss(np.array(row.features), *problem)] == pytest.approx([least_loss(*problem)] * 2)
 
 
-def test_the_solver_for_oversized_groups_fits_as_well_as_mllib(spark, store):
+def test_a_fit_ends_with_the_best_user_vectors_for_its_games(spark, store):
     draw = np.random.default_rng(1)
     # Two groups of users who each play most of their own half of the games.
     hours = np.kron(np.eye(2), np.ones((20, 6))) * (draw.random((40, 12)) < 0.8) * draw.uniform(1, 30, (40, 12))
     log = log_of(spark, [(user, f"{game:02d}", "play", value) for (user, game), value in np.ndenumerate(hours)])
-    ratings, settings = publish_ratings(log, store), AlsSettings(rank=2, iterations=6)
-
-    def total_loss(fit_mllib: bool) -> float:
-        users, games = fit_factors(ratings.rows, replace(ratings.mappings, fit_mllib=fit_mllib), settings)
-        users = np.array([row.features for row in users.orderBy("user_id").collect()])
-        games = np.array([row.features for row in games.orderBy("game").collect()])
-        game_penalty = settings.reg_param * ((hours > 0).sum(axis=0) * (games**2).sum(axis=1)).sum()
-        user_losses = (loss(user, games, row, settings.reg_param) for user, row in zip(users, np.log1p(hours)))
-        return game_penalty + sum(user_losses)
-
-    assert total_loss(fit_mllib=False) <= 1.05 * total_loss(fit_mllib=True)
-
-
-@pytest.mark.parametrize(
-    "user_index, players, fits", [(7, 7, True), (2**31, 7, False), (7, MLLIB_LARGEST_GROUP + 1, False)]
-)
-def test_mllib_is_chosen_only_within_its_limits(spark, user_index, players, fits):
-    users = frame(spark, [(1, user_index)], "pairs bigint, user_id_index bigint")
-    games = frame(spark, [(players, 0)], "pairs bigint, game_index bigint")
-    assert Mappings.of(users, games).fit_mllib == fits
+    ratings, settings = publish_ratings(log, store), AlsSettings(rank=2, iterations=3)
+
+    users, games = fit_factors(ratings.rows, ratings.mappings, settings)
+    games = np.array([row.features for row in games.orderBy("game").collect()])
+    for row in users.collect():
+        problem = (games, np.log1p(hours[row.user_id]), settings.reg_param)
+        assert loss(np.array(row.features), *problem) == pytest.approx(least_loss(*problem), rel=1e-3)
+
+
+def test_an_index_beyond_32_bits_is_refused(spark):
+    games = frame(spark, [(10**9, LARGEST_INDEX)], "pairs bigint, game_index bigint")
+    Mappings.of(games.toDF("pairs", "user_id_index"), games)
+    with pytest.raises(ValueError, match="indices up to"):
+        Mappings.of(frame(spark, [(1, LARGEST_INDEX + 1)], "pairs bigint, user_id_index bigint"), games)
