@@ -50,9 +50,13 @@ def in_steps(score: Column, decimals: int) -> Column:
 
 
 def pearson(x: Column, y: Column) -> Column:
-    """Pearson's coefficient over the rows that have both values. Unlike `corr`, a constant column gives null."""
-    spread = F.stddev_pop(F.when(y.isNotNull(), x)) * F.stddev_pop(F.when(x.isNotNull(), y))
-    return F.try_divide(F.covar_pop(x, y), spread)
+    """Pearson's coefficient over the rows that have both values. Unlike `corr`, a constant column gives null.
+
+    The extremes tell whether a column is constant; its deviation picks up rounding noise as partitions are merged.
+    """
+    x, y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
+    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    return F.when(varies, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
 
 
 def root_mean_square(value: Column) -> Column:
