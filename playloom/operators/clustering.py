@@ -15,8 +15,6 @@ from playloom.runtime.scratch import materialise
 
 CLUSTERS = 4
 _RESTARTS = 4
-# Points are pooled on a grid of this step in log space, where clusters are dozens of steps wide.
-_GRID_STEP = 0.1
 
 
 def game_clusters(cells: DataFrame, k: int = CLUSTERS) -> DataFrame:
@@ -32,8 +30,8 @@ def user_segments(cells: DataFrame, k: int = CLUSTERS) -> DataFrame:
 def cluster(rows: DataFrame, measures: Sequence[str], k: int = CLUSTERS, seed: int = SEED) -> DataFrame:
     """Add `cluster_id` by k-means on ln(1 + x) of the measures, numbered from 0 by the mean of the last one.
 
-    K-means iterates over the weighted cells of a fine grid, whose number depends on the range of the values and
-    not on the number of rows; the best of several starts is kept. Each row then joins its nearest centre.
+    K-means iterates over the distinct points, each weighted by its number of rows, and the best of several starts
+    is kept. Each row then joins its nearest centre.
     """
     rows = materialise(rows)
     coordinates = [F.log1p(measure) for measure in measures]
@@ -47,11 +45,9 @@ def cluster(rows: DataFrame, measures: Sequence[str], k: int = CLUSTERS, seed: i
 
 
 def _fit_centres(rows: DataFrame, coordinates: list[Column], k: int, seed: int) -> list[list[float]]:
-    pooled = _pool(rows, coordinates, [F.floor(x / _GRID_STEP) for x in coordinates])
-    if pooled.count() < k:
-        pooled = _pool(rows, coordinates, coordinates)
-        if pooled.isEmpty():
-            return [[0.0] * len(coordinates)]
+    pooled = materialise(rows.groupBy(F.array(*coordinates).alias("point")).agg(F.count("*").alias("weight")))
+    if pooled.isEmpty():
+        return [[0.0] * len(coordinates)]
     points = pooled.select(array_to_vector(F.col("point")).alias("features"), "weight")
     starts = [KMeans(k=k, weightCol="weight", seed=seed + number, tol=0.01) for number in range(_RESTARTS)]
     models = run_together(rows.sparkSession, (partial(start.fit, points) for start in starts))
@@ -59,11 +55,6 @@ def _fit_centres(rows: DataFrame, coordinates: list[Column], k: int, seed: int)
     return [centre.tolist() for centre in best.clusterCenters()]
 
 
-def _pool(rows: DataFrame, coordinates: list[Column], cell: list[Column]) -> DataFrame:
-    pooled = rows.groupBy(*cell).agg(F.array(*map(F.avg, coordinates)).alias("point"), F.count("*").alias("weight"))
-    return materialise(pooled.select("point", "weight"))
-
-
 def _totals(cells: DataFrame, key: str, played_name: str) -> DataFrame:
     return cells.groupBy(key).agg(
         F.sum("purchases").alias("purchases"),

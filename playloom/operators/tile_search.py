@@ -15,16 +15,10 @@ _FLOAT_MARGIN = 1e-9
 
 
 class Search(NamedTuple):
-    """Asks for the `k` best matches.
-
-    Scores are compared to `decimals` places if given. With `probes`, the search is approximate: that many queries
-    are searched exactly, and the others only as far down the candidates as any of those found a match. Whatever
-    the data, about one query in `probes` would have had to look further.
-    """
+    """Asks for the `k` best matches, with scores compared to `decimals` places if given."""
 
     k: int
     decimals: int | None = None
-    probes: int | None = None
 
     def may_improve(self, bound, last_score):
         """Whether a candidate scoring up to `bound` could enter a list. Takes arrays or Spark columns."""
@@ -48,9 +42,7 @@ def best_matches(
     vector down, and a query leaves as soon as the product of the two lengths cannot reach its list.
     """
     lists = _Lists(queries, candidates, barred, search)
-    exact = np.ones(len(queries), dtype=bool) if search.probes is None else lists.spread_of_queries(search.probes)
-    lists.fill(exact, depth=len(candidates))
-    lists.fill(~exact, depth=lists.depth_reached())
+    lists.fill()
 
     filled = np.isfinite(lists.scores)
     matches = [names.take(lists.picks[filled]), lists.scores[filled]]
@@ -70,23 +62,13 @@ class _Lists:
         self.picks = np.zeros((len(queries), search.k), dtype=np.int64)
         self.scores = np.full(self.picks.shape, -np.inf)
 
-    def spread_of_queries(self, count: int) -> np.ndarray:
-        """Marks about `count` queries, evenly spaced from the longest vector to the shortest."""
-        marked = np.zeros(len(self._queries), dtype=bool)
-        marked[np.argsort(-self._query_lengths, kind="stable")[:: max(1, len(marked) // count)]] = True
-        return marked
-
-    def depth_reached(self) -> int:
-        """How many of the longest candidates it took to find every positive score so far."""
-        return self._turns[self.picks[self.scores > 0]].max(initial=0) + 1
-
-    def fill(self, wanted: np.ndarray, depth: int) -> None:
-        """Search the `depth` longest candidates for the marked queries, and more for a list that is not yet full."""
+    def fill(self) -> None:
+        """Offer the candidates, longest first, to every query whose list they could still enter."""
         # Small first chunks pay off only where queries can leave early, which they cannot among unit vectors.
-        start, size = 0, min(depth, _LARGEST_CHUNK if np.allclose(self._lengths, 1) else _FIRST_CHUNK)
+        start, size = 0, _LARGEST_CHUNK if np.allclose(self._lengths, 1) else _FIRST_CHUNK
         while start < len(self._candidates):
             bounds, last = self._query_lengths * self._lengths[self._longest_first[start]], self.scores[:, -1]
-            is_open = wanted & (self._search.may_improve(bounds, last) if start < depth else np.isinf(last))
+            is_open = self._search.may_improve(bounds, last)
             if not is_open.any():
                 return
             self._offer(is_open, start, start + size)

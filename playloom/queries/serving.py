@@ -43,7 +43,7 @@ FROM top_five GROUP BY run_id, user_id"""
 
 def approx_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five near-best games per user, from only as much of the catalogue as a few exact searches show to matter."""
-    return recommend.recommend(read_models(spark, data_dir), probes=recommend.NEAR_BEST_PROBES)
+    return recommend.recommend(recommend.shortlisted(read_models(spark, data_dir)))
 
 
 def recommend_unseen_games(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from playloom.operators import neighbours, recommend
+from playloom.operators.factors import FactorModels
 from playloom.operators.matching import top_matches
 from playloom.operators.tile_search import Search, best_matches
 from playloom.queries import serving
@@ -49,24 +50,33 @@ def test_copies_of_a_vector_tie_even_when_scores_are_inexact(count):
     assert found.flatten().field("candidate").to_pylist() == [0, 1, 2] * 203
 
 
-@pytest.mark.parametrize("spread_of_lengths", [0.01, 0.3, 2.0])
-def test_probing_stays_accurate_whatever_the_lengths(spread_of_lengths):
+def random_models(spark, users: int, games: int, spread_of_lengths: float) -> tuple[FactorModels, np.ndarray]:
+    """One run, and its fifth-best score for each user."""
     draw = np.random.default_rng(3)
-    queries, candidates = draw.random((4000, 5)), draw.random((5000, 5))
-    candidates *= draw.lognormal(0, spread_of_lengths, (5000, 1)) / np.linalg.norm(candidates, axis=1, keepdims=True)
-
-    def scores(probes: int | None) -> np.ndarray:
-        found = best_matches(queries, candidates, pa.array(range(5000)), NOTHING_BARRED, Search(5, probes=probes))
-        return np.asarray(found.flatten().field("score"))
-
-    assert (scores(200) == scores(None)).mean() >= 0.98
-
-
-def test_probing_still_fills_the_list_of_someone_who_has_all_the_likely_games():
-    queries, candidates = np.array([[2.0], [1.0]]), np.arange(500.0, 0, -1)[:, None]
-    barred = np.array([(1, game) for game in range(400)])
-    found = best_matches(queries, candidates, pa.array(range(500)), barred, Search(2, probes=1))
-    assert found.flatten().field("candidate").to_pylist() == [0, 1, 400, 401]
+    queries, candidates = draw.random((users, 4), np.float32), draw.random((games, 4), np.float32)
+    candidates *= draw.lognormal(0, spread_of_lengths, (games, 1)) / np.linalg.norm(candidates, axis=1, keepdims=True)
+    models = FactorModels(
+        vectors_of(spark, [("a", *user) for user in enumerate(queries.tolist())], "user_id"),
+        vectors_of(spark, [("a", str(game), vector) for game, vector in enumerate(candidates.tolist())], "game"),
+    )
+    return models, np.partition(queries.astype(float) @ candidates.T, -5)[:, -5]
+
+
+@pytest.mark.parametrize("spread_of_lengths, most_games", [(0.01, 1000), (0.3, 200)])
+def test_a_shortlist_stays_accurate_whatever_the_lengths(spark, spread_of_lengths, most_games):
+    models, fifth_best = random_models(spark, 4000, 2000, spread_of_lengths)
+    narrowed = recommend.shortlisted(models, probes=250)
+    lists = recommend.recommend(narrowed).toPandas()
+    assert len(lists) == 5 * 4000 and narrowed.games.counts["a"] < most_games
+    assert (lists.predicted_rating >= fifth_best[lists.user_id] - 1e-6).mean() >= 0.96
+
+
+def test_near_best_lists_do_not_depend_on_the_number_of_cores(spark, monkeypatch):
+    models, lists = random_models(spark, 4000, 300, 0.05)[0], []
+    for cores in (1, 32):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        lists.append(sorted(recommend.recommend(recommend.shortlisted(models, miss_rate=0.2, probes=50)).collect()))
+    assert lists[0] == lists[1]
 
 
 @pytest.mark.parametrize("block_size", [3, 25, 1000])
