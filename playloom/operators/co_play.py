@@ -7,7 +7,7 @@ whole library or all players of a game, and only summed counts leave it.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playloom.functions.stats import in_steps
@@ -46,22 +46,34 @@ def co_played_games(
     return best.select("game", "place", "other_game", "shared_players", "similarity")
 
 
+def block_pairs(libraries: DataFrame) -> DataFrame:
+    """Each of a user's blocks with itself and every later one.
+
+    The join is on the user and the later block, so the pairs of one huge library are shared among many tasks.
+    """
+    earlier = libraries.select("user_id", "block", "slots", "later").repartition("user_id", "block")
+    asking = earlier.withColumn("later", F.explode(F.sequence(F.lit(0), "later")))
+    partners = libraries.withColumnsRenamed({"block": "later_block", "slots": "later_slots"})
+    return asking.join(partners, ["user_id", "later"])
+
+
 def _libraries(pairs: DataFrame, games: DataFrame, games_per_block: int) -> DataFrame:
-    """Rows of user_id, `block` and the `slots` in that block of the games that the user played."""
+    """Rows of user_id, `block`, the `slots` in it of the user's games, and how many of their blocks are `later`."""
     indexed = attach(pairs.select("user_id", "game"), games.select("game", "game_index"), "game")
     block = F.expr(f"game_index div {games_per_block}").alias("block")
     slot = (F.col("game_index") % games_per_block).cast("int")
-    return materialise(indexed.groupBy("user_id", block).agg(F.collect_list(slot).alias("slots")))
+    blocks = indexed.groupBy("user_id", block).agg(F.collect_list(slot).alias("slots"))
+    later = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("block"))) - 1
+    return materialise(blocks.withColumn("later", later))
 
 
 def _overlaps(libraries: DataFrame, min_shared: int, games_per_block: int, users_per_task: int) -> DataFrame:
     """Rows of two game indices, `first` below `second`, and their `shared_players`."""
     shares = libraries.groupBy("block").agg(F.ceil(F.count("*") / users_per_task).alias("shares"))
     # A tile has no more users than its less popular block, so that block decides how often it is split.
-    later = attach(libraries, shares, "block").withColumnsRenamed({"block": "later_block", "slots": "later_slots"})
     counted = (
-        attach(libraries, later, "user_id")
-        .where("block < later_block OR (block = later_block AND size(slots) > 1)")
+        block_pairs(attach(libraries, shares, "block"))
+        .where("block < later_block OR size(slots) > 1")
         .withColumn("share", F.pmod(F.xxhash64("user_id"), F.col("shares")))
         .drop("user_id")
         .groupBy("block", "later_block", "share")

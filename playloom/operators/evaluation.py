@@ -10,7 +10,7 @@ from playloom.functions.stats import band, mean_absolute, percent, root_mean_squ
 from playloom.functions.vectors import dot, each_run
 from playloom.operators.charts import density_grid, histogram
 from playloom.operators.factors import FactorModels
-from playloom.operators.joins import attach
+from playloom.operators.joins import Lookup, attach, attach_all
 from playloom.operators.ratings import is_active, pair_counts, with_game_count
 from playloom.operators.reshape import one_row_per_figure
 from playloom.runtime.scratch import materialise
@@ -21,17 +21,13 @@ _WIN_MARGIN = 1e-9
 
 def predict(pairs: DataFrame, models: FactorModels) -> DataFrame:
     """Each run's `prediction` and absolute `residual` for the pairs whose user and game it knows."""
-    return _score(_with_user_vectors(pairs, models, ["user_id"], "inner"), models, "inner").select(
-        "run_id", *pairs.columns, "prediction", "residual"
-    )
+    return _score(pairs, models, "inner", "inner").select("run_id", *pairs.columns, "prediction", "residual")
 
 
 def predict_all(pairs: DataFrame, models: FactorModels) -> DataFrame:
     """Like `predict`, but every run keeps every pair; cold start leaves the prediction null."""
     asked = pairs.select(each_run(models.run_ids), "*")
-    return _score(_with_user_vectors(asked, models, ["run_id", "user_id"], "left"), models, "left").select(
-        *asked.columns, "prediction", "residual"
-    )
+    return _score(asked, models, "left", "left").select(*asked.columns, "prediction", "residual")
 
 
 def error_summary(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -47,7 +43,7 @@ def error_summary(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def model_errors(pairs: DataFrame, models: FactorModels) -> DataFrame:
     """Each run's error and coverage, and whether an unknown user or an unknown game costs it the other pairs."""
-    with_user = _score(_with_user_vectors(pairs, models, ["user_id"], "inner"), models, "left")
+    with_user = _score(pairs, models, "inner", "left")
     scored = with_user.groupBy("run_id").agg(
         F.count("*").alias("known_user_pairs"), F.count("prediction").alias("predictions"), *_errors()
     )
@@ -177,13 +173,13 @@ def game_mean_baseline(pairs: DataFrame) -> DataFrame:
     return both.select(F.inline("populations"))
 
 
-def _with_user_vectors(pairs: DataFrame, models: FactorModels, on: list[str], how: str) -> DataFrame:
-    return attach(pairs, models.users.rows.withColumnRenamed("features", "_user"), on, how)
-
-
-def _score(with_user: DataFrame, models: FactorModels, how: str) -> DataFrame:
+def _score(pairs: DataFrame, models: FactorModels, user_join: str, game_join: str) -> DataFrame:
+    """Pairs with a run_id are scored by that run, and others by every run that knows the user."""
+    user_key = [name for name in ("run_id", "user_id") if name in pairs.columns]
+    users = Lookup(models.users.rows.withColumnRenamed("features", "_user"), user_key, user_join)
+    games = Lookup(models.games.rows.withColumnRenamed("features", "_game"), ["run_id", "game"], game_join)
     return (
-        attach(with_user, models.games.rows.withColumnRenamed("features", "_game"), ["run_id", "game"], how)
+        attach_all(pairs, users, games)
         .withColumn("prediction", dot("_user", "_game", models.games.width))
         .withColumn("residual", F.abs(F.col("rating") - F.col("prediction")))
     )

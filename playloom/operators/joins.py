@@ -1,51 +1,71 @@
-"""Joining a large table to a lookup table when a single key may hold a large share of its rows."""
+"""Joining a large table to lookup tables when a single key may hold a large share of its rows."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
+from playloom.runtime.estimates import estimate
 from playloom.runtime.scratch import materialise
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the planner sizes the rows within spark.sql.autoBroadcastJoinThreshold.
+class Lookup(NamedTuple):
+    """A table with few rows per value of `on`. `how` is inner, left, left_semi or left_anti."""
 
-    It starts from the size of the files read and gives no credit for filters or grouping.
-    """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    table: DataFrame
+    on: str | Sequence[str]
+    how: str = "inner"
 
 
 def attach(
     rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", skewed: bool = True
 ) -> DataFrame:
-    """Join `rows` to a lookup with few rows per key, never sending a hot key's rows to one task.
+    """`attach_all` for one lookup."""
+    return attach_all(rows, Lookup(lookup, on, how), skewed=skewed)
+
+
+def attach_all(rows: DataFrame, *lookups: Lookup, skewed: bool = True) -> DataFrame:
+    """Join `rows` to each lookup in turn, never sending a hot key's rows to one task.
 
-    A lookup that passes the size check is broadcast. A larger one is shuffled, with hot keys salted; finding them
-    reads `rows` once more, which `skewed=False` saves where no key can be hot. `how` is inner, left, left_semi
-    or left_anti.
+    A lookup that passes the size check is broadcast. A larger one is shuffled, with hot keys salted unless
+    `skewed=False` says that there are none. They are counted in `rows` itself, before any join, so no join runs
+    twice. Whatever has to be read twice is stored first, unless it is a stored table already.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    if not fits_broadcast(lookup):
-        lookup = materialise(lookup)
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), keys, how)
-    return _salted_join(rows, lookup, keys, how) if skewed else rows.join(lookup, keys, how)
+    sized = [_sized(lookup.table) for lookup in lookups]
+    if skewed and not all(small for _, small in sized) and not estimate(rows).only_scans:
+        rows = materialise(rows)
+    joined = rows
+    for (_, on, how), (table, small) in zip(lookups, sized):
+        keys = [on] if isinstance(on, str) else list(on)
+        if small or not skewed:
+            joined = joined.join(F.broadcast(table) if small else table, keys, how)
+        else:
+            joined = _salted_join(joined, table, keys, how, _hot_keys(rows, [key for key in keys if key in rows.columns]))
+    return joined
+
+
+def _sized(table: DataFrame) -> tuple[DataFrame, bool]:
+    """The table, and whether it can be broadcast. The size of a computed one is known only once it is stored."""
+    guess = estimate(table)
+    if guess.fits_broadcast or guess.only_scans:
+        return table, guess.fits_broadcast
+    table = materialise(table)
+    return table, estimate(table).fits_broadcast
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    hot = _hot_keys(rows, keys)
+def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, hot: DataFrame) -> DataFrame:
     if hot.isEmpty():
-        return rows.join(lookup, keys, how)
+        return rows.join(table, keys, how)
 
     # A retried task must salt a row as it did before, so sums, whose last bits can vary, stay out of the hash.
     stable = [field.name for field in rows.schema if isinstance(field.dataType, (IntegralType, StringType))]
     salts = F.coalesce("_salts", F.lit(1))
-    salted = rows.join(F.broadcast(hot), keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*stable), salts))
-    copied = lookup.join(F.broadcast(hot), keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+    salted, copied = (side.join(F.broadcast(hot), hot.drop("_salts").columns, "left") for side in (rows, table))
+    salted = salted.select(*rows.columns, F.pmod(F.xxhash64(*stable), salts).alias("_salt"))
+    copied = copied.select(*table.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt"))
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:

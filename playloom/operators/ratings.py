@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playloom.functions.log import PAIR
 from playloom.functions.stats import percent, sparsity_percent, total
 from playloom.operators.cleaning import hours_played
-from playloom.operators.joins import attach
+from playloom.operators.joins import Lookup, attach, attach_all
 from playloom.operators.ordering import number_rows
 
 # A user is active with more played games than this.
@@ -39,8 +39,8 @@ def frequency_index(pairs: DataFrame, key: str) -> DataFrame:
 
 def with_indices(pairs: DataFrame, users: DataFrame, games: DataFrame) -> DataFrame:
     """The pairs with the indices from both mappings, and the user's number of pairs as `game_count`."""
-    with_games = attach(pairs, games.select("game", "game_index"), "game")
-    with_both = attach(with_games, users.withColumnRenamed("pairs", "game_count"), "user_id")
+    games, users = games.select("game", "game_index"), users.withColumnRenamed("pairs", "game_count")
+    with_both = attach_all(pairs, Lookup(games, "game"), Lookup(users, "user_id"))
     return with_both.select(*PAIR, "user_id_index", "game_index", "hours", "rating", "game_count")
 
 

@@ -62,7 +62,8 @@ def test_popular_games_reach_behind_a_library_of_any_size(spark):
         for user, library in libraries.items()
         for place, game in enumerate(sorted(set(chart) - library)[:5], start=1)
     ]
-    assert_same_rows(popular_unowned(owned, games), expected)
+    repeats = frame(spark, [(2, "G000")] * 5000, "user_id bigint, game string")
+    assert_same_rows(popular_unowned(owned.union(repeats), games), expected)
 
 
 def test_the_split_is_fair_overall_and_within_the_largest_groups(spark, medium_dir, store):

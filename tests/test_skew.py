@@ -5,8 +5,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from playloom.operators.joins import attach
+from playloom.operators.co_play import block_pairs
+from playloom.operators.joins import Lookup, attach, attach_all
 from playloom.operators.ordering import number_rows, running_count, top_per_group
+from playloom.runtime.scratch import materialise
 from tests.compare import assert_same_rows
 from tests.frames import frame, plan_of
 
@@ -43,6 +45,18 @@ def test_a_salted_join_spreads_the_hot_key(uncoalesced):
     assert sum(sizes) == 6000 and max(sizes) < 1500
 
 
+def test_stored_tables_are_joined_where_they_lie(no_broadcast):
+    rows, keys = materialise(rows_with_a_hot_key(no_broadcast)), materialise(no_broadcast.range(500).toDF("key"))
+    joined = attach_all(rows, Lookup(keys, "key"), Lookup(keys.toDF("id"), "id", "left_anti"))
+    assert {*rows.inputFiles(), *keys.inputFiles()} <= set(joined.inputFiles()) and joined.count() == 5500
+
+
+def test_the_block_pairs_of_one_huge_library_are_spread(uncoalesced):
+    library = uncoalesced.range(100).selectExpr("1 AS user_id", "id AS block", "array(0) AS slots", "99 - id AS later")
+    sizes = [size for _, size in block_pairs(library).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 5050 and max(sizes) < 1500
+
+
 def test_numbering_is_gapless_across_ranges(uncoalesced):
     rows = rows_with_a_hot_key(uncoalesced)
     numbered = number_rows(rows, [F.desc("key"), F.col("id").cast("string")], "position")
