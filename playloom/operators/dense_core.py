@@ -1,11 +1,14 @@
 """The dense core of the play graph: what remains when thin users and games are dropped until none is left."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playloom.operators.joins import attach
+from playloom.functions.stats import total
+from playloom.operators.joins import Lookup, attach, attach_all
 from playloom.operators.ratings import ACTIVE_THRESHOLD, pair_counts
-from playloom.runtime.scratch import materialise
+from playloom.runtime.scratch import WorkTable
 
 _OTHER_SIDE = {"user_id": "game", "game": "user_id"}
 
@@ -13,30 +16,32 @@ _OTHER_SIDE = {"user_id": "game", "game": "user_id"}
 def dense_core(pairs: DataFrame, min_games: int = ACTIVE_THRESHOLD + 1, min_users: int = 3) -> DataFrame:
     """The largest set of pairs in which every user has `min_games` games and every game `min_users` users.
 
-    Only the counts per user and game are rewritten. The two sides take turns: each loses the pairs of those
-    who just fell short on the other side, so after the first turns a pass shuffles next to nothing.
-    It ends when a turn drops nobody, however long that takes. `pairs` is scanned in every turn.
+    The two sides take turns: the counts of each lose the pairs of those who just fell short on the other side, so
+    after the first turns a pass shuffles next to nothing. It ends when a turn drops nobody, however long that takes.
+    The pairs are rewritten whenever half of them have gone, and only the latest version of each table is kept.
     """
     least = {"user_id": min_games, "game": min_users}
-    counts = {key: pair_counts(pairs, key) for key in least}
-    counts["user_id"] = materialise(counts["user_id"])
-    side, falling = "user_id", True
+    tables = {name: WorkTable(pairs.sparkSession) for name in ("pairs", *least)}
+    pairs = tables["pairs"].update(partial(pairs.select, "user_id", "game", "hours"))
+    counts = {key: tables[key].update(partial(pair_counts, pairs, key)) for key in least}
+    side, falling, stored_pairs = "user_id", True, pairs.count()
     while falling:
-        other = _OTHER_SIDE[side]
-        short = F.col("pairs") < least[side]
-        lost = attach(pairs, counts[side].where(short).select(side), side, "left_semi")
+        other, short = _OTHER_SIDE[side], F.col("pairs") < least[side]
+        counts[other] = tables[other].update(partial(_without, counts[other], pairs, counts[side].where(short), side))
         counts[side] = counts[side].where(~short)
-        counts[other], falling = _subtract(counts[other], lost, other, least[other])
+        falling, remaining = counts[other].agg(F.count_if(F.col("pairs") < least[other]), total("pairs")).first()
+        if falling and 2 * remaining < stored_pairs:
+            survivors = [Lookup(counts[key].select(key), key, "left_semi") for key in least]
+            pairs, stored_pairs = tables["pairs"].update(partial(attach_all, pairs, *survivors)), remaining
         side = other
 
-    with_games = attach(pairs, counts["game"].withColumnRenamed("pairs", "game_users"), "game")
-    core = attach(with_games, counts["user_id"].withColumnRenamed("pairs", "user_games"), "user_id")
-    return core.select("user_id", "game", "hours", "user_games", "game_users")
+    games = Lookup(counts["game"].withColumnRenamed("pairs", "game_users"), "game")
+    users = Lookup(counts["user_id"].withColumnRenamed("pairs", "user_games"), "user_id")
+    return attach_all(pairs, games, users).select("user_id", "game", "hours", "user_games", "game_users")
 
 
-def _subtract(counts: DataFrame, lost: DataFrame, key: str, least: int) -> tuple[DataFrame, bool]:
-    """The counts without the lost pairs, and whether any that still has pairs is now short of `least`."""
-    changes = counts.unionByName(lost.select(key, F.lit(-1).alias("pairs")))
-    remaining = changes.groupBy(key).agg(F.sum("pairs").alias("pairs")).where(F.col("pairs") > 0)
-    stored = materialise(remaining)
-    return stored, not stored.where(F.col("pairs") < least).isEmpty()
+def _without(counts: DataFrame, pairs: DataFrame, dropped: DataFrame, side: str) -> DataFrame:
+    """The other side's counts, less the pairs of those who were dropped on this one."""
+    key = _OTHER_SIDE[side]
+    lost = attach(pairs, dropped.select(side), side, "left_semi").select(key, F.lit(-1).alias("pairs"))
+    return counts.unionByName(lost).groupBy(key).agg(F.sum("pairs").alias("pairs")).where(F.col("pairs") > 0)
