@@ -12,6 +12,18 @@ def _locate(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its file system."""
+    system, located = _locate(spark, path)
+    return system.makeQualified(located).toString()
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file or folder."""
+    system, located = _locate(spark, path)
+    return system.getContentSummary(located).getLength()
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern, sorted."""
     system, located = _locate(spark, pattern)

@@ -8,22 +8,23 @@ import json
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playloom.operators.joins import attach
 from playloom.operators.ordering import top_per_group
 from playloom.runtime import files
 from playloom.runtime.parallel import run_together
 from playloom.runtime.scratch import scratch_folder, scratch_scope
+from playloom.sources.buckets import Buckets
 
 Rows = DataFrame | Callable[[], DataFrame]
 
 _MARKER = "_COMMITTED"
 _COMPACTED = "-compacted"
+_DEEPEST_TABLE = 4
 
 
 def fingerprint(rows: DataFrame) -> str:
@@ -35,6 +36,8 @@ def fingerprint(rows: DataFrame) -> str:
 class AppendTable:
     """A table that grows by one part per batch. Given its `schema`, it can be read before it has any part."""
 
+    kind = "appended"
+
     def __init__(self, spark: SparkSession, folder: str, schema: StructType | str | None = None):
         self.spark, self.folder = spark, folder
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -48,101 +51,196 @@ class AppendTable:
 
     def last_batch(self) -> int | None:
         """The highest number of a committed batch."""
-        return max((int(name.removesuffix(_COMPACTED)) for name in self.parts()), default=None)
+        return max((int(name.partition("-")[0]) for name in self.parts()), default=None)
 
     def add(
         self, batch: int | str, rows: Rows, partition_by: Sequence[str] = (), source: str | None = None
     ) -> DataFrame:
         """Store a batch unless that has been done before, and return its stored rows."""
-        if folders := self._committed(batch):
-            return self._read(folders[-1:])
-        folder = f"{self.folder}/{_part_name(batch)}.{uuid.uuid4().hex[:12]}"
-        with scratch_scope():
-            rows = rows() if callable(rows) else rows
-            rows.write.partitionBy(*partition_by).parquet(folder)
-        marker = json.dumps({"schema": rows.schema.jsonValue(), "source": source})
-        files.write_text(self.spark, f"{folder}/{_MARKER}", marker)
-        return self._read([folder], rows.schema)
+        if not self.has(batch):
+            self._prepare(batch, rows, partition_by, source)()
+        self._tidy(batch)
+        return self.read_batch(batch)
+
+    def add_all(self, batches: Mapping[int, DataFrame]) -> None:
+        """Like `add` for each batch. They are written side by side, and committed in rising order."""
+        missing = [batch for batch in sorted(batches) if not self.has(batch)]
+        for commit in run_together(self.spark, (partial(self._prepare, batch, batches[batch]) for batch in missing)):
+            commit()
+        if batches:
+            self._tidy(max(batches))
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
-        return self._read(list(self.parts().values()))
+        return self._read(list(self._live_parts().values()))
 
     def read_batch(self, batch: int | str) -> DataFrame:
         return self._read(self._committed(batch)[-1:])
 
     def source_of(self, batch: int | str) -> str | None:
         """The `source` with which a batch was added."""
-        return self._marker(self._committed(batch)[-1])["source"]
+        return self.marker(self._committed(batch)[-1])["source"]
+
+    def marker(self, folder: str) -> dict:
+        """What a part says of itself and of its table."""
+        return json.loads(files.read_text(self.spark, f"{folder}/{_MARKER}"))
+
+    def _prepare(
+        self, batch: int | str, rows: Rows, partition_by: Sequence[str] = (), source: str | None = None
+    ) -> Callable[[], None]:
+        """Write a part, and return what commits it."""
+        folder = f"{self.folder}/{_part_name(batch)}.{uuid.uuid4().hex[:12]}"
+        with scratch_scope():
+            rows = rows() if callable(rows) else rows
+            layout = self._write(batch, rows, folder, partition_by)
+        marker = json.dumps({"kind": self.kind, "schema": rows.schema.jsonValue(), "source": source, **layout})
+        return lambda: files.write_text(self.spark, f"{folder}/{_MARKER}", marker)
+
+    def _write(self, batch: int | str, rows: DataFrame, folder: str, partition_by: Sequence[str]) -> dict:
+        """Write the files, and return what a reader has to know of their layout."""
+        rows.write.partitionBy(*partition_by).parquet(folder)
+        return {}
+
+    def _tidy(self, batch: int | str) -> None:
+        """Called once a batch is stored."""
 
     def _committed(self, batch: int | str) -> list[str]:
         markers = files.glob(self.spark, f"{self.folder}/{_part_name(batch)}.*/{_MARKER}")
         return [marker.rpartition("/")[0] for marker in markers]
 
-    def _marker(self, folder: str) -> dict:
-        return json.loads(files.read_text(self.spark, f"{folder}/{_MARKER}"))
+    def _live_parts(self, as_of: int | None = None) -> dict[str, str]:
+        """The parts up to a batch that no compacted part stands for, by the name of their first batch."""
+        live: dict[str, str] = {}
+        for name, folder in self.parts().items():
+            last, first = name.split("-")[:2] if name.endswith(_COMPACTED) else (name, name)
+            if as_of is None or last <= _part_name(as_of):
+                while live and next(reversed(live)) >= first:
+                    live.popitem()
+                live[first] = folder
+        return live
 
     def _read(self, folders: list[str], schema: StructType | None = None) -> DataFrame:
         schema = schema or self._schema
         if schema is None:
             if not folders:
                 raise FileNotFoundError(f"nothing has been written to {self.folder}")
-            schema = StructType.fromJson(self._marker(folders[0])["schema"])
+            schema = StructType.fromJson(self.marker(folders[0])["schema"])
         return self.spark.read.schema(schema).parquet(*folders).selectExpr(*(f"`{name}`" for name in schema.names))
 
 
-class KeyedTable(AppendTable):
+class Versions(AppendTable):
+    """The versions of a table that is replaced as a whole."""
+
+    kind = "replaced"
+
+
+class CompactedTable(AppendTable):
+    """A table of numbered batches whose newest parts are merged into one once there are more than `compact_after`.
+
+    An older part joins the merge only if it is not much larger than what is being merged. A row is thus rewritten
+    only when its part grows by half, and a run of small batches never causes a long history to be rewritten.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str | None, compact_after: int):
+        super().__init__(spark, folder, schema)
+        self._compact_after = compact_after
+
+    def _merged(self, folders: list[str]) -> DataFrame:
+        return self._read(folders)
+
+    def _tidy(self, batch: int) -> None:
+        live = self._live_parts(batch)
+        if len(live) <= self._compact_after or self.has(f"{_part_name(batch)}-*"):
+            return
+        sizes = [files.size(self.spark, folder) for folder in live.values()]
+        start = min(len(live) // 2, len(live) - 2)
+        while start and sizes[start - 1] <= 2 * sum(sizes[start:]):
+            start -= 1
+        name = f"{_part_name(batch)}-{list(live)[start]}{_COMPACTED}"
+        self._prepare(name, partial(self._merged, list(live.values())[start:]))()
+
+
+class SortedTable(CompactedTable):
+    """An appended table whose parts are sorted by a column, so that a filter on it skips most of their pages."""
+
+    def __init__(
+        self, spark: SparkSession, folder: str, by: str, schema: StructType | str | None = None, compact_after: int = 32
+    ):
+        super().__init__(spark, folder, schema, compact_after)
+        self._by = by
+
+    def _merged(self, folders: list[str]) -> DataFrame:
+        rows = self._read(folders)
+        return rows.repartitionByRange(self._by, F.xxhash64(*rows.columns))
+
+    def _write(self, batch: int | str, rows: DataFrame, folder: str, partition_by: Sequence[str]) -> dict:
+        return super()._write(batch, rows.sortWithinPartitions(self._by), folder, partition_by)
+
+
+class KeyedTable(CompactedTable):
     """A table with one row per key, to which adding a batch is an upsert: its rows replace earlier ones.
 
-    An upsert writes only the rows that changed. After `compact_after` of them the table is written out whole,
-    which bounds the number of parts that a reader has to merge.
+    An upsert writes only the rows that changed. Batch 0 and the compacted parts, which hold nearly all rows, are
+    bucketed by the keys, or by those of them in `bucket_by`. Joining on those shuffles the other side alone.
     """
 
+    kind = "keyed"
+
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
         keys: Sequence[str],
         schema: StructType | str | None = None,
+        bucket_by: Sequence[str] | None = None,
         compact_after: int = 32,
     ):
-        super().__init__(spark, folder, schema)
-        self.keys, self._compact_after = list(keys), compact_after
-
-    def add(self, batch: int, rows: Rows) -> DataFrame:
-        """Upsert a batch unless that has been done before, and return its stored rows."""
-        stored = super().add(batch, rows)
-        if len(self._live_parts(batch)) > self._compact_after:
-            super().add(_part_name(batch) + _COMPACTED, partial(self.read, batch))
-        return stored
+        super().__init__(spark, folder, schema, compact_after)
+        self.keys, self._bucket_by = list(keys), list(bucket_by or keys)
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The current rows, or those after batch `as_of`. The oldest and largest part is only filtered."""
-        parts = self._live_parts(as_of)
-        base = self._read(parts[:1])
-        if len(parts) <= 1:
-            return base
-        changed = self._read(parts[1:], base.schema)
-        unchanged = attach(base, changed.select(self.keys), self.keys, "left_anti", skewed=False)
-        return self._latest(_with_path(changed)).unionByName(unchanged)
+        return self._merged(list(self._live_parts(as_of).values()))
+
+    def all_versions(self) -> DataFrame:
+        """The stored rows, replaced or not. Where keys are only ever added, this is `read` without its join."""
+        return super().read()
 
     def lookup(self, wanted: DataFrame, as_of: int | None = None) -> DataFrame:
-        """Like `read`, for just the rows that agree with one of `wanted`: distinct values of some of the keys."""
-        parts = self._live_parts(as_of)
-        versions = _with_path(self._read(parts))
-        by_part_of_key = len(wanted.columns) < len(self.keys)
-        found = attach(versions, wanted, wanted.columns, "left_semi", skewed=by_part_of_key).select(versions.columns)
-        return self._latest(found) if len(parts) > 1 else found.drop("_path")
-
-    def _live_parts(self, as_of: int | None) -> list[str]:
-        live: list[str] = []
-        for name, folder in self.parts().items():
-            if as_of is None or name <= _part_name(as_of) + _COMPACTED:
-                live = [folder] if name.endswith(_COMPACTED) else [*live, folder]
-        return live
+        """Like `read`, for just the rows that agree with one of `wanted`: distinct values of the bucket keys."""
+        folders = list(self._live_parts(as_of).values())
+        schema, layouts = self._read(folders[:1]).schema, {folder: self._buckets(folder) for folder in folders}
+        recent = self._read([folder for folder in folders if not layouts[folder]], schema)
+        found = [_with_path(recent).join(wanted, self._bucket_by, "left_semi")]
+        for folder in filter(layouts.get, folders):
+            buckets = layouts[folder]
+            stored = _with_path(buckets.touched_by(wanted, buckets.read(self.spark, folder, schema)))
+            found.append(stored.join(buckets.aligned(wanted), self._bucket_by, "left_semi"))
+        versions = reduce(DataFrame.unionByName, found)
+        return (self._latest(versions) if len(folders) > 1 else versions).select(schema.names)
+
+    def _merged(self, folders: list[str]) -> DataFrame:
+        base = self._read(folders[:1])
+        if len(folders) <= 1:
+            return base
+        changed = self._read(folders[1:], base.schema)
+        replaced = changed.select(self.keys)
+        if buckets := self._buckets(folders[0]):
+            base, replaced = buckets.read(self.spark, folders[0], base.schema), buckets.aligned(replaced)
+        return self._latest(_with_path(changed)).unionByName(base.join(replaced, self.keys, "left_anti"))
+
+    def _write(self, batch: int | str, rows: DataFrame, folder: str, partition_by: Sequence[str]) -> dict:
+        if not _is_bulk(folder):
+            return super()._write(batch, rows, folder, partition_by) | {"keys": self.keys}
+        buckets = Buckets.sized_for(self.spark, self._bucket_by)
+        buckets.write(rows, folder)
+        return {"keys": self.keys, "buckets": buckets}
+
+    def _buckets(self, folder: str) -> Buckets | None:
+        return Buckets(*self.marker(folder)["buckets"]) if _is_bulk(folder) else None
 
     def _latest(self, versions: DataFrame) -> DataFrame:
-        return top_per_group(versions, self.keys, [F.desc("_path")], 1).drop("_path", "place")
+        return top_per_group(versions, self.keys, [F.desc("_part")], 1).drop("_part", "place")
 
 
 @dataclass(frozen=True)
@@ -173,11 +271,16 @@ class Store:
 
     def publish(self, name: str, rows: Rows, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table and return it as read back. Pass a function where merely building the rows runs jobs."""
+        if self.is_current(name):
+            return self.read(name)
+        versions = Versions(self.spark, self.path(name))
+        return versions.add((versions.last_batch() or 0) + 1, rows, partition_by, self.source)
+
+    def is_current(self, name: str) -> bool:
+        """Whether the table was last published from this very `source`."""
         versions = self.appended(name)
-        current = versions.last_batch()
-        if current is not None and self.source is not None and versions.source_of(current) == self.source:
-            return versions.read_batch(current)
-        return versions.add((current or 0) + 1, rows, partition_by, self.source)
+        last = None if self.source is None else versions.last_batch()
+        return last is not None and versions.source_of(last) == self.source
 
     def publish_all(self, tables: Mapping[str, Rows]) -> dict[str, DataFrame]:
         """Publish independent tables side by side."""
@@ -192,14 +295,42 @@ class Store:
     def appended(self, name: str, schema: StructType | str | None = None) -> AppendTable:
         return AppendTable(self.spark, self.path(name), schema)
 
-    def keyed(self, name: str, keys: Sequence[str], schema: StructType | str | None = None) -> KeyedTable:
-        return KeyedTable(self.spark, self.path(name), keys, schema)
+    def keyed(
+        self,
+        name: str,
+        keys: Sequence[str],
+        schema: StructType | str | None = None,
+        bucket_by: Sequence[str] | None = None,
+    ) -> KeyedTable:
+        return KeyedTable(self.spark, self.path(name), keys, schema, bucket_by)
+
+    def table_names(self) -> list[str]:
+        """Every table that has been committed to, those in sections as `section/table`."""
+        names = set()
+        for depth in range(1, _DEEPEST_TABLE + 1):
+            markers = files.glob(self.spark, self.path("*/" * depth + f"*.*/{_MARKER}"))
+            names.update("/".join(marker.split("/")[-2 - depth : -2]) for marker in markers)
+        return sorted(names)
+
+    def current(self, name: str) -> DataFrame:
+        """The current rows of a table of any kind."""
+        table = self.appended(name)
+        marker = table.marker(list(table.parts().values())[-1])
+        if marker["kind"] == KeyedTable.kind:
+            return self.keyed(name, marker["keys"]).read()
+        return self.read(name) if marker["kind"] == Versions.kind else table.read()
 
 
 def _part_name(batch: int | str) -> str:
     return f"{batch:010d}" if isinstance(batch, int) else batch
 
 
+def _is_bulk(folder: str) -> bool:
+    """Whether a part is a table's starting state or stands for many batches."""
+    name = folder.rpartition("/")[2].partition(".")[0]
+    return name == _part_name(0) or name.endswith(_COMPACTED)
+
+
 def _with_path(rows: DataFrame) -> DataFrame:
-    """Add the path of each row's file. Parts are named by their padded number, so later ones sort later."""
-    return rows.withColumn("_path", F.col("_metadata.file_path"))
+    """Add the `_part` and file of each row. Parts are named by their padded number, so later ones sort later."""
+    return rows.withColumn("_part", F.substring_index("_metadata.file_path", "/", -2))

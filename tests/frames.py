@@ -33,3 +33,19 @@ def vectors_of(spark: SparkSession, rows: Iterable[tuple], key: str) -> Vectors:
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_rows(rows: DataFrame) -> int:
+    """Compute the rows, and count all records that were written to a shuffle for them."""
+    rows.collect()
+    waiting, total = [rows._jdf.queryExecution().executedPlan()], 0
+    while waiting:
+        node = waiting.pop()
+        if node.nodeName() == "Exchange":
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+        elif node.nodeName() == "AdaptiveSparkPlan":
+            waiting.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            waiting.append(node.plan())
+        waiting += [node.children().apply(at) for at in range(node.children().size())]
+    return total

@@ -10,9 +10,10 @@ from playloom.runtime.files import OwnedFolder
 from playloom.runtime.parallel import run_together
 from playloom.runtime.scratch import checkpoint_folder, materialise, scratch_folder, scratch_scope
 from playloom.runtime.settings import preferring
-from playloom.sources.store import KeyedTable, fingerprint
+from playloom.sources.store import KeyedTable, SortedTable, fingerprint
+from playloom.sources.views import register_views
 from tests.compare import assert_same_rows
-from tests.frames import frame
+from tests.frames import frame, shuffled_rows
 
 
 def failing_rows(spark):
@@ -68,6 +69,41 @@ def test_upserts_replace_rows_through_compactions(spark, store):
     assert dict(table.lookup(frame(spark, [(2,), (3,), (9,)], "key int")).collect()) == {2: None, 3: 30}
 
 
+def test_a_batch_shuffles_no_more_when_the_history_is_ten_times_larger(no_broadcast, store):
+    no_broadcast.conf.set("spark.sql.shuffle.partitions", "32")
+    wanted, costs = no_broadcast.range(5, 15).toDF("key"), []
+    for size in (5000, 50_000):
+        table = KeyedTable(no_broadcast, store.path(f"it's {size}"), ["key"])
+        table.add(0, no_broadcast.range(size).selectExpr("id AS key", "0 AS value"))
+        table.add(1, no_broadcast.range(10).selectExpr("id AS key", "1 AS value"))
+        found = table.lookup(wanted)
+        costs.append(shuffled_rows(found) + shuffled_rows(table.read()))
+        assert dict(found.collect()) == {key: int(key < 10) for key in range(5, 15)}
+    assert costs[0] == costs[1] < 100
+
+
+def test_compacting_small_batches_leaves_a_long_history_alone(spark, store):
+    table = SortedTable(spark, store.path("events"), "id", compact_after=3)
+    history = table.add(1, spark.range(100_000, numPartitions=1)).inputFiles()
+    for batch in range(2, 8):
+        table.add(batch, spark.range(1, numPartitions=1))
+    assert set(history) < set(table.read().inputFiles()) and len(table.read().inputFiles()) <= 3
+    assert table.read().count() == store.current("events").count() == 100_006
+
+
+def test_a_later_session_sees_the_current_state_of_every_kind_of_table(spark, store):
+    for batch, size in enumerate((2, 3)):
+        store.section("full").publish("replaced", spark.range(size))
+        store.appended("appended").add(batch, spark.range(size))
+        store.keyed("keyed", ["id"]).add(batch, spark.range(batch, batch + size))
+    with pytest.raises(Exception, match="stop"):
+        store.publish("unfinished", failing_rows(spark))
+
+    later = spark.newSession()
+    counts = {view: later.table(view).count() for view in register_views(later, store.folder)}
+    assert counts == {"full_replaced": 3, "appended": 5, "keyed": 4}
+
+
 def test_a_fingerprint_ignores_order_but_not_repeats(spark):
     prints = [fingerprint(frame(spark, zip(values), "value int")) for values in ([1, 2], [2, 1], [1, 2, 2, 2], [1, 3])]
     assert prints[0] == prints[1] and len(set(prints)) == 3
