@@ -62,14 +62,18 @@ def plays_without_purchase(cells: DataFrame) -> DataFrame:
     return _with_rows_per_game(unbought, "played_not_purchased")
 
 
-def user_bins(users: DataFrame, log: DataFrame) -> DataFrame:
-    """Users per band of library size, also as a share of everyone in the raw log, usable rows or not."""
-    everyone = log.agg(F.count_distinct("user_id")).scalar()
+def distinct_count(log: DataFrame, key: str) -> Column:
+    """The number of users or games in the raw log, usable rows or not."""
+    return log.agg(F.count_distinct(key)).scalar()
+
+
+def user_bins(users: DataFrame, everyone: Column) -> DataFrame:
+    """Users per band of library size, also as a share of `everyone` in the raw log."""
     bins = users.groupBy("binned_games").agg(F.count("*").alias("user_count"))
     return bins.withColumn("percentage", percent(F.col("user_count"), everyone))
 
 
-def headline_figures(users: DataFrame, log: DataFrame) -> DataFrame:
+def headline_figures(users: DataFrame, all_users: Column, all_games: Column) -> DataFrame:
     """One row of totals, library sizes and the sparsity of the matrix of all users and games in the raw log."""
     figures = users.agg(
         total("user_total_purchases").alias("total_purchases"),
@@ -79,12 +83,9 @@ def headline_figures(users: DataFrame, log: DataFrame) -> DataFrame:
         F.max("num_games_interacted").alias("max_games_per_user"),
         F.min("num_games_interacted").alias("min_games_per_user"),
     )
-    return figures.withColumns(
-        {
-            "unique_users": log.agg(F.count_distinct("user_id")).scalar(),
-            "unique_games": log.agg(F.count_distinct("game")).scalar(),
-        }
-    ).withColumn("sparsity_pct", sparsity_percent(*map(F.col, ["actual_interactions", "unique_users", "unique_games"])))
+    sizes = figures.withColumns({"unique_users": all_users, "unique_games": all_games})
+    sparsity = sparsity_percent(*map(F.col, ["actual_interactions", "unique_users", "unique_games"]))
+    return sizes.withColumn("sparsity_pct", sparsity)
 
 
 def buyer_concentration(log: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from playloom.functions.log import (
     is_purchase,
     is_usable,
 )
+from playloom.functions.stats import total
 from playloom.functions.titles import folded_title
 from playloom.operators.cleaning import clean_log
 from playloom.operators.joins import attach
@@ -37,18 +38,33 @@ def log_summary(log: DataFrame) -> DataFrame:
 
 def null_counts(rows: DataFrame) -> DataFrame:
     """One row with a count `<column>_nulls` for every column. NaN and empty text are not null."""
-    return rows.agg(*_null_counters(rows))
+    return rows.agg(*(F.count_if(F.col(name).isNull()).alias(f"{name}_nulls") for name in rows.columns))
 
 
-def field_checks(log: DataFrame) -> DataFrame:
-    """One row with the checks that need no grouping: nulls, unknown actions, overlong keys and bad values."""
-    return log.agg(
-        *_null_counters(log),
-        F.count_if(F.col("action").isNotNull() & ~has_known_action()).alias("unknown_action_rows"),
-        F.coalesce(F.max(_text_length("user_id")), F.lit(0)).alias("longest_user_id"),
-        F.coalesce(F.max(_text_length("game")), F.lit(0)).alias("longest_game"),
-        F.count_if(is_bad_purchase() | is_bad_play()).alias("bad_value_rows"),
-    )
+def notable_rows(log: DataFrame) -> DataFrame:
+    """The distinct rows that are repeated, unusable or have a bad value, with their `row_count`."""
+    counted = log.groupBy(*LOG_COLUMNS).agg(F.count("*").alias("row_count"))
+    return counted.where((F.col("row_count") > 1) | ~is_usable() | is_bad_purchase() | is_bad_play())
+
+
+def row_checks(notable: DataFrame) -> DataFrame:
+    """From the `notable_rows`, one row that counts the log's nulls, unknown actions and bad values."""
+    faults = {f"{name}_nulls": F.col(name).isNull() for name in LOG_COLUMNS} | {
+        "unknown_action_rows": F.col("action").isNotNull() & ~has_known_action(),
+        "bad_value_rows": is_bad_purchase() | is_bad_play(),
+    }
+    return notable.agg(*(total(F.when(fault, F.col("row_count"))).alias(name) for name, fault in faults.items()))
+
+
+def key_checks(pairs: DataFrame) -> list[DataFrame]:
+    """From the `rows_per_pair`, a row for the users and one for the games: their number and their greatest length."""
+    users, games = (pairs.groupBy(key).agg(F.sum("row_count").alias("row_count")) for key in PAIR)
+    longest = {key: F.coalesce(F.max(_text_length(key)), F.lit(0)).alias(f"longest_{key}") for key in PAIR}
+    size = [total("row_count").alias("total_rows"), F.lit(len(LOG_COLUMNS)).alias("total_columns")]
+    return [
+        users.agg(F.count("user_id").alias("unique_users"), longest["user_id"]),
+        games.agg(F.count("game").alias("unique_games"), longest["game"], *size),
+    ]
 
 
 def duplicates(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -56,16 +72,18 @@ def duplicates(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("row_count")).where(F.col("row_count") > 1)
 
 
-def duplicate_pairs(log: DataFrame) -> DataFrame:
-    """`duplicates` by user and game, with how many of the rows are a `purchase` and how many a `play`."""
+def rows_per_pair(log: DataFrame) -> DataFrame:
+    """Each user and game, null or not, with its `row_count` and how many of the rows are a `purchase` or a `play`."""
     by_action = (F.count_if(F.col("action") == action).alias(action) for action in (PURCHASE, PLAY))
-    return log.groupBy(*PAIR).agg(F.count("*").alias("row_count"), *by_action).where(F.col("row_count") > 1)
+    return log.groupBy(*PAIR).agg(F.count("*").alias("row_count"), *by_action)
 
 
-def duplicate_actions(log: DataFrame, pairs: DataFrame) -> DataFrame:
-    """`duplicates` by user, game and action. Given the `duplicate_pairs`, only unknown actions need a shuffle."""
-    known = pairs.unpivot(list(PAIR), [PURCHASE, PLAY], "action", "row_count").where(F.col("row_count") > 1)
-    return known.union(duplicates(log.where(~has_known_action()), TRIPLE))
+def duplicate_actions(pairs: DataFrame, notable: DataFrame) -> DataFrame:
+    """`duplicates` by user, game and action, from the `rows_per_pair` and, for unknown actions, the `notable_rows`."""
+    repeated = F.col("row_count") > 1
+    known = pairs.where(repeated).unpivot(list(PAIR), [PURCHASE, PLAY], "action", "row_count")
+    unknown = notable.where(~has_known_action()).groupBy(*TRIPLE).agg(F.sum("row_count").alias("row_count"))
+    return known.union(unknown).where(repeated)
 
 
 def require_unique(rows: DataFrame, keys: Sequence[str]) -> None:
@@ -120,9 +138,5 @@ def title_variants(log: DataFrame) -> DataFrame:
     return shared.select("game", "main_title", "row_count", "variants")
 
 
-def _null_counters(rows: DataFrame) -> list[Column]:
-    return [F.count_if(F.col(name).isNull()).alias(f"{name}_nulls") for name in rows.columns]
-
-
 def _text_length(column: str) -> Column:
     return F.length(F.col(column).cast("string"))

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_COPIES_PER_ROW = 4096
+
 
 def one_row_per_figure(figures: DataFrame, label: str, result_type: str) -> DataFrame:
     """Each column becomes a row, with its name under `label` and its value under `result`."""
@@ -10,6 +12,13 @@ def one_row_per_figure(figures: DataFrame, label: str, result_type: str) -> Data
     return alike.unpivot([], figures.columns, label, "result")
 
 
+def uncounted(rows: DataFrame, count: str) -> DataFrame:
+    """Each row as often as its count says, without that column. Many tasks share a row with a huge count."""
+    left = F.explode(F.sequence(F.col(count), F.lit(1), F.lit(-_COPIES_PER_ROW)))
+    shared = rows.withColumn(count, left).repartition(*rows.columns)
+    return shared.withColumn(count, F.explode(F.sequence(F.lit(1), F.least(count, F.lit(_COPIES_PER_ROW))))).drop(count)
+
+
 def both_sides(users: DataFrame, games: DataFrame) -> DataFrame:
     """A user table and a game table with otherwise equal columns as one, keyed by `side` and `entity` text."""
 

@@ -6,10 +6,12 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playloom.functions.log import LOG_COLUMNS
+from playloom.functions.log import PAIR
 from playloom.operators import behaviour, engagement, quality, sketches
-from playloom.operators.cleaning import matrix_cells
-from playloom.operators.reshape import one_row_per_figure
+from playloom.operators.cleaning import matrix_cells, unusable_rows
+from playloom.operators.reshape import one_row_per_figure, uncounted
+from playloom.runtime.parallel import run_together
+from playloom.runtime.scratch import materialise, scratch_scope
 from playloom.sources.store import Store
 from playloom.sources.tables import require_schema
 
@@ -17,22 +19,26 @@ DUPLICATE_CHECKS = ("duplicate_rows", "duplicate_user_games", "duplicate_user_ga
 
 
 def publish_quality_report(log: DataFrame, store: Store) -> DataFrame:
-    """Publish `quality_report`, one result per check, and beside it the duplicates and bad values that it counts."""
-    require_schema(log, "interactions")
-    findings = {
-        "duplicate_rows": quality.duplicates(log, LOG_COLUMNS),
-        "duplicate_user_games": quality.duplicate_pairs(log),
-        "bad_value_rows": quality.bad_value_rows(log),
-    }
-    stored = store.publish_all(findings)
-    repeated_actions = quality.duplicate_actions(log, stored["duplicate_user_games"])
-    stored["duplicate_user_game_actions"] = store.publish("duplicate_user_game_actions", repeated_actions)
+    """Publish `quality_report`, one result per check, and beside it the duplicates and bad values that it counts.
 
-    as_checks = partial(one_row_per_figure, label="check_name", result_type="bigint")
-    report = as_checks(quality.log_summary(log)).union(as_checks(quality.field_checks(log)))
-    for name in DUPLICATE_CHECKS:
-        report = report.union(as_checks(stored[name].agg(F.count("*").alias(name))))
-    return store.publish("quality_report", report)
+    The log is read twice, side by side: grouped by all columns, and by user and game. Every check rolls up from those.
+    """
+    require_schema(log, "interactions")
+    if all(map(store.is_current, ("quality_report", "bad_value_rows", *DUPLICATE_CHECKS))):
+        return store.read("quality_report")
+    with scratch_scope():
+        groupings = (quality.notable_rows(log), quality.rows_per_pair(log))
+        notable, pairs = run_together(store.spark, (partial(materialise, grouped) for grouped in groupings))
+        tables = {
+            "duplicate_rows": notable.where(F.col("row_count") > 1),
+            "duplicate_user_games": pairs.where(F.col("row_count") > 1),
+            "duplicate_user_game_actions": quality.duplicate_actions(pairs, notable),
+            "bad_value_rows": uncounted(quality.bad_value_rows(notable), "row_count"),
+        }
+        figures = [tables[name].agg(F.count("*").alias(name)) for name in DUPLICATE_CHECKS]
+        figures += [quality.row_checks(notable), *quality.key_checks(pairs)]
+        report = reduce(DataFrame.union, (one_row_per_figure(row, "check_name", "bigint") for row in figures))
+        return store.publish_all({"quality_report": report, **tables})["quality_report"]
 
 
 def publish_game_metrics(cells: DataFrame, store: Store) -> DataFrame:
@@ -50,11 +56,18 @@ def publish_metrics(log: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]
 
 
 def publish_engagement_report(log: DataFrame, store: Store) -> DataFrame:
-    """Publish the metrics, user bins, correlations, scatter grids and top lists, and return the headline figures."""
-    games, users = publish_metrics(log, store)
+    """Publish the metrics, user bins, correlations, scatter grids and top lists, and return the headline figures.
+
+    The log is read twice: its usable rows for the matrix, and the others for the users and games that only they name.
+    """
+    scans = [partial(publish_metrics, log, store), partial(materialise, unusable_rows(log).select(*PAIR))]
+    (games, users), left_out = run_together(store.spark, scans)
+    counts = (side.select(key).union(left_out.select(key)).dropna().distinct() for key, side in zip(PAIR, (users, games)))
+    all_users, all_games = (F.lit(count) for count in run_together(store.spark, (keys.count for keys in counts)))
+    headlines = engagement.headline_figures(users, all_users, all_games)
     tables = {
-        "headline_figures": one_row_per_figure(engagement.headline_figures(users, log), "metric", "double"),
-        "user_bins": engagement.user_bins(users, log).orderBy("binned_games"),
+        "headline_figures": one_row_per_figure(headlines, "metric", "double"),
+        "user_bins": engagement.user_bins(users, all_users).orderBy("binned_games"),
     }
     for metrics, subject in [(games, behaviour.GAMES), (users, behaviour.USERS)]:
         tables[f"{subject.name}_correlations"] = partial(behaviour.correlations, metrics, subject)

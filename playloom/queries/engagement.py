@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playloom.functions.log import PAIR
 from playloom.operators import clustering, engagement, sketches
 from playloom.operators.cleaning import matrix_cells
 from playloom.operators.ratings import play_pairs
@@ -83,7 +84,8 @@ FROM user_totals"""
 
 def user_bin_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The long tail of activity: users, and their share, per band of five games."""
-    return engagement.user_bins(user_metrics(spark, data_dir), read_log(spark, data_dir))
+    everyone = engagement.distinct_count(read_log(spark, data_dir), "user_id")
+    return engagement.user_bins(user_metrics(spark, data_dir), everyone)
 
 
 USER_BIN_SUMMARY_SQL = f"""
@@ -140,7 +142,8 @@ UNION ALL SELECT 'sparsity_pct', 100 * (1 - cells / nullif(users * games, 0)) FR
 
 def matrix_sparsity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How empty the user-game matrix is, exactly, without the cost of the whole report."""
-    figures = engagement.headline_figures(user_metrics(spark, data_dir), read_log(spark, data_dir))
+    counts = (engagement.distinct_count(read_log(spark, data_dir), key) for key in PAIR)
+    figures = engagement.headline_figures(user_metrics(spark, data_dir), *counts)
     return figures.select("unique_users", "unique_games", "actual_interactions", "sparsity_pct")
 
 

@@ -3,8 +3,10 @@
 from math import inf, nan
 
 import pytest
+from pyspark.sql import functions as F
 
 from playloom.functions.log import LOG_COLUMNS, PAIR, TRIPLE
+from playloom.functions.stats import pearson
 from playloom.operators import behaviour, engagement, quality
 from playloom.operators.cleaning import clean_log, matrix_cells, unusable_rows
 from playloom.plans import ingest, reports
@@ -79,8 +81,15 @@ def test_a_constant_metric_has_no_correlation(spark):
     assert [(row.points, row.correlation) for row in found.collect()] == [(3, None)] * 3
 
 
+def test_a_constant_spread_over_partitions_has_no_correlation(spark):
+    rows = spark.range(196, numPartitions=4).withColumn("constant", F.lit(1.0))
+    assert rows.agg(pearson(F.col("constant"), F.col("id"))).first()[0] is None
+
+
 def test_quality_report_stores_its_findings_and_refuses_another_schema(log, store):
-    report = dict(reports.publish_quality_report(log, store).collect())
+    faulty = log.union(log_of(log.sparkSession, [(4, "A", "play", nan)] * 10_000 + [(None, "A", "refund", 1.0)] * 2))
+    report = dict(reports.publish_quality_report(faulty, store).collect())
+    assert report["bad_value_rows"] == 10_000
     for name in [*reports.DUPLICATE_CHECKS, "bad_value_rows"]:
         assert store.read(name).count() == report[name]
     with pytest.raises(ValueError, match="expected the columns"):
