@@ -1,7 +1,7 @@
 """What stored rows become as batches arrive.
 
-Each function takes the `stored` rows that the batches touch, and what arrived per `batch_no`, and gives every
-touched row as it stands after each batch that touches it. A window here holds one row per batch at most.
+Each function takes the `stored` rows that the batches touch, and what arrived per `step` and `batch_no`, and gives
+every touched row as it stands after each step that touches it. A window here holds one row per step at most.
 """
 
 from collections.abc import Sequence
@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from playloom.functions.log import PAIR, TRIPLE
 from playloom.functions.stats import null_if_zero
 from playloom.operators.engagement import game_metrics
-from playloom.operators.joins import attach
 from playloom.operators.ordering import number_rows
 
 ADDITIVE_METRICS = (
@@ -26,8 +25,9 @@ ADDITIVE_METRICS = (
 
 
 def clean_log_versions(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Clean-log rows with their running `value`."""
-    return _arrivals(_timeline(stored, arrived).withColumn("value", F.sum("value").over(_so_far(TRIPLE))))
+    """Clean-log rows with their running `value` and the highest `batch_no` so far."""
+    running = {"value": F.sum("value").over(_so_far(TRIPLE)), "batch_no": F.max("batch_no").over(_so_far(TRIPLE))}
+    return _arrivals(_timeline(stored, arrived).withColumns(running))
 
 
 def cell_versions(stored: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def additive_metrics(cells: DataFrame) -> DataFrame:
 
 def metric_versions(stored: DataFrame, new_cells: DataFrame) -> DataFrame:
     """The running `additive_metrics` of games, from their `cell_versions`."""
-    arrived = new_cells.groupBy("batch_no", "game").agg(
+    arrived = new_cells.groupBy("step", "batch_no", "game").agg(
         *(F.sum(f"change.{name}").alias(name) for name in ADDITIVE_METRICS)
     )
     sums = {name: F.sum(name).over(_so_far(["game"])) for name in ADDITIVE_METRICS}
@@ -70,13 +70,11 @@ def metric_versions(stored: DataFrame, new_cells: DataFrame) -> DataFrame:
     return _arrivals(_timeline(stored, arrived).withColumns(sums | counts))
 
 
-def new_indices(mapping: DataFrame, records: DataFrame, key: str) -> DataFrame:
-    """Entries for the users or games that a gapless mapping lacks, numbered on by first batch and then by text."""
-    seen = records.groupBy(key).agg(F.min("batch_no").alias("batch_no"))
-    known = attach(mapping.select(key), seen.select(key), key, "left_semi", skewed=False)
-    new = seen.join(known, key, "left_anti")
-    numbered = number_rows(new, ["batch_no", F.col(key).cast("string")], "position")
-    return numbered.select(key, (F.col("position") + mapping.count()).alias(f"{key}_index"), "batch_no")
+def new_indices(known: DataFrame, records: DataFrame, key: str, first_free: int) -> DataFrame:
+    """Entries for the records' users or games that are not `known`, numbered on by first step and then by text."""
+    seen = records.groupBy(key).agg(F.min("step").alias("step"), F.min_by("batch_no", "step").alias("batch_no"))
+    numbered = number_rows(seen.join(known, key, "left_anti"), ["step", F.col(key).cast("string")], "position")
+    return numbered.select(key, (F.col("position") + first_free).alias(f"{key}_index"), "batch_no", "step")
 
 
 def _groups(bought: Column, played: Column) -> dict[str, Column]:
@@ -89,12 +87,12 @@ def _groups(bought: Column, played: Column) -> dict[str, Column]:
 
 
 def _timeline(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    return stored.withColumn("arrived", F.lit(False)).unionByName(arrived.withColumn("arrived", F.lit(True)))
+    return stored.withColumn("step", F.lit(0)).unionByName(arrived)
 
 
 def _arrivals(timeline: DataFrame) -> DataFrame:
-    return timeline.where("arrived").drop("arrived")
+    return timeline.where(F.col("step") > 0)
 
 
 def _so_far(keys: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy("batch_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return Window.partitionBy(*keys).orderBy("step").rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -1,9 +1,9 @@
 """Keeping stored tables up to date with the feed's batches instead of rebuilding them from the log.
 
-The log is batch 0. The changes of all pending batches are worked out together, so a backlog costs one scan of
-the stored table, and are then committed batch by batch under their numbers. Applying a batch twice therefore
-changes nothing, and a stopped job carries on with the first unfinished one. A batch must be complete when it is
-applied; the streaming jobs are for records that trickle in.
+Each job first enters unseen records in its ledger, where those of one batch form a numbered step; the log is step 0.
+The changes of all pending steps are worked out together, so a backlog costs one pass over the stored table, and are
+then committed step by step. Applying a batch twice therefore changes nothing, a stopped job carries on with the first
+unfinished step, and a record that comes after its batch was applied is taken in by the next run.
 """
 
 from collections.abc import Sequence
@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from playloom.functions.log import PAIR, TRIPLE, has_keys, play_hours
 from playloom.operators import changes
-from playloom.operators.cleaning import clean_log, distinct_records, matrix_cells, plays, unusable_rows
+from playloom.operators.cleaning import clean_log, matrix_cells, plays, unusable_rows
 from playloom.operators.ratings import frequency_index, play_pairs
 from playloom.operators.reshape import both_sides
 from playloom.runtime import files
 from playloom.runtime.parallel import run_together
 from playloom.runtime.scratch import materialise, scratch_folder
+from playloom.sources.ledger import take_in
 from playloom.sources.store import AppendTable, Store
 
 
@@ -29,15 +30,16 @@ def merge_into_clean_log(log: DataFrame, feed: DataFrame, store: Store) -> DataF
     Records with a null key or unknown action go to `feed_quarantine`.
     """
     table, quarantine = store.keyed("merged_log", TRIPLE), store.appended("feed_quarantine")
+    starts = [partial(take_in, feed, store, "merged_log_ledger"), partial(table.add, 0, _as_batch_zero(clean_log(log)))]
+    records, _ = run_together(store.spark, starts)
 
     def merge() -> None:
-        table.add(0, _as_batch_zero(clean_log(log)))
-        pending = _after(feed, table.last_batch())
-        arrived = clean_log(distinct_records(pending), within=["batch_no"])
-        commit_batches(changes.clean_log_versions(table.lookup(pending.select(*TRIPLE).distinct()), arrived), [table])
+        pending = _after(records, table.last_batch())
+        arrived = clean_log(pending, within=["step", "batch_no"])
+        commit_steps(changes.clean_log_versions(table.lookup(pending.select(*TRIPLE).distinct()), arrived), [table])
 
     def set_aside() -> None:
-        commit_batches(distinct_records(unusable_rows(_after(feed, quarantine.last_batch()))), [quarantine])
+        commit_steps(unusable_rows(_after(records, quarantine.last_batch())).drop("as_of_batch"), [quarantine])
 
     run_together(store.spark, [merge, set_aside])
     return table.read().withColumnRenamed("batch_no", "last_batch_no")
@@ -47,17 +49,19 @@ def refresh_game_metrics(log: DataFrame, feed: DataFrame, store: Store) -> DataF
     """Upsert the games that each batch touches into `current_game_metrics`; return `game_metrics_history`.
 
     Only the touched cells of `current_matrix` are looked up, so a popular game's players are never recounted.
+    A late record shows in the history from the latest batch on; earlier entries stay as they were published.
     """
     cells, metrics = store.keyed("current_matrix", PAIR), store.keyed("current_game_metrics", ["game"])
     start = metrics.add(0, _as_batch_zero(changes.additive_metrics(cells.add(0, _as_batch_zero(matrix_cells(log))))))
-    history = store.appended("game_metrics_history", start.schema)
+    history = store.keyed("game_metrics_history", ["batch_no", "game"], start.schema)
 
     done = min(table.last_batch() or 0 for table in (cells, metrics, history))
-    arrived = materialise(matrix_cells(distinct_records(_after(feed, done)), within=["batch_no"]))
+    pending = _after(take_in(feed, store, "game_metrics_ledger"), done).withColumn("batch_no", F.col("as_of_batch"))
+    arrived = materialise(matrix_cells(pending, within=["step", "batch_no"]))
     new_cells = materialise(changes.cell_versions(cells.lookup(arrived.select(*PAIR).distinct(), done), arrived))
     new_metrics = changes.metric_versions(metrics.lookup(arrived.select("game").distinct(), done), new_cells)
     commits = [(new_cells.drop("change"), [cells]), (new_metrics, [metrics, history])]
-    run_together(store.spark, (partial(commit_batches, *commit) for commit in commits))
+    run_together(store.spark, (partial(commit_steps, *commit) for commit in commits))
     return history.read().select("batch_no", "game", *changes.ADDITIVE_METRICS)
 
 
@@ -67,36 +71,35 @@ def extend_mappings(log: DataFrame, feed: DataFrame, store: Store) -> DataFrame:
     Keeps `user_id_indices` and `game_indices`, and returns them as one table of side, entity, entity_index and
     the batch_no that added the entry.
     """
-    tables = {key: store.appended(f"{key}_indices") for key in PAIR}
+    tables = {key: store.keyed(f"{key}_indices", [key]) for key in PAIR}
     pairs = play_pairs(log)
     if not any(table.has(0) for table in tables.values()):
         pairs = materialise(pairs.select(*PAIR))
-    played = plays(feed).where(has_keys() & (play_hours() > 0))
+    played = take_in(plays(feed).where(has_keys() & (play_hours() > 0)), store, "indices_ledger")
 
-    def extend(key: str, table: AppendTable) -> DataFrame:
+    def extend(key: str) -> DataFrame:
+        table = tables[key]
         table.add(0, lambda: _as_batch_zero(frequency_index(pairs, key).drop("pairs")))
-        commit_batches(changes.new_indices(table.read(), _after(played, table.last_batch()), key), [table])
-        return table.read().withColumnRenamed(f"{key}_index", "entity_index")
+        pending = _after(played, table.last_batch())
+        known = table.lookup(pending.select(key).distinct())
+        commit_steps(changes.new_indices(known, pending, key, table.all_versions().count()), [table])
+        return table.all_versions().withColumnRenamed(f"{key}_index", "entity_index")
 
-    return both_sides(*run_together(store.spark, (partial(extend, key, table) for key, table in tables.items())))
+    return both_sides(*run_together(store.spark, (partial(extend, key) for key in PAIR)))
 
 
-def commit_batches(rows: DataFrame, tables: Sequence[AppendTable]) -> None:
-    """Add the rows to every table, one `batch_no` at a time in rising order. They are computed only once."""
-    spark = rows.sparkSession
-    folder = f"{scratch_folder(spark)}/batches"
-    rows.withColumn("batch", F.col("batch_no")).write.partitionBy("batch").parquet(folder)
-    batches = sorted((int(path.rpartition("=")[2]), path) for path in files.glob(spark, f"{folder}/batch=*"))
+def commit_steps(rows: DataFrame, tables: Sequence[AppendTable]) -> None:
+    """Add the rows to every table, one `step` at a time in rising order. They are computed only once."""
+    spark, schema = rows.sparkSession, rows.drop("step").schema
+    folder = f"{scratch_folder(spark)}/steps"
+    rows.write.partitionBy("step").parquet(folder)
+    paths = {int(path.rpartition("=")[2]): path for path in files.glob(spark, f"{folder}/step=*")}
+    steps = {step: spark.read.schema(schema).parquet(path) for step, path in paths.items()}
+    run_together(spark, (partial(table.add_all, steps) for table in tables))
 
-    def commit(table: AppendTable) -> None:
-        for batch_no, path in batches:
-            table.add(batch_no, spark.read.schema(rows.schema).parquet(path))
 
-    run_together(spark, (partial(commit, table) for table in tables))
-
-
-def _after(feed: DataFrame, last_done: int | None) -> DataFrame:
-    return feed.where(F.col("batch_no") > (last_done or 0))
+def _after(records: DataFrame, last_step: int | None) -> DataFrame:
+    return records.where(F.col("step") > (last_step or 0))
 
 
 def _as_batch_zero(rows: DataFrame) -> DataFrame:

@@ -1,10 +1,13 @@
 """Incremental jobs give the result of one pass over everything, however they are stopped and repeated."""
 
+from pathlib import Path
+
 import pytest
 
 from playloom.functions.log import LOG_COLUMNS
 from playloom.operators.changes import additive_metrics
 from playloom.operators.cleaning import distinct_records, matrix_cells
+from playloom.operators.quality import require_unique
 from playloom.plans import incremental
 from playloom.queries import incremental as queries
 from playloom.queries.shared_sql import RECORDS
@@ -47,3 +50,34 @@ def test_refreshing_game_metrics(spark, odd_dir, store):
 def test_extending_indices(spark, odd_dir, store):
     indices = run_in_instalments(incremental.extend_mappings, spark, odd_dir, store, "user_id_indices")
     assert_matches_sql(indices, odd_dir, queries.EXTEND_INDICES_SQL)
+
+
+def with_stragglers(job, spark, data_dir, store):
+    """The job's rows before and its result after a third of the records of every batch arrive late."""
+    log, feed = read_log(spark, data_dir), read_feed(spark, data_dir)
+    before = job(log, feed.where("record_id % 3 != 0"), store).collect()
+    job(log, feed, store)
+    commits = set(Path(store.folder).rglob("_COMMITTED"))
+    after = job(log, feed, store)
+    assert set(Path(store.folder).rglob("_COMMITTED")) == commits
+    return before, after
+
+
+def test_late_records_are_merged(spark, odd_dir, store):
+    _, merged = with_stragglers(incremental.merge_into_clean_log, spark, odd_dir, store)
+    assert_matches_sql(merged, odd_dir, queries.MERGE_FEED_INTO_CLEAN_LOG_SQL)
+
+
+def test_late_records_reach_the_current_metrics(spark, odd_dir, store):
+    _, history = with_stragglers(incremental.refresh_game_metrics, spark, odd_dir, store)
+    everything = read_log(spark, odd_dir).union(distinct_records(read_feed(spark, odd_dir)).select(*LOG_COLUMNS))
+    assert_same_rows(store.current("current_game_metrics").drop("batch_no"), additive_metrics(matrix_cells(everything)))
+    require_unique(history, ["batch_no", "game"])
+
+
+def test_late_records_get_new_indices_and_change_no_old_one(spark, odd_dir, store):
+    before, indices = with_stragglers(incremental.extend_mappings, spark, odd_dir, store)
+    after, at_once = indices.collect(), sql_rows(odd_dir, queries.EXTEND_INDICES_SQL)
+    assert set(before) < set(after)
+    for column in (1, 2):
+        assert sorted((row[0], row[column]) for row in after) == sorted((row[0], row[column]) for row in at_once)
