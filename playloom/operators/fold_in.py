@@ -5,19 +5,20 @@ piece by piece, so even the pairs of a game that everybody plays never meet in o
 that of Hu, Koren and Volinsky, "Collaborative Filtering for Implicit Feedback Datasets" (2008).
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial, reduce
 from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from playloom.functions.arrays import from_matrix, to_matrix
 from playloom.functions.vectors import each_run
 from playloom.operators.factors import FactorModels, Vectors
-from playloom.operators.joins import attach
+from playloom.operators.joins import Lookup, attach_all
 from playloom.operators.ratings import pair_counts
 from playloom.runtime.scratch import materialise
 
@@ -25,6 +26,8 @@ PIECE_SIZE = 10_000
 # The solver stops once a loss is provably within this share of its minimum.
 _LOSS_TOLERANCE = 1e-8
 _MOST_SWEEPS = 100_000
+_SUMS = "sums array<double>"
+_SOLUTION = "features array<double>, loss double"
 
 
 def fold_in_users(pairs: DataFrame, models: FactorModels, reg_params: Mapping[str, float]) -> DataFrame:
@@ -55,36 +58,48 @@ class VectorSolver:
         p = 0, c = 1 elsewhere. The explicit loss sums (rating - score)^2 over pairs. Both add the run's
         regularisation times the number of pairs times the squared length. Vectors that are `known` are skipped.
         """
-        key = self._key
-        terms = self._pairs.select(each_run(fixed.counts), "user_id", "game", "rating")
-        if known is not None:
-            terms = attach(terms, known.rows.select("run_id", key), ["run_id", key], "left_anti")
-        terms = attach(terms, fixed.rows, ["run_id", fixed.key])
-        grams = _gram_matrices(fixed) if implicit else dict.fromkeys(fixed.counts, 0.0)
-
-        def add_up(rows: pa.Table) -> pa.Table:
-            return _sum_terms(rows, key, implicit)
-
-        def minimise(sums: pa.Table) -> pa.Table:
-            run_id = sums["run_id"][0].as_py()
-            return _minimise(sums, grams[run_id], reg_params[run_id])
-
-        named = f"run_id string, {key} {terms.schema[key].dataType.simpleString()}, pairs bigint"
-        solution = f"{named}, features array<double>, loss double"
-        light = attach(terms, self._heavy, key, "left_anti") if self._has_heavy else terms
-        buckets = light.groupBy("run_id", F.pmod(F.xxhash64(key), self._buckets))
-        solved = buckets.applyInArrow(lambda rows: minimise(add_up(rows)), solution)
+        key, terms = self._key, self._terms(fixed, known)
+        grams = _gram_matrices(gram_entries(fixed)) if implicit else dict.fromkeys(fixed.counts, 0.0)
+        add_up, minimise = partial(_sum_terms, key=key, implicit=implicit), partial(_minimise_run, grams, reg_params)
+        solution = _schema(terms, key, _SOLUTION)
+        solved = self._whole_keys(terms).applyInArrow(lambda rows: minimise(add_up(rows)), solution)
         if not self._has_heavy:
             return solved
+        sums = self._heavy_sums(terms, fixed, add_up).groupBy("run_id", key)
+        return solved.union(sums.applyInArrow(lambda rows: minimise(rows), solution))
+
+    def sums(self, fixed: Vectors) -> DataFrame:
+        """What the pairs add to each key's implicit loss: rows of run_id, the key, `pairs` and `sums`."""
+        key, terms = self._key, self._terms(fixed, None)
+        add_up = partial(_sum_terms, key=key, implicit=True)
+        light = self._whole_keys(terms).applyInArrow(lambda rows: add_up(rows), _schema(terms, key, _SUMS))
+        return light.union(self._heavy_sums(terms, fixed, add_up)) if self._has_heavy else light
+
+    def _terms(self, fixed: Vectors, known: Vectors | None) -> DataFrame:
+        lookups = [Lookup(fixed.rows, ["run_id", fixed.key])]
+        if known is not None:
+            lookups.insert(0, Lookup(known.rows.select("run_id", self._key), ["run_id", self._key], "left_anti"))
+        if self._has_heavy:
+            lookups.append(Lookup(self._heavy, self._key, "left"))
+        return attach_all(self._pairs.select(each_run(fixed.counts), "user_id", "game", "rating"), *lookups)
 
-        pieces = attach(terms, self._heavy, key).groupBy("run_id", key, F.pmod(F.xxhash64(fixed.key), "pieces"))
-        sums = _add_pieces(pieces.applyInArrow(add_up, f"{named}, sums array<double>"), key)
-        return solved.union(sums.groupBy("run_id", key).applyInArrow(minimise, solution))
+    def _whole_keys(self, terms: DataFrame) -> GroupedData:
+        light = terms.where(F.col("pieces").isNull()) if self._has_heavy else terms
+        return light.drop("pieces").groupBy("run_id", F.pmod(F.xxhash64(self._key), self._buckets))
 
+    def _heavy_sums(self, terms: DataFrame, fixed: Vectors, add_up: Callable[[pa.Table], pa.Table]) -> DataFrame:
+        piece = F.pmod(F.xxhash64(fixed.key), "pieces")
+        pieces = terms.where(F.col("pieces").isNotNull()).groupBy("run_id", self._key, piece)
+        return net_sums([pieces.applyInArrow(lambda rows: add_up(rows), _schema(terms, self._key, _SUMS))], self._key)
 
-def _add_pieces(pieces: DataFrame, key: str) -> DataFrame:
+
+def net_sums(parts: Sequence[DataFrame], key: str, less: DataFrame | None = None) -> DataFrame:
+    """One row of `pairs` and `sums` per run and key, from several tables of them, less another."""
+    negated = [(-F.col("pairs")).alias("pairs"), F.transform("sums", lambda value: -value).alias("sums")]
+    signed = [*parts, *([] if less is None else [less.select("run_id", key, *negated)])]
     entries = (
-        pieces.select("run_id", key, "pairs", F.posexplode("sums").alias("position", "value"))
+        reduce(DataFrame.unionByName, signed)
+        .select("run_id", key, "pairs", F.posexplode("sums").alias("position", "value"))
         .groupBy("run_id", key, "position")
         .agg(F.sum("pairs").alias("pairs"), F.sum("value").alias("value"))
     )
@@ -92,14 +107,42 @@ def _add_pieces(pieces: DataFrame, key: str) -> DataFrame:
     return entries.groupBy("run_id", key).agg(F.max("pairs").alias("pairs"), in_order["value"].alias("sums"))
 
 
-def _gram_matrices(fixed: Vectors) -> dict[str, np.ndarray]:
-    """Each run's sum of outer products, which stands for all the pairs that were not played. It is rank x rank."""
-    products = (F.sum(F.col("x").cast("double") * F.get("features", at)) for at in range(fixed.width))
-    elements = fixed.rows.select("run_id", "features", F.posexplode("features").alias("row", "x"))
-    grams: dict[str, list] = {}
-    for run_id, _, sums in sorted(elements.groupBy("run_id", "row").agg(F.array_compact(F.array(*products))).collect()):
-        grams.setdefault(run_id, []).append(sums)
-    return {run_id: np.array(rows) for run_id, rows in grams.items()}
+def gram_entries(vectors: Vectors) -> DataFrame:
+    """Each run's sum of outer products, which stands for all the pairs not played: its `row`, `column` and `value`."""
+    products = (F.sum(F.col("x").cast("double") * F.get("features", at)) for at in range(vectors.width))
+    elements = vectors.rows.select("run_id", "features", F.posexplode("features").alias("row", "x"))
+    rows = elements.groupBy("run_id", "row").agg(F.array_compact(F.array(*products)).alias("sums"))
+    return rows.select("run_id", "row", F.posexplode("sums").alias("column", "value"))
+
+
+def net_gram(parts: Sequence[DataFrame], less: DataFrame) -> DataFrame:
+    """The sum of several tables of `gram_entries`, less another."""
+    signed = reduce(DataFrame.unionByName, parts, less.withColumn("value", -F.col("value")))
+    return signed.groupBy("run_id", "row", "column").agg(F.sum("value").alias("value"))
+
+
+def best_vectors(sums: DataFrame, key: str, gram: DataFrame, reg_params: Mapping[str, float]) -> DataFrame:
+    """What `VectorSolver.solve` gives, from stored `sums` and the `gram_entries` of the fixed side."""
+    minimise = partial(_minimise_run, _gram_matrices(gram), reg_params)
+    buckets = sums.groupBy("run_id", F.pmod(F.xxhash64(key), ceil((sums.count() + 1) / PIECE_SIZE)))
+    return buckets.applyInArrow(lambda rows: minimise(rows), _schema(sums, key, _SOLUTION))
+
+
+def _schema(rows: DataFrame, key: str, more: str) -> str:
+    return f"run_id string, {key} {rows.schema[key].dataType.simpleString()}, pairs bigint, {more}"
+
+
+def _gram_matrices(entries: DataFrame) -> dict[str, np.ndarray]:
+    """One rank x rank matrix per run is collected."""
+    values: dict[str, list] = {}
+    for run_id, _, _, value in sorted(entries.select("run_id", "row", "column", "value").collect()):
+        values.setdefault(run_id, []).append(value)
+    return {run_id: np.reshape(flat, (isqrt(len(flat)), -1)) for run_id, flat in values.items()}
+
+
+def _minimise_run(grams: Mapping[str, np.ndarray | float], reg_params: Mapping[str, float], sums: pa.Table) -> pa.Table:
+    run_id = sums["run_id"][0].as_py()
+    return _minimise(sums, grams[run_id], reg_params[run_id])
 
 
 def _sum_terms(terms: pa.Table, key: str, implicit: bool) -> pa.Table:

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import timedelta
 from functools import partial
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,10 +17,10 @@ from playloom.operators.conversion import WINDOW, purchase_outcomes, timed_event
 from playloom.operators.joins import attach
 from playloom.operators.ratings import ACTIVE_THRESHOLD
 from playloom.runtime.scratch import materialise
-from playloom.sources.store import Store
+from playloom.sources.store import SortedTable, Store
 from playloom.streaming.dedup import first_sightings, new_records
 from playloom.streaming.hours import PlayedHours
-from playloom.streaming.live import CATCH_UP, LiveTable, Trigger, keep_table
+from playloom.streaming.live import CATCH_UP, LiveTable, Trigger, keep_in, keep_table
 
 _SECONDS_PER_DAY = 24 * 60 * 60
 _TOP_GAMES_SCHEMA = "metric string, place int, game string, amount double"
@@ -64,7 +65,7 @@ def keep_newly_active_users(
     activity = store.keyed("player_activity", ["user_id"], _PLAYER_SCHEMA)
 
     def recount(batch: int, changed: DataFrame) -> None:
-        counts = hours.of(changed.select("user_id").distinct()).groupBy("user_id")
+        counts = hours.of(changed.select("user_id").distinct(), batch).groupBy("user_id")
         counted = counts.agg(
             F.count_if(F.col("log_hours") > 0).alias("games_before"), F.count_if(F.col("hours") > 0).alias("games_now")
         )
@@ -80,20 +81,21 @@ def keep_purchase_outcomes(
     """Keep `purchase_outcomes`: every purchase with the number of plays in its window and the time to the first.
 
     A micro-batch revisits only the purchases whose window one of its events can fall in, however late it comes.
+    The events are stored in order of their day, and only the days around those of the micro-batch are read.
     """
-    events = store.appended("timed_events")
+    dated = new_records(timed_events(feed)).withColumn("day", F.expr(f"at div {_SECONDS_PER_DAY * 10**6}"))
+    events = SortedTable(store.spark, store.path("timed_events"), "day", dated.schema)
     outcomes = store.keyed("purchase_outcomes", ["record_id"], _OUTCOME_SCHEMA)
-    span = window // timedelta(microseconds=1)
+    reach = range(ceil(window / timedelta(days=1)) + 1)
 
     def revisit(batch: int, arrived: DataFrame) -> None:
-        first, last = arrived.agg(F.min("at"), F.max("at")).first()
-        if first is None:
-            return
-        in_reach = F.col("at").between(first - span, last + span) & (is_play() | (F.col("at") <= last))
-        related = attach(events.read().where(in_reach), arrived.select(*PAIR).distinct(), PAIR, "left_semi")
+        purchase_days = {day - back for (day,) in arrived.select("day").distinct().collect() for back in reach}
+        play_days = {day + ahead for day in purchase_days for ahead in reach}
+        nearby = events.read().where(F.col("day").isin(play_days) & (is_play() | F.col("day").isin(purchase_days)))
+        related = attach(nearby.drop("day"), arrived.select(*PAIR).distinct(), PAIR, "left_semi")
         outcomes.add(batch, lambda: purchase_outcomes(materialise(related), window))
 
-    live = keep_table(new_records(timed_events(feed)), store, "timed_events", None, trigger, revisit)
+    live = keep_in(events, dated, store, trigger, revisit)
     return replace(live, read=outcomes.read)
 
 

@@ -7,26 +7,29 @@ from pyspark.sql import functions as F
 
 from playloom.functions.log import PAIR
 from playloom.operators.cleaning import hours_played, plays
-from playloom.operators.joins import attach
 from playloom.sources.store import Store
 from playloom.streaming.dedup import new_records
-from playloom.streaming.live import LiveTable, Trigger, keep_table
+from playloom.streaming.live import LiveTable, Trigger, keep_in
 
 
 class PlayedHours:
-    """The log's sums are stored once and only looked up, so the stream's state grows with the feed alone."""
+    """The log's sums are stored once, bucketed by user, and only looked up.
+
+    The stream's state thus grows with the feed alone, and a micro-batch shuffles only the hours of its own players.
+    """
 
     def __init__(self, log: DataFrame, store: Store):
         self._store = store
-        self._in_log = store.appended("log_hours").add(0, hours_played(log))
+        self._in_log = store.keyed("log_hours", PAIR, bucket_by=["user_id"])
+        self.at_start = self._in_log.add(0, hours_played(log))
+        self._in_feed = store.keyed("feed_hours", PAIR, self.at_start.schema, bucket_by=["user_id"])
 
     def follow(self, feed: DataFrame, trigger: Trigger, then: Callable[[int, DataFrame], object]) -> LiveTable:
         """Start summing the feed. `then` receives each micro-batch's number and the users and games it changed."""
-        return keep_table(hours_played(new_records(plays(feed))), self._store, "feed_hours", PAIR, trigger, then)
+        return keep_in(self._in_feed, hours_played(new_records(plays(feed))), self._store, trigger, then)
 
-    def of(self, wanted: DataFrame) -> DataFrame:
-        """The total `hours`, and the `log_hours` among them, of the distinct users or games in `wanted`."""
-        in_log = attach(self._in_log, wanted, wanted.columns, "left_semi").withColumn("log_hours", F.col("hours"))
-        in_feed = self._store.keyed("feed_hours", PAIR).lookup(wanted)
-        both = in_log.unionByName(in_feed, allowMissingColumns=True).groupBy(*PAIR)
+    def of(self, users: DataFrame, as_of: int) -> DataFrame:
+        """The distinct users' total `hours` per game after a micro-batch, and the `log_hours` among them."""
+        in_log = self._in_log.lookup(users).withColumn("log_hours", F.col("hours"))
+        both = in_log.unionByName(self._in_feed.lookup(users, as_of), allowMissingColumns=True).groupBy(*PAIR)
         return both.agg(F.sum("hours").alias("hours"), F.sum("log_hours").alias("log_hours"))

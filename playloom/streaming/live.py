@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from playloom.runtime import files
 from playloom.runtime.scratch import scratch_scope
 from playloom.runtime.settings import preferring
-from playloom.sources.store import Store
+from playloom.sources.store import AppendTable, Store
 
 # Arguments of DataStreamWriter.trigger. The default works off what has arrived and then stops.
 Trigger = Mapping[str, object]
@@ -75,11 +75,23 @@ def keep_table(
     trigger: Trigger,
     then: Callable[[int, DataFrame], object] | None = None,
 ) -> LiveTable:
-    """Upsert the stream into a table by `keys`, or append it if there are none.
+    """`keep_in` a table that is upserted by `keys`, or appended to if there are none."""
+    table = store.keyed(name, keys, stream.schema) if keys else store.appended(name, stream.schema)
+    return keep_in(table, stream, store, trigger, then)
+
+
+def keep_in(
+    table: AppendTable,
+    stream: DataFrame,
+    store: Store,
+    trigger: Trigger,
+    then: Callable[[int, DataFrame], object] | None = None,
+) -> LiveTable:
+    """Add the stream to one of the store's tables.
 
     `then` receives each micro-batch's number and stored rows, to update tables that depend on them.
     """
-    table = store.keyed(name, keys, stream.schema) if keys else store.appended(name, stream.schema)
+    name = table.folder.rpartition("/")[2]
 
     def handle(batch: int, rows: DataFrame) -> None:
         if table.has(batch):

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playloom.functions.log import PAIR
-from playloom.functions.vectors import each_run
+from playloom.functions.stats import total
+from playloom.operators import fold_in
 from playloom.operators.cleaning import hours_played, plays
-from playloom.operators.evaluation import error_summary, predict_all
+from playloom.operators.evaluation import predict_all
 from playloom.operators.factors import FactorModels, Vectors
-from playloom.operators.fold_in import VectorSolver
 from playloom.operators.ratings import rated
 from playloom.operators.recommend import flatten_recommendations, recommend_nested
 from playloom.operators.runs import FULL, best_saved_runs, reg_params
@@ -20,76 +20,117 @@ from playloom.runtime.scratch import materialise
 from playloom.sources.store import Store
 from playloom.streaming.dedup import new_records
 from playloom.streaming.hours import PlayedHours
-from playloom.streaming.live import CATCH_UP, LiveTable, Trigger, keep_table
+from playloom.streaming.live import CATCH_UP, LiveTable, Trigger, keep_in
 
-_ERROR_SCHEMA = "run_id string, batch_no int, pairs bigint, predictions bigint, rmse double, mae double"
+_ERROR_SUMS = ("pairs", "predictions", "absolute_error", "squared_error")
+_ERROR_SCHEMA = (
+    "run_id string, batch_no int, pairs bigint, predictions bigint, absolute_error double, squared_error double, "
+    "rmse double, mae double"
+)
 
 
 def track_model_errors(feed: DataFrame, models: FactorModels, store: Store, trigger: Trigger = CATCH_UP) -> LiveTable:
     """Keep `batch_model_errors`: each run's coverage and error on the plays of each delivered batch.
 
-    A late record changes a rating, so the batches that a micro-batch touches are scored again, and only those.
+    The table keeps counts and sums. A micro-batch scores only the pairs that it changes, as they were and as they
+    are now, and adds the difference, so a late record costs no more than any other.
     """
-    keys = ["batch_no", *PAIR]
-    hours = store.keyed("batch_hours", keys)
+    summed = hours_played(new_records(plays(feed)), within=["batch_no"])
+    hours = store.keyed("batch_hours", ["batch_no", *PAIR], summed.schema)
     errors = store.keyed("batch_model_errors", ["run_id", "batch_no"], _ERROR_SCHEMA)
 
+    def corrected(batch: int, changed: DataFrame) -> DataFrame:
+        before = hours.lookup(changed.select(hours.keys), batch - 1).withColumn("sign", F.lit(-1))
+        scored = predict_all(rated(before.unionByName(changed.withColumn("sign", F.lit(1)))), models)
+        sign, residual = F.col("sign"), F.col("residual")
+        terms = [sign, F.when(residual.isNotNull(), sign), sign * residual, sign * residual * residual]
+        added = materialise(scored.groupBy(errors.keys).agg(*map(total, terms)).toDF(*errors.keys, *_ERROR_SUMS))
+        both = added.unionByName(errors.lookup(added.select(errors.keys), batch - 1).select(added.columns))
+        sums = both.groupBy(errors.keys).agg(*(F.greatest(F.sum(name), F.lit(0)).alias(name) for name in _ERROR_SUMS))
+        mean_square, mae = (F.try_divide(name, "predictions") for name in ("squared_error", "absolute_error"))
+        return sums.withColumns({"rmse": F.sqrt(mean_square), "mae": mae})
+
     def rescore(batch: int, changed: DataFrame) -> None:
-        touched = changed.select("batch_no").distinct()
-        scored = error_summary(predict_all(rated(hours.lookup(touched)), models), errors.keys)
-        # Corrections can leave a batch without pairs; its earlier figures must then be replaced as well.
-        figures = touched.select(each_run(models.run_ids), "batch_no").join(scored, errors.keys, "left")
-        errors.add(batch, figures.drop("coverage_pct", "zero_rmse"))
+        errors.add(batch, partial(corrected, batch, changed))
 
-    summed = hours_played(new_records(plays(feed)), within=["batch_no"])
-    live = keep_table(summed, store, "batch_hours", keys, trigger, rescore)
-    return replace(live, read=lambda: errors.read().where(F.col("pairs") > 0))
+    live = keep_in(hours, summed, store, trigger, rescore)
+    return replace(live, read=lambda: errors.read().where(F.col("pairs") > 0).drop("absolute_error", "squared_error"))
 
 
 def keep_best_model_fresh(
     log: DataFrame, feed: DataFrame, runs: DataFrame, models: FactorModels, store: Store, trigger: Trigger = CATCH_UP
 ) -> LiveTable:
-    """Keep a copy of the best stored all-player model, and `fresh_recommendations` from it, in step with the feed.
+    """Keep a copy of the best stored all-player model in step with the feed; the result is every user's current list.
 
-    Each micro-batch is one step of alternating least squares on what it touched: its players get the best
-    vectors for all their pairs so far, then its games do, and those players get new lists. New users and games
-    join once they have a pair with a known game or user. `refreshed` marks the lists that the feed has changed.
+    Each micro-batch is one step of alternating least squares on what it touched: its players get the best vectors
+    for all their pairs so far, and then their games do. New users and games join once they have a pair with a known
+    game or user. A moved game can change anyone's list, so the lists are derived from the vectors whenever they are
+    read; `refreshed` marks the users whose own vector the feed has changed.
     The tables lie in a folder per run, so a restart after a better run was saved takes that one through the feed.
     """
     run_id = best_saved_runs(runs, models).get(FULL)
-    models, store = models.of_runs([run_id]), store.section(f"fresh_models/{run_id}")
-    regularisation = reg_params(runs, FULL, models)
-    vectors = {key: store.keyed(f"fresh_{key}_vectors", ["run_id", key]) for key in PAIR}
-    lists = store.keyed("fresh_recommendations", ["run_id", "user_id"])
-    preparations = [
-        partial(PlayedHours, log, store),
-        partial(vectors["user_id"].add, 0, models.users.rows),
-        partial(vectors["game"].add, 0, models.games.rows),
-        partial(lists.add, 0, partial(_lists, models, refreshed=False)),
-    ]
-    hours = run_together(store.spark, preparations)[0]
-
-    def current(key: str, as_of: int) -> Vectors:
-        return Vectors.of(vectors[key].read(as_of), key)
-
-    def refit(batch: int, touched: DataFrame, fixed: Vectors) -> Vectors:
-        (key,) = touched.columns
-        solved = VectorSolver(materialise(rated(hours.of(touched))), key).solve(fixed, regularisation)
-        vectors[key].add(batch, solved.select("run_id", key, F.col("features").cast("array<float>")))
-        return current(key, batch)
-
-    def refresh(batch: int, changed: DataFrame) -> None:
-        players = changed.select("user_id").distinct()
-        users = refit(batch, players, current("game", batch - 1))
-        games = refit(batch, changed.select("game").distinct(), users)
-        lists.add(batch, partial(_lists, FactorModels(users.only(players), games), refreshed=True))
-
-    def read() -> DataFrame:
-        flat = flatten_recommendations(lists.read())
+    models = models.of_runs([run_id])
+    fresh = _FreshModel(log, models, reg_params(runs, FULL, models), store.section(f"fresh_models/{run_id}"))
+    return replace(fresh.hours.follow(feed, trigger, fresh.refresh), read=fresh.lists)
+
+
+class _FreshModel:
+    """Both halves of a model, with all that solving for a game needs: its sums over its players, and the Gram matrix
+    of all users. A micro-batch takes its players' old terms out of those and puts the new ones in, so neither the
+    other users nor the other players of a popular game are read again.
+    """
+
+    def __init__(self, log: DataFrame, start: FactorModels, regularisation: dict[str, float], store: Store):
+        self.hours, self._start, self._regularisation = PlayedHours(log, store), start, regularisation
+        self._users, self._games = (store.keyed(f"fresh_{key}_vectors", [key]) for key in PAIR)
+        self._sums, self._gram = store.keyed("game_sums", ["game"]), store.appended("user_gram")
+        beginnings = [
+            (self._users, start.users.rows.withColumn("refreshed", F.lit(False))),
+            (self._games, start.games.rows),
+            (self._sums, lambda: fold_in.VectorSolver(rated(self.hours.at_start), "game").sums(start.users)),
+            (self._gram, fold_in.gram_entries(start.users)),
+        ]
+        run_together(store.spark, (partial(table.add, 0, rows) for table, rows in beginnings))
+
+    def refresh(self, batch: int, changed: DataFrame) -> None:
+        together = partial(run_together, changed.sparkSession)
+        players = materialise(changed.select("user_id").distinct())
+        old_pairs, new_pairs = together(partial(self._pairs, players, as_of) for as_of in (batch - 1, batch))
+        self._users.add(batch, partial(self._solved_users, new_pairs, batch))
+
+        old, new = together(partial(self._vectors, players, as_of) for as_of in (batch - 1, batch))
+        grams = [self._gram.read_batch(batch - 1), fold_in.gram_entries(new)]
+        sums, gram = together(
+            [
+                partial(self._sums.add, batch, partial(self._corrected_sums, batch, (old_pairs, old), (new_pairs, new))),
+                partial(self._gram.add, batch, fold_in.net_gram(grams, less=fold_in.gram_entries(old))),
+            ]
+        )
+        solved = fold_in.best_vectors(sums.where(F.col("pairs") > 0), "game", gram, self._regularisation)
+        self._games.add(batch, _as_stored(solved, "game"))
+
+    def lists(self) -> DataFrame:
+        users, games = (materialise(table.read()) for table in (self._users, self._games))
+        nested = recommend_nested(FactorModels.of(users, games)).join(users.select("user_id", "refreshed"), "user_id")
+        flat = flatten_recommendations(nested)
         return flat.select("run_id", "user_id", "place", "game", "predicted_rating", "refreshed")
 
-    return replace(hours.follow(feed, trigger, refresh), read=read)
+    def _pairs(self, players: DataFrame, as_of: int) -> DataFrame:
+        return materialise(rated(self.hours.of(players, as_of)))
+
+    def _vectors(self, players: DataFrame, as_of: int) -> Vectors:
+        return replace(self._start.users, rows=materialise(self._users.lookup(players, as_of).drop("refreshed")))
+
+    def _solved_users(self, pairs: DataFrame, batch: int) -> DataFrame:
+        games = replace(self._start.games, rows=self._games.read(batch - 1))
+        solved = fold_in.VectorSolver(pairs, "user_id").solve(games, self._regularisation)
+        return _as_stored(solved, "user_id").withColumn("refreshed", F.lit(True))
+
+    def _corrected_sums(self, batch: int, *old_and_new: tuple[DataFrame, Vectors]) -> DataFrame:
+        old, new = (fold_in.VectorSolver(pairs, "game").sums(users) for pairs, users in old_and_new)
+        change = materialise(fold_in.net_sums([new], "game", less=old))
+        return fold_in.net_sums([change, self._sums.lookup(change.select("game"), batch - 1)], "game")
 
 
-def _lists(models: FactorModels, refreshed: bool) -> DataFrame:
-    return recommend_nested(models).withColumn("refreshed", F.lit(refreshed))
+def _as_stored(solved: DataFrame, key: str) -> DataFrame:
+    return solved.select("run_id", key, F.col("features").cast("array<float>"))

@@ -2,13 +2,12 @@
 
 import random
 from functools import partial
+from operator import mul
 
 import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from playloom.operators.factors import FactorModels
-from playloom.operators.recommend import recommend
 from playloom.queries import streaming as queries
 from playloom.queries.shared_sql import CLEAN, RECORDS
 from playloom.runtime.parallel import run_together
@@ -32,7 +31,7 @@ EXPECTED = {
     "batch_model_errors": queries.STREAM_MODEL_ERROR_SQL,
 }
 FRESH_MODEL = "fresh_models/1e3"
-FRESH_LISTS = f"{FRESH_MODEL}/fresh_recommendations"
+FRESH_LISTS = f"{FRESH_MODEL}/fresh_game_vectors"
 
 
 def start_job(table: str, store: Store, data_dir: str, feed_dir: str):
@@ -99,7 +98,7 @@ def test_refreshed_games_have_the_best_vectors_for_log_and_feed_together(results
         FROM (FROM used UNION ALL BY NAME FROM used_records) WHERE action = 'play' AND isfinite(value)
         GROUP BY user_id, game HAVING sum(value) > 0"""
     rating_of = dict(sql_rows(odd_dir, sql))
-    users = live_store.keyed(f"{FRESH_MODEL}/fresh_user_id_vectors", ["run_id", "user_id"]).read().collect()
+    users = live_store.current(f"{FRESH_MODEL}/fresh_user_id_vectors").collect()
     refreshed = live_store.appended(f"{FRESH_MODEL}/fresh_game_vectors").read_batch(3).collect()
     assert refreshed and {row.run_id for row in users} == {"1e3"}
     for _, game, features in refreshed:
@@ -108,13 +107,15 @@ def test_refreshed_games_have_the_best_vectors_for_log_and_feed_together(results
         assert loss(np.array(features), *problem) == pytest.approx(least_loss(*problem), rel=1e-5)
 
 
-def test_the_latest_players_lists_follow_the_refreshed_vectors(results, live_store):
+def test_every_users_list_is_the_top_five_of_the_stored_vectors(results, live_store):
     store = live_store.section(FRESH_MODEL)
-    sides = (store.keyed(f"fresh_{key}_vectors", ["run_id", key]).read() for key in ("user_id", "game"))
-    players = [row.user_id for row in live_store.appended(FRESH_LISTS).read_batch(3).collect()]
-    expected = [(*row, True) for row in recommend(FactorModels.of(*sides)).collect() if row.user_id in players]
+    users, games = (store.current(f"fresh_{key}_vectors").collect() for key in ("user_id", "game"))
+    expected = []
+    for user in users:
+        best = sorted((-sum(map(mul, user.features, game.features)), game.game) for game in games)[:5]
+        expected += [(*user[:2], place, game, -score, user.refreshed) for place, (score, game) in enumerate(best, 1)]
     lists = results[FRESH_LISTS]
-    assert_same_rows(lists.where(lists.user_id.isin(players)), expected)
+    assert_same_rows(lists, expected)
     assert lists.where("user_id = 80").count() == 5 and lists.where("NOT refreshed").count() > 0
 
 
