@@ -42,9 +42,14 @@ def first_lines(lines: DataFrame, count: int = 5) -> DataFrame:
     )
 
 
+def malformed_lines(lines: DataFrame) -> DataFrame:
+    """The lines that cannot be loaded, each with its `reason`. Only they are split into fields."""
+    return parse_lines(lines.where(~is_good_line(F.col("line")))).select(*lines.columns, "reason")
+
+
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The malformed lines, each with its `reason` and its `line_no` in its file, counted from 1 by `line_id`."""
-    rejected = materialise(parse_lines(lines.where(~is_good_line(F.col("line")))).select("line_id", "line", "reason"))
+    rejected = materialise(malformed_lines(lines.select("line_id", "line")))
     numbered = number_rows(lines.select("file_name", "line_id"), ["file_name", "line_id"], "position")
     starts = numbered.groupBy("file_name").agg(F.min("position").alias("start"))
     return attach(numbered.join(rejected, "line_id"), starts, "file_name").select(

@@ -2,13 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playloom.functions.log import LOG_COLUMNS
 from playloom.operators import cleaning, csv_lines
-from playloom.plans import ingest
-from playloom.queries.shared_sql import CLEAN, CLEAN_VALUE, PARSED_LINES
+from playloom.plans import ingest, inspection
+from playloom.queries.shared_sql import CLEAN, CLEAN_VALUE, PARSED_LINES, RECORDS
 from playloom.runtime.scratch import scratch_folder
 from playloom.sources.csv_files import write_lines
 from playloom.sources.store import Store
-from playloom.sources.tables import read_log, read_table
+from playloom.sources.tables import read_feed, read_log, read_table
+from playloom.sources.views import register_views
 
 
 def export_folder(spark: SparkSession, data_dir: str) -> str:
@@ -66,6 +68,29 @@ SELECT line_id, file_name, row_number() OVER (PARTITION BY file_name ORDER BY li
 FROM checked_lines QUALIFY reason IS NOT NULL"""
 
 
+def inspect_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each file in a folder of exports holds, from the files alone: first lines, header, types and bad lines."""
+    return inspection.inspect_csv_folder(spark, export_folder(spark, data_dir), scratch_folder(spark))
+
+
+INSPECT_CSV_FOLDER_SQL = f"""
+SELECT file_name, line_count, first_lines, has_header,
+    coalesce(column_types, ['string', 'string', 'string', 'string']) AS column_types,
+    coalesce(bad_lines, 0) AS bad_lines, first_bad_line_no, last_bad_line_no
+FROM (SELECT file_name, count(*) AS line_count FROM log_lines GROUP BY ALL)
+JOIN (
+    SELECT file_name, has_header, list(line ORDER BY line_no) AS first_lines FROM ({PEEK_LOG_FILES_SQL}) GROUP BY ALL
+) USING (file_name)
+LEFT JOIN (
+    SELECT file_name, list(inferred_type ORDER BY list_position({list(LOG_COLUMNS)}, column_name)) AS column_types
+    FROM ({INFER_LOG_SCHEMA_SQL}) GROUP BY ALL
+) USING (file_name)
+LEFT JOIN (
+    SELECT file_name, count(*) AS bad_lines, min(line_no) AS first_bad_line_no, max(line_no) AS last_bad_line_no
+    FROM ({REJECTED_CSV_LINES_SQL}) GROUP BY ALL
+) USING (file_name)"""
+
+
 def ingest_csv_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exports loaded into a typed four-column table, with malformed lines set aside."""
     return ingest.load_csv(export_folder(spark, data_dir), Store.scratch(spark)).rows
@@ -93,6 +118,35 @@ def normalise_log(spark: SparkSession, data_dir: str) -> DataFrame:
 NORMALISE_LOG_SQL = f"WITH {CLEAN} SELECT * FROM clean"
 
 
+def sql_on_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, totals and new users per game and action, asked in SQL by a later session that knows only the folder.
+
+    The clean log and its users are published first, and then the clean log alone is replaced with the feed added.
+    """
+    log, store = read_log(spark, data_dir), Store.scratch(spark)
+    store.publish("users", ingest.publish_clean_log(log, store).select("user_id").distinct())
+    records = cleaning.distinct_records(read_feed(spark, data_dir))
+    ingest.publish_clean_log(log.unionByName(records.select(*LOG_COLUMNS)), store)
+
+    later = spark.newSession()
+    register_views(later, store.folder)
+    return later.sql(
+        """SELECT game, action, count(*) AS clean_rows, sum(value) AS total_value,
+            count_if(users.user_id IS NULL) AS new_users
+        FROM clean_log LEFT JOIN users ON clean_log.user_id = users.user_id GROUP BY game, action"""
+    )
+
+
+SQL_ON_STORED_TABLES_SQL = f"""
+WITH {CLEAN}, {RECORDS}
+SELECT game, action, count(*) AS clean_rows, sum(value) AS total_value,
+    count(*) FILTER (user_id NOT IN (SELECT user_id FROM used)) AS new_users
+FROM (
+    SELECT user_id, game, action, {CLEAN_VALUE} AS value
+    FROM (FROM used UNION ALL BY NAME FROM used_records) GROUP BY user_id, game, action
+) GROUP BY ALL"""
+
+
 def clean_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each user bought each game. Only the log's purchase rows are read."""
     return cleaning.clean_log(cleaning.purchases(read_log(spark, data_dir)))

@@ -1,24 +1,34 @@
 """Folders of headerless CSV exports.
 
-An export is either a plain file, or a subfolder `file_name=<name>` that holds it in several parts.
+An export is either a plain file, or a subfolder `file_name=<name>.parts` that holds it in several parts. The fixed
+ending keeps Spark from taking a name for that of a file that is still being copied, or for no name at all.
 """
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from playloom.functions.log import LOG_COLUMNS
+from playloom.operators.joins import attach
 from playloom.runtime import files
+from playloom.runtime.scratch import materialise
 from playloom.runtime.settings import preferring, quick_listing
 from playloom.sources.tables import SCHEMAS, file_stream
 
+_FOLDER_ENDING = ".parts"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+
 
 def write_lines(lines: DataFrame, folder: str) -> None:
     """Write rows of line_id, file_name and line as exports in a new folder. Many tasks share a large export."""
-    # Readers drop a byte order mark at the start of a part, so a line that begins with one must not come first.
-    marked = F.col("line").startswith("\N{BYTE ORDER MARK}")
-    ordered = lines.repartitionByRange("file_name", "line_id").sortWithinPartitions("file_name", marked, "line_id")
-    ordered.select("file_name", "line").write.partitionBy("file_name").text(folder)
+    order = ["file_name", "line_id"]
+    named = lines.select(F.concat("file_name", F.lit(_FOLDER_ENDING)).alias("file_name"), "line_id", "line")
+    guarded = named.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_guard_marks, named.schema)
+    guarded.sortWithinPartitions(*order).drop("line_id").write.partitionBy("file_name").text(folder)
 
 
 def peek(spark: SparkSession, path: str, count: int = 5) -> DataFrame:
@@ -31,6 +41,20 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return _lines(spark, spark.read, folder)
 
 
+def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """`read_lines` with each line's `line_no` in its export, from 1.
+
+    Lines are counted within the split of a file that one task reads, and the sizes of the earlier splits are added.
+    """
+    path = F.col("_metadata.file_path")
+    split = F.struct(F.length(path).alias("digits"), path, "_metadata.file_block_start").alias("split")
+    lines = materialise(_lines(spark, spark.read, folder, split, F.monotonically_increasing_id().alias("tick")))
+    splits = lines.groupBy("file_name", "split").agg(F.count("*").alias("lines"), F.max("tick").alias("last_tick"))
+    shift = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split")) - F.col("last_tick")
+    shifted = attach(lines, materialise(splits.select("split", shift.alias("shift"))), "split", skewed=False)
+    return shifted.select("file_name", (F.col("tick") + F.col("shift")).alias("line_no"), "line")
+
+
 def stream_lines(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
     """`read_lines` as a stream that also picks up the files that land later."""
     return _lines(spark, file_stream(spark, files_per_trigger), folder)
@@ -49,11 +73,24 @@ def read_trusted_csv(spark: SparkSession, path: str, infer_types: bool = False)
     return rows.drop("file_name").toDF(*LOG_COLUMNS)
 
 
-def _lines(spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+def _lines(spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str, *more: Column) -> DataFrame:
     if files.exists(spark, f"{folder}/file_name=*"):
         reader, name = reader.schema("value string, file_name string"), F.col("file_name")
+        name = F.when(name.endswith(_FOLDER_ENDING), F.left(name, F.length(name) - len(_FOLDER_ENDING))).otherwise(name)
     else:
         # Spark reports the name as part of a URI, in which a plus sign is not an escaped space.
         name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     with preferring(spark, quick_listing(spark)):
-        return reader.text(folder).select(name, "value").toDF("file_name", "line")
+        return reader.text(folder).select(name.alias("file_name"), F.col("value").alias("line"), *more)
+
+
+def _guard_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Readers drop a byte order mark at the start of a part, so a line that has one there is given a second."""
+    previous = pa.array([""])
+    for batch in batches:
+        names, lines = batch["file_name"], batch["line"]
+        opens_part = pc.not_equal(names, pa.concat_arrays([previous.cast(names.type), names[:-1]]))
+        doubled = pc.replace_substring(lines, _BYTE_ORDER_MARK, 2 * _BYTE_ORDER_MARK, max_replacements=1)
+        guarded = pc.if_else(pc.and_(opens_part, pc.starts_with(lines, _BYTE_ORDER_MARK)), doubled, lines)
+        yield batch.set_column(batch.schema.get_field_index("line"), "line", guarded)
+        previous = names[-1:]

@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from playloom.functions.csv_fields import field_text, is_good_line, split_fields
-from playloom.operators.csv_lines import parse_lines
+from playloom.operators.csv_lines import parse_lines, rejected_lines
 from playloom.plans.ingest import clean_csv_exports, load_csv
+from playloom.plans.inspection import inspect_csv_folder
 from playloom.sources import csv_files
-from playloom.sources.tables import read_table
+from playloom.sources.tables import SCHEMAS, read_table
 from tests.compare import assert_same_rows
 from tests.frames import frame
 
@@ -67,6 +68,30 @@ def test_lines_survive_the_trip_through_files(spark, odd_dir, tmp_path):
     assert_same_rows(csv_files.read_lines(spark, folder), lines.drop("line_id"))
 
 
+def test_awkward_names_and_byte_order_marks_lose_no_line(spark, tmp_path, store):
+    marked = "\N{BYTE ORDER MARK}5,G,play,1"
+    named = [("c.csv._COPYING_", "1,A,play,1"), ("", "2,A,play,1"), ("_a.parts", "x"), *[("marked.csv", marked)] * 30]
+    lines, folder = frame(spark, [(at, *line) for at, line in enumerate(named)], SCHEMAS["log_lines"]), tmp_path / "csv"
+    csv_files.write_lines(lines, str(folder))
+    rows, quarantine = load_csv(str(folder), store)
+    assert rows.count() == 2
+    assert_same_rows(quarantine, rejected_lines(lines).select(quarantine.columns))
+
+
+def test_inspecting_numbers_lines_across_the_splits_of_a_file(spark, exports, store):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "20")
+    summary = inspect_csv_folder(session, str(exports), store.folder)
+    assert_same_rows(
+        summary.withColumn("first_lines", F.get("first_lines", 2)),
+        [
+            ("week 1+2.csv", 3, "3,NA,purchase,", False, ["int", "string", "string", "double"], 1, 2, 2),
+            ("week 3.csv", 3, ",B,play,1", True, ["string"] * 4, 1, 1, 1),
+        ],
+    )
+    assert_same_rows(store.read("bad_lines").select("line_no", "reason"), [(2, "bad_quoting"), (1, "bad_user_id")])
+
+
 def test_a_bad_line_spoils_only_itself_and_a_rerun_adds_nothing(exports, store):
     load_csv(str(exports), store)
     rows, quarantine = load_csv(str(exports), store)
