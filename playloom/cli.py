@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playloom.operators.factors import FactorModels
 from playloom.operators.runs import FILTERED, FULL
-from playloom.plans import experiments, incremental, ingest, recommender, reports, serving
+from playloom.plans import experiments, incremental, ingest, inspection, recommender, reports, serving, unplayed
 from playloom.plans.study import run_study
 from playloom.session import build_session
 from playloom.sources import tables
 from playloom.sources.csv_files import stream_lines
 from playloom.sources.store import Store
+from playloom.sources.views import register_views
 from playloom.streaming import activity, models
 from playloom.streaming.ingest import keep_clean_log, keep_loading_csv, monitor_quality
 from playloom.streaming.live import CATCH_UP, LiveTable, Trigger
@@ -28,6 +29,7 @@ class Invocation:
     input: str
     store: Store
     trigger: Trigger
+    statement: str
 
     @property
     def log(self) -> DataFrame:
@@ -51,9 +53,15 @@ class Invocation:
     def models(self) -> FactorModels:
         return tables.read_models(self.spark, self.input)
 
+    def answer(self) -> DataFrame:
+        """Run the SQL statement on the tables that an earlier job has left in the input folder."""
+        register_views(self.spark, self.input)
+        return self.spark.sql(self.statement)
+
 
 JOBS: dict[str, Callable[[Invocation], DataFrame | LiveTable]] = {
     # These read a folder of CSV exports.
+    "inspect-csv": lambda job: inspection.inspect_csv_folder(job.spark, job.input, job.store.folder),
     "load-csv": lambda job: ingest.load_csv(job.input, job.store).rows,
     "clean-csv": lambda job: ingest.clean_csv_exports(job.spark, job.input, job.store.folder),
     "study": lambda job: run_study(job.spark, job.input, job.store.folder),
@@ -68,6 +76,7 @@ JOBS: dict[str, Callable[[Invocation], DataFrame | LiveTable]] = {
     "recommend-all": lambda job: recommender.build_recommender(job.log, FULL, job.store),
     "recommend-active": lambda job: recommender.build_recommender(job.log, FILTERED, job.store),
     "retrain": lambda job: recommender.retrain_with_feed(job.log, job.feed, job.store),
+    "predict-unplayed": lambda job: unplayed.predict_unplayed(job.log, job.store),
     "serve": lambda job: serving.serve_best_models(job.runs, job.models, job.store),
     "export": lambda job: serving.export_recommendations(job.models, job.store),
     "merge-feed": lambda job: incremental.merge_into_clean_log(job.log, job.feed, job.store),
@@ -83,6 +92,8 @@ JOBS: dict[str, Callable[[Invocation], DataFrame | LiveTable]] = {
     "stream-refresh": lambda job: models.keep_best_model_fresh(
         job.log, job.stream, job.runs, job.models, job.store, job.trigger
     ),
+    # This reads the output folder of another job.
+    "sql": lambda job: job.store.publish("answer", job.answer()),
 }
 
 
@@ -93,11 +104,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("output", help="folder that receives the job's tables")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     parser.add_argument("--every", metavar="INTERVAL", help="keep a streaming job running, such as every '5 minutes'")
+    parser.add_argument("--statement", default="SHOW VIEWS", help="what the sql job asks; by default, its tables")
     arguments = parser.parse_args(argv)
 
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("playloom").setLevel(logging.INFO)
     spark = build_session(arguments.master)
     trigger = {"processingTime": arguments.every} if arguments.every else CATCH_UP
-    result = JOBS[arguments.job](Invocation(spark, arguments.input, Store(spark, arguments.output), trigger))
+    invocation = Invocation(spark, arguments.input, Store(spark, arguments.output), trigger, arguments.statement)
+    result = JOBS[arguments.job](invocation)
     (result.result() if isinstance(result, LiveTable) else result).show(truncate=60)

@@ -1,4 +1,7 @@
-"""Every query that has SQL beside it returns what the SQL does: on sample, awkward and empty tables."""
+"""Every query that has SQL beside it returns what the SQL does: on sample, awkward and empty tables.
+
+The queries that join large tables also run with broadcasting off, which is the only plan that a very large log gets.
+"""
 
 import importlib
 import pkgutil
@@ -20,15 +23,21 @@ QUERIES = {
     for name, query in vars(module).items()
     if hasattr(module, f"{name.upper()}_SQL")
 }
+JOINING = ("ratings", "evaluation", "serving", "incremental")
+CASES = [(name, tables) for name in QUERIES for tables in ("sample", "odd", "empty")]
+CASES += [(name, "unbroadcast") for name, (query, _) in QUERIES.items() if query.__module__.endswith(JOINING)]
+CASES += [(f"stream_{name}", "unbroadcast") for name in ("newly_active_users", "purchase_to_play", "model_error")]
 
 
 @pytest.fixture(scope="module")
 def compared(request, spark, small_dir, odd_dir, empty_dir):
     def compare(name: str, tables: str) -> str:
         query, sql = QUERIES[name]
-        data_dir = {"sample": small_dir, "odd": odd_dir, "empty": empty_dir}[tables]
+        data_dir = {"sample": small_dir, "empty": empty_dir}.get(tables, odd_dir)
         session = spark.newSession()
         session.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+        if tables == "unbroadcast":
+            session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
         result = query(session, data_dir)
         assert_matches_sql(result, data_dir, sql)
         return plan_of(result)
@@ -37,8 +46,7 @@ def compared(request, spark, small_dir, odd_dir, empty_dir):
         yield outcome
 
 
-@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
-@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("name, tables", CASES)
 def test_query_matches_its_sql_without_a_cross_join(compared, name, tables):
     plan = compared(name=name, tables=tables)
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
