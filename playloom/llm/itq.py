@@ -36,10 +36,11 @@ class Quantiser:
 def fit_quantiser(sample: np.ndarray, threshold: float, recall: float, key_bits: int, seed: int) -> Quantiser:
     """Learn codes from the sample, with the fewest tables that find the wanted share of pairs at the threshold.
 
-    That share is measured on sample vectors paired with partners at exactly the threshold; closer pairs are found
-    more often. If the code is too short to reach it, the keys are shortened until it does.
+    That share is measured on a held-out half of the sample, paired with partners at exactly the threshold; closer
+    pairs are found more often. If the code is too short to reach it, the keys are shortened until it does.
     """
-    random, units = np.random.default_rng(seed), unit_rows(sample, sample.shape[1])
+    random = np.random.default_rng(seed)
+    units, held_out = (unit_rows(half, sample.shape[1]) for half in (sample[::2], sample[min(1, len(sample) - 1) :: 2]))
     mean = units.mean(axis=0)
     centre = mean * _MAX_CENTRE / max(np.linalg.norm(mean), _MAX_CENTRE)
     axes = np.linalg.eigh((units - centre).T @ (units - centre))[1][:, -_BITS_PER_ROTATION:]
@@ -50,7 +51,7 @@ def fit_quantiser(sample: np.ndarray, threshold: float, recall: float, key_bits:
     rotations = [learn_rotation(principal, random) for _ in range(math.ceil(code_bits / _BITS_PER_ROTATION))]
     projection = axes @ np.hstack(rotations)
 
-    pairs = _pairs_at(threshold, units, random)
+    pairs = _pairs_at(threshold, held_out, random)
     while True:
         widest = Quantiser(centre, projection, code_bits // max(key_bits, 1), key_bits)
         differing = np.bitwise_count(widest.keys(pairs[0]) ^ widest.keys(pairs[1]))
