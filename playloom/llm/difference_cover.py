@@ -1,37 +1,37 @@
-"""Suffix sorting over a cluster by the difference cover modulo 3 (Kärkkäinen, Sanders and Burkhardt, 2006).
+"""Suffix sorting by the difference cover modulo 3 (Kärkkäinen, Sanders and Burkhardt, 2006).
 
-1. The triples that start at positions 1 and 2 modulo 3, the sample, are sorted and named by their rank.
+1. The triples that start at positions 1 and 2 modulo 3, the sample, are sorted and named by their rank, from 1.
 2. The names form a text two thirds as long, whose suffixes are sorted in the same way. That ranks the sample.
 3. The remaining suffixes are merged in: within two symbols, any two suffixes both reach the sample.
+4. Equal windows are now neighbours. Each is compared with its neighbour by a 64-bit hash that travels with the
+   suffix, so it has one chance in 2 ** 64 of a false match, however large the corpus.
 
-Only a prefix of each suffix has to be in order, and every level triples what a symbol covers, so the recursion ends
-once a triple covers that prefix. The text is a table of blocks. Each sort is a sample sort across all blocks, in
-which Spark moves packed arrays of records rather than a row per suffix; its result is stored in the shared folder.
+Only a window of each suffix has to be in order, and every level triples what a symbol covers, so the recursion ends
+once a triple covers it. A text of many blocks takes each step as a sample sort over the cluster and stores its result
+in the shared folder. A text of one block takes the same steps without any exchange.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from playloom.llm.kernels import window_hashes
+from playloom.llm.kernels import lexical_order, window_hashes
+from playloom.llm.packets import unpack
 from playloom.llm.resources import staged
+from playloom.llm.sample_sort import Fields, Ordering, sort_across_blocks
 
 # The symbols of the first level are four bytes each. A block is read as four such strings, one per alignment.
 _SYMBOL_BYTES = 4
-_SAMPLES_PER_BLOCK = 32
-_BLOCKS_PER_TASK = 12
-_PACKET = "bucket long, block long, before long, data binary"
-
-Block = dict[str, object]
+_TRIPLE = ("first", "second", "third")
+_SUFFIX = ("first", "second", "rank_1", "rank_2")
 
 
 @dataclass(frozen=True)
 class Extent:
-    """The size of a text, which decides the number of buckets and the width of names and ranks."""
+    """The size of a text, which decides the number of buckets and the width of its records."""
 
     n_blocks: int
     n_symbols: int
@@ -41,272 +41,160 @@ class Extent:
         return "u4" if self.n_symbols < 1 << 31 else "u8"
 
     @property
-    def suffix_fields(self) -> list[tuple[str, str]]:
-        return [*((name, self.name_type) for name in ("first", "second", "rank_1", "rank_2")), ("residue", "u1")]
+    def triples(self) -> Ordering:
+        return Ordering(np.dtype([(name, self.name_type) for name in _TRIPLE]), _triple_order, _TRIPLE)
+
+    @property
+    def suffixes(self) -> Ordering:
+        dtype = np.dtype([*((name, self.name_type) for name in _SUFFIX), ("residue", "u1")])
+        return Ordering(dtype, _merged_order, dtype.names)
+
+    @property
+    def windows(self) -> Ordering:
+        return Ordering(np.dtype([*self.suffixes.dtype.descr, ("prefix", "u8")]), _merged_order, ["prefix"])
 
 
-def repeated_windows(blocks: DataFrame, length: int, extent: Extent) -> DataFrame:
+def repeats_across_blocks(blocks: DataFrame, length: int, extent: Extent) -> DataFrame:
     """Find the windows of `length` bytes that also start earlier: in a lower `block`, or earlier in the same one.
 
     A block's `text` is a run of pieces of the given `sizes`, none shorter than a window, and no window crosses
     pieces. Returns each block's `values`: a byte per window, in order, that is 1 for a repeat.
-
-    Equal windows are neighbours in suffix order. A window is compared with its neighbour by a 64-bit hash that
-    travels with the suffix, so each has one chance in 2 ** 64 of a false match, however large the corpus.
     """
-
-    def symbols(block: Block) -> np.ndarray:
-        count = -(-len(block["text"]) // _SYMBOL_BYTES)
-        padded = block["text"] + bytes(2 * _SYMBOL_BYTES)
-        return np.ndarray((_SYMBOL_BYTES, count), ">u4", padded, strides=(1, _SYMBOL_BYTES)).astype("u4", "C").ravel()
-
-    def windows(block: Block) -> dict[str, np.ndarray]:
-        starts = window_starts(np.array(block["sizes"]), length)
-        suffixes = _suffix_fields(symbols(block), np.frombuffer(block["ranks"], extent.name_type))
-        at = starts % _SYMBOL_BYTES * (len(suffixes["residue"]) // _SYMBOL_BYTES) + starts // _SYMBOL_BYTES
-        prefixes = window_hashes(block["text"], length)[starts]
-        return {name: field[at] for name, field in suffixes.items()} | {"prefix": prefixes}
-
-    return _exchange(
-        _with_sample_ranks(blocks.select("block", "text", "sizes"), symbols, math.ceil(length / _SYMBOL_BYTES), extent),
+    texts, depth = blocks.select("block", "text", "sizes"), math.ceil(length / _SYMBOL_BYTES)
+    return sort_across_blocks(
+        _with_sample_ranks(texts, lambda block: _byte_symbols(block["text"]), depth, extent),
         extent.n_blocks,
-        _Sort(np.dtype([*extent.suffix_fields, ("prefix", "u8")]), windows, merged_order, ["prefix"]),
+        lambda block: _windows(block, unpack([block["ranks"]], extent.name_type), length),
+        extent.windows,
         answer=lambda classes, _: _is_repeat(classes),
-        finish=lambda answers, classes: np.frombuffer(answers, bool)[classes] | _is_repeat(classes),
+        finish=lambda answers, classes: unpack(answers, "?").take(classes) | _is_repeat(classes),
     )
 
 
-def window_starts(sizes: np.ndarray, length: int) -> np.ndarray:
-    """The positions in a run of pieces at which a whole window fits into its piece."""
-    counts = sizes - (length - 1)
-    return np.arange(counts.sum()) + np.repeat(np.arange(len(sizes)) * (length - 1), counts)
+def repeats_in_block(block: dict, length: int) -> np.ndarray:
+    """What `repeats_across_blocks` gives for a block that shares no window with any other."""
+    extent = Extent(1, len(block["text"]))
 
+    def rank(ordering: Ordering, records: Fields) -> np.ndarray:
+        return ordering.classify(records)[1] + 1
 
-@dataclass(frozen=True)
-class _Sort:
-    """The records that a block yields, their order, and the fields in which equal neighbours agree."""
-
-    dtype: np.dtype
-    fields: Callable[[Block], dict[str, np.ndarray]]
-    order: Callable[[np.ndarray], np.ndarray]
-    compared: Sequence[str]
-
-    def records(self, block: Block, at_most: int | None = None) -> np.ndarray:
-        fields = self.fields(block)
-        count = len(fields[self.compared[0]])
-        chosen = slice(None) if at_most is None else np.random.default_rng(block["block"]).integers(count, size=at_most)
-        records = np.empty(at_most or count, self.dtype)
-        for name, values in fields.items():
-            records[name] = values[chosen]
-        return records
-
-    def classify(self, records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The position of one record of each class of equals, in sorted order, and each record's class number."""
-        order = self.order(records)
-        opens_class = np.zeros(len(order), bool)
-        for name in self.compared:
-            values = records[name][order]
-            opens_class[1:] |= values[1:] != values[:-1]
-        classes = np.empty(len(order), np.int32)
-        classes[order] = opens_class.cumsum(dtype=np.int32)
-        opens_class[:1] = True
-        return order[opens_class], classes
+    def sample_ranks(symbols: np.ndarray, depth: int) -> np.ndarray:
+        names, depth = rank(extent.triples, _sampled_triples(symbols)), math.ceil(depth / 3)
+        if depth <= 3:
+            return rank(extent.triples, _all_triples(names))
+        return rank(extent.suffixes, _suffixes(names, sample_ranks(names, depth)))
+
+    ranks = sample_ranks(_byte_symbols(block["text"]), math.ceil(length / _SYMBOL_BYTES))
+    return _is_repeat(extent.windows.classify(_windows(block, ranks, length))[1])
 
 
 def suffix_ranks(strings: DataFrame, depth: int, extent: Extent) -> DataFrame:
     """For the names in each block's `values`, ranks that order all suffixes by their first `depth` symbols."""
 
-    def symbols(block: Block) -> np.ndarray:
-        return np.frombuffer(block["values"], extent.name_type)
+    def symbols(block: dict) -> np.ndarray:
+        return unpack([block["values"]], extent.name_type)
 
-    def suffixes(block: Block) -> dict[str, np.ndarray]:
-        return _suffix_fields(symbols(block), np.frombuffer(block["ranks"], extent.name_type))
+    def suffixes(block: dict) -> Fields:
+        return _suffixes(symbols(block), unpack([block["ranks"]], extent.name_type))
 
     if depth <= 3:
-        return _name_triples(strings, lambda block: _all_triples(symbols(block)), extent)
-    merge = _Sort(np.dtype(extent.suffix_fields), suffixes, merged_order, [name for name, _ in extent.suffix_fields])
-    return _rank(_with_sample_ranks(strings, symbols, depth, extent), merge, extent)
+        return _rank(strings, lambda block: _all_triples(symbols(block)), extent.triples, extent)
+    return _rank(_with_sample_ranks(strings, symbols, depth, extent), suffixes, extent.suffixes, extent)
 
 
-def _with_sample_ranks(
-    blocks: DataFrame, symbols: Callable[[Block], np.ndarray], depth: int, extent: Extent
-) -> DataFrame:
+def window_starts(sizes: np.ndarray, length: int) -> np.ndarray:
+    """The positions in a run of pieces at which a whole window fits into its piece."""
+    counts = sizes - (length - 1)
+    return np.arange(counts.sum()) + np.repeat(np.arange(len(sizes)) * (length - 1), counts)
+
+
+def _with_sample_ranks(blocks: DataFrame, symbols: Callable[[dict], np.ndarray], depth: int, extent: Extent) -> DataFrame:
     """Add each block's `ranks`: those of its suffixes at 1 modulo 3, followed by those at 2 modulo 3."""
     spark = blocks.sparkSession
 
-    def recurse() -> DataFrame:
-        names = staged(spark, lambda: _name_triples(blocks, lambda block: _sampled_triples(symbols(block)), extent))
-        return suffix_ranks(names, math.ceil(depth / 3), extent)
+    def name_sample() -> DataFrame:
+        return _rank(blocks, lambda block: _sampled_triples(symbols(block)), extent.triples, extent)
+
+    ranks = staged(spark, lambda: suffix_ranks(staged(spark, name_sample), math.ceil(depth / 3), extent))
+    # So few rows could pass for a small table, but each holds megabytes, so they are never broadcast.
+    return blocks.join(ranks.toDF("block", "ranks").hint("merge"), "block")
+
+
+def _rank(blocks: DataFrame, fields: Callable[[dict], Fields], ordering: Ordering, extent: Extent) -> DataFrame:
+    """For each record, a number from 1 that rises with the order and is the same for equal records."""
+    return sort_across_blocks(
+        blocks,
+        extent.n_blocks,
+        fields,
+        ordering,
+        answer=lambda classes, before: classes.astype(extent.name_type) + (before + 1),
+        finish=lambda answers, classes: unpack(answers, extent.name_type).take(classes),
+    )
+
+
+def _byte_symbols(text: bytes) -> np.ndarray:
+    shape = _SYMBOL_BYTES, math.ceil(len(text) / _SYMBOL_BYTES)
+    return np.ndarray(shape, ">u4", text + bytes(2 * _SYMBOL_BYTES), 0, (1, _SYMBOL_BYTES)).astype("u4", "C").ravel()
+
+
+def _all_triples(symbols: np.ndarray) -> Fields:
+    padded = np.concatenate([symbols, np.zeros(2, symbols.dtype)])
+    return {name: padded[skip : skip + len(symbols)] for skip, name in enumerate(_TRIPLE)}
+
 
-    # Few rows would pass for a small table, but each holds megabytes, so they are never broadcast.
-    return blocks.join(staged(spark, recurse).toDF("block", "ranks").hint("merge"), "block")
+def _sampled_triples(symbols: np.ndarray) -> Fields:
+    """The triples at 1 modulo 3, then those at 2 modulo 3. Both runs end in padding, which keeps them apart."""
+    padded = np.concatenate([symbols, np.zeros(3 - len(symbols) % 3, symbols.dtype)])
+    return {name: np.concatenate([column[1::3], column[2::3]]) for name, column in _all_triples(padded).items()}
 
 
-def _suffix_fields(symbols: np.ndarray, ranks: np.ndarray) -> dict[str, np.ndarray]:
+def _suffixes(symbols: np.ndarray, sample_ranks: np.ndarray) -> Fields:
     """All it takes to compare two suffixes: two symbols, and the ranks of the next suffixes at 1 and 2 modulo 3."""
     count = len(symbols)
-    at_one, at_two = ranks.reshape(2, -1)
+    at_one, at_two = sample_ranks.reshape(2, -1)
     return {
         "first": symbols,
-        "second": np.concatenate([symbols[1:], np.zeros(1, symbols.dtype)]),
+        "second": _all_triples(symbols)["second"],
         "rank_1": np.repeat(at_one, 3)[1 : count + 1],
         "rank_2": np.repeat(at_two, 3)[:count],
         "residue": np.frombuffer(b"\0\1\2" * len(at_one), np.uint8)[:count],
     }
 
 
-def _name_triples(blocks: DataFrame, triples: Callable[[Block], list[np.ndarray]], extent: Extent) -> DataFrame:
-    names = ["first", "second", "third"]
-    sort = _Sort(
-        np.dtype([(name, extent.name_type) for name in names]),
-        lambda block: dict(zip(names, triples(block))),
-        lambda records: lexical_order(*[records[name] for name in names]),
-        names,
-    )
-    return _rank(blocks, sort, extent)
-
+def _windows(block: dict, sample_ranks: np.ndarray, length: int) -> Fields:
+    """The suffixes at which a window starts, in the order of the text, with that window's hash."""
+    starts = window_starts(np.array(block["sizes"]), length)
+    suffixes = _suffixes(_byte_symbols(block["text"]), sample_ranks)
+    at = np.arange(len(suffixes["first"])).reshape(_SYMBOL_BYTES, -1).T.ravel().take(starts)
+    prefixes = window_hashes(block["text"], length).take(starts)
+    return {name: field.take(at) for name, field in suffixes.items()} | {"prefix": prefixes}
 
-def _rank(blocks: DataFrame, sort: _Sort, extent: Extent) -> DataFrame:
-    """For each record, a number from 1 that rises with the order and is the same for equal records."""
-    return _exchange(
-        blocks,
-        extent.n_blocks,
-        sort,
-        answer=lambda classes, before: classes.astype(extent.name_type) + (before + 1),
-        finish=lambda answers, classes: np.frombuffer(answers, extent.name_type)[classes],
-    )
 
+def _triple_order(triples: Fields | np.ndarray) -> np.ndarray:
+    return lexical_order(*[triples[name] for name in _TRIPLE])
 
-def _exchange(
-    blocks: DataFrame,
-    n_blocks: int,
-    sort: _Sort,
-    answer: Callable[[np.ndarray, int], np.ndarray],
-    finish: Callable[[bytes, np.ndarray], np.ndarray],
-) -> DataFrame:
-    """Sort the records of all blocks, and bring an answer about each back to its block as `values`.
 
-    A block sends one record of each class, so even a text of one repeated byte overloads no bucket. `answer` gets
-    the classes of a bucket's records, in block order, and the number of records in earlier buckets. `finish` gets
-    the answers for a block's classes, and the class of each of its records.
-    """
-    context = blocks.sparkSession.sparkContext
-    splitters = context.broadcast(_splitters(blocks, sort) if n_blocks > 1 else np.empty(0, sort.dtype))
-
-    def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _each_row(batches):
-            distinct, bounds, classes = _deal(sort, sort.records(block), splitters.value)
-            buckets = np.arange(len(bounds) - 1)
-            yield _packets(buckets, np.full(len(buckets), block["block"]), bounds, distinct)
-            # The block's note to itself travels through a bucket of its own.
-            yield _packets([-1 - block["block"]], [block["block"]], np.array([0, len(classes)]), classes)
-
-    def sort_bucket(packets: pa.Table) -> pa.Table:
-        if packets["bucket"][0].as_py() < 0:
-            return packets
-        packets = packets.sort_by("block")
-        parts = packets["data"].to_pylist()
-        _, classes = sort.classify(np.frombuffer(b"".join(parts), sort.dtype))
-        answers = answer(classes, sum(packets["before"].to_pylist()))
-        bounds = np.cumsum([0, *map(len, parts)]) // sort.dtype.itemsize
-        return pa.table(_packets(packets["bucket"].to_numpy(), packets["block"].to_numpy(), bounds, answers))
-
-    def gather(packets: pa.Table) -> pa.Table:
-        classes, *answers = packets.sort_by("bucket")["data"].to_pylist()
-        values = finish(b"".join(answers), np.frombuffer(classes, np.int32))
-        return pa.table({"block": packets["block"][:1], "values": [values.tobytes()]})
-
-    cores = context.defaultParallelism
-    tasks = min(n_blocks, cores * math.ceil(n_blocks / _BLOCKS_PER_TASK / cores))
-    sent = blocks.mapInArrow(scatter, _PACKET).repartition(tasks, "bucket")
-    returned = sent.groupBy("bucket").applyInArrow(sort_bucket, _PACKET).repartition(tasks, "block")
-    return returned.groupBy("block").applyInArrow(gather, "block long, values binary")
-
-
-def _splitters(blocks: DataFrame, sort: _Sort) -> np.ndarray:
-    """Records that cut the order into a bucket per block, taken evenly from a few random records of each."""
-
-    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _each_row(batches):
-            yield pa.record_batch({"data": [sort.records(block, _SAMPLES_PER_BLOCK).tobytes()]})
-
-    drawn = np.frombuffer(b"".join(row.data for row in blocks.mapInArrow(draw, "data binary").collect()), sort.dtype)
-    return drawn[sort.order(drawn)[_SAMPLES_PER_BLOCK::_SAMPLES_PER_BLOCK]]
-
-
-def lexical_order(*keys: np.ndarray) -> np.ndarray:
-    """The stable order by several unsigned keys. Sorting digits packed with their positions beats an argsort."""
-    count = len(keys[0])
-    position_bits = count.bit_length()
-    positions, order = np.arange(count, dtype=np.uint64), np.arange(count)
-    for key in reversed(keys):
-        key = np.ascontiguousarray(key)
-        for shift in range(0, int(key.max(initial=0)).bit_length(), 64 - position_bits):
-            digits = (key.take(order) >> shift).astype(np.uint64, copy=False)
-            digits <<= position_bits
-            digits |= positions
-            digits.sort()
-            digits &= (1 << position_bits) - 1
-            order = order.take(digits.view(np.int64))
-    return order
-
-
-def merged_order(suffixes: np.ndarray) -> np.ndarray:
-    """The order of suffix records: the sample by rank, each other suffix after the sample suffixes that are smaller."""
+def _merged_order(suffixes: Fields | np.ndarray) -> np.ndarray:
+    """The sample by rank, and each other suffix after the sample suffixes that are smaller."""
     rest, ones, twos = (np.flatnonzero(suffixes["residue"] == residue) for residue in range(3))
-    at_rest, at_one, at_two = (suffixes.take(chosen) for chosen in (rest, ones, twos))
+    first, second, rank_1, rank_2 = (np.ascontiguousarray(suffixes[name]) for name in _SUFFIX)
 
-    def order_with(others: np.ndarray, *fields: tuple[str, str]) -> np.ndarray:
-        return lexical_order(*[np.concatenate([at_rest[own], others[theirs]]) for own, theirs in fields])
+    def order_with(others: np.ndarray, *keys: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+        return lexical_order(*[np.concatenate([own.take(rest), theirs.take(others)]) for own, theirs in keys])
 
-    with_twos = order_with(at_two, ("first", "first"), ("second", "second"), ("rank_2", "rank_1"))
-    with_ones = order_with(at_one, ("first", "first"), ("rank_1", "rank_2"))
+    with_twos = order_with(twos, (first, first), (second, second), (rank_2, rank_1))
+    with_ones = order_with(ones, (first, first), (rank_1, rank_2))
     smaller = np.zeros(len(rest), np.int64)
     for order in (with_twos, with_ones):
         places = np.flatnonzero(order < len(rest))
-        rest_order = order[places]
+        rest_order = order.take(places)
         smaller[rest_order] += places - np.arange(len(rest))
-    sample = np.concatenate([ones, twos])[lexical_order(np.concatenate([at_one["rank_1"], at_two["rank_2"]]))]
-    return np.insert(sample, smaller[rest_order], rest[rest_order])
-
-
-def _all_triples(symbols: np.ndarray) -> list[np.ndarray]:
-    padded = np.concatenate([symbols, np.zeros(2, symbols.dtype)])
-    return [padded[skip : skip + len(symbols)] for skip in range(3)]
-
-
-def _sampled_triples(symbols: np.ndarray) -> list[np.ndarray]:
-    """The triples at 1 modulo 3, then those at 2 modulo 3. Both runs end in padding, which keeps them apart."""
-    padded = np.concatenate([symbols, np.zeros(3 - len(symbols) % 3, symbols.dtype)])
-    return [np.concatenate([column[1::3], column[2::3]]) for column in _all_triples(padded)]
-
-
-def _deal(sort: _Sort, records: np.ndarray, splitters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """One record of each class in sorted order, where each bucket's share of them starts, and each record's class."""
-    everything = np.frombuffer(records.tobytes() + splitters.tobytes(), sort.dtype)
-    members, classes = sort.classify(everything)
-    own, of_splitters = classes[: len(records)], classes[len(records) :]
-    present = np.zeros(len(members), bool)
-    present[own] = True
-    so_far = present.cumsum(dtype=np.int32)
-    bounds = np.concatenate([[0], np.sort(so_far[of_splitters]), so_far[-1:]])
-    return everything.take(members[present]), bounds, so_far[own] - 1
+    sample = np.concatenate([ones, twos]).take(lexical_order(np.concatenate([rank_1.take(ones), rank_2.take(twos)])))
+    return np.insert(sample, smaller.take(rest_order), rest.take(rest_order))
 
 
 def _is_repeat(classes: np.ndarray) -> np.ndarray:
     """True for all but the first member of each class."""
     positions, firsts = np.arange(len(classes)), np.full(len(classes), len(classes))
     np.minimum.at(firsts, classes, positions)
-    return firsts[classes] != positions
-
-
-def _packets(buckets: Sequence[int], blocks: Sequence[int], bounds: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
-    buffers = [None, pa.py_buffer((bounds * values.itemsize).astype(np.int32)), pa.py_buffer(values.tobytes())]
-    data = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
-    numbers = {"bucket": buckets, "block": blocks, "before": bounds[:-1]}
-    return pa.record_batch({name: pa.array(column, pa.int64()) for name, column in numbers.items()} | {"data": data})
-
-
-def _each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
-    for batch in batches:
-        yield from batch.to_pylist()
+    return firsts.take(classes) != positions

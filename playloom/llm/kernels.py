@@ -1,5 +1,7 @@
 """NumPy helpers for work on raw bytes inside tasks."""
 
+from collections.abc import Iterator, Sequence
+
 import numpy as np
 
 # Odd 64-bit multipliers: the golden ratio, and the first of SplitMix64.
@@ -51,3 +53,36 @@ def window_hashes(data: bytes, width: int) -> np.ndarray:
         hashes = np.add(earlier, hashes[step:], out=earlier)
         covered += step
     return hashes[: max(len(data) - width + 1, 0)]
+
+
+def lexical_order(*keys: np.ndarray) -> np.ndarray:
+    """The stable order by several unsigned keys.
+
+    It is a radix sort whose digits fill all of a word that the positions leave; sorting those beats an argsort.
+    """
+    count = len(keys[0])
+    position_bits = count.bit_length()
+    positions, order = np.arange(count, dtype=np.uint64), np.arange(count)
+    for digit in _digits(keys, position_bits):
+        packed = digit.take(order)
+        packed |= positions
+        packed.sort()
+        packed &= (1 << position_bits) - 1
+        order = order.take(packed.view(np.int64))
+    return order
+
+
+def _digits(keys: Sequence[np.ndarray], free_bits: int) -> Iterator[np.ndarray]:
+    """The keys' bits, least significant first, in words whose lowest bits are left free."""
+    digit, filled = np.zeros(len(keys[0]), np.uint64), free_bits
+    for key in reversed(keys):
+        key = key.astype(np.uint64)
+        bits = int(key.max(initial=0)).bit_length()
+        while filled + bits > 64:
+            yield digit | key << filled
+            key >>= 64 - filled
+            digit[:], bits, filled = 0, bits - (64 - filled), free_bits
+        key <<= filled
+        digit |= key
+        filled += bits
+    yield digit

@@ -1,15 +1,15 @@
 """Removing every long string that has already occurred, by sorting suffixes (after Lee et al., 2022).
 
-Sorting a suffix costs many times its byte, so two exact steps come first. Whole copies of a document are set aside.
-And each window names its lowest-hashing short substring as its anchor: a window whose anchor occurs nowhere else
-cannot repeat, and need not be sorted. Equal windows have equal anchors, so what is left also falls into waves that
-share no window. They are sorted one after the other, which bounds the scratch space.
+Sorting a suffix costs many times its byte, so two exact steps come first: whole copies of a document are set aside,
+and so are the windows that cannot repeat. The rest falls into homes that share no window. Small homes are sorted a
+few to a task. Crowded ones are cut into blocks and sorted over the cluster, in waves that bound the scratch space.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -18,15 +18,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from playloom.llm.difference_cover import Extent, repeated_windows, window_starts
+from playloom.functions.stats import total
+from playloom.llm.anchors import MAX_WINDOW_BYTES, suspect_runs
+from playloom.llm.difference_cover import Extent, repeats_across_blocks, repeats_in_block, window_starts
 from playloom.llm.expressions import let, utf8
-from playloom.llm.kernels import run_bounds, sliding_min, window_hashes
+from playloom.llm.packets import each_row
 from playloom.llm.resources import limit_arrow_batches, staged
 from playloom.llm.rows import KEY, packed, row_key, unpacked, with_findings
+from playloom.operators.joins import attach
 from playloom.runtime.scratch import materialise, scratch_folder, scratch_scope
 
-_WINDOWS_AT_ONCE = 1 << 16
-_ANCHOR = "row_id long, row_hash long, anchor long, start int, stop int, twice boolean"
+_PLACE = [*KEY, "start"]
+_SPAN = "row_id long, row_hash long, start int, end int"
 _BLOCK = (
     "wave long, block long, text binary, sizes array<int>, row_id array<long>, row_hash array<long>, start array<int>"
 )
@@ -36,18 +39,20 @@ _BLOCK = (
 class Batching:
     """How the sorting is portioned out. The result does not depend on it.
 
-    A task sorts `block_bytes` suffixes at a time, in some 300 times as much memory. A wave holds about
-    `wave_share` of the corpus, within the given numbers of blocks, and takes some 20 times its size in scratch space.
+    A task sorts about `block_bytes` suffixes at a time, in some 150 times as much memory. A home is crowded beyond
+    `home_bytes`. A wave holds about `wave_share` of the corpus, within the given numbers of blocks, and takes up to
+    20 times its size in scratch space.
     """
 
-    block_bytes: int = 1 << 19
+    block_bytes: int = 3 << 16
+    home_bytes: int = 1 << 21
     wave_share: float = 1 / 12
-    min_wave_blocks: int = 128
+    min_wave_blocks: int = 64
     max_wave_blocks: int = 16_384
 
-    def waves(self, sorted_bytes: int, corpus_bytes: int) -> int:
+    def waves(self, crowded_bytes: int, corpus_bytes: int) -> int:
         blocks = min(max(corpus_bytes * self.wave_share / self.block_bytes, self.min_wave_blocks), self.max_wave_blocks)
-        return max(math.ceil(sorted_bytes / (blocks * self.block_bytes)), 1)
+        return math.ceil(crowded_bytes / (blocks * self.block_bytes))
 
 
 def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 100, batching: Batching = Batching()) -> DataFrame:
@@ -58,6 +63,8 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 100, batching:
     excluded) and the `kept` bytes, which may end inside a character. Null and short texts lose nothing. Rows that
     agree in id and text are one document, and null ids come last.
     """
+    if not 0 < min_bytes <= MAX_WINDOW_BYTES:
+        raise ValueError(f"min_bytes must lie between 1 and {MAX_WINDOW_BYTES}")
     limit_arrow_batches(docs.sparkSession)
     found = staged(docs.sparkSession, lambda: _removed_spans(docs, min_bytes, batching))
     spans = F.coalesce("spans", F.array().cast(found.schema["spans"].dataType))
@@ -68,62 +75,21 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 100, batching:
 def _removed_spans(docs: DataFrame, length: int, batching: Batching) -> DataFrame:
     spark = docs.sparkSession
     texts = docs.select(*row_key("doc_id", "text"), utf8("text").alias("text")).where(F.length("text") >= length)
-    digests = materialise(texts.select(*KEY, F.unhex(F.sha2("text", 256)).alias("digest"), F.length("text").alias("end")))
+    measured = texts.select(*KEY, F.unhex(F.sha2("text", 256)).alias("digest"), F.length("text").alias("end"))
+    digests = materialise(measured)
     originals = materialise(digests.groupBy("digest").agg(F.min(F.struct(*KEY)).alias("first")).select("first.*"))
-    copies = digests.join(originals, KEY, "left_anti").select(*KEY, F.lit(0).alias("start"), "end").distinct()
-
-    def lay_out() -> DataFrame:
-        stretches = staged(spark, lambda: _suspect_stretches(texts, length).join(originals, KEY, "left_semi"))
-        pieces = materialise(_pieces(texts, stretches, length, batching.block_bytes))
-        sorted_bytes = pieces.agg(F.sum("size")).first()[0] or 0
-        waves = batching.waves(sorted_bytes, digests.agg(F.sum("end")).first()[0] or 0)
-        return _blocks(pieces.withColumn("wave", F.pmod("home", F.lit(waves))), batching.block_bytes)
-
-    blocks = staged(spark, lay_out)
-    spans = _spans(blocks.drop("text").join(_sort_waves(blocks, length), "block"), length).unionByName(copies)
-    listed = spans.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
-    return listed.withColumn("spans", _joined_up(F.col("spans"), "end"))
-
+    copies = digests.join(originals, KEY, "left_anti").select(*KEY, F.lit(0).alias("start"), "end")
+    corpus_bytes = digests.agg(total("end")).first()[0]
 
-def _suspect_stretches(texts: DataFrame, length: int) -> DataFrame:
-    """For each document, the `stretches` of windows, from `start` to before `stop`, whose anchors occur elsewhere.
+    def suspect_stretches() -> DataFrame:
+        runs = suspect_runs(texts, length, corpus_bytes).join(originals, KEY, "left_semi")
+        listed = runs.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("start", "stop", "home"))).alias("runs"))
+        return listed.select(*KEY, _joined_up(F.col("runs"), "stop", alike="home").alias("stretches"))
 
-    A stretch's `home` stands for one of the texts that hold its anchors, and is the same wherever they occur.
-    """
-
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            runs = [(at, *run) for at, text in enumerate(batch["text"].to_pylist()) for run in _anchor_runs(text, length)]
-            rows, *columns = zip(*runs)
-            keys = batch.select(KEY).take(np.repeat(rows, [len(part) for part in columns[0]]))
-            names = [*KEY, "anchor", "start", "stop", "twice"]
-            yield pa.record_batch([*keys.columns, *map(np.concatenate, columns)], names)
-
-    anchors = materialise(texts.mapInArrow(find, _ANCHOR))
-    # Whole copies of a document have their anchors in the same places, and so make none of them suspect.
-    place = F.col("row_hash").bitwiseXOR(F.col("start"))
-    seen = anchors.groupBy("anchor").agg(
-        F.shiftright(F.min(place), 32).alias("home"), ((F.min(place) < F.max(place)) | F.max("twice")).alias("recurs")
-    )
-    suspects = anchors.join(materialise(seen.where("recurs").select("anchor", "home")), "anchor")
-    listed = suspects.groupBy(*KEY).agg(F.sort_array(F.collect_set(F.struct("start", "stop", "home"))).alias("runs"))
-    return listed.select(*KEY, _joined_up(F.col("runs"), "stop", alike="home").alias("stretches"))
-
-
-def _anchor_runs(text: bytes, length: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """The runs of windows with one anchor: its hash, their start and stop, and whether it occurs twice among them."""
-    width = max(2 * length // 5, 1)
-    for offset in range(0, len(text) - length + 1, _WINDOWS_AT_ONCE):
-        hashes = window_hashes(text[offset : offset + _WINDOWS_AT_ONCE + length - 1], width)
-        # With its position in the low half of each hash, a sliding minimum tells where the leftmost lowest one is.
-        ranked = hashes.copy()
-        ranked.view("<u4")[::2] = np.arange(len(hashes))
-        positions = sliding_min(ranked.view(np.int64), length - width + 1).astype(np.int32)
-        moves = run_bounds(positions)
-        anchors = hashes[positions[moves[:-1]]].view(np.int64)
-        changes = run_bounds(anchors)
-        bounds = (moves[changes] + offset).astype(np.int32)
-        yield anchors[changes[:-1]], bounds[:-1], bounds[1:], changes[1:] - changes[:-1] > 1
+    pieces = staged(spark, lambda: _pieces(texts, staged(spark, suspect_stretches), length, batching.block_bytes))
+    spans = _repeats_among(pieces, length, batching, corpus_bytes).unionByName(copies)
+    listed = spans.groupBy(*KEY).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    return listed.withColumn("spans", _joined_up(F.col("spans"), "end"))
 
 
 def _pieces(texts: DataFrame, stretches: DataFrame, length: int, block_bytes: int) -> DataFrame:
@@ -139,63 +105,93 @@ def _pieces(texts: DataFrame, stretches: DataFrame, length: int, block_bytes: in
         return F.transform(F.sequence(stretch["start"], stretch["stop"] - 1, F.lit(step)), part)
 
     every_part = let(F.col("text"), lambda text: F.flatten(F.transform("stretches", lambda each: parts(text, each))))
-    return with_findings(texts, stretches).select(*KEY, F.inline(every_part)).distinct()
+    return with_findings(texts, stretches).select(*KEY, F.inline(every_part))
+
+
+def _repeats_among(pieces: DataFrame, length: int, batching: Batching, corpus_bytes: int) -> DataFrame:
+    """The spans of their documents in which the pieces' repeated windows lie."""
+    homes = materialise(pieces.groupBy("home").agg(F.sum("size").alias("size")))
+    is_crowded = F.col("size") > batching.home_bytes
+    all_bytes, crowded_bytes = homes.agg(total("size"), total(F.when(is_crowded, F.col("size")))).first()
+
+    def sort_homes(table: pa.Table) -> pa.Table:
+        block = _block(_each_once(table.sort_by([(name, "ascending") for name in _PLACE]).to_pylist()))
+        return pa.table(_marked_spans(block, repeats_in_block(block, length), length))
+
+    def sort_small(small: DataFrame) -> DataFrame:
+        groups = (all_bytes - crowded_bytes) // batching.block_bytes + 1
+        return small.groupBy(F.pmod("home", F.lit(groups))).applyInArrow(sort_homes, _SPAN)
+
+    if not crowded_bytes:
+        return sort_small(pieces)
+    wave = F.pmod("home", F.lit(batching.waves(crowded_bytes, corpus_bytes))).alias("wave")
+    crowded = materialise(homes.where(is_crowded).select("home", wave))
+    blocks = materialise(_blocks(attach(pieces, crowded, "home"), batching.block_bytes))
+    return sort_small(attach(pieces, crowded, "home", "left_anti")).unionByName(_sort_waves(blocks, length))
 
 
 def _blocks(pieces: DataFrame, block_bytes: int) -> DataFrame:
     """Pack the pieces into numbered blocks. Those of one home follow each other, in the order of the corpus."""
-    order = ["wave", "home", *KEY, "start"]
+    order = ["wave", "home", *_PLACE]
     schema = to_arrow_schema(StructType.fromDDL(_BLOCK))
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filled = 0
 
-        def slot(row: dict) -> tuple[int, int]:
+        def slot(piece: dict) -> tuple[int, int, int]:
             nonlocal filled
-            filled += row["size"]
-            return row["wave"], filled // block_bytes
-
-        for number, (_, members) in enumerate(groupby((row for batch in batches for row in batch.to_pylist()), slot)):
-            rows = list(members)
-            block = {"wave": rows[0]["wave"], "block": (rows[0]["range"] << 32) + number}
-            block |= {"text": b"".join(row["piece"] for row in rows), "sizes": [row["size"] for row in rows]}
-            block |= {name: [row[name] for row in rows] for name in (*KEY, "start")}
+            filled += piece["size"]
+            return piece["range"], piece["wave"], filled // block_bytes
+
+        for number, ((partition, wave, _), members) in enumerate(groupby(_each_once(each_row(batches)), slot)):
+            block = _block(members) | {"wave": wave, "block": (partition << 32) + number}
             yield pa.RecordBatch.from_pylist([block], schema)
 
     ranged = pieces.repartitionByRange(*order).sortWithinPartitions(*order)
-    return ranged.withColumn("range", F.spark_partition_id()).mapInArrow(pack, _BLOCK)
+    return ranged.withColumn("range", F.spark_partition_id()).mapInArrow(fill, _BLOCK)
 
 
 def _sort_waves(blocks: DataFrame, length: int) -> DataFrame:
-    """Each block's marks for its repeated windows. A wave's scratch tables are freed before the next one starts."""
+    """The spans of the repeats in the blocks. A wave's scratch tables are freed before the next one starts."""
     spark = blocks.sparkSession
     folder = scratch_folder(spark)
-    n_bytes = F.sum(F.aggregate("sizes", F.lit(0), lambda total, size: total + size))
+    n_bytes = F.sum(F.aggregate("sizes", F.lit(0), lambda so_far, size: so_far + size))
     for wave, *counts in blocks.groupBy("wave").agg(F.count("*"), n_bytes).collect():
         with scratch_scope():
-            marks = repeated_windows(blocks.where(F.col("wave") == wave), length, Extent(*counts))
+            marks = repeats_across_blocks(blocks.where(F.col("wave") == wave), length, Extent(*counts))
             marks.write.mode("append").parquet(folder)
-    return spark.read.schema("block long, values binary").parquet(folder).hint("merge")
 
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in each_row(batches):
+            yield _marked_spans(block, np.frombuffer(block["values"], bool), length)
 
-def _spans(blocks: DataFrame, length: int) -> DataFrame:
-    """The bytes of its document that each run of marked windows covers."""
+    marks = spark.read.schema("block long, values binary").parquet(folder)
+    return blocks.drop("text").join(marks.hint("merge"), "block").mapInArrow(locate, _SPAN)
 
-    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (row for batch in batches for row in batch.to_pylist()):
-            sizes = np.array(block["sizes"])
-            marks = np.zeros(sizes.sum() + len(sizes), np.int8)
-            # A spare position after each piece ends every run there.
-            marks[window_starts(sizes + 1, length + 1)] = np.frombuffer(block["values"], np.int8)
-            firsts, stops = np.flatnonzero(np.diff(marks, prepend=0)).reshape(-1, 2).T
-            offsets = np.cumsum(sizes + 1) - (sizes + 1)
-            piece = np.searchsorted(offsets, firsts, "right") - 1
-            shift = (np.array(block["start"]) - offsets)[piece]
-            span = {"start": firsts + shift, "end": stops + shift + (length - 1)}
-            columns = {name: np.array(block[name])[piece] for name in KEY}
-            yield pa.record_batch(columns | {name: values.astype(np.int32) for name, values in span.items()})
-
-    return blocks.mapInArrow(locate, "row_id long, row_hash long, start int, end int")
+
+def _each_once(pieces: Iterable[dict]) -> Iterator[dict]:
+    """Sorted pieces without the copies that repeated rows give."""
+    return (next(copies) for _, copies in groupby(pieces, itemgetter(*_PLACE)))
+
+
+def _block(pieces: Iterable[dict]) -> dict:
+    texts, sizes, *places = zip(*map(itemgetter("piece", "size", *_PLACE), pieces))
+    return {"text": b"".join(texts), "sizes": sizes} | dict(zip(_PLACE, places))
+
+
+def _marked_spans(block: dict, marks: np.ndarray, length: int) -> pa.RecordBatch:
+    """The bytes of its document that each run of marked windows covers."""
+    # A spare position after each piece ends every run there.
+    sizes = np.array(block["sizes"]) + 1
+    marked = np.zeros(sizes.sum(), bool)
+    marked[window_starts(sizes, length + 1)] = marks
+    firsts, stops = np.flatnonzero(np.diff(marked, prepend=False)).reshape(-1, 2).T
+    offsets = sizes.cumsum() - sizes
+    piece = np.searchsorted(offsets, firsts, "right") - 1
+    shift = (np.array(block["start"]) - offsets)[piece]
+    span = {"start": firsts + shift, "end": stops + shift + (length - 1)}
+    columns = {name: np.array(block[name])[piece] for name in KEY}
+    return pa.record_batch(columns | {name: values.astype(np.int32) for name, values in span.items()})
 
 
 def _joined_up(spans: Column, end: str, alike: str | None = None) -> Column:

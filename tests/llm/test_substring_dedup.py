@@ -7,8 +7,8 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from playloom.llm.difference_cover import Extent, lexical_order, suffix_ranks
-from playloom.llm.kernels import window_hashes
+from playloom.llm.difference_cover import Extent, repeats_in_block, suffix_ranks
+from playloom.llm.kernels import lexical_order, window_hashes
 from playloom.llm.substring_dedup import Batching, remove_repeated_substrings
 from tests.frames import frame
 from tests.llm.corpus import assert_extras_survive, by_id, documents, prose, with_clashing_columns
@@ -46,15 +46,15 @@ def test_repeats_are_found_across_blocks_and_waves(spark):
     rows += [(4, "ab" * 3000), (5, "\0" * 150), (6, "😀" * 25), (7, "x" + "😀" * 25), (8, passage[:99]), (9, "ba" * 50)]
     rows += [(40, None), (41, ""), (None, passage), (-5, passage[30:130]), (50, prose(99, 40) * 2)]
     rows += [(60 + at, prose(100 + at // 2, 80) + str(at)) for at in range(16)]
-    assert_matches_brute_force(spark, rows, 100, Batching(block_bytes=4096, min_wave_blocks=4, max_wave_blocks=4))
+    assert_matches_brute_force(spark, rows, 100, Batching(4096, home_bytes=4096, max_wave_blocks=2))
 
 
-@pytest.mark.parametrize("length", [7, 113])
-def test_texts_full_of_near_ties(spark, length):
+@pytest.mark.parametrize("length, home_bytes", [(7, 10**6), (113, 0)])
+def test_texts_full_of_near_ties(spark, length, home_bytes):
     chance = random.Random(length)
     parts = ["".join(chance.choices("ab\0", k=chance.randint(1, length // 2))) for _ in range(3)]
     rows = [(at, "".join(chance.choices(parts, k=chance.randint(1, 25)))) for at in range(40)]
-    assert_matches_brute_force(spark, rows, length, Batching(block_bytes=30 * length))
+    assert_matches_brute_force(spark, rows, length, Batching(30 * length, home_bytes))
 
 
 def test_an_empty_table(spark):
@@ -75,6 +75,14 @@ def test_wide_ranks_order_the_suffixes_of_all_blocks(spark):
     assert len({rank for rank, _ in ranked}) == len({(rank, tuple(prefix)) for rank, prefix in ranked})
 
 
+@given(st.lists(st.text("ab\0", min_size=1, max_size=9), min_size=1, max_size=5), st.integers(1, 130))
+def test_one_block_finds_every_repeat(seeds, length):
+    pieces = [(seed * length)[: length + 20].encode() + seed.encode() for seed in seeds]
+    windows = [piece[at : at + length] for piece in pieces for at in range(len(piece) - length + 1)]
+    marks = repeats_in_block({"text": b"".join(pieces), "sizes": list(map(len, pieces))}, length)
+    assert marks.tolist() == [window in windows[:at] for at, window in enumerate(windows)]
+
+
 @given(st.lists(st.tuples(st.integers(0, 3), st.integers(0, 2**64 - 1))))
 def test_lexical_order_is_a_stable_sort(pairs):
     keys = np.array(pairs, np.uint64).reshape(-1, 2)
