@@ -27,8 +27,10 @@ def write_lines(lines: DataFrame, folder: str) -> None:
     """Write rows of line_id, file_name and line as exports in a new folder. Many tasks share a large export."""
     order = ["file_name", "line_id"]
     named = lines.select(F.concat("file_name", F.lit(_FOLDER_ENDING)).alias("file_name"), "line_id", "line")
-    guarded = named.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_guard_marks, named.schema)
-    guarded.sortWithinPartitions(*order).drop("line_id").write.partitionBy("file_name").text(folder)
+    ordered = named.repartitionByRange(*order).sortWithinPartitions(*order)
+    if not lines.where(F.col("line").startswith(_BYTE_ORDER_MARK)).isEmpty():
+        ordered = ordered.mapInArrow(_guard_marks, named.schema).sortWithinPartitions(*order)
+    ordered.drop("line_id").write.partitionBy("file_name").text(folder)
 
 
 def peek(spark: SparkSession, path: str, count: int = 5) -> DataFrame:

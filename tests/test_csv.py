@@ -78,10 +78,16 @@ def test_awkward_names_and_byte_order_marks_lose_no_line(spark, tmp_path, store)
     assert_same_rows(quarantine, rejected_lines(lines).select(quarantine.columns))
 
 
-def test_inspecting_numbers_lines_across_the_splits_of_a_file(spark, exports, store):
+def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
+    (tmp_path / "long.csv").write_text("\n".join(map(str, range(1, 3001))))
     session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "20")
-    summary = inspect_csv_folder(session, str(exports), store.folder)
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    lines = csv_files.read_numbered_lines(session, str(tmp_path))
+    assert_same_rows(lines, [("long.csv", number, str(number)) for number in range(1, 3001)])
+
+
+def test_inspecting_plain_files(spark, exports, store):
+    summary = inspect_csv_folder(spark, str(exports), store.folder)
     assert_same_rows(
         summary.withColumn("first_lines", F.get("first_lines", 2)),
         [
