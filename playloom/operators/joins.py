@@ -42,7 +42,8 @@ def attach_all(rows: DataFrame, *lookups: Lookup, skewed: bool = True) -> DataFr
         if small or not skewed:
             joined = joined.join(F.broadcast(table) if small else table, keys, how)
         else:
-            joined = _salted_join(joined, table, keys, how, _hot_keys(rows, [key for key in keys if key in rows.columns]))
+            hot = _hot_keys(rows, [key for key in keys if key in rows.columns])
+            joined = _salted_join(joined, table, keys, how, hot)
     return joined
 
 

@@ -62,18 +62,13 @@ def publish_engagement_report(log: DataFrame, store: Store) -> DataFrame:
     """
     scans = [partial(publish_metrics, log, store), partial(materialise, unusable_rows(log).select(*PAIR))]
     (games, users), left_out = run_together(store.spark, scans)
-    counts = (side.select(key).union(left_out.select(key)).dropna().distinct() for key, side in zip(PAIR, (users, games)))
-    all_users, all_games = (F.lit(count) for count in run_together(store.spark, (keys.count for keys in counts)))
-    headlines = engagement.headline_figures(users, all_users, all_games)
-    tables = {
-        "headline_figures": one_row_per_figure(headlines, "metric", "double"),
-        "user_bins": engagement.user_bins(users, all_users).orderBy("binned_games"),
-    }
+    tables = {}
     for metrics, subject in [(games, behaviour.GAMES), (users, behaviour.USERS)]:
         tables[f"{subject.name}_correlations"] = partial(behaviour.correlations, metrics, subject)
         tables[f"{subject.name}_scatter_density"] = partial(behaviour.scatter_density, metrics, subject)
         tables[f"top_{subject.name}s"] = partial(behaviour.top_lists, metrics, subject)
-    return store.publish_all(tables)["headline_figures"]
+    steps = [partial(_publish_headlines, users, games, left_out, store), partial(store.publish_all, tables)]
+    return run_together(store.spark, steps)[0]
 
 
 def publish_reach(sources: Mapping[str, DataFrame], store: Store) -> DataFrame:
@@ -84,5 +79,16 @@ def publish_reach(sources: Mapping[str, DataFrame], store: Store) -> DataFrame:
     return sketches.reach(reduce(DataFrame.union, stored.values()), list(sources))
 
 
+def _publish_headlines(users: DataFrame, games: DataFrame, left_out: DataFrame, store: Store) -> DataFrame:
+    named = (side.select(key).union(left_out.select(key)).dropna() for key, side in zip(PAIR, (users, games)))
+    all_users, all_games = map(F.lit, run_together(store.spark, (keys.distinct().count for keys in named)))
+    headlines = engagement.headline_figures(users, all_users, all_games)
+    tables = {
+        "headline_figures": one_row_per_figure(headlines, "metric", "double"),
+        "user_bins": engagement.user_bins(users, all_users).orderBy("binned_games"),
+    }
+    return store.publish_all(tables)["headline_figures"]
+
+
 def _best_sellers_first(cells: DataFrame) -> DataFrame:
     return engagement.game_metrics(cells).orderBy(F.desc_nulls_last("total_purchase"), "game")

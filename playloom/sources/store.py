@@ -211,10 +211,10 @@ class KeyedTable(CompactedTable):
         folders = list(self._live_parts(as_of).values())
         schema, layouts = self._read(folders[:1]).schema, {folder: self._buckets(folder) for folder in folders}
         recent = self._read([folder for folder in folders if not layouts[folder]], schema)
-        found = [_with_path(recent).join(wanted, self._bucket_by, "left_semi")]
+        found = [_with_part(recent).join(wanted, self._bucket_by, "left_semi")]
         for folder in filter(layouts.get, folders):
             buckets = layouts[folder]
-            stored = _with_path(buckets.touched_by(wanted, buckets.read(self.spark, folder, schema)))
+            stored = _with_part(buckets.touched_by(wanted, buckets.read(self.spark, folder, schema)))
             found.append(stored.join(buckets.aligned(wanted), self._bucket_by, "left_semi"))
         versions = reduce(DataFrame.unionByName, found)
         return (self._latest(versions) if len(folders) > 1 else versions).select(schema.names)
@@ -227,7 +227,7 @@ class KeyedTable(CompactedTable):
         replaced = changed.select(self.keys)
         if buckets := self._buckets(folders[0]):
             base, replaced = buckets.read(self.spark, folders[0], base.schema), buckets.aligned(replaced)
-        return self._latest(_with_path(changed)).unionByName(base.join(replaced, self.keys, "left_anti"))
+        return self._latest(_with_part(changed)).unionByName(base.join(replaced, self.keys, "left_anti"))
 
     def _write(self, batch: int | str, rows: DataFrame, folder: str, partition_by: Sequence[str]) -> dict:
         if not _is_bulk(folder):
@@ -331,6 +331,6 @@ def _is_bulk(folder: str) -> bool:
     return name == _part_name(0) or name.endswith(_COMPACTED)
 
 
-def _with_path(rows: DataFrame) -> DataFrame:
+def _with_part(rows: DataFrame) -> DataFrame:
     """Add the `_part` and file of each row. Parts are named by their padded number, so later ones sort later."""
     return rows.withColumn("_part", F.substring_index("_metadata.file_path", "/", -2))

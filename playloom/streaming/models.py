@@ -100,12 +100,11 @@ class _FreshModel:
 
         old, new = together(partial(self._vectors, players, as_of) for as_of in (batch - 1, batch))
         grams = [self._gram.read_batch(batch - 1), fold_in.gram_entries(new)]
-        sums, gram = together(
-            [
-                partial(self._sums.add, batch, partial(self._corrected_sums, batch, (old_pairs, old), (new_pairs, new))),
-                partial(self._gram.add, batch, fold_in.net_gram(grams, less=fold_in.gram_entries(old))),
-            ]
-        )
+        corrections = [
+            (self._sums, partial(self._corrected_sums, batch, (old_pairs, old), (new_pairs, new))),
+            (self._gram, fold_in.net_gram(grams, less=fold_in.gram_entries(old))),
+        ]
+        sums, gram = together(partial(table.add, batch, rows) for table, rows in corrections)
         solved = fold_in.best_vectors(sums.where(F.col("pairs") > 0), "game", gram, self._regularisation)
         self._games.add(batch, _as_stored(solved, "game"))
 
