@@ -47,11 +47,12 @@ def score_quality(docs: DataFrame, model: Classifier, threshold: float = 0.7) ->
     Nothing but the text enters a score, so equal texts score alike; null scores as the empty text. No shuffle.
     """
     limit_arrow_batches(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array([shared.value.probability(ngram_features(text)) for text in texts.to_pylist()], pa.float64())
+        classifier = Classifier(**shared.value)
+        return pa.array([classifier.probability(ngram_features(text)) for text in texts.to_pylist()], pa.float64())
 
     scored = docs.withColumn("score", score(utf8("text")))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
