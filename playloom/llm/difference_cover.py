@@ -108,7 +108,9 @@ def window_starts(sizes: np.ndarray, length: int) -> np.ndarray:
     return np.arange(counts.sum()) + np.repeat(np.arange(len(sizes)) * (length - 1), counts)
 
 
-def _with_sample_ranks(blocks: DataFrame, symbols: Callable[[dict], np.ndarray], depth: int, extent: Extent) -> DataFrame:
+def _with_sample_ranks(
+    blocks: DataFrame, symbols: Callable[[dict], np.ndarray], depth: int, extent: Extent
+) -> DataFrame:
     """Add each block's `ranks`: those of its suffixes at 1 modulo 3, followed by those at 2 modulo 3."""
     spark = blocks.sparkSession
 

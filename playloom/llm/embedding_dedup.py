@@ -54,8 +54,9 @@ def near_duplicate_vectors(
         numbered = {"node": F.monotonically_increasing_id(), "dimensions": F.size("embedding")}
         distinct = materialise(distinct.withColumns(numbered))
         quantiser = _fit(distinct, threshold, recall, sample_size, seed)
-        coded = materialise(distinct.select("node", "dimensions", "copies", "embedding", _keys(quantiser).alias("keys")))
-        return _groups(distinct, materialise(_rerank(_tiles(coded, block_size), quantiser.radius, threshold)))
+        coded = distinct.select("node", "dimensions", "copies", "embedding", _keys(quantiser).alias("keys"))
+        tiles = _tiles(materialise(coded), block_size)
+        return _groups(distinct, materialise(_rerank(tiles, quantiser.radius, threshold)))
 
     found = attach(materialise(rows.drop("embedding")), staged(spark, search), _DIGEST, "left")
     component_id = F.coalesce("component_id", "vec_id")
@@ -100,7 +101,7 @@ def _tiles(coded: DataFrame, block_size: int) -> DataFrame:
     """Each vector once per table, and in a crowded bucket once for every block that its own `block` has to meet."""
     entries = coded.select("*", F.posexplode("keys").alias("table", "key"))
     sizes = entries.groupBy(*_BUCKET).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    sized = entries.join(materialise(sizes.where(F.col("blocks") > 1)), _BUCKET, "left")
+    sized = attach(entries, materialise(sizes.where(F.col("blocks") > 1)), _BUCKET, "left")
     blocks = F.coalesce("blocks", F.lit(1))
     met = sized.withColumn("block", F.pmod(F.xxhash64("node"), blocks))
     met = met.withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playloom.functions.stats import is_finite
 from playloom.llm.expressions import SPACES, word_count
 from playloom.llm.resources import shuffle_partitions
 from playloom.llm.rows import KEY, packed, row_key, unpacked, with_findings
@@ -84,7 +85,8 @@ def plan_mixture(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe())
     source like any other. Nothing is taken of a source without a positive weight, nor of null and blank texts.
     Repeated rows all count and are drawn together. The plan depends on the rows and the seed, not on their layout.
     """
-    measured = docs.select(*row_key("doc_id", "source", "text"), "doc_id", _source_key(), word_count("text").alias("size"))
+    size = word_count("text").alias("size")
+    measured = docs.select(*row_key("doc_id", "source", "text"), "doc_id", _source_key(), size)
     sizes = materialise(measured.groupBy(*measured.columns).agg(F.count("*").alias("copies")))
     sources = materialise(_quotas(_source_sizes(sizes, weights), recipe))
     draws = _stream(sizes, sources, recipe).join(_dealt_blocks(sources, recipe), ["source_no", "block"])
@@ -113,7 +115,8 @@ def _bounded(sources: DataFrame) -> DataFrame:
 
 def _source_sizes(sizes: DataFrame, weights: DataFrame) -> DataFrame:
     totals = sizes.groupBy("source_key").agg(F.sum(F.col("size") * F.col("copies")).alias("source_size"))
-    given = weights.where(F.col("weight") > 0).groupBy(_source_key()).agg(F.sum("weight").cast("double").alias("weight"))
+    positive = weights.where((F.col("weight") > 0) & is_finite(F.col("weight")))
+    given = positive.groupBy(_source_key()).agg(F.sum("weight").cast("double").alias("weight"))
     return _bounded(totals.join(given, "source_key", "left"))
 
 

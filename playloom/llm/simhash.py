@@ -67,8 +67,8 @@ def _groups(rows: DataFrame, max_distance: int) -> DataFrame:
     prints = materialise(rows.groupBy("bits").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")))
     linked = connected_components(close_links(prints.select("bits"), max_distance)).toDF("bits", "component")
     prints = materialise(prints.join(linked, "bits", "left").withColumn("component", F.coalesce("component", "bits")))
-    groups = prints.groupBy("component").agg(F.min("first_id").alias("component_id"), F.sum("copies").alias("group_size"))
-    return attach(prints.select("bits", "component"), groups, "component")
+    figures = F.min("first_id").alias("component_id"), F.sum("copies").alias("group_size")
+    return attach(prints.select("bits", "component"), prints.groupBy("component").agg(*figures), "component")
 
 
 def _shingles(text: bytes, shingle_words: int) -> Iterator[bytes]:

@@ -68,9 +68,8 @@ def _draw_half(shares: Column, seed: Column) -> Column:
 
     def draw(now: Column, share: Column) -> Column:
         outcome = hypergeometric(now["left"], share["blocks"], now["wanted"], F.xxhash64(seed, share["source_no"]))
-        return let(
-            outcome, lambda got: urn(now["left"] - share["blocks"], now["wanted"] - got, F.array_append(now["drawn"], got))
-        )
+        left = now["left"] - share["blocks"]
+        return let(outcome, lambda got: urn(left, now["wanted"] - got, F.array_append(now["drawn"], got)))
 
     return F.aggregate(shares, urn(total, F.shiftright(total, 1), F.array().cast("array<long>")), draw)["drawn"]
 

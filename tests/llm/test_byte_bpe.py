@@ -9,7 +9,8 @@ from playloom.llm import byte_bpe, production
 from tests.frames import frame, plan_of
 from tests.llm.corpus import assert_extras_survive, documents, prose, with_clashing_columns
 
-TEXTS = [None, "", " ", "It's 2 o'clock,  we'll\tgo \n\n now", "<|endoftext|>", "naïve 😀 文字、かな。\x1c \x85", "=" * 90]
+TEXTS = [None, "", " ", "It's 2 o'clock,  we'll\tgo \n\n now", "<|endoftext|>", "=" * 90]
+TEXTS += ["naïve 😀 文字、かな。\x1c \x85"]
 
 
 @pytest.fixture(scope="module")

@@ -19,7 +19,8 @@ ORDINARY = """
 
 @pytest.fixture(scope="module")
 def model(spark) -> RandomnessModel:
-    return RandomnessModel.fit(labelled_tokens(documents(spark, [(0, None), *((at, prose(at, 80)) for at in range(200))])))
+    docs = documents(spark, [(0, None), *((at, prose(at, 80)) for at in range(200))])
+    return RandomnessModel.fit(labelled_tokens(docs))
 
 
 def usual_forms_by_hand(text: str) -> list[tuple[str, int, int]]:
@@ -31,7 +32,8 @@ def usual_forms_by_hand(text: str) -> list[tuple[str, int, int]]:
 
 def test_the_usual_forms_are_found_at_their_code_points(spark, model):
     chance = random.Random(0)
-    parts = ["token", "API_key", "PassWD", "ſecret", "=", ": ", '"', " ", "😀", "AKIA", "X7Q2K9Z", "0a1b2c3d", "abc.def"]
+    parts = ["token", "API_key", "PassWD", "ſecret", "=", ": ", '"', " ", "😀"]
+    parts += ["AKIA", "X7Q2K9Z", "0a1b2c3d", "abc.def"]
     texts = ["".join(chance.choices(parts, k=chance.randint(1, 60))) for _ in range(300)]
     texts += [None, "", "token=token= abcdefghijklm", "a" * 15, "a" * 16, "é " + "0123456789abcdef, " * 20_000]
     result = scan_secrets(with_clashing_columns(documents(spark, [(None, text) for text in texts]), "secrets"), model)

@@ -33,7 +33,9 @@ def test_the_most_specific_entry_of_the_time_decides(spark):
         ("spam", None, "example", "add", 0),
     ]
     cases = [
-        *[("https://bad.example", at, verdict) for at, verdict in [(9.99, "unlisted"), (10, "block"), (20, "unlisted")]],
+        ("https://bad.example", 9.99, "unlisted"),
+        ("https://bad.example", 10, "block"),
+        ("https://bad.example", 20, "unlisted"),
         ("HTTP://user:pw@WWW.BAD.example.:8080/a?b=c#d", 19.99, "block"),
         ("https://bad.example/" + "a/" * 50_000, 301, "block"),
         ("bad.example", None, "block"),
@@ -46,8 +48,9 @@ def test_the_most_specific_entry_of_the_time_decides(spark):
         *[(url, 6, "unlisted") for url in ("brief.example", "undated.example", "http://[::1]:80/")],
         *[(url, 11, "invalid") for url in (None, None, "", "https://", "not a url", "mailto:me@bad.example")],
     ]
-    captures = frame(spark, [(None, url, day(at)) for url, at, _ in cases], CAPTURES)
-    found = judge_captures(with_clashing_columns(captures, "verdict", "pattern"), intervals_of(spark, changes)).collect()
+    rows = [(None, url, day(at)) for url, at, _ in cases]
+    captures = with_clashing_columns(frame(spark, rows, CAPTURES), "verdict", "pattern")
+    found = judge_captures(captures, intervals_of(spark, changes)).collect()
     assert_extras_survive(found)
     assert all(row.kept == (row.verdict in ("allow", "unlisted")) for row in found)
     assert_same_rows(
@@ -65,8 +68,8 @@ def test_a_busy_history_equals_replaying_it_for_each_capture(no_broadcast):
     captures = [(at, chance.choice(hosts), chance.randrange(220)) for at in range(600)]
 
     def blocking_list(host: str, moment: int) -> str | None:
-        so_far = sorted((at, change, name) for name, _, pattern, change, at in changes if pattern == host and at <= moment)
-        latest = {name: change for _, change, name in so_far}
+        history = sorted((at, change, name) for name, _, pattern, change, at in changes if pattern == host)
+        latest = {name: change for at, change, name in history if at <= moment}
         return min((name for name, change in latest.items() if change == "add"), default=None)
 
     table = frame(no_broadcast, [(page_id, host, day(at)) for page_id, host, at in captures], CAPTURES)
