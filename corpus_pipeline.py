@@ -5,7 +5,8 @@ kept. All but the last return the columns of the documents. Nulls, repeated rows
 operators in `playloom.llm` describe.
 """
 
-from collections.abc import Callable
+import argparse
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from playloom.llm.resources import staged
 from playloom.llm.rows import unpacked
 from playloom.llm.simhash import drop_near_duplicates
 from playloom.llm.tables import read_documents, read_labels
+from playloom.session import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,6 +68,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into a tokenised training mix.")
+    parser.add_argument("input", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder that receives the token ids as Parquet")
+    parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    arguments = parser.parse_args(argv)
+    run(build_session(arguments.master), arguments.input).write.parquet(arguments.output)
+
+
 def _shielded(docs: DataFrame) -> DataFrame:
     """What the operators read, with the other columns in the struct `row`, where no result can replace them."""
     return docs.select("doc_id", "source", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
@@ -76,3 +87,7 @@ def _restored(rows: DataFrame, recount: bool = False) -> DataFrame:
     if recount:
         changes["n_chars"] = F.coalesce(F.length("text").cast("long"), "row.n_chars")
     return unpacked(rows, changes)
+
+
+if __name__ == "__main__":
+    main()
