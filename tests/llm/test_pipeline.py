@@ -48,5 +48,6 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 def test_an_empty_corpus(spark, tmp_path):
     frame(spark, [], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     write_labels(tmp_path, {})
-    result = corpus_pipeline.run(spark, str(tmp_path))
+    corpus_pipeline.main([str(tmp_path), str(tmp_path / "tokens")])
+    result = spark.read.parquet(str(tmp_path / "tokens"))
     assert "token_ids" in result.columns and result.isEmpty()
