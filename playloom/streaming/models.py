@@ -87,7 +87,7 @@ class _FreshModel:
         beginnings = [
             (self._users, start.users.rows.withColumn("refreshed", F.lit(False))),
             (self._games, start.games.rows),
-            (self._sums, lambda: fold_in.VectorSolver(rated(self.hours.at_start), "game").sums(start.users)),
+            (self._sums, partial(_game_sums, rated(self.hours.at_start), start.users)),
             (self._gram, fold_in.gram_entries(start.users)),
         ]
         run_together(store.spark, (partial(table.add, 0, rows) for table, rows in beginnings))
@@ -126,10 +126,14 @@ class _FreshModel:
         return _as_stored(solved, "user_id").withColumn("refreshed", F.lit(True))
 
     def _corrected_sums(self, batch: int, *old_and_new: tuple[DataFrame, Vectors]) -> DataFrame:
-        old, new = (fold_in.VectorSolver(pairs, "game").sums(users) for pairs, users in old_and_new)
+        old, new = run_together(self._sums.spark, (partial(_game_sums, *terms) for terms in old_and_new))
         change = materialise(fold_in.net_sums([new], "game", less=old))
         return fold_in.net_sums([change, self._sums.lookup(change.select("game"), batch - 1)], "game")
 
 
+def _game_sums(pairs: DataFrame, users: Vectors) -> DataFrame:
+    return fold_in.VectorSolver(pairs, "game").sums(users)
+
+
 def _as_stored(solved: DataFrame, key: str) -> DataFrame:
     return solved.select("run_id", key, F.col("features").cast("array<float>"))
