@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playloom.functions.stats import total
 from playloom.operators.joins import Lookup, attach, attach_all
 from playloom.operators.ratings import ACTIVE_THRESHOLD, pair_counts
-from playloom.runtime.scratch import WorkTable
+from playloom.runtime.scratch import WorkTable, materialise
 
 _OTHER_SIDE = {"user_id": "game", "game": "user_id"}
 
@@ -43,5 +43,6 @@ def dense_core(pairs: DataFrame, min_games: int = ACTIVE_THRESHOLD + 1, min_user
 def _without(counts: DataFrame, pairs: DataFrame, dropped: DataFrame, side: str) -> DataFrame:
     """The other side's counts, less the pairs of those who were dropped on this one."""
     key = _OTHER_SIDE[side]
-    lost = attach(pairs, dropped.select(side), side, "left_semi").select(key, F.lit(-1).alias("pairs"))
+    # Stored apart from the counts, the dropped show their true size, which soon allows a broadcast.
+    lost = attach(pairs, materialise(dropped.select(side)), side, "left_semi").select(key, F.lit(-1).alias("pairs"))
     return counts.unionByName(lost).groupBy(key).agg(F.sum("pairs").alias("pairs")).where(F.col("pairs") > 0)

@@ -39,7 +39,8 @@ def popular_unowned(owned: DataFrame, games: DataFrame, k: int = 5) -> DataFrame
     collectors = masks.where(is_collector).select("user_id")
     if collectors.count() == 0:
         return offered
-    libraries = materialise(attach(owned.select("user_id", "game").distinct(), collectors, "user_id", "left_semi"))
+    pairs = owned.select("user_id", "game").distinct()
+    libraries = materialise(attach(pairs, materialise(collectors), "user_id", "left_semi"))
     return offered.union(_first_unowned(libraries, number_rows(games, order, "position"), k).select(offered.columns))
 
 
