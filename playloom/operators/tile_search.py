@@ -12,6 +12,8 @@ _LARGEST_CHUNK = 2048
 # Few enough to stay in the processor's cache while the best are picked.
 _SCORES_AT_ONCE = 65_536
 _FLOAT_MARGIN = 1e-9
+_CONE_SIZE = 512
+_ANGLE_MARGIN = 1e-6
 
 
 class Search(NamedTuple):
@@ -39,7 +41,8 @@ def best_matches(
     """For each query, a list of its best (candidate, score), equal scores in the order of the candidates.
 
     `barred` holds (query row, candidate row) pairs that must not match. Candidates are visited from the longest
-    vector down, and a query leaves as soon as the product of the two lengths cannot reach its list.
+    vector down, and a query leaves as soon as the product of the two lengths cannot reach its list. Unit
+    vectors are visited in cones of similar direction instead, and a query skips the cones that point too far away.
     """
     lists = _Lists(queries, candidates, barred, search)
     lists.fill()
@@ -55,19 +58,40 @@ class _Lists:
     def __init__(self, queries: np.ndarray, candidates: np.ndarray, barred: np.ndarray, search: Search):
         self._queries, self._candidates, self._search = queries, candidates, search
         self._query_lengths, self._lengths = np.linalg.norm(queries, axis=1), np.linalg.norm(candidates, axis=1)
-        self._longest_first = np.argsort(-self._lengths, kind="stable")
-        self._turns = np.argsort(self._longest_first)
+        self._on_sphere = np.allclose(self._lengths, 1)
+        self._order = _by_direction(candidates) if self._on_sphere else np.argsort(-self._lengths, kind="stable")
+        self._turns = np.argsort(self._order)
         self._barred = barred[np.argsort(barred[:, 0])]
         self._barred_turns = self._turns[self._barred[:, 1]]
         self.picks = np.zeros((len(queries), search.k), dtype=np.int64)
         self.scores = np.full(self.picks.shape, -np.inf)
 
     def fill(self) -> None:
-        """Offer the candidates, longest first, to every query whose list they could still enter."""
-        # Small first chunks pay off only where queries can leave early, which they cannot among unit vectors.
-        start, size = 0, _LARGEST_CHUNK if np.allclose(self._lengths, 1) else _FIRST_CHUNK
+        """Offer the candidates, chunk by chunk, to every query whose list they could still enter."""
+        if self._on_sphere:
+            self._fill_by_angle()
+        else:
+            self._fill_by_length()
+
+    def _fill_by_angle(self) -> None:
+        """A query meets the nearest cone of candidates first, and then those whose edge is near enough to matter."""
+        starts = range(0, len(self._candidates), _CONE_SIZE)
+        cones = [self._candidates[self._order[start : start + _CONE_SIZE]] for start in starts]
+        axes, directions = _units(np.array([cone.mean(axis=0) for cone in cones])), _units(self._queries)
+        nearest = np.concatenate([(some @ axes.T).argmax(axis=1) for some in np.array_split(directions, len(cones))])
+        for number in np.unique(nearest):
+            self._offer(nearest == number, starts[number], starts[number] + _CONE_SIZE)
+        for number, (start, cone, axis) in enumerate(zip(starts, cones, axes)):
+            gaps = _angles(directions, axis) - _angles(_units(cone), axis).max() - _ANGLE_MARGIN
+            bounds = self._query_lengths * self._lengths.max() * np.cos(np.clip(gaps, 0, np.pi / 2))
+            is_open = (nearest != number) & self._search.may_improve(bounds, self.scores[:, -1])
+            if is_open.any():
+                self._offer(is_open, start, start + _CONE_SIZE)
+
+    def _fill_by_length(self) -> None:
+        start, size = 0, _FIRST_CHUNK
         while start < len(self._candidates):
-            bounds, last = self._query_lengths * self._lengths[self._longest_first[start]], self.scores[:, -1]
+            bounds, last = self._query_lengths * self._lengths[self._order[start]], self.scores[:, -1]
             is_open = self._search.may_improve(bounds, last)
             if not is_open.any():
                 return
@@ -75,7 +99,7 @@ class _Lists:
             start, size = start + size, min(2 * size, _LARGEST_CHUNK)
 
     def _offer(self, is_open: np.ndarray, start: int, stop: int) -> None:
-        members = np.sort(self._longest_first[start:stop])
+        members = np.sort(self._order[start:stop])
         rows, others = self._barred[(self._barred_turns >= start) & (self._barred_turns < stop)].T
         barred = np.column_stack([np.cumsum(is_open)[rows] - 1, np.searchsorted(members, others)])[is_open[rows]]
         winners, scores = _best_of_chunk(self._queries[is_open], self._candidates[members], barred, self._search)
@@ -86,6 +110,25 @@ class _Lists:
         self.scores[is_open] = np.take_along_axis(scores, kept, axis=1)
 
 
+def _by_direction(vectors: np.ndarray) -> np.ndarray:
+    """An order in which each cone's worth of vectors lies close together, by halving them along their main axis."""
+    if len(vectors) <= _CONE_SIZE:
+        return np.arange(len(vectors))
+    centred = vectors - vectors.mean(axis=0)
+    order = np.argsort(centred @ np.linalg.eigh(centred.T @ centred)[1][:, -1])
+    halves = np.split(order, [max(len(order) // (2 * _CONE_SIZE), 1) * _CONE_SIZE])
+    return np.concatenate([half[_by_direction(vectors[half])] for half in halves])
+
+
+def _units(vectors: np.ndarray) -> np.ndarray:
+    lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
+    return vectors / np.where(lengths > 0, lengths, 1)
+
+
+def _angles(units: np.ndarray, axis: np.ndarray) -> np.ndarray:
+    return np.arccos(np.clip(units @ axis, -1, 1))
+
+
 def _best_of_chunk(
     queries: np.ndarray, chunk: np.ndarray, barred: np.ndarray, search: Search
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -50,6 +50,20 @@ def test_copies_of_a_vector_tie_even_when_scores_are_inexact(count):
     assert found.flatten().field("candidate").to_pylist() == [0, 1, 2] * 203
 
 
+@pytest.mark.parametrize("rank", [1, 3, 8])
+def test_skipping_cones_of_unit_vectors_loses_no_match(rank):
+    draw = np.random.default_rng(rank)
+    units = draw.standard_normal((2000, rank))[draw.integers(2000, size=3000)]
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    queries = np.vstack([units[:100], draw.standard_normal((100, rank)), np.zeros(rank)])
+    itself = np.column_stack([np.arange(100)] * 2)
+    found = best_matches(queries, units, pa.array(range(3000)), itself, Search(5, decimals=9))
+
+    scores = np.round(queries @ units.T, 9)
+    scores[tuple(itself.T)] = -np.inf
+    assert found.flatten().field("candidate").to_pylist() == np.argsort(-scores, kind="stable")[:, :5].ravel().tolist()
+
+
 def random_models(spark, users: int, games: int, spread_of_lengths: float) -> tuple[FactorModels, np.ndarray]:
     """One run, and its fifth-best score for each user."""
     draw = np.random.default_rng(3)
