@@ -1,8 +1,8 @@
 """Ruling out, exactly, the windows of a corpus that cannot occur twice, and sorting the others into homes.
 
-A window's anchor is its lowest-hashing short substring. Equal windows have equal anchors, so one whose anchor occurs
-nowhere else is unique. An anchor that does recur gets a home, which stands for one of the texts that hold it. Equal
-windows thus share a home, and so do most neighbouring windows of a repeated passage.
+A window's anchor is the substring of half its length whose first bytes hash lowest. Equal windows have equal anchors,
+so one whose anchor occurs nowhere else is unique. An anchor that does recur gets a home, which stands for one of the
+texts that hold it. Equal windows thus share a home, and so do most neighbouring windows of a repeated passage.
 """
 
 import math
@@ -10,10 +10,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playloom.llm.kernels import lexical_order, run_bounds, sliding_min, window_hashes
+from playloom.llm.kernels import eight_bytes, hashed, lexical_order, run_bounds, sliding_min
 from playloom.llm.packets import pack, records_of, unpack
 from playloom.llm.rows import KEY
 from playloom.operators.joins import attach
@@ -30,17 +31,19 @@ _RUN = np.dtype(
 def suspect_runs(texts: DataFrame, length: int, corpus_bytes: int) -> DataFrame:
     """The runs of windows in the binary `text`, from `start` to before `stop`, whose anchor recurs, with its `home`.
 
-    A batch of texts sends only one run per anchor to that anchor's bucket, so an anchor that is in every text
-    overloads none. Its other runs plainly recur, and just look their home up afterwards.
+    A batch of texts sends only one run per anchor to that anchor's bucket, and none if the anchor recurred in the
+    batch before, so one that is in every text overloads no bucket. Its other runs just look their home up afterwards.
     """
     buckets = max(math.ceil(corpus_bytes / _TEXT_BYTES_PER_BUCKET), 1)
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hot = np.zeros(0, np.int64)
         for batch in batches:
             # Among whole copies of a text, the one that stays has to lead.
             runs, _, firsts = _by_anchor(_runs_of(batch.sort_by("row_id"), length))
-            leads = np.zeros(len(runs), bool)
-            leads[firsts] = True
+            reported = np.isin(runs["anchor"], hot)
+            runs["recurs"] |= reported
+            leads, hot = (firsts == np.arange(len(runs))) & ~reported, runs["anchor"][runs["recurs"]]
             bucket = np.where(leads, runs["anchor"] % buckets, buckets + (runs["row_hash"] ^ runs["row_id"]) % buckets)
             order = lexical_order(bucket)
             bounds = run_bounds(bucket.take(order))
@@ -62,27 +65,36 @@ def suspect_runs(texts: DataFrame, length: int, corpus_bytes: int) -> DataFrame:
 
 
 def _runs_of(texts: pa.RecordBatch, length: int) -> np.ndarray:
-    found = [(row, *runs) for row, text in enumerate(texts["text"].to_pylist()) for runs in _anchor_runs(text, length)]
-    rows, *columns = zip(*found)
-    rows = np.repeat(rows, [len(part) for part in columns[0]])
-    fields = dict(zip(("anchor", "start", "stop", "recurs"), map(np.concatenate, columns)))
-    return records_of(fields | {name: texts[name].to_numpy()[rows] for name in KEY}, _RUN)
-
-
-def _anchor_runs(text: bytes, length: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """The runs of windows with one anchor: its hash, their start and stop, and whether it occurs twice among them."""
+    """The runs of windows with one anchor in a batch of texts. One `recurs` if its anchor occurs twice within it."""
+    data, sizes = b"".join(texts["text"].to_pylist()), pc.binary_length(texts["text"]).to_numpy()
+    ends, keys, found = sizes.cumsum(), {name: texts[name].to_numpy() for name in KEY}, []
+    for offset in range(0, len(data) - length + 1, _WINDOWS_AT_ONCE):
+        anchors, positions, bounds = _anchors(data[offset : offset + _WINDOWS_AT_ONCE + length - 1], length)
+        # The texts are searched end to end, and each run is cut to the windows of the text that holds its anchor.
+        rows = np.searchsorted(ends, positions + offset, "right")
+        shift = offset - ends[rows] + sizes[rows]
+        starts, stops = np.maximum(bounds[:-1] + shift, 0), np.minimum(bounds[1:] + shift, sizes[rows] - length + 1)
+        anchors, rows, starts, stops = (column[starts < stops] for column in (anchors, rows, starts, stops))
+
+        changes = run_bounds(anchors, rows)
+        firsts, lasts = changes[:-1], changes[1:] - 1
+        fields = {"anchor": anchors[firsts], "start": starts[firsts], "stop": stops[lasts], "recurs": lasts > firsts}
+        found.append(records_of(fields | {name: key[rows[firsts]] for name, key in keys.items()}, _RUN).tobytes())
+    return unpack(found, _RUN)
+
+
+def _anchors(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash and position of each anchor, and the bounds of the runs of windows that they serve."""
     width = max(length // 2, 1)
-    for offset in range(0, len(text) - length + 1, _WINDOWS_AT_ONCE):
-        hashes = window_hashes(text[offset : offset + _WINDOWS_AT_ONCE + length - 1], width).view(np.int64)
-        # With its position in the low half of each hash, a sliding minimum tells where the leftmost lowest one is.
-        ranked = np.arange(len(hashes), dtype=np.uint32)
-        ranked.view("<u2")[1::2] = hashes.view("<u2")[3::4]
-        positions = sliding_min(ranked, length - width + 1).astype(np.uint16)
-        moves = run_bounds(positions)
-        anchors = hashes.take(positions.take(moves[:-1]))
-        changes = run_bounds(anchors)
-        bounds = moves.take(changes) + offset
-        yield anchors.take(changes[:-1]), bounds[:-1], bounds[1:], changes[1:] - changes[:-1] > 1
+    heads = eight_bytes(data) << 8 * max(8 - width, 0)
+    # With its position in the low half of each hash, a sliding minimum tells where the leftmost lowest one is.
+    ranked = np.arange(len(data) - width + 1, dtype=np.uint32)
+    ranked.view("<u2")[1::2] = hashed(heads[: len(ranked)]).view("<u2")[3::4]
+    lowest = sliding_min(ranked, length - width + 1)
+    bounds = run_bounds(lowest)
+    positions = lowest.take(bounds[:-1]).astype(np.uint16).astype(np.int64)
+    words = [heads.take(positions + skip) for skip in (*range(0, width - 8, 8), max(width - 8, 0))]
+    return hashed(*words).view(np.int64), positions, bounds
 
 
 def _by_anchor(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -1,6 +1,7 @@
 """NumPy helpers for work on raw bytes inside tasks."""
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 
@@ -35,10 +36,10 @@ def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def run_bounds(values: np.ndarray) -> np.ndarray:
-    """Where each run of equal values starts, and where the last one ends."""
-    changes = np.ones(len(values) + 1, bool)
-    np.not_equal(values[1:], values[:-1], out=changes[1:-1])
+def run_bounds(*columns: np.ndarray) -> np.ndarray:
+    """Where each run of equal rows starts, and where the last one ends."""
+    changes = np.ones(len(columns[0]) + 1, bool)
+    changes[1:-1] = reduce(np.logical_or, [column[1:] != column[:-1] for column in columns])
     return np.flatnonzero(changes)
 
 

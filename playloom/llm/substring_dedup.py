@@ -119,7 +119,7 @@ def _repeats_among(pieces: DataFrame, length: int, batching: Batching, corpus_by
         return pa.table(_marked_spans(block, repeats_in_block(block, length), length))
 
     def sort_small(small: DataFrame) -> DataFrame:
-        groups = (all_bytes - crowded_bytes) // batching.block_bytes + 1
+        groups = 2 * (all_bytes - crowded_bytes) // batching.block_bytes + 1
         return small.groupBy(F.pmod("home", F.lit(groups))).applyInArrow(sort_homes, _SPAN)
 
     if not crowded_bytes:

@@ -54,7 +54,9 @@ def test_texts_full_of_near_ties(spark, length, home_bytes):
     chance = random.Random(length)
     parts = ["".join(chance.choices("ab\0", k=chance.randint(1, length // 2))) for _ in range(3)]
     rows = [(at, "".join(chance.choices(parts, k=chance.randint(1, 25)))) for at in range(40)]
-    assert_matches_brute_force(spark, rows, length, Batching(30 * length, home_bytes))
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "6")
+    assert_matches_brute_force(session, rows, length, Batching(30 * length, home_bytes))
 
 
 def test_an_empty_table(spark):
