@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from playloom.llm.expressions import SPACES, let, or_empty
 from playloom.llm.resources import staged
-from playloom.llm.rows import KEY, packed, row_key, unpacked
+from playloom.llm.rows import KEY, packed, row_key, unpacked, with_findings
 from playloom.runtime.scratch import materialise
 
 _PLACE = [*KEY, "first"]
@@ -74,7 +74,7 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
     Only the chunks whose digests collide are shuffled as text.
     """
     removals = staged(docs.sparkSession, lambda: _removals(docs, chunking))
-    joined = packed(docs, row_key("doc_id", "text")).join(removals, KEY, "left")
+    joined = with_findings(packed(docs, row_key("doc_id", "text")), removals, "left")
     text, removed = F.col("row.text"), F.col("removed_lines")
     return unpacked(
         joined,
@@ -97,7 +97,7 @@ def _removals(docs: DataFrame, chunking: Chunking) -> DataFrame:
     suspects = materialise(chunks.join(lone, _PLACE, "left_anti").drop("digest").distinct())
 
     wanted = suspects.groupBy(*KEY).agg(F.collect_list(F.struct("first", "lines")).alias("chunks"))
-    contents = texts.join(wanted, KEY).select(*KEY, F.inline(_contents(F.col("text"), F.col("chunks"))))
+    contents = with_findings(texts, wanted).select(*KEY, F.inline(_contents(F.col("text"), F.col("chunks"))))
     originals = contents.groupBy("content").agg(F.min(place).alias("earliest")).select("earliest.*")
 
     numbers = F.sequence("first", F.col("first") + F.col("lines") - 1)
