@@ -47,7 +47,8 @@ class Chunking:
                 cuts &= F.coalesce(rolled[at] <= F.get(rolled, at + step), F.lit(True))
             return F.when(cuts, at + 1)
 
-        inner = let(F.transform(hashes, rolling), lambda rolled: F.transform(rolled, lambda _, at: cut_after(rolled, at)))
+        rolled = F.transform(hashes, rolling)
+        inner = let(rolled, lambda bound: F.transform(bound, lambda _, at: cut_after(bound, at)))
         return F.concat(F.array(F.lit(0)), F.array_compact(inner), F.array(count))
 
     def _between(self, cuts: Column, hashes: Column) -> Column:

@@ -43,7 +43,8 @@ def test_repeats_are_found_across_blocks_and_waves(spark):
     passage, long = prose(0, 60), prose(1, 14_000)
     rows = [(10 + at, f"{prose(at + 2, at)} {passage[at:]} {prose(at + 50, 30)}") for at in range(20)]
     rows += [(1, long), (2, long[:500] + "é" + long[500:900] + long[65_400:66_000]), (3, long), (3, long)]
-    rows += [(4, "ab" * 3000), (5, "\0" * 150), (6, "😀" * 25), (7, "x" + "😀" * 25), (8, passage[:99]), (9, "ba" * 50)]
+    rows += [(4, "ab" * 3000), (5, "\0" * 150), (6, "😀" * 25), (7, "x" + "😀" * 25)]
+    rows += [(8, passage[:99]), (9, "ba" * 50)]
     rows += [(40, None), (41, ""), (None, passage), (-5, passage[30:130]), (50, prose(99, 40) * 2)]
     rows += [(60 + at, prose(100 + at // 2, 80) + str(at)) for at in range(16)]
     assert_matches_brute_force(spark, rows, 100, Batching(4096, home_bytes=4096, max_wave_blocks=2))
