@@ -1,9 +1,15 @@
-"""Near-duplicate embeddings: retrieved through Hamming tables over learned codes, then reranked by exact cosine."""
+"""Near-duplicate embeddings: retrieved through Hamming tables over learned codes, then reranked by exact cosine.
+
+The tables hold a short sketch of each vector. The vector itself travels only to the buckets in which its sketch has
+met a likely partner, so the number of tables does not multiply the bulk of the data.
+"""
+
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from playloom.functions.arrays import from_matrix, to_matrix
@@ -16,8 +22,12 @@ from playloom.runtime.scratch import materialise
 
 _VECTORS_PER_BUCKET = 128
 _MIN_KEY_BITS = 6
+# With a table for this many dimensions, the entries of one wave of tables are about twice the size of the vectors.
+_DIMENSIONS_PER_TABLE = 8
+_MIN_TABLES_PER_WAVE = 8
 _DIGEST = ["digest_1", "digest_2"]
 _BUCKET = ["dimensions", "table", "key"]
+_TILE = [*_BUCKET, "low", "high"]
 
 
 def near_duplicate_vectors(
@@ -39,7 +49,8 @@ def near_duplicate_vectors(
     different lengths never link. Repeated rows link with each other. A null id counts only where all are null.
 
     Copies are searched as one vector. A crowded bucket is compared in tiles of two blocks of about `block_size`
-    vectors, each of which returns a count and a spanning forest instead of its pairs.
+    vectors, each of which returns a count and a spanning forest instead of its pairs. The tables are searched in
+    waves, and a wave's scratch space is freed before the next one starts.
     """
     if not (0 < threshold < 1 and 0 < recall < 1):
         raise ValueError("threshold and recall must lie between 0 and 1")
@@ -54,9 +65,10 @@ def near_duplicate_vectors(
         numbered = {"node": F.monotonically_increasing_id(), "dimensions": F.size("embedding")}
         distinct = materialise(distinct.withColumns(numbered))
         quantiser = _fit(distinct, threshold, recall, sample_size, seed)
-        coded = distinct.select("node", "dimensions", "copies", "embedding", _keys(quantiser).alias("keys"))
-        tiles = _tiles(materialise(coded), block_size)
-        return _groups(distinct, materialise(_rerank(tiles, quantiser.radius, threshold)))
+        met = [staged(spark, partial(_candidates, distinct, quantiser, wave, block_size)) for wave in _waves(quantiser)]
+        originals = distinct.select("node", "copies", "embedding").hint("merge")
+        tiles = reduce(DataFrame.unionByName, met).join(originals, "node")
+        return _groups(distinct, materialise(_rerank(tiles, quantiser, threshold)))
 
     found = attach(materialise(rows.drop("embedding")), staged(spark, search), _DIGEST, "left")
     component_id = F.coalesce("component_id", "vec_id")
@@ -85,21 +97,42 @@ def _fit(distinct: DataFrame, threshold: float, recall: float, sample_size: int,
     return fit_quantiser(to_matrix(sample), threshold, recall, key_bits, seed)
 
 
-def _keys(quantiser: Quantiser) -> Column:
-    @F.arrow_udf("array<long>")
-    def keys(embeddings: pa.Array) -> pa.Array:
+def _waves(quantiser: Quantiser) -> list[range]:
+    tables, step = range(quantiser.tables), max(len(quantiser.centre) // _DIMENSIONS_PER_TABLE, _MIN_TABLES_PER_WAVE)
+    return [tables[first : first + step] for first in tables[::step]]
+
+
+def _candidates(distinct: DataFrame, quantiser: Quantiser, tables: range, block_size: int) -> DataFrame:
+    """The tiles of these tables in which each `node` meets a sketch close to its own, and its `block` there."""
+
+    def screen(tile: pa.Table) -> pa.Table:
+        sketches = np.frombuffer(b"".join(tile["sketch"].to_pylist()), np.uint8).reshape(len(tile), -1)
+        left, right, pairs = _pairs_in(tile, quantiser.sketched_keys(sketches), quantiser)
+        return tile.drop_columns("sketch").take(np.union1d(left[pairs.any(axis=1)], right[pairs.any(axis=0)]))
+
+    coded = materialise(distinct.select("node", "dimensions", _code(quantiser, tables).alias("code")))
+    entries = coded.select("node", "dimensions", "code.sketch", F.posexplode("code.keys").alias("table", "key"))
+    tiles = _tiles(entries.withColumn("table", F.col("table") + tables.start), block_size)
+    return _by_tile(tiles).applyInArrow(screen, tiles.drop("sketch").schema)
+
+
+def _code(quantiser: Quantiser, tables: range) -> Column:
+    @F.arrow_udf("struct<keys: array<long>, sketch: binary>")
+    def code(embeddings: pa.Array) -> pa.Array:
         lengths = pc.list_value_length(embeddings).to_numpy()
-        found = np.empty((len(lengths), quantiser.tables), np.int64)
+        keys, sketches = np.empty((len(lengths), len(tables)), np.int64), np.empty(len(lengths), object)
         for length in np.unique(lengths):
-            found[lengths == length] = quantiser.keys(to_matrix(embeddings.filter(lengths == length)))
-        return from_matrix(found)
+            alike = lengths == length
+            vectors = to_matrix(embeddings.filter(alike))
+            keys[alike] = quantiser.keys(vectors, tables)
+            sketches[alike] = np.fromiter(map(bytes, quantiser.sketches(vectors)), object)
+        return pa.StructArray.from_arrays([from_matrix(keys), pa.array(sketches, pa.binary())], ["keys", "sketch"])
 
-    return keys("embedding")
+    return code("embedding")
 
 
-def _tiles(coded: DataFrame, block_size: int) -> DataFrame:
-    """Each vector once per table, and in a crowded bucket once for every block that its own `block` has to meet."""
-    entries = coded.select("*", F.posexplode("keys").alias("table", "key"))
+def _tiles(entries: DataFrame, block_size: int) -> DataFrame:
+    """Each entry of a table, and in a crowded bucket once for every block that its own `block` has to meet."""
     sizes = entries.groupBy(*_BUCKET).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
     sized = attach(entries, materialise(sizes.where(F.col("blocks") > 1)), _BUCKET, "left")
     blocks = F.coalesce("blocks", F.lit(1))
@@ -109,23 +142,15 @@ def _tiles(coded: DataFrame, block_size: int) -> DataFrame:
     return met.withColumns(corners).drop("blocks", "partner")
 
 
-def _rerank(tiles: DataFrame, radius: int, threshold: float) -> DataFrame:
+def _rerank(tiles: DataFrame, quantiser: Quantiser, threshold: float) -> DataFrame:
     """For each `node` that a tile links: the number of rows it is `linked` to there, and an `other` node of its set."""
 
     def compare(tile: pa.Table) -> pa.Table:
-        table, low, high = (tile[name][0].as_py() for name in ("table", "low", "high"))
-        nodes, copies, blocks = (tile[name].to_numpy() for name in ("node", "copies", "block"))
-        keys = pc.list_flatten(tile["keys"]).to_numpy().reshape(len(nodes), -1)
-        left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-
-        links = _retrieved(keys[left], keys[right], table, radius)
-        if low == high:
-            links = np.triu(links, 1)
-        if links.any():
-            vectors = to_matrix(tile["embedding"])
-            units = unit_rows(vectors, vectors.shape[1])
-            wanted = links.any(axis=1)
-            links[wanted] &= units[left[wanted]] @ units[right].T >= threshold
+        nodes, copies, vectors = tile["node"].to_numpy(), tile["copies"].to_numpy(), to_matrix(tile["embedding"])
+        tables = range(max(tile["table"][0].as_py(), quantiser.sketched_tables))
+        left, right, links = _pairs_in(tile, quantiser.keys(vectors, tables), quantiser)
+        units = unit_rows(vectors, vectors.shape[1])
+        links &= units[left] @ units[right].T >= threshold
 
         ends, other_ends = (side[at] for side, at in zip((left, right), np.nonzero(links)))
         roots, linked = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
@@ -134,22 +159,21 @@ def _rerank(tiles: DataFrame, radius: int, threshold: float) -> DataFrame:
         np.add.at(linked, other_ends, copies[ends])
         return pa.table({"node": nodes, "other": nodes[roots], "linked": linked}).filter(linked > 0)
 
-    corner = [*_BUCKET, "low", "high"]
-    dealt = tiles.repartition(shuffle_partitions(tiles.sparkSession), *corner)
-    return dealt.groupBy(*corner).applyInArrow(compare, "node long, other long, linked long")
-
-
-def _retrieved(left: np.ndarray, right: np.ndarray, table: int, radius: int) -> np.ndarray:
-    """The pairs of codes within the radius that no earlier table brings together, so that each is counted once."""
-    narrow = np.min_scalar_type(max(left.max(initial=0), right.max(initial=0)))
-    distances = np.zeros((len(left), len(right)), np.uint16)
-    unseen = np.ones(distances.shape, bool)
-    for number, (own, theirs) in enumerate(zip(left.T.astype(narrow, "C"), right.T.astype(narrow, "C"))):
-        differing = np.bitwise_count(own[:, None] ^ theirs)
-        distances += differing
-        if number < table:
-            unseen &= differing > 0
-    return unseen & (distances <= radius)
+    return _by_tile(tiles).applyInArrow(compare, "node long, other long, linked long")
+
+
+def _by_tile(tiles: DataFrame) -> GroupedData:
+    """A tile is much work for its size, so the number of tasks is fixed rather than left to follow the bytes."""
+    return tiles.repartition(shuffle_partitions(tiles.sparkSession), *_TILE).groupBy(*_TILE)
+
+
+def _pairs_in(tile: pa.Table, keys: np.ndarray, quantiser: Quantiser) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The positions of the rows in the tile's two blocks, and which pairs of them its table retrieves."""
+    table, low, high = (tile[name][0].as_py() for name in ("table", "low", "high"))
+    blocks = tile["block"].to_numpy()
+    left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
+    pairs = quantiser.retrieved(keys[left], keys[right], table)
+    return left, right, np.triu(pairs, 1) if low == high else pairs
 
 
 def _groups(distinct: DataFrame, links: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 Several rotations are learned from different starts, and their bits form one long code. The code is cut into
 disjoint substrings, each the key of one hash table; close vectors are likely to agree in at least one of them.
+The first keys together are the vector's sketch, which tells most distant vectors apart in a few bytes.
 """
 
 import math
@@ -9,6 +10,8 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
+SKETCH_BYTES = 32
+
 _BITS_PER_ROTATION = 64
 _ITERATIONS = 15
 _TRIAL_PAIRS = 8192
@@ -18,7 +21,7 @@ _MAX_CENTRE = 0.5
 
 @dataclass(frozen=True)
 class Quantiser:
-    """Makes `tables` keys of `key_bits` each. Codes more than `radius` bits apart are not worth reranking."""
+    """Makes `tables` keys of `key_bits` each. Sketches more than `radius` bits apart are not worth reranking."""
 
     centre: np.ndarray
     projection: np.ndarray
@@ -26,11 +29,49 @@ class Quantiser:
     key_bits: int
     radius: int = 0
 
-    def keys(self, vectors: np.ndarray) -> np.ndarray:
-        """A row of keys for each row of vectors."""
+    @property
+    def sketched_tables(self) -> int:
+        """How many of the first keys fit into a sketch."""
+        return min(self.tables, 8 * SKETCH_BYTES // max(self.key_bits, 1))
+
+    def keys(self, vectors: np.ndarray, tables: range | None = None) -> np.ndarray:
+        """For each row of vectors, a row of its keys in a run of tables: by default in all."""
+        tables = range(self.tables) if tables is None else tables
+        return self._as_keys(self._bits(vectors, tables), len(tables))
+
+    def sketches(self, vectors: np.ndarray) -> np.ndarray:
+        """A row of at most SKETCH_BYTES bytes for each row of vectors."""
+        return np.packbits(self._bits(vectors, range(self.sketched_tables)), axis=1)
+
+    def sketched_keys(self, sketches: np.ndarray) -> np.ndarray:
+        """The keys that the sketches hold."""
+        bits = np.unpackbits(sketches, axis=1)[:, : self.sketched_tables * self.key_bits]
+        return self._as_keys(bits, self.sketched_tables)
+
+    def retrieved(self, left: np.ndarray, right: np.ndarray, table: int) -> np.ndarray:
+        """Which pairs of rows of keys lie within the radius and share no key before `table`, so that each counts once.
+
+        Given only the sketched keys, it may also pass a pair that an earlier table has, but it never loses one.
+        """
+        narrow = np.min_scalar_type((1 << self.key_bits) - 1)
+        distances = np.zeros((len(left), len(right)), np.uint16)
+        unseen = np.ones(distances.shape, bool)
+        for number, (own, theirs) in enumerate(zip(left.T.astype(narrow, "C"), right.T.astype(narrow, "C"))):
+            differing = np.bitwise_count(own[:, None] ^ theirs)
+            if number < self.sketched_tables:
+                distances += differing
+            if number < table:
+                unseen &= differing > 0
+                if not unseen.any():
+                    break
+        return unseen & (distances <= self.radius)
+
+    def _bits(self, vectors: np.ndarray, tables: range) -> np.ndarray:
         centred = unit_rows(vectors, len(self.centre)) - self.centre
-        bits = centred @ self.projection[:, : self.tables * self.key_bits] > 0
-        return bits.reshape(len(vectors), self.tables, self.key_bits) @ (1 << np.arange(self.key_bits))
+        return centred @ self.projection[:, tables.start * self.key_bits : tables.stop * self.key_bits] > 0
+
+    def _as_keys(self, bits: np.ndarray, count: int) -> np.ndarray:
+        return bits.reshape(len(bits), count, self.key_bits) @ (1 << np.arange(self.key_bits))
 
 
 def fit_quantiser(sample: np.ndarray, threshold: float, recall: float, key_bits: int, seed: int) -> Quantiser:
@@ -57,8 +98,8 @@ def fit_quantiser(sample: np.ndarray, threshold: float, recall: float, key_bits:
         differing = np.bitwise_count(widest.keys(pairs[0]) ^ widest.keys(pairs[1]))
         found = np.logical_or.accumulate(differing == 0, axis=1).mean(axis=0)
         if found[-1] >= recall:
-            tables = int(np.searchsorted(found, recall)) + 1
-            return replace(widest, tables=tables, radius=int(differing[:, :tables].sum(axis=1).max()))
+            fewest = replace(widest, tables=int(np.searchsorted(found, recall)) + 1)
+            return replace(fewest, radius=int(differing[:, : fewest.sketched_tables].sum(axis=1).max()))
         key_bits -= 1
 
 

@@ -53,6 +53,24 @@ def test_the_tables_recall_unseen_pairs_at_the_threshold(dimensions, offset):
     assert ((differing == 0).any(axis=1) & (differing.sum(axis=1) <= quantiser.radius)).mean() >= 0.97
 
 
+def test_sketches_lose_no_pair_and_whole_codes_count_each_once():
+    draw = np.random.default_rng(3)
+    units = unit_rows(draw.standard_normal((200, 64)), 64)
+    quantiser = fit_quantiser(units, threshold=0.9, recall=0.99, key_bits=16, seed=0)
+    assert quantiser.tables > 2 * quantiser.sketched_tables
+    sides = units, turned(units, 0.9, draw)
+    keys = [quantiser.keys(side) for side in sides]
+    sketched = [quantiser.sketched_keys(quantiser.sketches(side)) for side in sides]
+
+    times_found = np.zeros((200, 200), int)
+    for table in range(quantiser.tables):
+        retrieved = quantiser.retrieved(*keys, table)
+        assert quantiser.retrieved(*sketched, table)[retrieved].all()
+        left, right = (quantiser.keys(side, range(table, table + 1)) for side in sides)
+        times_found += retrieved & (left == right.T)
+    assert times_found.max() == 1 and times_found.sum() == times_found.trace() >= 194
+
+
 def test_learning_lowers_the_quantisation_error_and_keeps_the_bits_balanced():
     points = np.random.default_rng(2).standard_normal((1000, 64)) * np.geomspace(3, 0.1, 64)
     before, after = (points @ learn_rotation(points, np.random.default_rng(0), steps) for steps in (0, 15))
