@@ -19,8 +19,9 @@ class Chunking:
     """Where texts are cut: after each line at which a rolling hash of the line hashes has a local minimum.
 
     The hash covers `window` lines and must be the lowest within `reach` lines, so chunks hold 2 * reach + 1 lines
-    on average, and an inserted line moves only the cuts next to it. A chunk can be removed only if `min_lines` of
-    its lines are not blank, which spares the short lines that recur by chance.
+    on average, and an inserted line moves only the cuts next to it. A stretch of over twice that length, as where
+    one line repeats and the hash stays level, is cut evenly from its start. Blank lines do not count and go with the
+    line before them. A chunk needs `min_lines` lines to be removed, which spares the short lines that recur by chance.
     """
 
     window: int = 2
@@ -30,7 +31,11 @@ class Chunking:
     def chunks(self, text: Column | str) -> Column:
         """The removable chunks as structs of `first` line (from 1), number of `lines` and `digest`."""
         hashes = F.transform(_lines(text), lambda line: F.when(line.rlike(f"[^{SPACES}]"), F.xxhash64(line)))
-        return let(hashes, lambda bound: let(self._cuts(bound), lambda cuts: self._between(cuts, bound)))
+
+        def of_filled(filled: Column) -> Column:
+            return let(let(self._cuts(filled["hashes"]), self._refined), lambda cuts: self._between(cuts, filled))
+
+        return let(let(hashes, _without_blanks), of_filled)
 
     def _cuts(self, hashes: Column) -> Column:
         """The number of lines before each cut, the start and the end of the text included."""
@@ -51,15 +56,24 @@ class Chunking:
         inner = let(rolled, lambda bound: F.transform(bound, lambda _, at: cut_after(bound, at)))
         return F.concat(F.array(F.lit(0)), F.array_compact(inner), F.array(count))
 
-    def _between(self, cuts: Column, hashes: Column) -> Column:
+    def _refined(self, cuts: Column) -> Column:
+        """The cuts, and more of them in overlong stretches. What is left over there joins the last part."""
+        step = max(self.reach + 1, self.min_lines)
+        longest = max(4 * self.reach + 2, step)
+
+        def parts(start: Column, at: Column) -> Column:
+            stop = F.get(cuts, at + 1)
+            return F.when(stop - start > longest, F.sequence(start, stop - step, F.lit(step))).otherwise(F.array(start))
+
+        return F.flatten(F.transform(cuts, parts))
+
+    def _between(self, cuts: Column, filled: Column) -> Column:
         def chunk(start: Column, at: Column) -> Column:
-            place = [(start + 1).alias("first"), (cuts[at + 1] - start).alias("lines")]
-            return let(
-                F.array_compact(F.slice(hashes, *place)),
-                lambda filled: F.when(
-                    F.size(filled) >= self.min_lines, F.struct(*place, F.xxhash64(filled).alias("digest"))
-                ),
-            )
+            stop = cuts[at + 1]
+            before = F.when(start > 0, filled["offsets"][start]).otherwise(0)
+            place = [(before + 1).alias("first"), (filled["offsets"][stop] - before).alias("lines")]
+            digest = F.xxhash64(F.slice(filled["hashes"], start + 1, stop - start))
+            return F.when(stop - start >= self.min_lines, F.struct(*place, digest.alias("digest")))
 
         return F.array_compact(F.transform(F.slice(cuts, 1, F.size(cuts) - 1), chunk))
 
@@ -68,8 +82,9 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
     """Cut from `text` every chunk whose bytes also form an earlier chunk, in this document or one with a smaller id.
 
     Returns every row, with `n_lines` before the cut and the numbers of the `removed_lines`, from 1. Lines end at
-    line feeds. A null text stays null and, like an empty one, has no lines; a text that loses all its lines becomes
-    empty. Rows that agree in id and text are one document, not copies of each other. Null ids come last.
+    line feeds, and empty ones around a chunk are not compared. A null text stays null and, like an empty one, has no
+    lines; a text that loses all its lines becomes empty. Rows that agree in id and text are one document, not copies
+    of each other. Null ids come last.
 
     Chunks meet only in aggregations that combine on the map side, so one that is in every document is no burden.
     Only the chunks whose digests collide are shuffled as text.
@@ -108,7 +123,7 @@ def _removals(docs: DataFrame, chunking: Chunking) -> DataFrame:
 
 def _contents(text: Column, chunks: Column) -> Column:
     def content(lines: Column, chunk: Column) -> Column:
-        joined = F.array_join(F.slice(lines, chunk["first"], chunk["lines"]), "\n")
+        joined = F.btrim(F.array_join(F.slice(lines, chunk["first"], chunk["lines"]), "\n"), F.lit("\n"))
         return F.struct(chunk["first"].alias("first"), joined.cast("binary").alias("content"))
 
     return let(_lines(text), lambda lines: F.transform(chunks, lambda chunk: content(lines, chunk)))
@@ -122,6 +137,12 @@ def _without_lines(text: Column, numbers: Column) -> Column:
     return let(_lines(text), remaining)
 
 
+def _without_blanks(hashes: Column) -> Column:
+    """The `hashes` that are not null, and their `offsets`: the number of lines before each, and then of all lines."""
+    offsets = F.array_compact(F.transform(hashes, lambda value, at: F.when(value.isNotNull(), at)))
+    return F.struct(F.array_compact(hashes).alias("hashes"), F.array_append(offsets, F.size(hashes)).alias("offsets"))
+
+
 def _lines(text: Column | str) -> Column:
     return F.split(or_empty(text), "\n")
 

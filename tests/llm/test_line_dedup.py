@@ -18,12 +18,18 @@ def lines_of(seed: int, count: int) -> list[str]:
 
 
 def chunks_by_hand(lines: list[str]) -> list[range]:
-    hashes = [xxhash.xxh64_intdigest(line, 42) if line.encode().strip() else 0 for line in lines]
+    filled = [at for at, line in enumerate(lines) if line.encode().strip()]
+    if len(filled) < 2:
+        return []
+    hashes = [xxhash.xxh64_intdigest(lines[at], 42) for at in filled]
     unsigned = [own ^ (before << 1 | before >> 63) % 2**64 for own, before in zip(hashes, [0, *hashes])]
     rolling = [value - (value >> 63 << 64) for value in unsigned]
-    cuts = [0, *(at + 1 for at in range(1, len(lines) - 2) if rolling[at - 1] > rolling[at] <= rolling[at + 1])]
-    chunks = map(range, cuts, [*cuts[1:], len(lines)])
-    return [chunk for chunk in chunks if sum(hashes[at] != 0 for at in chunk) >= 2]
+    minima = [0, *(at + 1 for at in range(1, len(filled) - 2) if rolling[at - 1] > rolling[at] <= rolling[at + 1])]
+    cuts = []
+    for start, stop in zip(minima, [*minima[1:], len(filled)]):
+        cuts += range(start, stop - 1, 2) if stop - start > 6 else [start]
+    firsts = [0, *(filled[cut] for cut in cuts[1:])]
+    return list(map(range, firsts, [*firsts[1:], len(lines)]))
 
 
 def removed_by_hand(rows: list[tuple]) -> dict[tuple, list[int]]:
@@ -31,7 +37,7 @@ def removed_by_hand(rows: list[tuple]) -> dict[tuple, list[int]]:
     for doc_id, text in by_id(set(rows)):
         lines, removed[doc_id, text] = (text or "").split("\n"), []
         for chunk in chunks_by_hand(lines):
-            content = tuple(lines[at] for at in chunk)
+            content = "\n".join(lines[at] for at in chunk).strip("\n")
             removed[doc_id, text] += [at + 1 for at in chunk if content in seen]
             seen.add(content)
     return removed
@@ -65,6 +71,21 @@ def test_later_copies_of_a_chunk_go_and_all_else_stays(spark):
     assert all(28 <= lost[shifted] <= 40 for shifted in (*range(1, 10), 22, None))
 
 
+def test_paragraphs_between_blank_lines_go_as_lines_do(spark):
+    spaced = "\n\n".join(lines_of(1, 30))
+    docs = documents(spark, [(1, spaced), (2, spaced), (3, f"\n{spaced}\n\n")])
+    assert {row.doc_id: row.text for row in remove_repeated_chunks(docs).collect()} == {1: spaced, 2: "", 3: ""}
+
+
+def test_a_long_run_of_one_line_shrinks_and_its_copy_goes_whole(spark):
+    before, after = lines_of(1, 5), lines_of(2, 5)
+    text = "\n".join([*before, *["again"] * 501, *after])
+    first, copy = remove_repeated_chunks(documents(spark, [(1, text), (2, text)])).orderBy("doc_id").collect()
+    kept = first.text.split("\n")
+    assert kept[:5] == before and kept[-5:] == after and 2 <= kept.count("again") <= 7
+    assert copy.text == ""
+
+
 def test_a_longer_reach_gives_longer_chunks(spark):
     docs = documents(spark, [(1, "\n".join(lines_of(1, 2000)))])
     (chunks,) = docs.select(Chunking(window=3, reach=4).chunks("text")).first()
