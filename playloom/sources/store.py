@@ -6,7 +6,7 @@ is ever overwritten or removed, so readers keep a whole table while it is being
 
 import json
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 
@@ -44,14 +44,14 @@ class AppendTable:
 
     def parts(self) -> dict[str, str]:
         """The folder of every committed part by its name, in order."""
-        return dict(sorted((folder.rpartition("/")[2].partition(".")[0], folder) for folder in self._committed("*")))
+        return dict(sorted((_name_of(folder), folder) for folder in self._committed("*")))
 
     def has(self, batch: int | str) -> bool:
         return bool(self._committed(batch))
 
     def last_batch(self) -> int | None:
         """The highest number of a committed batch."""
-        return max((int(name.partition("-")[0]) for name in self.parts()), default=None)
+        return next((int(_batches_of(folder)[1]) for folder in self._newest_first()), None)
 
     def add(
         self, batch: int | str, rows: Rows, partition_by: Sequence[str] = (), source: str | None = None
@@ -110,14 +110,18 @@ class AppendTable:
 
     def _live_parts(self, as_of: int | None = None) -> dict[str, str]:
         """The parts up to a batch that no compacted part stands for, by the name of their first batch."""
-        live: dict[str, str] = {}
-        for name, folder in self.parts().items():
-            last, first = name.split("-")[:2] if name.endswith(_COMPACTED) else (name, name)
-            if as_of is None or last <= _part_name(as_of):
-                while live and next(reversed(live)) >= first:
-                    live.popitem()
-                live[first] = folder
-        return live
+        return {_batches_of(folder)[0]: folder for folder in reversed(list(self._newest_first(as_of)))}
+
+    def _newest_first(self, as_of: int | None = None) -> Iterator[str]:
+        """The folders of the live parts. The table is listed once, and no part that has been merged is looked into."""
+        listed = sorted((_name_of(folder), folder) for folder in files.glob(self.spark, f"{self.folder}/*.*"))
+        covered_from = None
+        for _, folder in reversed(listed):
+            first, last = _batches_of(folder)
+            wanted = (as_of is None or last <= _part_name(as_of)) and (covered_from is None or first < covered_from)
+            if wanted and files.exists(self.spark, f"{folder}/{_MARKER}"):
+                covered_from = first
+                yield folder
 
     def _read(self, folders: list[str], schema: StructType | None = None) -> DataFrame:
         schema = schema or self._schema
@@ -325,9 +329,20 @@ def _part_name(batch: int | str) -> str:
     return f"{batch:010d}" if isinstance(batch, int) else batch
 
 
+def _name_of(folder: str) -> str:
+    return folder.rpartition("/")[2].partition(".")[0]
+
+
+def _batches_of(folder: str) -> tuple[str, str]:
+    """The names of the first and the last batch that a part stands for."""
+    name = _name_of(folder)
+    last, first = name.split("-")[:2] if name.endswith(_COMPACTED) else (name, name)
+    return first, last
+
+
 def _is_bulk(folder: str) -> bool:
     """Whether a part is a table's starting state or stands for many batches."""
-    name = folder.rpartition("/")[2].partition(".")[0]
+    name = _name_of(folder)
     return name == _part_name(0) or name.endswith(_COMPACTED)
 
 

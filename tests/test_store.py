@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from playloom.runtime import files
 from playloom.runtime.files import OwnedFolder
 from playloom.runtime.parallel import run_together
 from playloom.runtime.scratch import checkpoint_folder, materialise, scratch_folder, scratch_scope
@@ -69,6 +70,18 @@ def test_upserts_replace_rows_through_compactions(spark, store):
     assert dict(table.lookup(frame(spark, [(2,), (3,), (9,)], "key int")).collect()) == {2: None, 3: 30}
 
 
+def test_reading_looks_into_no_part_that_is_out_of_use(spark, store, monkeypatch):
+    table = SortedTable(spark, store.path("events"), "id", compact_after=2)
+    for batch in range(1, 6):
+        table.add(batch, spark.range(1))
+        store.publish("numbers", spark.range(batch))
+
+    asked, exists = [], files.exists
+    monkeypatch.setattr(files, "exists", lambda session, path: asked.append(path) or exists(session, path))
+    assert store.read("numbers").count() == 5 and len(asked) == 1
+    assert table.read().count() == 5 and len(asked) <= 3 < len(table.parts())
+
+
 def test_a_batch_shuffles_no_more_when_the_history_is_ten_times_larger(no_broadcast, store):
     no_broadcast.conf.set("spark.sql.shuffle.partitions", "32")
     wanted, costs = no_broadcast.range(5, 15).toDF("key"), []
