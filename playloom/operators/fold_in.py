@@ -79,9 +79,12 @@ class VectorSolver:
         lookups = [Lookup(fixed.rows, ["run_id", fixed.key])]
         if known is not None:
             lookups.insert(0, Lookup(known.rows.select("run_id", self._key), ["run_id", self._key], "left_anti"))
+        pairs = self._pairs
         if self._has_heavy:
             lookups.append(Lookup(self._heavy, self._key, "left"))
-        return attach_all(self._pairs.select(each_run(fixed.counts), "user_id", "game", "rating"), *lookups)
+            # Spark infers this filter for the heavy keys alone. With it on the light ones too, both share a shuffle.
+            pairs = pairs.where(F.col(self._key).isNotNull())
+        return attach_all(pairs.select(each_run(fixed.counts), "user_id", "game", "rating"), *lookups)
 
     def _whole_keys(self, terms: DataFrame) -> GroupedData:
         light = terms.where(F.col("pieces").isNull()) if self._has_heavy else terms

@@ -1,6 +1,7 @@
 """Each user's hours in each game, over the log and the live feed together."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ class PlayedHours:
     def __init__(self, log: DataFrame, store: Store):
         self._store = store
         self._in_log = store.keyed("log_hours", PAIR, bucket_by=["user_id"])
-        self.at_start = self._in_log.add(0, hours_played(log))
+        self.at_start = self._in_log.add(0, partial(hours_played, log))
         self._in_feed = store.keyed("feed_hours", PAIR, self.at_start.schema, bucket_by=["user_id"])
 
     def follow(self, feed: DataFrame, trigger: Trigger, then: Callable[[int, DataFrame], object]) -> LiveTable:

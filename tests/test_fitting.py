@@ -10,8 +10,9 @@ from playloom.operators.fold_in import VectorSolver
 from playloom.plans.training import publish_ratings
 from playloom.queries.serving import fold_in_new_users
 from playloom.queries.shared_sql import PAIRS
+from playloom.runtime.scratch import materialise
 from tests.compare import sql_rows
-from tests.frames import frame, log_of, pairs_of, vectors_of
+from tests.frames import frame, log_of, pairs_of, shuffled_rows, vectors_of
 
 
 def loss(vector: np.ndarray, fixed: np.ndarray, ratings: np.ndarray, reg_param: float, implicit: bool = True) -> float:
@@ -60,6 +61,15 @@ def test_a_game_that_everybody_plays_is_solved_in_pieces(spark, implicit):
         assert [row.loss, loss(np.array(row.features), *problem)] == pytest.approx([least_loss(*problem)] * 2)
 
 
+def test_heavy_and_light_games_share_the_shuffle_of_their_pairs(no_broadcast):
+    games = {user: ["Hit", *(f"{user % 10} {game}" for game in range(19))] for user in range(100)}
+    pairs = materialise(pairs_of(no_broadcast, [(user, game, 1.0) for user in games for game in games[user]]))
+    users = vectors_of(no_broadcast, [("a", user, [1.0]) for user in games], "user_id")
+    sums = VectorSolver(pairs, "game", piece_size=50).sums(users)
+    # Each of the 2000 pairs goes once to its user's vector, and once to its game.
+    assert shuffled_rows(sums) < 2.5 * 2000 and sum(row.pairs for row in sums.collect()) == 2000
+
+
 def test_a_fit_ends_with_the_best_user_vectors_for_its_games(spark, store):
     draw = np.random.default_rng(1)
     # Two groups of users who each play most of their own half of the games.
