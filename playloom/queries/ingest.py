@@ -6,7 +6,7 @@ from playloom.functions.log import LOG_COLUMNS
 from playloom.operators import cleaning, csv_lines
 from playloom.plans import ingest, inspection
 from playloom.queries.shared_sql import CLEAN, CLEAN_VALUE, PARSED_LINES, RECORDS
-from playloom.runtime.scratch import scratch_folder
+from playloom.runtime.scratch import materialise, scratch_folder
 from playloom.sources.csv_files import write_lines
 from playloom.sources.store import Store
 from playloom.sources.tables import read_feed, read_log, read_table
@@ -122,6 +122,7 @@ def sql_on_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, totals and new users per game and action, asked in SQL by a later session that knows only the folder.
 
     The clean log and its users are published first, and then the clean log alone is replaced with the feed added.
+    The new users are found among the distinct ones and stored. While they are few, the clean log is not shuffled again.
     """
     log, store = read_log(spark, data_dir), Store.scratch(spark)
     store.publish("users", ingest.publish_clean_log(log, store).select("user_id").distinct())
@@ -130,10 +131,12 @@ def sql_on_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
     later = spark.newSession()
     register_views(later, store.folder)
+    newcomers = later.sql("SELECT * FROM (SELECT DISTINCT user_id FROM clean_log) LEFT ANTI JOIN users USING (user_id)")
+    materialise(newcomers).createOrReplaceTempView("newcomers")
     return later.sql(
         """SELECT game, action, count(*) AS clean_rows, sum(value) AS total_value,
-            count_if(users.user_id IS NULL) AS new_users
-        FROM clean_log LEFT JOIN users ON clean_log.user_id = users.user_id GROUP BY game, action"""
+            count(newcomers.user_id) AS new_users
+        FROM clean_log LEFT JOIN newcomers ON clean_log.user_id = newcomers.user_id GROUP BY game, action"""
     )
 
 
