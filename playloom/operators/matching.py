@@ -105,11 +105,14 @@ def _search_tiles(
     # Queries and barred pairs share a table. Its gaps hold a placeholder or an empty array, because a long run
     # of nulls takes Spark quadratic time to convert to Arrow.
     placeholder = F.lit(0).cast(candidates.key_type).alias("candidate")
-    left = queries.rows.select(query, placeholder, "features", grid.tiles_of_query())
+    left = queries.rows.select(F.col("run_id").alias("run"), query, placeholder, "features", grid.tiles_of_query())
     if barred is not None:
-        known = attach(barred, candidates.rows.select("run_id", candidates.key), candidates.key)
-        known = attach(known, queries.rows.select("run_id", queries.key), ["run_id", queries.key], "left_semi")
-        left = left.union(known.select(query, candidate, F.array(), grid.tile_of_pair()))
+        if grid.is_shared:
+            known = attach(barred, candidates.rows.select(candidates.key), candidates.key, "left_semi")
+        else:
+            known = attach(barred, candidates.rows.select("run_id", candidates.key), candidates.key)
+            known = attach(known, queries.rows.select("run_id", queries.key), ["run_id", queries.key], "left_semi")
+        left = left.union(known.select(F.lit(""), query, candidate, F.array(), grid.tile_of_pair()))
     right = candidates.rows.select("run_id", candidate, F.col("features").alias("vector"), grid.tiles_of_candidate())
 
     schema = f"run_id string, query {queries.key_type}, length double, matches {matches_type(candidates.key_type)}"
@@ -119,7 +122,10 @@ def _search_tiles(
 
 
 class _Grid:
-    """Numbers the tiles of all runs. Within a run, query blocks are rows and candidate blocks are columns."""
+    """Numbers the tiles of all runs. Within a run, query blocks are rows and candidate blocks are columns.
+
+    Runs whose candidates fit one block together share their tiles, so a barred pair is sent once for all of them.
+    """
 
     _MOST_TASKS = 100_000
 
@@ -129,15 +135,22 @@ class _Grid:
         per_core = copies / queries.rows.sparkSession.sparkContext.defaultParallelism
         query_block = min(block_size, max(_SMALLEST_BLOCK, per_core))
         least_tiles = barred_pairs / (_BARRED_PER_VECTOR * block_size)
+        self.is_shared = barred_pairs > 0 and sum(candidates.counts.values()) <= block_size
+        counts = dict.fromkeys(queries.counts, copies) if self.is_shared else queries.counts
         rows = {
             run_id: min(count, ceil(max(count / query_block, least_tiles / columns[run_id])))
-            for run_id, count in queries.counts.items()
+            for run_id, count in counts.items()
         }
-        starts = list(accumulate((rows[run_id] * columns[run_id] for run_id in rows), initial=0))
-
-        self.tasks = max(1, min(starts[-1], self._MOST_TASKS))
+        tiles = [rows[run_id] * columns[run_id] for run_id in rows]
+        if self.is_shared:
+            tiles = [max(tiles, default=1)]
+            self._start, self._rows, self._columns = F.lit(0), F.lit(tiles[0]), F.lit(1)
+        else:
+            starts = accumulate(tiles, initial=0)
+            self._start, self._rows, self._columns = of_run(dict(zip(rows, starts))), of_run(rows), of_run(columns)
+
+        self.tasks = max(1, min(sum(tiles), self._MOST_TASKS))
         self.has_one_column = max(columns.values(), default=1) == 1
-        self._start, self._rows, self._columns = of_run(dict(zip(rows, starts))), of_run(rows), of_run(columns)
         self._row = F.pmod(F.xxhash64(queries.key), self._rows)
         self._column = F.pmod(F.xxhash64(candidates.key), self._columns)
 
@@ -159,11 +172,20 @@ def _search_tile(left: pa.Table, candidates: pa.Table, search: Search) -> pa.Tab
     """`left` holds the tile's queries and its barred pairs; only the former have features."""
     is_query = pc.list_value_length(left["features"]).cast(pa.bool_())
     queries, pairs = left.filter(is_query).sort_by("query"), left.filter(pc.invert(is_query))
-    if not queries.num_rows or not candidates.num_rows:
-        return pa.table({})
+    found = []
+    for run_id in candidates["run_id"].unique():
+        asking = queries.filter(pc.equal(queries["run"], run_id))
+        if asking.num_rows:
+            found.append(_search_run(asking, candidates.filter(pc.equal(candidates["run_id"], run_id)), pairs, search))
+    return pa.concat_tables(found) if found else pa.table({})
+
+
+def _search_run(queries: pa.Table, candidates: pa.Table, pairs: pa.Table, search: Search) -> pa.Table:
+    """The matches of one run in a tile. Barred `pairs` may name queries and candidates that the run lacks."""
     candidates = candidates.sort_by("candidate")
     names = candidates["candidate"].combine_chunks()
-    barred = np.column_stack([pc.index_in(pairs["query"], queries["query"]), pc.index_in(pairs["candidate"], names)])
+    positions = [pc.index_in(pairs["query"], queries["query"]), pc.index_in(pairs["candidate"], names)]
+    barred = np.column_stack(pa.table(positions, ["query", "candidate"]).drop_null().columns)
     vectors = to_matrix(queries["features"])
     return pa.table(
         {

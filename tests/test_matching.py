@@ -15,7 +15,7 @@ from playloom.operators.tile_search import Search, best_matches
 from playloom.queries import serving
 from playloom.sources.tables import SCHEMAS, read_table
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.frames import frame, vectors_of
+from tests.frames import frame, shuffled_rows, vectors_of
 
 NOTHING_BARRED = np.empty((0, 2), dtype=int)
 
@@ -117,6 +117,16 @@ def test_the_result_does_not_depend_on_the_block_size(spark, block_size):
     assert_same_rows(found, [expected(*row) for row in users])
 
 
+def test_an_owned_game_is_shuffled_once_for_all_runs(spark):
+    runs = {"a": range(20), "b": range(5, 25), "c": range(20)}
+    users = vectors_of(spark, [(run, user, [1.0]) for run in runs for user in runs[run]], "user_id")
+    games = vectors_of(spark, [(run, f"{game:02d}", [float(game)]) for run in runs for game in runs[run]], "game")
+    owned = [(user, f"{game:02d}") for user in range(30) for game in range(30) if game != user]
+    found = top_matches(users, games, Search(2), frame(spark, owned, "user_id bigint, game string"))
+    assert shuffled_rows(found) <= len(owned) + 2 * 60
+    assert_same_rows(found, [(run, user, [(f"{user:02d}", float(user))]) for run in runs for user in runs[run]])
+
+
 def test_a_search_that_the_longest_vectors_settle_needs_no_other(spark):
     users = vectors_of(spark, [("a", 1, [1.0]), ("a", 2, [0.0])], "user_id")
     games = vectors_of(spark, [("a", f"{game:02d}", [float(game)]) for game in range(30)], "game")
