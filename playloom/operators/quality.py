@@ -21,6 +21,7 @@ from playloom.functions.log import (
 from playloom.functions.stats import total
 from playloom.functions.titles import folded_title
 from playloom.operators.cleaning import clean_log
+from playloom.operators.grouping import aggregate
 from playloom.operators.joins import attach
 from playloom.operators.ordering import top_rows
 from playloom.runtime.scratch import materialise
@@ -43,7 +44,7 @@ def null_counts(rows: DataFrame) -> DataFrame:
 
 def notable_rows(log: DataFrame) -> DataFrame:
     """The distinct rows that are repeated, unusable or have a bad value, with their `row_count`."""
-    counted = log.groupBy(*LOG_COLUMNS).agg(F.count("*").alias("row_count"))
+    counted = aggregate(log, LOG_COLUMNS, F.count("*").alias("row_count"))
     return counted.where((F.col("row_count") > 1) | ~is_usable() | is_bad_purchase() | is_bad_play())
 
 
@@ -69,13 +70,13 @@ def key_checks(pairs: DataFrame) -> list[DataFrame]:
 
 def duplicates(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The values of `keys` that occur more than once, with their `row_count`. Null is a value like any other."""
-    return rows.groupBy(*keys).agg(F.count("*").alias("row_count")).where(F.col("row_count") > 1)
+    return aggregate(rows, keys, F.count("*").alias("row_count")).where(F.col("row_count") > 1)
 
 
 def rows_per_pair(log: DataFrame) -> DataFrame:
     """Each user and game, null or not, with its `row_count` and how many of the rows are a `purchase` or a `play`."""
     by_action = (F.count_if(F.col("action") == action).alias(action) for action in (PURCHASE, PLAY))
-    return log.groupBy(*PAIR).agg(F.count("*").alias("row_count"), *by_action)
+    return aggregate(log, PAIR, F.count("*").alias("row_count"), *by_action)
 
 
 def duplicate_actions(pairs: DataFrame, notable: DataFrame) -> DataFrame:
@@ -116,7 +117,7 @@ def invalid_totals(clean: DataFrame) -> DataFrame:
 
 def most_duplicated_user(log: DataFrame) -> int | None:
     """The user who loses most rows when repeats are merged, the lowest id of several. None without usable rows."""
-    merged = log.where(is_usable()).groupBy(*TRIPLE).agg((F.count("*") - 1).alias("repeats"))
+    merged = aggregate(log.where(is_usable()), TRIPLE, (F.count("*") - 1).alias("repeats"))
     worst = merged.groupBy("user_id").agg(F.sum("repeats").alias("repeats")).orderBy(F.desc("repeats"), "user_id")
     return next((row.user_id for row in worst.take(1)), None)
 

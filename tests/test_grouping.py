@@ -1,10 +1,12 @@
 """A large log is grouped in tasks of bounded size, with the results of a plain grouping."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
-from playloom.functions.log import LOG_COLUMNS
-from playloom.operators import cleaning, grouping
+from playloom.functions.log import LOG_COLUMNS, TRIPLE
+from playloom.operators import cleaning, grouping, quality
 from tests.compare import assert_same_rows
 from tests.frames import log_of, shuffled_rows
 
@@ -13,6 +15,9 @@ GROUPINGS = {
     "clean_log": cleaning.clean_log,
     "owned_games": cleaning.owned_games,
     "matrix_cells": cleaning.matrix_cells,
+    "duplicates": partial(quality.duplicates, keys=TRIPLE),
+    "rows_per_pair": quality.rows_per_pair,
+    "notable_rows": quality.notable_rows,
 }
 
 
