@@ -12,9 +12,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playloom.functions.log import PAIR, TRIPLE, has_keys, play_hours
+from playloom.functions.log import PAIR, TRIPLE, has_keys, is_usable, play_hours
 from playloom.operators import changes
 from playloom.operators.cleaning import clean_log, matrix_cells, plays, unusable_rows
+from playloom.operators.grouping import partitions_for
 from playloom.operators.ratings import frequency_index, play_pairs
 from playloom.operators.reshape import both_sides
 from playloom.runtime import files
@@ -30,8 +31,14 @@ def merge_into_clean_log(log: DataFrame, feed: DataFrame, store: Store) -> DataF
     Records with a null key or unknown action go to `feed_quarantine`.
     """
     table, quarantine = store.keyed("merged_log", TRIPLE), store.appended("feed_quarantine")
-    starts = [partial(take_in, feed, store, "merged_log_ledger"), partial(table.add, 0, _as_batch_zero(clean_log(log)))]
-    records, _ = run_together(store.spark, starts)
+
+    def start() -> None:
+        if not table.has(0):
+            # A bucket for each task of the cleaning, so that the later joins sort no more at a time than it held.
+            buckets = partitions_for(store.spark, log.where(is_usable()).count())
+            table.with_buckets(buckets).add(0, _as_batch_zero(clean_log(log)))
+
+    records, _ = run_together(store.spark, [partial(take_in, feed, store, "merged_log_ledger"), start])
 
     def merge() -> None:
         pending = _after(records, table.last_batch())
@@ -52,7 +59,8 @@ def refresh_game_metrics(log: DataFrame, feed: DataFrame, store: Store) -> DataF
     A late record shows in the history from the latest batch on; earlier entries stay as they were published.
     """
     cells, metrics = store.keyed("current_matrix", PAIR), store.keyed("current_game_metrics", ["game"])
-    start = metrics.add(0, _as_batch_zero(changes.additive_metrics(cells.add(0, _as_batch_zero(matrix_cells(log))))))
+    first_cells = cells.add(0, lambda: _as_batch_zero(matrix_cells(log)))
+    start = metrics.add(0, _as_batch_zero(changes.additive_metrics(first_cells)))
     history = store.keyed("game_metrics_history", ["batch_no", "game"], start.schema)
 
     done = min(table.last_batch() or 0 for table in (cells, metrics, history))
@@ -72,9 +80,8 @@ def extend_mappings(log: DataFrame, feed: DataFrame, store: Store) -> DataFrame:
     the batch_no that added the entry.
     """
     tables = {key: store.keyed(f"{key}_indices", [key]) for key in PAIR}
-    pairs = play_pairs(log)
-    if not any(table.has(0) for table in tables.values()):
-        pairs = materialise(pairs.select(*PAIR))
+    started = all(table.has(0) for table in tables.values())
+    pairs = None if started else materialise(play_pairs(log).select(*PAIR))
     played = take_in(plays(feed).where(has_keys() & (play_hours() > 0)), store, "indices_ledger")
 
     def extend(key: str) -> DataFrame:

@@ -7,6 +7,7 @@ is ever overwritten or removed, so readers keep a whole table while it is being
 import json
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from copy import copy
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 
@@ -201,6 +202,13 @@ class KeyedTable(CompactedTable):
     ):
         super().__init__(spark, folder, schema, compact_after)
         self.keys, self._bucket_by = list(keys), list(bucket_by or keys)
+        self._layout: Buckets | None = None
+
+    def with_buckets(self, count: int) -> "KeyedTable":
+        """The same table, writing so many buckets. Rows that lie in such partitions already are not shuffled again."""
+        table = copy(self)
+        table._layout = Buckets(self._bucket_by, count)
+        return table
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The current rows, or those after batch `as_of`. The oldest and largest part is only filtered."""
@@ -236,7 +244,7 @@ class KeyedTable(CompactedTable):
     def _write(self, batch: int | str, rows: DataFrame, folder: str, partition_by: Sequence[str]) -> dict:
         if not _is_bulk(folder):
             return super()._write(batch, rows, folder, partition_by) | {"keys": self.keys}
-        buckets = Buckets.sized_for(self.spark, self._bucket_by)
+        buckets = self._layout or Buckets.sized_for(self.spark, self._bucket_by)
         buckets.write(rows, folder)
         return {"keys": self.keys, "buckets": buckets}
 
