@@ -21,14 +21,14 @@ DUPLICATE_CHECKS = ("duplicate_rows", "duplicate_user_games", "duplicate_user_ga
 def publish_quality_report(log: DataFrame, store: Store) -> DataFrame:
     """Publish `quality_report`, one result per check, and beside it the duplicates and bad values that it counts.
 
-    The log is read twice, side by side: grouped by all columns, and by user and game. Every check rolls up from those.
+    The log is grouped twice, side by side: by all columns, and by user and game. Every check rolls up from those.
     """
     require_schema(log, "interactions")
     if all(map(store.is_current, ("quality_report", "bad_value_rows", *DUPLICATE_CHECKS))):
         return store.read("quality_report")
     with scratch_scope():
-        groupings = (quality.notable_rows(log), quality.rows_per_pair(log))
-        notable, pairs = run_together(store.spark, (partial(materialise, grouped) for grouped in groupings))
+        groupings = [lambda: materialise(quality.notable_rows(log)), lambda: materialise(quality.rows_per_pair(log))]
+        notable, pairs = run_together(store.spark, groupings)
         tables = {
             "duplicate_rows": notable.where(F.col("row_count") > 1),
             "duplicate_user_games": pairs.where(F.col("row_count") > 1),
@@ -48,7 +48,7 @@ def publish_game_metrics(cells: DataFrame, store: Store) -> DataFrame:
 
 def publish_metrics(log: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
     """Publish `user_game_matrix` and, from it, `game_metrics` and `user_metrics`, which are returned."""
-    cells = store.publish("user_game_matrix", matrix_cells(log))
+    cells = store.publish("user_game_matrix", partial(matrix_cells, log))
     stored = store.publish_all(
         {"game_metrics": _best_sellers_first(cells), "user_metrics": engagement.user_metrics(cells)}
     )
@@ -58,7 +58,7 @@ def publish_metrics(log: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]
 def publish_engagement_report(log: DataFrame, store: Store) -> DataFrame:
     """Publish the metrics, user bins, correlations, scatter grids and top lists, and return the headline figures.
 
-    The log is read twice: its usable rows for the matrix, and the others for the users and games that only they name.
+    The log's usable rows are read for the matrix, and the others for the users and games that only they name.
     """
     scans = [partial(publish_metrics, log, store), partial(materialise, unusable_rows(log).select(*PAIR))]
     (games, users), left_out = run_together(store.spark, scans)
