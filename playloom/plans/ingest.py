@@ -1,5 +1,6 @@
 """From CSV exports to the typed log, and from the raw log to the clean one."""
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,7 +45,7 @@ def load_csv(input_folder: str, store: Store, usable_only: bool = False) -> Load
 
 def publish_clean_log(log: DataFrame, store: Store) -> DataFrame:
     """Publish `clean_log`, partitioned by action so that plays and purchases can be read separately."""
-    return store.publish("clean_log", clean_log(log), ["action"])
+    return store.publish("clean_log", partial(clean_log, log), ["action"])
 
 
 def register_clean_log(clean: DataFrame, view: str = CLEAN_LOG_VIEW) -> DataFrame:
