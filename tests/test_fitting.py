@@ -62,6 +62,8 @@ def test_a_game_that_everybody_plays_is_solved_in_pieces(spark, implicit):
 
 
 def test_heavy_and_light_games_share_the_shuffle_of_their_pairs(no_broadcast):
+    # As on a large log, the list of heavy games can be broadcast, and the users' vectors cannot.
+    no_broadcast.conf.set("spark.sql.autoBroadcastJoinThreshold", "2k")
     games = {user: ["Hit", *(f"{user % 10} {game}" for game in range(19))] for user in range(100)}
     pairs = materialise(pairs_of(no_broadcast, [(user, game, 1.0) for user in games for game in games[user]]))
     users = vectors_of(no_broadcast, [("a", user, [1.0]) for user in games], "user_id")
