@@ -113,13 +113,19 @@ def errors_by_activity(pairs: DataFrame, models: FactorModels) -> DataFrame:
 
 
 def head_to_head(pairs: DataFrame, full: FactorModels, filtered: FactorModels) -> DataFrame:
-    """Every all-player run against every active-player run, on just the pairs that both can predict."""
-    full_errors, filtered_errors = (
-        predict(pairs, models).select(*PAIR, F.col("run_id").alias(f"{side}_run_id"), F.col("residual").alias(side))
-        for side, models in [("full", full), ("filtered", filtered)]
-    )
+    """Every all-player run against every active-player run, on just the pairs that both can predict.
+
+    A pair gets the vectors of both runs in one pass, so no prediction has to be shuffled to meet the other.
+    """
+    users, games, residuals = [], [], {}
+    for side, models in [("full", full), ("filtered", filtered)]:
+        run, user, game = f"{side}_run_id", f"_{side}_user", f"_{side}_game"
+        users.append(Lookup(models.users.rows.withColumnsRenamed({"run_id": run, "features": user}), "user_id"))
+        games.append(Lookup(models.games.rows.withColumnsRenamed({"run_id": run, "features": game}), [run, "game"]))
+        residuals[side] = F.abs(F.col("rating") - dot(user, game, models.games.width))
     return (
-        full_errors.join(filtered_errors, list(PAIR))
+        attach_all(pairs.select(*PAIR, "rating"), *users, *games)
+        .withColumns(residuals)
         .groupBy("full_run_id", "filtered_run_id")
         .agg(
             F.count("*").alias("shared_pairs"),

@@ -1,12 +1,16 @@
 """Comparing two models takes one pass over their test pairs."""
 
+from math import log1p
+
 import pytest
 
 from playloom.operators import evaluation
 from playloom.operators.als import AlsSettings
+from playloom.operators.factors import FactorModels
 from playloom.plans.experiments import compare_populations
 from playloom.sources.registry import RunRegistry
-from tests.frames import log_of
+from tests.compare import assert_same_rows
+from tests.frames import log_of, pairs_of, shuffled_rows, vectors_of
 
 
 def test_the_run_log_and_the_comparison_share_their_predictions(spark, store, monkeypatch):
@@ -16,3 +20,19 @@ def test_the_run_log_and_the_comparison_share_their_predictions(spark, store, mo
     rmse = compare_populations(log, store, AlsSettings(rank=2, iterations=1)).where("metric = 'rmse'").first()
     logged = dict(RunRegistry(store).runs().select("experiment", "rmse").collect())
     assert len(scorings) == 2 and logged == pytest.approx({"full": rmse.full_model, "filtered": rmse.filtered_model})
+
+
+def test_two_models_meet_on_a_pair_without_shuffling_their_predictions(no_broadcast):
+    # The models can be broadcast, and the 2000 pairs cannot.
+    no_broadcast.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
+    pairs = pairs_of(no_broadcast, [(user, str(game), 1.0) for user in range(50) for game in range(40)])
+
+    def model(run_id: str, users: int, games: int, score: float) -> FactorModels:
+        return FactorModels(
+            vectors_of(no_broadcast, [(run_id, user, [1.0]) for user in range(users)], "user_id"),
+            vectors_of(no_broadcast, [(run_id, str(game), [score]) for game in range(games)], "game"),
+        )
+
+    figures = evaluation.head_to_head(pairs, model("a", 50, 30, 0.25), model("b", 20, 40, 0.5))
+    assert shuffled_rows(figures) < 100
+    assert_same_rows(figures, [("a", "b", 600, *[log1p(1) - 0.25, log1p(1) - 0.5] * 2, 600)])
