@@ -9,14 +9,17 @@ from playloom.functions.log import PAIR
 from playloom.functions.stats import band, mean_absolute, percent, root_mean_square, total
 from playloom.functions.vectors import dot, each_run
 from playloom.operators.charts import density_grid, histogram
-from playloom.operators.factors import FactorModels
+from playloom.operators.factors import FactorModels, Vectors
 from playloom.operators.joins import Lookup, attach, attach_all
 from playloom.operators.ratings import is_active, pair_counts, with_game_count
 from playloom.operators.reshape import one_row_per_figure
+from playloom.runtime.estimates import broadcast_limit
 from playloom.runtime.scratch import materialise
 
 # Two errors closer than this count as equal.
 _WIN_MARGIN = 1e-9
+# About what a vector's run id, title and row header take in a broadcast.
+_BYTES_BESIDE_VECTOR = 128
 
 
 def predict(pairs: DataFrame, models: FactorModels) -> DataFrame:
@@ -121,7 +124,7 @@ def head_to_head(pairs: DataFrame, full: FactorModels, filtered: FactorModels) -
     for side, models in [("full", full), ("filtered", filtered)]:
         run, user, game = f"{side}_run_id", f"_{side}_user", f"_{side}_game"
         users.append(Lookup(models.users.rows.withColumnsRenamed({"run_id": run, "features": user}), "user_id"))
-        games.append(Lookup(models.games.rows.withColumnsRenamed({"run_id": run, "features": game}), [run, "game"]))
+        games.append(_game_lookup(models.games, run, game))
         residuals[side] = F.abs(F.col("rating") - dot(user, game, models.games.width))
     return (
         attach_all(pairs.select(*PAIR, "rating"), *users, *games)
@@ -183,7 +186,7 @@ def _score(pairs: DataFrame, models: FactorModels, user_join: str, game_join: st
     """Pairs with a run_id are scored by that run, and others by every run that knows the user."""
     user_key = [name for name in ("run_id", "user_id") if name in pairs.columns]
     users = Lookup(models.users.rows.withColumnRenamed("features", "_user"), user_key, user_join)
-    games = Lookup(models.games.rows.withColumnRenamed("features", "_game"), ["run_id", "game"], game_join)
+    games = _game_lookup(models.games, "run_id", "_game", game_join)
     return (
         attach_all(pairs, users, games)
         .withColumn("prediction", dot("_user", "_game", models.games.width))
@@ -191,5 +194,12 @@ def _score(pairs: DataFrame, models: FactorModels, user_join: str, game_join: st
     )
 
 
+def _game_lookup(games: Vectors, run: str, features: str, how: str = "inner") -> Lookup:
+    """A pair that is shuffled to its game takes its user's vector along, so popular games go to the pairs instead."""
+    bytes_per_game = max(len(games.counts), 1) * (4 * games.width + _BYTES_BESIDE_VECTOR)
+    head = int(broadcast_limit(games.rows.sparkSession) / bytes_per_game)
+    return Lookup(games.rows.withColumnsRenamed({"run_id": run, "features": features}), [run, "game"], how, head)
+
+
 def _errors() -> list[Column]:
     return [root_mean_square(F.col("residual")).alias("rmse"), mean_absolute(F.col("residual")).alias("mae")]

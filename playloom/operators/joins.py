@@ -12,11 +12,15 @@ from playloom.runtime.scratch import materialise
 
 
 class Lookup(NamedTuple):
-    """A table with few rows per value of `on`. `how` is inner, left, left_semi or left_anti."""
+    """A table with few rows per value of `on`. `how` is inner, left, left_semi or left_anti.
+
+    `head` is a number of keys whose rows may be broadcast even where the whole table is too large for that.
+    """
 
     table: DataFrame
     on: str | Sequence[str]
     how: str = "inner"
+    head: int = 0
 
 
 def attach(
@@ -32,18 +36,24 @@ def attach_all(rows: DataFrame, *lookups: Lookup, skewed: bool = True) -> DataFr
     A lookup that passes the size check is broadcast. A larger one is shuffled, with hot keys salted unless
     `skewed=False` says that there are none. They are counted in `rows` itself, before any join, so no join runs
     twice. Whatever has to be read twice is stored first, unless it is a stored table already.
+
+    A large lookup with a `head` serves the commonest keys by broadcast, and only the other rows are shuffled. The
+    two kinds of rows then pass through the earlier joins separately.
     """
     sized = [_sized(lookup.table) for lookup in lookups]
     if skewed and not all(small for _, small in sized) and not estimate(rows).only_scans:
         rows = materialise(rows)
     joined = rows
-    for (_, on, how), (table, small) in zip(lookups, sized):
+    for (_, on, how, head), (table, small) in zip(lookups, sized):
         keys = [on] if isinstance(on, str) else list(on)
+        own_keys = [key for key in keys if key in rows.columns]
         if small or not skewed:
             joined = joined.join(F.broadcast(table) if small else table, keys, how)
+        elif head >= _partitions(rows):
+            # A head this long holds all hot keys, so the rest needs no salt.
+            joined = _split_join(joined, table, keys, how, _commonest_keys(rows, own_keys, head))
         else:
-            hot = _hot_keys(rows, [key for key in keys if key in rows.columns])
-            joined = _salted_join(joined, table, keys, how, hot)
+            joined = _salted_join(joined, table, keys, how, _hot_keys(rows, own_keys))
     return joined
 
 
@@ -56,6 +66,19 @@ def _sized(table: DataFrame) -> tuple[DataFrame, bool]:
     return table, estimate(table).fits_broadcast
 
 
+def _split_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, common: DataFrame) -> DataFrame:
+    def part(side: DataFrame, kind: str) -> DataFrame:
+        return side.join(F.broadcast(common), common.columns, kind)
+
+    head = part(rows, "left_semi").join(F.broadcast(part(table, "left_semi")), keys, how)
+    return head.union(part(rows, "left_anti").join(table, keys, how))
+
+
+def _commonest_keys(rows: DataFrame, keys: list[str], count: int) -> DataFrame:
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    return materialise(sizes.orderBy(F.desc("_rows"), *keys).limit(count).select(*keys))
+
+
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, hot: DataFrame) -> DataFrame:
     if hot.isEmpty():
         return rows.join(table, keys, how)
@@ -71,8 +94,11 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, h
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The keys with more rows than an average shuffle partition: fewer keys than there are partitions."""
-    spark = rows.sparkSession
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    share = sizes.agg(F.sum("_rows")).scalar() / int(spark.conf.get("spark.sql.shuffle.partitions"))
+    share = sizes.agg(F.sum("_rows")).scalar() / _partitions(rows)
     salts = F.least(F.ceil(8 * F.col("_rows") / share), F.col("_rows"))
     return materialise(sizes.where(F.col("_rows") > share).select(*keys, salts.alias("_salts")))
+
+
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

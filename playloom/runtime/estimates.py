@@ -3,7 +3,7 @@
 import re
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 _SCAN_STEPS = {"Relation", "LocalRelation", "Range", "Project", "Filter", "Generate", "Union"}
 _STEP = re.compile(r"^[ :+-]*(\w+).*?Statistics\(sizeInBytes=([^,)]+)", re.MULTILINE | re.DOTALL)
@@ -22,8 +22,12 @@ def estimate(rows: DataFrame) -> Estimate:
     spark = rows.sparkSession
     (explained,) = spark.sql("EXPLAIN COST TABLE {rows}", rows=rows).collect()
     steps = _STEP.findall(explained.plan.partition("== Physical Plan ==")[0])
-    limit = _in_bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
-    return Estimate(_in_bytes(steps[0][1]) <= limit, all(name in _SCAN_STEPS for name, _ in steps))
+    return Estimate(_in_bytes(steps[0][1]) <= broadcast_limit(spark), all(name in _SCAN_STEPS for name, _ in steps))
+
+
+def broadcast_limit(spark: SparkSession) -> float:
+    """The most bytes that the session broadcasts; negative if it forbids that."""
+    return _in_bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
 
 
 def _in_bytes(size: str) -> float:
