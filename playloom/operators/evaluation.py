@@ -184,8 +184,11 @@ def game_mean_baseline(pairs: DataFrame) -> DataFrame:
 
 def _score(pairs: DataFrame, models: FactorModels, user_join: str, game_join: str) -> DataFrame:
     """Pairs with a run_id are scored by that run, and others by every run that knows the user."""
-    user_key = [name for name in ("run_id", "user_id") if name in pairs.columns]
-    users = Lookup(models.users.rows.withColumnRenamed("features", "_user"), user_key, user_join)
+    vectors, user_key = models.users.rows, [name for name in ("run_id", "user_id") if name in pairs.columns]
+    if "run_id" in user_key and len(models.run_ids) == 1:
+        # With the user as the only key, pairs that are bucketed by user need no shuffle.
+        vectors, user_key = models.users.of_runs(models.run_ids).rows.drop("run_id"), ["user_id"]
+    users = Lookup(vectors.withColumnRenamed("features", "_user"), user_key, user_join)
     games = _game_lookup(models.games, "run_id", "_game", game_join)
     return (
         attach_all(pairs, users, games)

@@ -4,6 +4,7 @@ import pytest
 
 from playloom.operators.evaluation import predict, predict_all
 from playloom.operators.factors import FactorModels
+from playloom.sources.buckets import Buckets
 from tests.compare import assert_same_rows
 from tests.frames import pairs_of, shuffled_rows, vectors_of
 
@@ -23,3 +24,20 @@ def test_only_the_pairs_of_rare_games_are_shuffled_to_their_game(no_broadcast, s
     unscored = [("a", *pair, None) for pair in cold if score is predict_all]
     assert shuffled_rows(found) < 2 * 300
     assert_same_rows(found, [("a", user, str(game), float(user * game)) for user, game in known] + unscored)
+
+
+def test_pairs_that_are_bucketed_by_user_are_scored_where_they_lie(no_broadcast, tmp_path):
+    # The 10 games can be broadcast, and the 200 users cannot.
+    no_broadcast.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    buckets, folder = Buckets(["user_id"], 8), str(tmp_path / "pairs")
+    played = [(user, str(game)) for user in range(201) for game in range(10)]
+    pairs = pairs_of(no_broadcast, [(*pair, 1.0) for pair in played])
+    buckets.write(pairs, folder)
+    users = [("a", user, [float(user)]) for user in range(200)] + [("without games", 200, [1.0])]
+    model = FactorModels(
+        vectors_of(no_broadcast, users, "user_id"),
+        vectors_of(no_broadcast, [("a", str(game), [2.0]) for game in range(10)], "game"),
+    )
+    found = predict_all(buckets.read(no_broadcast, folder, pairs.schema), model).drop("hours", "rating", "residual")
+    assert shuffled_rows(found) == 200
+    assert_same_rows(found, [("a", user, game, 2.0 * user if user < 200 else None) for user, game in played])
