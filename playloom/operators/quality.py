@@ -74,9 +74,12 @@ def duplicates(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def rows_per_pair(log: DataFrame) -> DataFrame:
-    """Each user and game, null or not, with its `row_count` and how many of the rows are a `purchase` or a `play`."""
+    """Each user and game, null or not, with its `row_count` and how many of the rows are a `purchase` or a `play`.
+
+    A user's pairs stay together, so that counting the users does not hold each of them in many tasks.
+    """
     by_action = (F.count_if(F.col("action") == action).alias(action) for action in (PURCHASE, PLAY))
-    return aggregate(log, PAIR, F.count("*").alias("row_count"), *by_action)
+    return aggregate(log, PAIR, F.count("*").alias("row_count"), *by_action, together=["user_id"])
 
 
 def duplicate_actions(pairs: DataFrame, notable: DataFrame) -> DataFrame:

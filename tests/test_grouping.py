@@ -49,3 +49,11 @@ def test_nulls_zeros_and_nans_each_form_one_group(no_broadcast):
     log = log_of(no_broadcast, [(user, None, "play", value) for user in [None] * 30 + [1] for value in values])
     expected = [(user, None, "play", value, count) for user, count in [(None, 60), (1, 2)] for value in values[::2]]
     assert_same_rows(grouping.aggregate(log, LOG_COLUMNS, F.count("*")), expected)
+
+
+def test_the_counted_pairs_of_a_user_share_a_partition(no_broadcast):
+    rows = [(user, str(game), "play", 1.0) for user in [*range(100), *[None] * 50] for game in range(10)]
+    pairs = quality.rows_per_pair(log_of(no_broadcast, rows))
+    assert len(set(pairs.select("user_id", F.spark_partition_id()).collect())) == 101
+    counts = {**dict.fromkeys(range(100), 1), None: 50}
+    assert_same_rows(pairs, [(user, str(game), n, 0, n) for user, n in counts.items() for game in range(10)])
